@@ -42,10 +42,14 @@ def min_split(game_clock: str = "game_clock") -> Column:
     return F.expr(f"try_cast({minute} AS SMALLINT)")
 
 
-def distance(x1: str, y1: str, x2: str, y2: str) -> Column:
-    """The distance between two points on the pitch, in double precision."""
+def distance_sql(x1: str, y1: str, x2: str, y2: str) -> str:
+    """SQL for the distance between two points on the pitch, in double precision."""
     along, across = f"(DOUBLE({x1}) - {x2})", f"(DOUBLE({y1}) - {y2})"
-    return F.expr(f"sqrt({along} * {along} + {across} * {across})")
+    return f"sqrt({along} * {along} + {across} * {across})"
+
+
+def distance(x1: str, y1: str, x2: str, y2: str) -> Column:
+    return F.expr(distance_sql(x1, y1, x2, y2))
 
 
 def ball_distance() -> Column:

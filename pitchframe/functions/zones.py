@@ -38,15 +38,11 @@ def zone(x: str, y: str, geometry: ZoneGeometry = ZoneGeometry(), team: str | No
     box_edge = f"(FLOAT(pitch_width / 2) - {float_sql(geometry.penalty_box_side_inset_m)})"
     centre_edge = f"FLOAT(pitch_width / {float_sql(geometry.central_band_divisor)})"
 
-    def cell(band: int, edge: str) -> str:
-        return f"CASE WHEN -{y} > {edge} THEN {3 * band} WHEN {y} > {edge} THEN {3 * band + 2} ELSE {3 * band + 1} END"
-
-    place = f"""CASE WHEN {x} IS NULL OR {y} IS NULL THEN {HOME_ZONES.index(ZONE_WITHOUT_POSITION)}
-                     WHEN {x} >= {box_line} THEN {cell(0, box_edge)}
-                     WHEN {x} >= {third_line} THEN {cell(1, centre_edge)}
-                     WHEN -{x} <= {third_line} THEN {cell(2, centre_edge)}
-                     WHEN -{x} < {box_line} THEN {cell(3, centre_edge)}
-                     ELSE {cell(4, box_edge)} END"""
+    band = f"""CASE WHEN {x} >= {box_line} THEN 0 WHEN {x} >= {third_line} THEN 1
+                    WHEN -{x} <= {third_line} THEN 2 WHEN -{x} < {box_line} THEN 3 ELSE 4 END"""
+    edge = f"IF({band} IN (0, 4), {box_edge}, {centre_edge})"
+    lane = f"INT(-{y} <= {edge}) * (1 + INT({y} > {edge}))"
+    place = f"coalesce(IF({x} IS NULL, NULL, 3) * {band} + {lane}, {HOME_ZONES.index(ZONE_WITHOUT_POSITION)})"
     view = f"IF({team} = 'away', {len(HOME_ZONES)}, 0)" if team else "0"
     labels = HOME_ZONES + tuple(map(mirrored, HOME_ZONES))
     return F.expr(f"array{labels!r}[{place} + {view}]")

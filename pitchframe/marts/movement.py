@@ -31,7 +31,7 @@ def movement(frames: DataFrame, bands: SpeedBands = SpeedBands()) -> DataFrame:
     Nothing is measured across a gap. Distances add up within each block, and each block is then
     told how far its players had come before it.
     """
-    rows = cut_into_blocks(team_lineups(frames), Reach(back=1)).rows
+    rows = cut_into_blocks(team_lineups(frames), Reach(back=1)).player_rows
     section = section_window(rows)
     unique = (
         rows.where(f"overflow = 0 AND player_key <> '{UNKNOWN_PLAYER}'")

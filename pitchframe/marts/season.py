@@ -12,7 +12,7 @@ from pitchframe.operators.players import unique_player_rows
 from pitchframe.schemas import FRAMES_PER_SECOND, MATCH
 from pitchframe.session import materialize
 from pitchframe.settings import Pitch
-from pitchframe.sources.metadata import MatchCatalog
+from pitchframe.sources.metadata import MatchCatalog, with_player_details
 from pitchframe.sources.parquet import PartitionedTable
 
 PLAYER = "opta_player_id"
@@ -65,7 +65,7 @@ def _appearances(frames: DataFrame, catalog: MatchCatalog) -> DataFrame:
             F.expr("max(player_speed) AS top_speed_mps"),
         )
     )
-    return catalog.describe(totals, Pitch()).select(*totals.columns, "player_name", "match_date")
+    return with_player_details(catalog.describe(totals, Pitch())).select(*totals.columns, "player_name", "match_date")
 
 
 def _seasons(appearances: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitchframe.marts.tags import tagged_kicks
 from pitchframe.operators.blocks import Reach, cut_into_blocks
 from pitchframe.operators.players import team_lineups
-from pitchframe.operators.tracks import LANE_KEY, labelled_rows, with_lanes, within
+from pitchframe.operators.tracks import LANE_KEY, Watch, labelled_rows, watched_rows, with_lanes
 from pitchframe.schemas import FRAME_KEY, MATCH, PERIOD_KEY
 from pitchframe.session import materialize, materialize_observing
 from pitchframe.settings import EventRule, EventRules, Possession, overlay
@@ -96,9 +96,9 @@ def _sweep(frames: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
     thresholds = F.array(
         *[F.struct(*map(F.lit, (p.name, p.possession.distance_m, p.possession.min_frames))) for p in profiles]
     ).cast("array<struct<profile_name:string,distance_m:float,min_frames:int>>")
+    widest = Watch(0, max(profile.possession.distance_m for profile in profiles))
     close = (
-        with_lanes(cut_into_blocks(team_lineups(frames), Reach(others, others)).rows)
-        .where(within(max(profile.possession.distance_m for profile in profiles)))
+        with_lanes(watched_rows(cut_into_blocks(team_lineups(frames), Reach(others, others)), [widest]))
         .select("*", F.inline(thresholds))
         .where("player_ball_distance <= distance_m")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions.measures import frame_bucket
-from pitchframe.operators.players import player_rows
+from pitchframe.operators.players import is_packed, player_rows
 from pitchframe.schemas import PERIOD_KEY, TRACK_KEY
 
 BLOCK_FRAMES = 500
@@ -41,15 +41,19 @@ class Reach:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Player rows that are partitioned by block.
+    """Lineups or player rows that are partitioned by block.
 
     `rows` has the extra columns `block`, `borrowed` (the row belongs to a neighbouring block) and
     `overflow` (not 0 for surplus copies that were moved out of a flooded block). `cells` lists
-    the keys of the blocks, with repeats, without unpacking any player.
+    the keys of the blocks, with repeats, straight from the input.
     """
 
     rows: DataFrame
-    cells: DataFrame
+    cells: DataFrame | None = None
+
+    @property
+    def player_rows(self) -> DataFrame:
+        return player_rows(self.rows) if is_packed(self.rows) else self.rows
 
 
 def stretch(frame_id: str = "frame_id") -> Column:
@@ -68,14 +72,14 @@ def block_size(reach: Reach, preferred: int = BLOCK_FRAMES) -> int:
 
 
 def cut_into_blocks(lineups: DataFrame, reach: Reach, size: int | None = None, in_order: bool = False) -> Blocks:
-    """Shuffle lineups by block and unpack them there. Player rows are accepted as well.
+    """Shuffle lineups, or player rows, by block. Lineups stay packed unless a block is flooded.
 
     With `in_order` the partitions follow match, period, team and block, so that warehouse order
     needs no second shuffle.
     """
     size = size or block_size(reach)
     cells = lineups.select(*PERIOD_KEY, frame_bucket(size).alias("block"))
-    packed = "player_key" not in lineups.columns
+    packed = is_packed(lineups)
     rows_per_frame = 2 if packed else 22
 
     if _is_flooded(cells, size * rows_per_frame * FLOOD_COPIES):
@@ -84,7 +88,7 @@ def cut_into_blocks(lineups: DataFrame, reach: Reach, size: int | None = None, i
 
     lent = _lend(lineups, reach, size)
     placed = lent.repartitionByRange(*PERIOD_KEY, "team", "block") if in_order else lent.repartition(*BLOCK_KEY)
-    return Blocks((player_rows(placed) if packed else placed).selectExpr("*", "0L AS overflow"), cells)
+    return Blocks(placed.selectExpr("*", "0L AS overflow"), cells)
 
 
 def _lend(rows: DataFrame, reach: Reach, size: int) -> DataFrame:

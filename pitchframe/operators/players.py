@@ -43,6 +43,16 @@ _LISTS = {
     "positions": "xyz",
     "speeds": "speed",
 }
+_ENTRY_VALUES = {
+    "player_id": "get(player_ids, slot)",
+    "player_number": "get(numbers, slot)",
+    "player_x": "get(get(positions, slot), 0)",
+    "player_y": "get(get(positions, slot), 1)",
+    "player_z": "get(get(positions, slot), 2)",
+    "player_speed": "get(speeds, slot)",
+}
+
+ALL_SLOTS = "sequence(0, greatest(array_size(positions) - 1, 0))"
 
 
 def checked_teams(teams: Iterable[str] | None) -> tuple[str, ...]:
@@ -83,30 +93,29 @@ def player_key(player_id: Column, opta_player_id: Column, number: Column) -> Col
     return F.coalesce(player_id, opta_player_id.cast("string"), number.cast("string"), F.lit(UNKNOWN_PLAYER))
 
 
-def player_rows(lineups: DataFrame) -> DataFrame:
+def key_at(slot: Column) -> Column:
+    """The `player_key` of one entry of a lineup."""
+    return player_key(F.get("player_ids", slot), whole_number(F.get("opta_ids", slot)), F.get("numbers", slot))
+
+
+def is_packed(rows: DataFrame) -> bool:
+    """Whether these are lineups, as opposed to player rows."""
+    return "positions" in rows.columns
+
+
+def player_rows(lineups: DataFrame, slots: str = ALL_SLOTS, keep_lists: bool = False) -> DataFrame:
     """One row per list entry, with its `slot` in the list and its distance to the ball.
 
     A null or empty list still gives one row, without a player, so that the frame isn't lost.
+    `slots` is SQL for the list of the slots to unpack.
     """
-    entries = lineups.selectExpr("*", "posexplode_outer(positions) AS (entry, xyz)").selectExpr(
-        f"* EXCEPT (entry, xyz, {', '.join(_LISTS)})",
-        "coalesce(entry, 0) AS slot",
-        "get(opta_ids, entry) AS opta_player_id",
-        "get(player_ids, entry) AS player_id",
-        "get(numbers, entry) AS player_number",
-        "get(xyz, 0) AS player_x",
-        "get(xyz, 1) AS player_y",
-        "get(xyz, 2) AS player_z",
-        "get(speeds, entry) AS player_speed",
-    )
-    numeric_id = whole_number(F.col("opta_player_id"))
-    return entries.withColumns(
-        {
-            "opta_player_id": numeric_id,
-            "player_key": player_key(F.col("player_id"), numeric_id, F.col("player_number")),
-            "player_ball_distance": ball_distance(),
-        }
+    slot = F.col("slot")
+    entries = lineups.selectExpr("*", f"explode({slots}) AS slot").withColumns(
+        {name: F.expr(sql) for name, sql in _ENTRY_VALUES.items()}
+        | {"opta_player_id": whole_number(F.get("opta_ids", slot)), "player_key": key_at(slot)}
     )
+    rows = entries.withColumn("player_ball_distance", ball_distance())
+    return rows if keep_lists else rows.drop(*_LISTS)
 
 
 def ranked_player_rows(lineups: DataFrame) -> DataFrame:
@@ -115,13 +124,9 @@ def ranked_player_rows(lineups: DataFrame) -> DataFrame:
     That is the first entry of an identified player. A lineup holds all of its entries, so this
     needs no shuffle.
     """
-    keys = F.transform(
-        "player_ids",
-        lambda player_id, slot: player_key(
-            player_id, whole_number(F.get("opta_ids", slot)), F.get("numbers", slot)
-        ),
+    keyed = lineups.withColumn("keys", F.transform(F.expr(ALL_SLOTS), key_at)).selectExpr(
+        "*", "size(array_distinct(keys)) = size(keys) AS all_differ"
     )
-    keyed = lineups.withColumn("keys", keys).selectExpr("*", "size(array_distinct(keys)) = size(keys) AS all_differ")
     return player_rows(keyed).selectExpr(
         "* EXCEPT (keys, all_differ)",
         f"player_key <> '{UNKNOWN_PLAYER}' AND (all_differ OR array_position(keys, player_key) = slot + 1) AS counts",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchframe.functions.measures import frame_bucket, min_split, speed_band
 from pitchframe.functions.zones import zone
 from pitchframe.operators import tracks
-from pitchframe.operators.blocks import BLOCK_FRAMES, BLOCK_KEY
+from pitchframe.operators.blocks import BLOCK_FRAMES, BLOCK_KEY, cut_into_blocks
 from pitchframe.operators.players import PLAYER_COLUMNS, player_rows, team_lineups, unique_player_rows
 from pitchframe.schemas import PERIOD_KEY, TRACK_KEY
 from pitchframe.settings import KICK_EVENTS, KICK_RULE, Pitch, Possession, Settings
@@ -21,6 +21,11 @@ def _lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_lineups(Tables(spark, data_dir).frames)
 
 
+def _marked(spark: SparkSession, data_dir: str, mark: tracks.Mark) -> DataFrame:
+    blocks = cut_into_blocks(_lineups(spark, data_dir), mark.reach)
+    return tracks.marked_rows(blocks, [mark]).select(*_TRACK_ROW, mark.name)
+
+
 def flatten_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested frames as one row per listed player, with raw values and all repeats."""
     return player_rows(_lineups(spark, data_dir)).select(*PLAYER_COLUMNS)
@@ -53,8 +58,7 @@ def pitch_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def possession_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each player row is part of a sustained run of frames near the ball."""
-    mark = tracks.PossessionMark(Possession())
-    return tracks.marked_rows(_lineups(spark, data_dir), [mark]).select(*_TRACK_ROW, mark.name)
+    return _marked(spark, data_dir, tracks.PossessionMark(Possession()))
 
 
 def release_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +68,4 @@ def release_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player row's event label, held for a few frames so that it shows in a replay."""
-    mark = tracks.EventMark(KICK_EVENTS)
-    return tracks.marked_rows(_lineups(spark, data_dir), [mark]).select(*_TRACK_ROW, mark.name)
+    return _marked(spark, data_dir, tracks.EventMark(KICK_EVENTS))

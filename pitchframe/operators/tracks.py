@@ -4,21 +4,25 @@ A row's *k-th follower* is the k-th next row of its track, provided that it lies
 later. Two rows are related in this way exactly when frame number minus row number is the same
 for both. That difference is called the *lane*. In a window over one lane, "the first follower
 that ..." is a single look-ahead, however many frames a rule spans.
+
+Only a player who is at the ball, or just was, can be marked. Such a player is *watched*, and only
+the entries of watched players, about one in fifteen, go through the windows as rows of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitchframe.functions.measures import float_sql
-from pitchframe.operators.blocks import BLOCK_KEY, Reach, cut_into_blocks, track_order
+from pitchframe.functions.measures import distance_sql, float_sql
+from pitchframe.operators.blocks import BLOCK_KEY, Blocks, Reach, cut_into_blocks, track_order
+from pitchframe.operators.players import ALL_SLOTS, is_packed, key_at, player_rows
 from pitchframe.schemas import TRACK_KEY
 from pitchframe.settings import EventRule, EventRules, Possession
 
@@ -66,12 +70,27 @@ def release_speed(rule: EventRule, lane: WindowSpec) -> Column:
     return _next("FLOAT(ball_speed)", _is_released(rule), lane)
 
 
+@dataclass(frozen=True)
+class Watch:
+    """Watch a player who is between two distances from the ball, and for some frames afterwards."""
+
+    nearest: float
+    farthest: float
+    frames: int = 0
+
+
 class Mark(Protocol):
     """A column that takes two passes over a window. All marks share the same two passes."""
 
+    name: str
+    unmarked: ClassVar[str]
+
     @property
     def reach(self) -> Reach: ...
 
+    @property
+    def watches(self) -> list[Watch]: ...
+
     def first_pass(self, window: WindowSpec) -> dict[str, Column]: ...
 
     def second_pass(self, window: WindowSpec) -> dict[str, Column]: ...
@@ -83,6 +102,11 @@ class PossessionMark:
 
     possession: Possession
     name: str = "has_ball_possession"
+    unmarked: ClassVar[str] = "false"
+
+    @property
+    def watches(self) -> list[Watch]:
+        return [Watch(0, self.possession.distance_m)]
 
     @property
     def reach(self) -> Reach:
@@ -120,6 +144,14 @@ class EventMark:
 
     events: EventRules
     name: str = "event_type"
+    unmarked: ClassVar[str] = "NULL"
+
+    @property
+    def watches(self) -> list[Watch]:
+        return [
+            Watch(rule.start_distance_min, rule.start_distance_max, max(rule.frame_sequence, self.reach.back))
+            for rule in self.events.ranked()
+        ]
 
     @property
     def reach(self) -> Reach:
@@ -162,42 +194,81 @@ def with_lanes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("lane", F.expr("BIGINT(frame_id)") - F.row_number().over(section_window(rows)))
 
 
-def lanes_after_touches(rows: DataFrame, rules: Sequence[EventRule], frames: int) -> DataFrame:
-    """`with_lanes`, but only the touches and the rows up to `frames` frames after one.
+def watched_rows(blocks: Blocks, watches: Sequence[Watch]) -> DataFrame:
+    """The player rows that the watches cover, and possibly some more."""
+    if not is_packed(blocks.rows):
+        return blocks.rows
+    return player_rows(_with_watchlist(blocks.rows, watches)).where(_is_watched())
+
 
-    No other row can confirm an event or carry its label, and they are the great majority.
+def marked_rows(
+    blocks: Blocks, marks: Sequence[Mark], describe: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Every player row that the blocks own, with the marks.
+
+    Each lineup rides through the windows, still packed, on the row of its first entry. Its
+    unwatched entries are unpacked only afterwards. `describe` may add columns that are the same for
+    a whole lineup; it is applied before that unpacking, and so to far fewer rows.
     """
-    touch = " OR ".join(f"({touches(rule)})" for rule in rules) or "false"
-    last_touch = _latest(f"IF({touch}, frame_id, NULL)", section_window(rows))
-    return with_lanes(rows).withColumn("touched", last_touch).where(f"frame_id - touched <= {frames}")
+    if not (is_packed(blocks.rows) and reach_of(marks).span):
+        return add_marks(Blocks(describe(blocks.rows), blocks.cells).player_rows, marks)
+
+    lineups = _with_watchlist(blocks.rows, [watch for mark in marks for watch in mark.watches])
+    carriers = player_rows(lineups, keep_lists=True).where(F.expr("slot = 0") | _is_watched())
+    marked = add_marks(carriers, marks).selectExpr(*lineups.columns, "slot AS carrier", *[m.name for m in marks])
+    rows = player_rows(describe(marked), slots=f"IF(carrier = 0, {ALL_SLOTS}, array(carrier))")
+    own = {mark.name: F.expr(f"IF(slot = carrier, {mark.name}, {mark.unmarked})") for mark in marks}
+    return rows.where(F.expr("slot = carrier") | ~_is_watched()).withColumns(own).drop("carrier", "watchlist")
 
 
 def add_marks(rows: DataFrame, marks: Sequence[Mark]) -> DataFrame:
-    """Add the marks to rows that were cut into blocks, and hand the borrowed rows back.
+    """Add the marks to player rows that were cut into blocks, and hand the borrowed rows back.
 
     Possession compares only direct neighbours, so lanes are worked out only for event rules.
     """
-    if "lane" not in rows.columns and any(isinstance(mark, EventMark) and mark.reach.span for mark in marks):
-        rows = with_lanes(rows)
-    window = lane_window() if "lane" in rows.columns else section_window(rows)
+    needs_lanes = any(isinstance(mark, EventMark) and mark.reach.span for mark in marks)
+    window = lane_window() if needs_lanes else section_window(rows)
     first = {name: column for mark in marks for name, column in mark.first_pass(window).items()}
     second = {name: column for mark in marks for name, column in mark.second_pass(window).items()}
-    marked = rows.withColumns(first).withColumns(second).drop(*first, "lane")
+    marked = (with_lanes(rows) if needs_lanes else rows).withColumns(first).withColumns(second)
     return marked.where("NOT borrowed") if "borrowed" in rows.columns else marked
 
 
-def marked_rows(lineups: DataFrame, marks: Sequence[Mark]) -> DataFrame:
-    """Every player row of the lineups, with the marks."""
-    return add_marks(cut_into_blocks(lineups, reach_of(marks)).rows, marks)
+def _watch_bit(key: Column) -> Column:
+    """One of 64 bits for each player. Players who share a bit are merely watched together."""
+    return F.call_function("shiftleft", F.expr("1L"), F.hash(key))
+
+
+def _is_watched() -> Column:
+    return F.col("watchlist").bitwiseAND(_watch_bit(F.col("player_key"))) != 0
+
+
+def _with_watchlist(lineups: DataFrame, watches: Sequence[Watch]) -> DataFrame:
+    """Add `watchlist`: the bits of the players of each lineup who are being watched."""
+    team = Window.partitionBy(*BLOCK_KEY, "team").orderBy(F.expr("BIGINT(frame_id)"))
+    gap = distance_sql("get(xyz, 0)", "get(xyz, 1)", "ball_x", "ball_y")
+    limit = max((watch.farthest for watch in watches), default=0) + 1
+    gaps = f"transform(positions, xyz -> IF(abs(get(xyz, 0) - ball_x) < {limit}D, FLOAT({gap}), NULL)) AS gaps"
+
+    def sighted(frames: int) -> Column:
+        bands = {f"gaps[slot] BETWEEN {float_sql(w.nearest)} AND {float_sql(w.farthest)}" for w in watches if w.frames == frames}
+        slots = F.expr(f"filter(near_slots, slot -> {' OR '.join(sorted(bands))})")
+        bits = F.aggregate(slots, F.expr("0L"), lambda bits, slot: bits.bitwiseOR(_watch_bit(key_at(slot))))
+        return F.bit_or(bits).over(team.rangeBetween(-frames, 0))
+
+    watchlist = reduce(lambda a, b: a.bitwiseOR(b), map(sighted, sorted({w.frames for w in watches})), F.expr("0L"))
+    near = lineups.selectExpr("*", gaps, f"filter({ALL_SLOTS}, slot -> get(gaps, slot) IS NOT NULL) AS near_slots")
+    return near.withColumn("watchlist", watchlist).drop("gaps", "near_slots")
 
 
 def release_events(lineups: DataFrame, rule: EventRule) -> DataFrame:
     """One row per last touch before the ball leaves a player at speed, with that release."""
-    (rule,) = EventRules((rule,)).ranked()
-    rows = cut_into_blocks(lineups, Reach(ahead=rule.frame_sequence)).rows
+    mark = EventMark(EventRules((rule,)))
+    (rule,) = mark.events.ranked()
+    rows = watched_rows(cut_into_blocks(lineups, mark.reach), mark.watches)
     lane = lane_window()
     return (
-        lanes_after_touches(rows, [rule], rule.frame_sequence)
+        with_lanes(rows)
         .withColumns({"release_frame_id": release_frame(rule, lane), "release_ball_speed": release_speed(rule, lane)})
         .where("release_frame_id IS NOT NULL AND NOT borrowed")
         .select(*TRACK_KEY, *track_order(rows), "player_ball_distance", "release_frame_id", "release_ball_speed")
@@ -207,9 +278,9 @@ def release_events(lineups: DataFrame, rule: EventRule) -> DataFrame:
 def labelled_rows(lineups: DataFrame, profiles: dict[str, EventRules]) -> DataFrame:
     """One row per profile and row that it labels. All profiles share one pass over the frames."""
     marks = [EventMark(events, f"label_{number}") for number, events in enumerate(profiles.values())]
-    reach = reach_of(marks)
-    rules = [rule for events in profiles.values() for rule in events.ranked()]
-    rows = lanes_after_touches(cut_into_blocks(lineups, reach).rows, rules, max(reach.back, reach.ahead))
+    watches = [watch for mark in marks for watch in mark.watches]
+    longest = max((watch.frames for watch in watches), default=0)
+    rows = watched_rows(cut_into_blocks(lineups, reach_of(marks)), [replace(w, frames=longest) for w in watches])
     verdict = "struct<profile_name:string,event_type:string,is_trigger:boolean>"
     verdicts = F.array(
         *[F.struct(F.lit(name), mark.name, f"{mark.name}_is_trigger").cast(verdict) for name, mark in zip(profiles, marks)]

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pitchframe.functions.file_names import parse_match_id
 from pitchframe.functions.measures import frame_bucket, min_split, speed_band
 from pitchframe.functions.zones import zone
-from pitchframe.operators.blocks import block_size, cut_into_blocks
-from pitchframe.operators.players import player_rows, team_lineups
-from pitchframe.operators.tracks import EventMark, Mark, PossessionMark, add_marks, reach_of
+from pitchframe.operators.blocks import Blocks, block_size, cut_into_blocks
+from pitchframe.operators.players import team_lineups
+from pitchframe.operators.tracks import EventMark, Mark, PossessionMark, marked_rows, reach_of
 from pitchframe.schemas import CURATED_FIELDS, MATCH, quoted
 from pitchframe.settings import Settings
-from pitchframe.sources.metadata import MatchCatalog
+from pitchframe.sources.metadata import MatchCatalog, with_player_details
 
 MatchRefs = int | str | Iterable[int | str]
 
@@ -63,17 +63,21 @@ def curate_lineups(
     reach = reach_of(marks)
     size = block_size(reach, settings.frame_bucket_size)
     lineups = lineups.withColumn("period", F.col("period").cast(CURATED_FIELDS["period"]))
-    helpers = row_helpers(settings)
-
     if reach.span or in_order or not catalog.lookup.is_small:
         blocks = cut_into_blocks(lineups, reach, size, in_order and catalog.lookup.is_small)
-        rows, cells = blocks.rows, blocks.cells
-        if size == settings.frame_bucket_size:
-            helpers["frame_bucket"] = F.col("block")
     else:
-        rows, cells = lineups if "player_key" in lineups.columns else player_rows(lineups), None
+        blocks = Blocks(lineups.withColumn("block", frame_bucket(size)))
+
+    def describe(rows: DataFrame) -> DataFrame:
+        bucket = F.col("block") if size == settings.frame_bucket_size else frame_bucket(settings.frame_bucket_size)
+        of_frame = {"frame_bucket": bucket, "min_split": min_split(), "ball_zone": zone("ball_x", "ball_y", settings.zones)}
+        return catalog.describe(rows, settings.pitch, blocks.cells).withColumns(of_frame)
 
-    rows = catalog.describe(add_marks(rows, marks), settings.pitch, cells).withColumns(helpers)
+    of_player = {
+        "pitch_zone": zone("player_x", "player_y", settings.zones),
+        "player_speed_band": speed_band(settings.speed_bands),
+    }
+    rows = with_player_details(marked_rows(blocks, marks, describe)).withColumns(of_player)
     stored = [
         f"CAST({name} AS {CURATED_FIELDS[name]}) AS {quoted(settings.name_of(name))}" for name in settings.columns
     ]
@@ -85,18 +89,6 @@ def curate_lineups(
     return rows.selectExpr(*stored, "overflow").orderBy(*in_warehouse_order).drop("overflow")
 
 
-def row_helpers(settings: Settings) -> dict[str, Column]:
-    """The helpers that follow from a player row and its pitch size alone."""
-    makers = {
-        "min_split": min_split,
-        "player_speed_band": lambda: speed_band(settings.speed_bands),
-        "pitch_zone": lambda: zone("player_x", "player_y", settings.zones),
-        "ball_zone": lambda: zone("ball_x", "ball_y", settings.zones),
-        "frame_bucket": lambda: frame_bucket(settings.frame_bucket_size),
-    }
-    return {name: make() for name, make in makers.items() if name in settings.helpers}
-
-
 def _marks(settings: Settings) -> list[Mark]:
     marks = {"has_ball_possession": PossessionMark(settings.possession), "event_type": EventMark(settings.events)}
     return [mark for name, mark in marks.items() if name in settings.helpers]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import batched
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -30,8 +31,10 @@ S3_OPTIONS = {
 }
 AZURE_KEY_OPTION = "fs.azure.account.key."
 
+# The entries of a folder are dealt out to tasks in lots of this size.
+ENTRIES_PER_LOT = 200
+
 _MAGIC_BYTES = 4
-_NAMES = pa.schema([("name", pa.string())])
 _LISTING = pa.schema(
     [
         ("folder", pa.string()),
@@ -89,30 +92,26 @@ def list_files(spark: SparkSession, root: str, subfolders: bool = False) -> Data
 
     `folder` is relative to `root`. Hidden names, which begin with a dot or an underscore, are
     skipped. Files ending in `.parquet` also get their first and last four bytes and, if the footer
-    can be read, their row count and schema. One task lists `root`; all else is spread out.
+    can be read, their row count and schema. As with Spark's own file index, the names in `root`
+    are fetched at once; everything else happens in tasks.
     """
     if not exists(spark, root):
         raise FileNotFoundError(f"There is no folder {root}.")
     location = Location.of(spark, root)
-
-    def list_root(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = location.open()
-        names = [info.base_name for info in _children(system, path) if info.is_file != subfolders]
-        yield from pa.table([names], schema=_NAMES).to_batches(10_000)
+    names = [info.base_name for info in _children(*location.open()) if info.is_file != subfolders]
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = location.open()
-        for batch in batches:
+        for lot in (lot for batch in batches for lot in batch["names"].to_pylist()):
             found = []
-            for name in batch["name"].to_pylist():
+            for name in lot:
                 entry = f"{path}/{name}"
                 files = _children(system, entry) if subfolders else [system.get_file_info(entry)]
                 found += [_describe(system, info, name if subfolders else "") for info in files if info.is_file]
             yield pa.RecordBatch.from_pylist(found, _LISTING)
 
-    names = spark.range(1, numPartitions=1).mapInArrow(list_root, from_arrow_schema(_NAMES))
-    spread = names.repartition(spark.sparkContext.defaultParallelism, "name")
-    return spread.mapInArrow(inspect, from_arrow_schema(_LISTING))
+    lots = pa.table({"names": pa.array(batched(names, ENTRIES_PER_LOT), pa.list_(pa.string()))})
+    return spark.createDataFrame(lots).mapInArrow(inspect, from_arrow_schema(_LISTING))
 
 
 def _children(system: arrow_fs.FileSystem, path: str) -> list[arrow_fs.FileInfo]:

@@ -64,20 +64,12 @@ class MatchCatalog:
         return entries.select(MATCH, "opta_player_id", "player.*")
 
     def describe(self, rows: DataFrame, fallback: Pitch, cells: DataFrame | None = None) -> DataFrame:
-        """Add pitch size, fixture and date to rows, and name and position if they are player rows.
+        """Add pitch size, fixture, date and the `squad` of each row's match.
 
-        Squads travel as one map per match, so this is a single join that never adds or drops a
-        row. `cells` spreads that join when the catalog is too large to broadcast.
+        A squad is one map per match, to be read with `with_player_details`, so this is a single
+        join that never adds or drops a row. `cells` spreads it if the catalog is too large to broadcast.
         """
-        known = self.lookup.join_to(rows, [MATCH], "left", cells).withColumns(_pitch_or(fallback))
-        if "opta_player_id" not in rows.columns:
-            return known.drop("squad")
-        player = "try_element_at(squad, opta_player_id)"
-        return known.selectExpr(
-            "* EXCEPT (squad)",
-            f"{player}.player_name AS player_name",
-            f"{player}.player_position AS player_position",
-        )
+        return self.lookup.join_to(rows, [MATCH], "left", cells).withColumns(_pitch_or(fallback))
 
     @cached_property
     def lookup(self) -> Lookup:
@@ -108,6 +100,12 @@ class MatchCatalog:
         return described.groupBy(MATCH).agg(*chosen)
 
 
+def with_player_details(rows: DataFrame) -> DataFrame:
+    """Add name and position to player rows that were described by a catalog."""
+    player = "try_element_at(squad, opta_player_id)"
+    return rows.selectExpr("*", f"{player}.player_name AS player_name", f"{player}.player_position AS player_position")
+
+
 def _pitch_or(fallback: Pitch) -> dict[str, Column]:
     return {
         "pitch_length": F.expr(f"coalesce(pitch_length, {float_sql(fallback.length_m)})"),

@@ -22,8 +22,9 @@ from pitchframe.sources.files import exists
 # Up to this many partitions are selected by naming them, so that the others aren't even opened.
 MAX_NAMED_PARTITIONS = 10_000
 
-# The files of a table, as opposed to what an interrupted copy or write may have left beside them.
-IS_DATA_FILE = "endswith({0}, '.parquet') AND NOT endswith({0}, '.tmp.parquet')"
+# A table's files end in .parquet but not in tmp.parquet, as those of an interrupted copy may.
+IS_DATA_FILE = "endswith(file_name, '.parquet') AND NOT endswith(file_name, 'tmp.parquet')"
+_DATA_FILE_GLOB = "*{[^p],[^m]p,[^t]mp}.parquet"
 
 
 def parquet_writer(rows: DataFrame, layout: ParquetLayout = ParquetLayout()) -> DataFrameWriter:
@@ -65,10 +66,9 @@ class PartitionedTable:
         blank = no_rows(self.spark, self.schema)
         if not self.exists:
             return blank.selectExpr("*", "'' AS file_path", "0L AS file_size") if with_files else blank
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        stored = self.spark.read.schema(self.schema).parquet(self.path, pathGlobFilter=_DATA_FILE_GLOB)
         about_files = ["_metadata.file_path", "_metadata.file_size"] if with_files else []
-        data = stored.where(IS_DATA_FILE.format("_metadata.file_name"))
-        return data.select(*[f"`{name}`" for name in blank.columns], *about_files)
+        return stored.select(*[f"`{name}`" for name in blank.columns], *about_files)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` belong to."""
