@@ -12,6 +12,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchframe.functions.sql import aggregate, with_columns
 from pitchframe.schemas import MATCH, TEAMS
 
 MATCH_COLUMNS = (MATCH, "fixture", "match_date")
@@ -29,8 +30,8 @@ PREVIEW_ROWS = 200
 
 
 def _aggregate(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
-    groups = [F.expr("INT(period) AS period") if key == "period" else key for key in keys]
-    return rows.groupBy(*groups).agg(*[F.expr(f"{sql} AS {name}") for name, sql in measures.items()])
+    """`aggregate`, with the stored one-byte period widened for the result."""
+    return aggregate(with_columns(rows, period="INT(period)"), keys, **measures)
 
 
 def _extent(axis: str, condition: str = "true") -> str:
@@ -129,7 +130,8 @@ def pitch_control(rows: DataFrame) -> DataFrame:
     ]
     nearest = ", ".join(f"sqrt(min({distance}))" for distance in squared)
     per_team = _aggregate(rows, (*FRAME_COLUMNS, "team"), nearest=f"array({nearest})")
-    sides = _aggregate(per_team, FRAME_COLUMNS, **{team: f"first(IF(team = '{team}', nearest, NULL), true)" for team in TEAMS})
+    of_team = {team: f"first(IF(team = '{team}', nearest, NULL)) IGNORE NULLS" for team in TEAMS}
+    sides = _aggregate(per_team, FRAME_COLUMNS, **of_team)
     margins = [f"(home[{point}] - away[{point}])" for point in range(len(squared))]
     return sides.selectExpr(
         *FRAME_COLUMNS,

@@ -1 +1,5 @@
-"""Column expressions. Each works on one row and compiles to built-in Spark functions."""
+"""Expressions over a single row, built from Spark's own functions.
+
+They take and return SQL text, for use in `selectExpr`, `where` or `expr`. One call then carries a
+whole expression to the JVM, where the Column API would need several calls for each of its nodes.
+"""

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _MATCH_ID = "([0-9]{1,18})"
 _TYPED_MATCH = rf"(?s)\A *(?:.*/)?g?{_MATCH_ID}(?:\.(?:jsonl|ndjson|parquet|json))? *(?!.)"
 
@@ -21,58 +18,54 @@ METADATA_NAMES = (
 )
 
 
-def _captured_id(text: Column | str, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast("bigint")
+def _captured_id(text: str, pattern: str) -> str:
+    return f"BIGINT(nullif(regexp_extract({text}, r'{pattern}'), ''))"
 
 
-def source_match_id(file_name: Column | str) -> Column:
+def source_match_id(file_name: str = "file_name") -> str:
     """The match of a source file such as `g123.parquet`; null for any other name."""
     return _captured_id(file_name, rf"\Ag?{_MATCH_ID}\.(?:parquet|jsonl|ndjson)\z")
 
 
-def feed_match_id(file_name: Column | str) -> Column:
+def feed_match_id(file_name: str = "file_name") -> str:
     """The match of a JSON-lines source such as `123.jsonl`; null for any other name."""
     return _captured_id(file_name, rf"\Ag?{_MATCH_ID}\.(?:jsonl|ndjson)\z")
 
 
-def feed_preference(file_name: str) -> Column:
+def feed_preference(file_name: str = "file_name") -> str:
     """Sorts the JSON-lines files of a match from most to least preferred."""
-    name = F.col(file_name)
-    return F.struct(name.endswith(".ndjson").alias("is_ndjson"), name.alias("name"))
+    return f"struct(endswith({file_name}, '.ndjson'), {file_name})"
 
 
-def processed_match_id(file_name: Column | str) -> Column:
+def processed_match_id(file_name: str = "file_name") -> str:
     """The match of a per-match export such as `123_processed.parquet`; null for any other name."""
     return _captured_id(file_name, rf"\A{_MATCH_ID}_processed\.parquet\z")
 
 
-def metadata_preference(file_name: Column | str) -> Column:
+def metadata_preference(file_name: str = "file_name") -> str:
     """The place of a name's pattern in `METADATA_NAMES`, from 1; 0 if it follows none."""
-    pattern = F.regexp_replace(file_name, _MATCH_ID, "N")
-    return F.array_position(F.lit(list(METADATA_NAMES)), pattern)
+    return f"array_position(array{METADATA_NAMES!r}, regexp_replace({file_name}, '{_MATCH_ID}', 'N'))"
 
 
-def metadata_match_id(file_name: Column | str) -> Column:
+def metadata_match_id(file_name: str = "file_name") -> str:
     """The match of a metadata document; null for any other name."""
-    return F.when(metadata_preference(file_name) > 0, _captured_id(file_name, _MATCH_ID))
+    return f"IF({metadata_preference(file_name)} > 0, {_captured_id(file_name, _MATCH_ID)}, NULL)"
 
 
-def typed_match_id(text: Column | str) -> Column:
+def typed_match_id(text: str) -> str:
     """The match that a user means by an id, a file name or a path; null if there is none."""
     return _captured_id(text, _TYPED_MATCH)
 
 
 def parse_match_id(value: object) -> int:
-    """`typed_match_id` for a single argument. Raises ValueError if it names no match."""
+    """`typed_match_id` for a Python argument. Raises ValueError if it names no match."""
     found = re.match(_TYPED_MATCH, str(value))
     if not found:
         raise ValueError(f"{value!r} is neither a match id nor the name of a match file.")
     return int(found[1])
 
 
-def compacted_name(base_name: str, batch_index: Column, match_count: Column) -> Column:
+def compacted_name(base_name: str, batch_index: str, match_count: str) -> str:
     """The name of a compacted output. Only a first batch with a single match goes unnumbered."""
-    number = F.when((batch_index == 1) & (match_count == 1), "").otherwise(
-        F.format_string("_batch_%03d", batch_index)
-    )
-    return F.concat(F.lit(base_name), number, F.lit(".parquet"))
+    number = f"IF({batch_index} = 1 AND {match_count} = 1, '', format_string('_batch_%03d', {batch_index}))"
+    return f"'{base_name}' || {number} || '.parquet'"

@@ -1,12 +1,10 @@
-"""Helper values that follow from a single player row. Arguments name the input columns."""
+"""Helper values that follow from a single player row."""
 
 from __future__ import annotations
 
 from dataclasses import astuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from pitchframe.functions.sql import float_literal
 from pitchframe.settings import SpeedBands
 
 # The speed bands from slowest to fastest.
@@ -22,43 +20,39 @@ SPEED_BAND_LABELS = (
 SPLIT_MINUTES = 5
 
 
-def float_sql(value: float) -> str:
-    """A threshold as a 32-bit SQL literal.
-
-    Stored measures are floats. Against a double threshold they would be widened, and a stored
-    0.85 would no longer be "at most 0.85".
-    """
-    return f"FLOAT(DOUBLE('{float(value)!r}'))"
-
-
-def frame_bucket(size: int, frame_id: str = "frame_id") -> Column:
+def frame_bucket(size: int, frame_id: str = "frame_id") -> str:
     """The number of the stretch of `size` frames that holds a frame."""
-    return F.expr(f"INT(floor(({frame_id}) / {size:d}))")
+    return f"INT(floor(({frame_id}) / {size:d}))"
 
 
-def min_split(game_clock: str = "game_clock") -> Column:
+def min_split(game_clock: str = "game_clock") -> str:
     """The minute at which the five-minute split of a game clock ends; null for an absurd clock."""
-    minute = f"(DOUBLE(floor({game_clock} / {SPLIT_MINUTES * 60})) + 1) * {SPLIT_MINUTES}"
-    return F.expr(f"try_cast({minute} AS SMALLINT)")
+    return f"try_cast((DOUBLE(floor({game_clock} / {SPLIT_MINUTES * 60})) + 1) * {SPLIT_MINUTES} AS SMALLINT)"
 
 
-def distance_sql(x1: str, y1: str, x2: str, y2: str) -> str:
-    """SQL for the distance between two points on the pitch, in double precision."""
+def distance(x1: str, y1: str, x2: str, y2: str) -> str:
+    """The distance between two points on the pitch, in double precision."""
     along, across = f"(DOUBLE({x1}) - {x2})", f"(DOUBLE({y1}) - {y2})"
     return f"sqrt({along} * {along} + {across} * {across})"
 
 
-def distance(x1: str, y1: str, x2: str, y2: str) -> Column:
-    return F.expr(distance_sql(x1, y1, x2, y2))
+def ball_distance(x: str = "player_x", y: str = "player_y") -> str:
+    """A player's distance to the ball as it is stored and compared: a float."""
+    return f"FLOAT({distance(x, y, 'ball_x', 'ball_y')})"
 
 
-def ball_distance() -> Column:
-    """A player's distance to the ball as it is stored and compared: a float."""
-    return distance("player_x", "player_y", "ball_x", "ball_y").cast("float")
+def within(metres: float) -> str:
+    """Whether the player is at most this far from the ball."""
+    return f"player_ball_distance <= {float_literal(metres)}"
 
 
-def speed_band(bands: SpeedBands = SpeedBands(), speed: str = "player_speed") -> Column:
+def speed_band(bands: SpeedBands = SpeedBands(), speed: str = "player_speed") -> str:
     """The band that a speed falls in; null without a speed."""
-    *bounded, fastest = SPEED_BAND_LABELS
-    cases = [f"WHEN {speed} <= {float(bound)!r}D THEN '{label}'" for bound, label in zip(astuple(bands), bounded)]
-    return F.expr(f"CASE {' '.join(cases)} WHEN {speed} IS NOT NULL THEN '{fastest}' END")
+    *slower, fastest = SPEED_BAND_LABELS
+    cases = " ".join(f"WHEN {speed} <= {bound}D THEN '{label}'" for bound, label in zip(astuple(bands), slower))
+    return f"CASE {cases} WHEN {speed} IS NOT NULL THEN '{fastest}' END"
+
+
+def is_sprinting(bands: SpeedBands = SpeedBands()) -> str:
+    """Whether the player's speed is in the fastest band."""
+    return f"player_speed > {bands.high_speed_running_max_m_s}D"

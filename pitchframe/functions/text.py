@@ -2,53 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-# Spark's JSON reader forgives more than the JSON standard does unless told otherwise. A schema
-# that has a string field named MALFORMED gets the offending text there.
+# Where `strict_json` puts the text of a value that doesn't fit the schema.
 MALFORMED = "_malformed"
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": MALFORMED,
-}
-
-_DOTLESS_I = "\N{LATIN SMALL LETTER DOTLESS I}"
-_NONCHARACTER = chr(0xFFFF)
 
 
-def stripped(text: Column | str) -> Column:
+def stripped(text: str) -> str:
     """`text` without white space of any kind at its ends."""
-    return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    return rf"regexp_replace({text}, r'(?U)\A\s++|(?<!\s)\s++\z', '')"
 
 
-def caseless(text: Column | str) -> Column:
+def caseless(text: str) -> str:
     """A key that is equal for two texts exactly when their full Unicode case foldings are.
 
     Lowering and then raising merges the same letters as case folding, such as ß with SS, except
-    that it would also merge the dotless i with i. That letter is therefore set aside first.
+    that it would also merge the dotless i with i. That letter is first swapped for a noncharacter.
     """
-    return F.upper(F.lower(F.replace(text, F.lit(_DOTLESS_I), F.lit(_NONCHARACTER))))
+    return f"upper(lower(replace({text}, '\N{LATIN SMALL LETTER DOTLESS I}', '{chr(0xFFFF)}')))"
 
 
-def whole_number(text: Column) -> Column:
+def whole_number(text: str) -> str:
     """`text` as a bigint if it is just an optional sign and digits that fit, else null."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
+    return rf"IF({text} RLIKE r'\A[+-]?[0-9]+\z', try_cast({text} AS BIGINT), NULL)"
 
 
-def decimal_number(text: Column) -> Column:
+def decimal_number(text: str) -> str:
     """`text` as a double if it is written as a number, else null."""
-    numeric = text.rlike(r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z")
-    return F.when(numeric, text.try_cast("double"))
+    return rf"IF({text} RLIKE r'\A[-+0-9.eE ]+\z', try_cast({text} AS DOUBLE), NULL)"
+
+
+def strict_json(text: str, schema: str) -> str:
+    """`text` parsed as a struct, without the liberties that Spark's JSON reader takes by default."""
+    options = (
+        f"'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{MALFORMED}'"
+    )
+    return f"from_json({text}, '{schema}, {MALFORMED} string', map({options}))"
 
 
-def is_one_object(text: Column) -> Column:
+def is_one_object(text: str) -> str:
     """Whether `text` holds a single JSON object and nothing after it.
 
     `from_json` stops at the end of the first value, so it alone would accept two objects run
     together. Inside a list, anything that follows the object is a fault or a second item.
     """
-    items = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    body = F.btrim(text, F.lit(" \t\r\n"))
-    return body.startswith("{") & body.endswith("}") & items.eqNullSafe(1)
+    return rf"(btrim({text}, ' \t\r\n') LIKE '{{%}}' AND json_array_length('[' || {text} || ']') <=> 1)"

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from pitchframe.functions.measures import float_sql
+from pitchframe.functions.sql import float_literal
 from pitchframe.settings import ZoneGeometry
 
 # The zones as the home team sees them, from the goal it attacks to its own: left, centre, right.
@@ -27,22 +24,24 @@ def mirrored(label: str) -> str:
     return "_".join(_OPPOSITES.get(word, word) for word in label.split("_"))
 
 
-def zone(x: str, y: str, geometry: ZoneGeometry = ZoneGeometry(), team: str | None = "team") -> Column:
+def zone(x: str, y: str, geometry: ZoneGeometry = ZoneGeometry(), team: str | None = "team") -> str:
     """The zone of a point, seen in the direction of attack of the row's `team`. Never null.
 
     With `team=None` every row gets the home team's view. Rows need the float columns
     `pitch_length` and `pitch_width`, and borders are worked out at that precision.
     """
-    box_line = f"(FLOAT(pitch_length / 2) - {float_sql(geometry.penalty_box_depth_m)})"
-    third_line = f"(FLOAT(pitch_length / 2) - {float_sql(geometry.wide_channel_depth_m)})"
-    box_edge = f"(FLOAT(pitch_width / 2) - {float_sql(geometry.penalty_box_side_inset_m)})"
-    centre_edge = f"FLOAT(pitch_width / {float_sql(geometry.central_band_divisor)})"
+    box_line = f"FLOAT(pitch_length / 2) - {float_literal(geometry.penalty_box_depth_m)}"
+    third_line = f"FLOAT(pitch_length / 2) - {float_literal(geometry.wide_channel_depth_m)}"
+    box_edge = f"FLOAT(pitch_width / 2) - {float_literal(geometry.penalty_box_side_inset_m)}"
+    centre_edge = f"FLOAT(pitch_width / {float_literal(geometry.central_band_divisor)})"
 
     band = f"""CASE WHEN {x} >= {box_line} THEN 0 WHEN {x} >= {third_line} THEN 1
-                    WHEN -{x} <= {third_line} THEN 2 WHEN -{x} < {box_line} THEN 3 ELSE 4 END"""
-    edge = f"IF({band} IN (0, 4), {box_edge}, {centre_edge})"
+                    WHEN -{x} <= {third_line} THEN 2 WHEN -{x} < {box_line} THEN 3
+                    WHEN {x} IS NOT NULL THEN 4 END"""
+    edge = f"IF({band} % 4 = 0, {box_edge}, {centre_edge})"
     lane = f"INT(-{y} <= {edge}) * (1 + INT({y} > {edge}))"
-    place = f"coalesce(IF({x} IS NULL, NULL, 3) * {band} + {lane}, {HOME_ZONES.index(ZONE_WITHOUT_POSITION)})"
+    place = f"coalesce(3 * {band} + {lane}, {HOME_ZONES.index(ZONE_WITHOUT_POSITION)})"
+
     view = f"IF({team} = 'away', {len(HOME_ZONES)}, 0)" if team else "0"
     labels = HOME_ZONES + tuple(map(mirrored, HOME_ZONES))
-    return F.expr(f"array{labels!r}[{place} + {view}]")
+    return f"get(array{labels!r}, {place} + {view})"

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from pitchframe.functions.sql import aggregate
 from pitchframe.learning.classifier import Classifier
 from pitchframe.marts.tags import KICK_TYPES, tagged_kicks
 from pitchframe.operators.players import frame_values
@@ -43,19 +43,19 @@ def kick_features(tags: DataFrame, frames: DataFrame) -> DataFrame:
         "*", "frame_id - kick_frame AS since", "IF(team = 'away', -ball_x, ball_x) AS x", "ball_y AS y"
     )
 
-    def position_near(since: int, name: str) -> Column:
-        return F.expr(f"min_by(struct(x, y), IF(x + y IS NULL, NULL, (abs(since - {since}), since))) AS {name}")
-
-    return (
-        flight.groupBy("tag_id", MATCH, "action_type")
-        .agg(
-            position_near(0, "start"),
-            position_near(FRAMES_AFTER // 2, "early"),
-            position_near(FRAMES_AFTER, "late"),
-            F.expr(f"max(IF(since <= {FRAMES_AFTER // 3}, ball_speed, NULL)) AS early_speed"),
-            F.expr("max(ball_speed) AS top_speed"),
-            F.expr("max(ball_z) AS top_height"),
-            F.expr(f"min(hypot({_GOAL_LINE_M}D - x, y)) AS nearest_to_goal"),
-        )
-        .selectExpr("tag_id", MATCH, "action_type", *[f"{sql} AS {name}" for name, sql in _FEATURES.items()])
+    def position_near(since: int) -> str:
+        return f"min_by(struct(x, y), IF(x + y IS NULL, NULL, (abs(since - {since}), since)))"
+
+    kick = ("tag_id", MATCH, "action_type")
+    flights = aggregate(
+        flight,
+        kick,
+        start=position_near(0),
+        early=position_near(FRAMES_AFTER // 2),
+        late=position_near(FRAMES_AFTER),
+        early_speed=f"max(IF(since <= {FRAMES_AFTER // 3}, ball_speed, NULL))",
+        top_speed="max(ball_speed)",
+        top_height="max(ball_z)",
+        nearest_to_goal=f"min(hypot({_GOAL_LINE_M}D - x, y))",
     )
+    return flights.selectExpr(*kick, *[f"{sql} AS {name}" for name, sql in _FEATURES.items()])

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from pitchframe.functions.sql import aggregate, with_columns
 from pitchframe.learning.classifier import Classifier
+from pitchframe.operators.ordering import window
 from pitchframe.operators.players import LINEUP_KEY, unique_player_rows
 from pitchframe.schemas import MATCH
 from pitchframe.sources.metadata import MatchCatalog
@@ -35,29 +36,24 @@ LINE_CLASSIFIER = Classifier(tuple(LINE_POSITIONS), tuple(_FEATURES), "listed_li
 
 def player_features(frames: DataFrame, catalog: MatchCatalog) -> DataFrame:
     """One row per match, team and player seen for long enough, with features and the listed line."""
-    team = Window.partitionBy(*LINEUP_KEY).orderBy("advance")
-    whole_team = team.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = (
-        unique_player_rows(frames)
-        .where("player_x IS NOT NULL AND player_y IS NOT NULL")
-        .selectExpr("*", "IF(team = 'away', -player_x, player_x) AS advance")
-        .withColumns(
-            {
-                "rank": F.percent_rank().over(team),
-                "team_advance": F.avg("advance").over(whole_team),
-                "team_y": F.avg("player_y").over(whole_team),
-                "rearmost": F.min("advance").over(whole_team),
-                "foremost": F.max("advance").over(whole_team),
-            }
-        )
+    team = window(LINEUP_KEY, ["advance"])
+    whole_team = f"{team} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    rows = unique_player_rows(frames).where("player_x IS NOT NULL AND player_y IS NOT NULL")
+    placed = with_columns(
+        with_columns(rows, advance="IF(team = 'away', -player_x, player_x)"),
+        rank=f"(rank() OVER ({team}) - 0.5D) / count(*) OVER ({whole_team})",
+        team_advance=f"avg(advance) OVER ({whole_team})",
+        team_y=f"avg(player_y) OVER ({whole_team})",
+        rearmost=f"min(advance) OVER ({whole_team})",
+        foremost=f"max(advance) OVER ({whole_team})",
     )
-    # Rounding hides the order in which the sums were taken, which differs from run to run.
-    players = (
-        placed.where("opta_player_id IS NOT NULL")
-        .groupBy(MATCH, "team", "opta_player_id")
-        .agg(F.count("*").alias("frames"), *[F.expr(f"round({sql} + 1e-9, 3) AS {name}") for name, sql in _FEATURES.items()])
-        .where(f"frames >= {MIN_FRAMES}")
+    # Single precision hides the order in which the sums were taken, which differs from run to run.
+    players = aggregate(
+        placed.where("opta_player_id IS NOT NULL"),
+        [MATCH, "team", "opta_player_id"],
+        frames="count(*)",
+        **{name: f"FLOAT({sql})" for name, sql in _FEATURES.items()},
     )
-    line = F.coalesce(*[F.when(F.col("player_position").isin(*listed), name) for name, listed in LINE_POSITIONS.items()])
-    listed = catalog.players().select(MATCH, "opta_player_id", line.alias("listed_line"))
-    return players.join(listed, [MATCH, "opta_player_id"], "left")
+    lines = " ".join(f"WHEN '{position}' THEN '{line}'" for line in LINE_POSITIONS for position in LINE_POSITIONS[line])
+    listed = catalog.players().selectExpr(MATCH, "opta_player_id", f"CASE player_position {lines} END AS listed_line")
+    return players.where(f"frames >= {MIN_FRAMES}").join(listed, [MATCH, "opta_player_id"], "left")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pitchframe.functions.measures import distance, min_split, speed_band
+from pitchframe.functions.measures import distance, is_sprinting, min_split, speed_band
+from pitchframe.functions.sql import aggregate, with_columns
 from pitchframe.operators.blocks import BLOCK_KEY, Reach, cut_into_blocks
+from pitchframe.operators.ordering import window
 from pitchframe.operators.players import identified_player_rows, player_rows, team_lineups, unique_player_rows
 from pitchframe.operators.runs import longest_runs, with_previous_run
 from pitchframe.operators.tracks import section_window
@@ -20,11 +21,6 @@ PERCENTILES = (50, 90, 99)
 PERCENTILE_ACCURACY = 1000
 
 
-def is_sprinting(bands: SpeedBands = SpeedBands()) -> str:
-    """SQL condition: the player's speed is in the fastest band."""
-    return f"player_speed > {bands.high_speed_running_max_m_s}D"
-
-
 def movement(frames: DataFrame, bands: SpeedBands = SpeedBands()) -> DataFrame:
     """Per player and frame: time and distance since the frame before, and the distance so far.
 
@@ -33,31 +29,27 @@ def movement(frames: DataFrame, bands: SpeedBands = SpeedBands()) -> DataFrame:
     """
     rows = cut_into_blocks(team_lineups(frames), Reach(back=1)).player_rows
     section = section_window(rows)
-    unique = (
+    row_before = f"lag(struct(game_clock, player_x, player_y)) OVER ({section})"
+    steps = (
         rows.where(f"overflow = 0 AND player_key <> '{UNKNOWN_PLAYER}'")
-        .withColumn("frame_before", F.lag("frame_id").over(section))
+        .selectExpr("*", f"lag(frame_id) OVER ({section}) AS frame_before")
         .where("NOT frame_id <=> frame_before")
-    )
-    before = F.lag(F.struct("game_clock", "player_x", "player_y")).over(section)
-    steps = (
-        unique.withColumn("before", F.when(F.expr("frame_id - 1L = frame_before"), before))
+        .selectExpr("*", f"IF(frame_before = frame_id - 1L, {row_before}, NULL) AS before")
         .where("NOT borrowed")
-        .withColumn("step_m", distance("player_x", "player_y", "before.player_x", "before.player_y"))
+        .selectExpr("*", f"{distance('player_x', 'player_y', 'before.player_x', 'before.player_y')} AS step_m")
     )
 
-    earlier_blocks = Window.partitionBy(*TRACK_KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    head_starts = (
-        steps.groupBy(*TRACK_KEY, "block")
-        .agg(F.sum("step_m").alias("metres"))
-        .withColumn("metres", F.sum("metres").over(earlier_blocks))
-        .groupBy(*BLOCK_KEY)
-        .agg(F.expr("map_from_entries(collect_list((team || player_key, metres))) AS head_start"))
+    earlier_blocks = f"{window(TRACK_KEY, ['block'])} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    covered = aggregate(steps, [*TRACK_KEY, "block"], metres="sum(step_m)").selectExpr(
+        *BLOCK_KEY, f"struct(team || player_key, sum(metres) OVER ({earlier_blocks})) AS entry"
     )
+    head_starts = aggregate(covered, BLOCK_KEY, head_start="map_from_entries(collect_list(entry))")
     return (
-        steps.withColumn("in_block", F.sum("step_m").over(section.rowsBetween(Window.unboundedPreceding, 0)))
+        steps.selectExpr("*", f"sum(step_m) OVER ({section} ROWS UNBOUNDED PRECEDING) AS in_block")
         .join(head_starts.hint("shuffle_hash"), list(BLOCK_KEY))
         .selectExpr(
-            *(*TRACK_KEY, "frame_id"),
+            *TRACK_KEY,
+            "frame_id",
             "round(game_clock - before.game_clock, 3) AS time_delta",
             "IF(live, time_delta, 0) AS live_time_delta",
             "step_m",
@@ -70,36 +62,43 @@ def movement(frames: DataFrame, bands: SpeedBands = SpeedBands()) -> DataFrame:
 def band_splits(frames: DataFrame, bands: SpeedBands = SpeedBands()) -> DataFrame:
     """Each player's time and distance per speed band, in every five-minute split of live play."""
     rows = unique_player_rows(frames.where("live AND gameclock IS NOT NULL")).where("player_speed IS NOT NULL")
-    totals = rows.groupBy(*TRACK_KEY, min_split().alias("min_split"), speed_band(bands).alias("player_speed_band")).agg(
-        F.expr("count(*) AS frames"),
-        F.expr(f"count(*) / {FRAMES_PER_SECOND} AS seconds"),
-        F.expr(f"sum(player_speed) / {FRAMES_PER_SECOND} AS distance_m"),
+    split = [*TRACK_KEY, "min_split"]
+    totals = aggregate(
+        with_columns(rows, min_split=min_split(), player_speed_band=speed_band(bands)),
+        [*split, "player_speed_band"],
+        frames="count(*)",
+        seconds=f"count(*) / {FRAMES_PER_SECOND}",
+        distance_m=f"sum(player_speed) / {FRAMES_PER_SECOND}",
     )
-    whole_split = F.sum("frames").over(Window.partitionBy(*TRACK_KEY, "min_split"))
-    return totals.withColumn("time_share", F.col("frames") / whole_split)
+    return totals.selectExpr("*", f"frames / sum(frames) OVER (PARTITION BY {', '.join(split)}) AS time_share")
 
 
 def sprints(frames: DataFrame, bands: SpeedBands = SpeedBands(), min_frames: int = SPRINT_MIN_FRAMES) -> DataFrame:
     """Every sustained sprint, with its top speed, its distance and the frames of recovery before it."""
-    fast = (
-        identified_player_rows(team_lineups(frames))
-        .where(is_sprinting(bands))
-        .selectExpr(
-            *(*TRACK_KEY, "frame_id AS start_frame", "frame_id AS end_frame"),
-            *("player_speed AS top_speed_mps", f"player_speed / {FRAMES_PER_SECOND} AS distance_m"),
-        )
-        .distinct()
+    fast = identified_player_rows(team_lineups(frames)).where(is_sprinting(bands))
+    spans = fast.select(*TRACK_KEY, "frame_id", "player_speed").distinct()
+    runs = longest_runs(
+        with_columns(
+            spans,
+            start_frame="frame_id",
+            end_frame="frame_id",
+            top_speed_mps="player_speed",
+            distance_m=f"player_speed / {FRAMES_PER_SECOND}",
+        ),
+        {"top_speed_mps": "max(top_speed_mps)", "distance_m": "sum(distance_m)"},
     )
-    runs = longest_runs(fast, {"top_speed_mps": "max(top_speed_mps)", "distance_m": "sum(distance_m)"})
     sustained = with_previous_run(runs.where(f"end_frame + 1L - start_frame >= {min_frames}"), TRACK_KEY)
     return sustained.selectExpr(*runs.columns, "start_frame - previous.end_frame - 1 AS recovery_frames")
 
 
 def speed_percentiles(frames: DataFrame) -> DataFrame:
     """Estimated percentiles of each player's speed in live play, from mergeable sketches."""
-    rows = player_rows(team_lineups(frames.where("live"))).where("opta_player_id IS NOT NULL AND player_speed IS NOT NULL")
-    estimates = F.percentile_approx("player_speed", [rank / 100 for rank in PERCENTILES], PERCENTILE_ACCURACY)
-    return rows.groupBy("opta_player_id").agg(
-        F.count("*").alias("samples"),
-        *[estimates[place].alias(f"p{rank}_mps") for place, rank in enumerate(PERCENTILES)],
+    rows = player_rows(team_lineups(frames.where("live")))
+    ranks = ", ".join(f"{percent / 100}D" for percent in PERCENTILES)
+    estimates = f"percentile_approx(player_speed, array({ranks}), {PERCENTILE_ACCURACY})"
+    return aggregate(
+        rows.where("opta_player_id IS NOT NULL AND player_speed IS NOT NULL"),
+        ["opta_player_id"],
+        samples="count(*)",
+        **{f"p{percent}_mps": f"{estimates}[{place}]" for place, percent in enumerate(PERCENTILES)},
     )

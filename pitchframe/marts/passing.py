@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitchframe.functions.measures import distance
+from pitchframe.functions.sql import aggregate
 from pitchframe.operators.pagerank import pagerank
 from pitchframe.operators.runs import with_previous_run
 from pitchframe.schemas import FRAMES_PER_SECOND, MATCH, PERIOD_KEY
@@ -15,20 +15,20 @@ LONGEST_PASS_FRAMES = 5 * FRAMES_PER_SECOND
 
 def pass_counts(spells: DataFrame) -> DataFrame:
     """The passes between each two teammates: spells that directly follow one another."""
-    passes = with_previous_run(spells, PERIOD_KEY).where(
-        f"""team = previous.team AND player_key <> previous.player_key
-            AND BIGINT(start_frame) - previous.end_frame BETWEEN 1 AND {LONGEST_PASS_FRAMES}"""
+    passes = (
+        with_previous_run(spells, PERIOD_KEY)
+        .selectExpr("*", "previous.player_key AS passer", "player_key AS receiver")
+        .where("team = previous.team AND passer <> receiver")
+        .where(f"BIGINT(start_frame) - previous.end_frame BETWEEN 1 AND {LONGEST_PASS_FRAMES}")
     )
     length = distance("previous.end_x", "previous.end_y", "start_x", "start_y")
-    return passes.groupBy(MATCH, "team", F.expr("previous.player_key AS passer"), F.expr("player_key AS receiver")).agg(
-        F.count("*").alias("passes"), F.avg(length).alias("avg_length_m")
-    )
+    return aggregate(passes, [MATCH, "team", "passer", "receiver"], passes="count(*)", avg_length_m=f"avg({length})")
 
 
 def centrality(network: DataFrame) -> DataFrame:
     """Each player's PageRank in their team's network of `pass_counts` for a match."""
-    edges = network.selectExpr(MATCH, "team", "passer AS source", "receiver AS target", "passes AS weight")
-    return pagerank(edges, (MATCH, "team")).selectExpr(
-        *(MATCH, "team", "node AS player_key", "score AS centrality"),
-        *("out_weight AS passes_made", "in_weight AS passes_received"),
+    team = (MATCH, "team")
+    edges = network.selectExpr(*team, "passer AS source", "receiver AS target", "passes AS weight")
+    return pagerank(edges, team).selectExpr(
+        *team, "node AS player_key", "score AS centrality", "out_weight AS passes_made", "in_weight AS passes_received"
     )

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pitchframe.functions.measures import distance
+from pitchframe.functions.measures import distance, within
+from pitchframe.functions.sql import aggregate
 from pitchframe.operators.players import (
     LINEUP_KEY,
     distinct_lineups,
@@ -14,8 +14,7 @@ from pitchframe.operators.players import (
     team_lineups,
 )
 from pitchframe.operators.runs import longest_runs, split_at_blocks
-from pitchframe.operators.tracks import within
-from pitchframe.schemas import FRAME_KEY, PERIOD_KEY, TRACK_KEY
+from pitchframe.schemas import PERIOD_KEY, TRACK_KEY
 from pitchframe.session import materialize
 from pitchframe.settings import Possession
 
@@ -35,14 +34,9 @@ def close_frames(frames: DataFrame, possession: Possession) -> DataFrame:
     These are a few percent of the player rows, and only they are ever shuffled.
     """
     close = identified_player_rows(team_lineups(frames)).where(within(possession.distance_m))
-    return (
-        close.select(*TRACK_KEY, "frame_id", "player_x", "player_y")
-        .distinct()
-        .selectExpr(
-            *(*TRACK_KEY, "frame_id AS start_frame", "frame_id AS end_frame"),
-            *("player_x AS start_x", "player_y AS start_y", "player_x AS end_x", "player_y AS end_y"),
-        )
-    )
+    values = {"frame": "frame_id", "x": "player_x", "y": "player_y"}
+    ends = [f"{value} AS {end}_{name}" for end in ("start", "end") for name, value in values.items()]
+    return close.select(*TRACK_KEY, *values.values()).distinct().selectExpr(*TRACK_KEY, *ends)
 
 
 def close_runs(spans: DataFrame) -> DataFrame:
@@ -68,22 +62,20 @@ def pressure(frames: DataFrame, possession: Possession = Possession()) -> DataFr
         *TRACK_KEY, "explode(sequence(start_frame, end_frame)) AS start_frame"
     )
     carriers = close.join(held.hint("shuffle_hash"), held.columns, "left_semi").selectExpr(
-        *(*PERIOD_KEY, "start_frame AS frame_id", "IF(team = 'home', 'away', 'home') AS team"),
-        *("team AS carrier_team", "player_key AS carrier", "start_x", "start_y"),
-    )
-    facing = carriers.join(distinct_lineups(team_lineups(frames)), list(LINEUP_KEY))
-    gap = distance("player_x", "player_y", "start_x", "start_y").cast("float")
-    return (
-        ranked_player_rows(facing)
-        .withColumn("gap", F.when(F.col("counts"), gap))
-        .groupBy(*FRAME_KEY, "team", "carrier_team", "carrier")
-        .agg(
-            F.expr("min_by(player_key, IF(gap IS NULL, NULL, (gap, player_key))) AS nearest_opponent"),
-            F.expr("min(gap) AS nearest_opponent_m"),
-            F.expr(f"count_if(gap <= {PRESSING_DISTANCE_M}) AS pressing_players"),
-        )
-        .selectExpr(
-            *(*PERIOD_KEY, "carrier_team AS team", "carrier AS player_key", "frame_id"),
-            *("nearest_opponent", "nearest_opponent_m", "pressing_players"),
-        )
+        *PERIOD_KEY,
+        "start_frame AS frame_id",
+        "IF(team = 'home', 'away', 'home') AS team",
+        "team AS carrier_team",
+        "player_key AS carrier",
+        "start_x",
+        "start_y",
     )
+    opponents = ranked_player_rows(carriers.join(distinct_lineups(team_lineups(frames)), list(LINEUP_KEY)))
+    gap = f"IF(counts, FLOAT({distance('player_x', 'player_y', 'start_x', 'start_y')}), NULL) AS gap"
+    measures = {
+        "nearest_opponent": "min_by(player_key, IF(gap IS NULL, NULL, (gap, player_key)))",
+        "nearest_opponent_m": "min(gap)",
+        "pressing_players": f"count_if(gap <= {PRESSING_DISTANCE_M})",
+    }
+    pressed = aggregate(opponents.selectExpr("*", gap), [*LINEUP_KEY, "carrier_team", "carrier"], **measures)
+    return pressed.selectExpr(*PERIOD_KEY, "carrier_team AS team", "carrier AS player_key", "frame_id", *measures)

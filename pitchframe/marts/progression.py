@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pitchframe.functions.measures import frame_bucket
+from pitchframe.functions.sql import aggregate
 from pitchframe.functions.zones import zone
-from pitchframe.operators.blocks import BLOCK_FRAMES, BLOCK_KEY
+from pitchframe.operators.blocks import BLOCK_KEY, stretch
 from pitchframe.operators.players import frame_values
 from pitchframe.schemas import MATCH, PERIOD_KEY, TEAMS
 from pitchframe.settings import Settings
@@ -20,53 +19,43 @@ VALUE_ITERATIONS = 30
 
 def zone_moves(frames: DataFrame, catalog: MatchCatalog, settings: Settings = Settings()) -> DataFrame:
     """How often each team takes the ball from one zone to another, or loses it, from frame to frame."""
-    in_play = (
-        frame_values(frames)
-        .where(f"live AND ball_x IS NOT NULL AND ball_y IS NOT NULL AND last_touch IN {TEAMS!r}")
-        .withColumn("block", frame_bucket(BLOCK_FRAMES))
+    in_play = frame_values(frames, f"{stretch('frameidx')} AS block").where(
+        f"live AND ball_x IS NOT NULL AND ball_y IS NOT NULL AND last_touch IN {TEAMS!r}"
     )
-    on_pitch = catalog.describe(in_play, settings.pitch, in_play.select(*BLOCK_KEY))
-    state = F.struct(F.col("last_touch").alias("team"), zone("ball_x", "ball_y", settings.zones, "last_touch").alias("zone"))
+    state = f"struct(last_touch AS team, {zone('ball_x', 'ball_y', settings.zones, 'last_touch')} AS zone) AS state"
+    states = catalog.describe(in_play, settings.pitch, in_play.select(*BLOCK_KEY)).selectExpr("*", state)
 
     # Each frame ends one step and begins the next. Grouping by step pairs neighbours and merges repeats.
-    steps = (
-        on_pitch.withColumn("state", state)
-        .selectExpr(*PERIOD_KEY, "stack(2, frame_id + 1L, state, NULL, frame_id + 0L, NULL, state) AS (step, before, after)")
-        .groupBy(*PERIOD_KEY, "step")
-        .agg(F.expr("max(before) AS before"), F.expr("max(after) AS after"))
+    roles = "stack(2, frame_id + 1L, state, NULL, frame_id + 0L, NULL, state) AS (step, a, b)"
+    steps = aggregate(states.selectExpr(*PERIOD_KEY, roles), [*PERIOD_KEY, "step"], a="max(a)", b="max(b)")
+    changes = steps.where("a <> b").selectExpr(
+        MATCH, "a.team", "a.zone AS from_zone", f"IF(a.team = b.team, b.zone, '{LOST}') AS to_zone"
     )
-    moves = (
-        steps.where("before <> after")
-        .selectExpr(
-            *(MATCH, "before.team", "before.zone AS from_zone"),
-            f"IF(before.team = after.team, after.zone, '{LOST}') AS to_zone",
-        )
-        .groupBy(MATCH, "team", "from_zone", "to_zone")
-        .agg(F.count("*").alias("moves"))
-    )
-    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy(MATCH, "team", "from_zone")))
+    moves = aggregate(changes, changes.columns, moves="count(*)")
+    return moves.selectExpr("*", f"moves / sum(moves) OVER (PARTITION BY {MATCH}, team, from_zone) AS share")
 
 
-def zone_values(moves: DataFrame, iterations: int = VALUE_ITERATIONS) -> DataFrame:
+def zone_values(moves: DataFrame) -> DataFrame:
     """The chance of getting from each zone into the attacking box before losing the ball.
 
     Once `zone_moves` are added up over all matches, a team's chain has one state per zone whatever
     the amount of data. It is therefore iterated within a single row.
     """
-    totals = moves.groupBy("team", "from_zone", "to_zone").agg(F.sum("moves").alias("moves"))
-    chains = (
-        totals.selectExpr("team", "stack(2, from_zone, (to_zone, moves), to_zone, NULL) AS (zone, exit)")
-        .where(f"zone <> '{LOST}'")
-        .groupBy("team", "zone")
-        .agg(F.expr("struct(coalesce(sum(exit.moves), 0) AS moves, sort_array(collect_list(exit)) AS exits) AS state"))
-        .groupBy("team")
-        .agg(F.expr("map_from_entries(collect_list((zone, state))) AS chain"))
+    totals = aggregate(moves, ["team", "from_zone", "to_zone"], moves="sum(moves)")
+    ends = totals.selectExpr("team", "stack(2, from_zone, (to_zone, moves), to_zone, NULL) AS (zone, exit)")
+    states = aggregate(
+        ends.where(f"zone <> '{LOST}'"),
+        ["team", "zone"],
+        state="struct(coalesce(sum(exit.moves), 0) AS moves, sort_array(collect_list(exit)) AS exits)",
     )
-    is_goal = f"startswith(zone, '{GOAL_ZONES}')"
-    onward = "aggregate(s.exits, 0D, (total, e) -> total + e.moves / s.moves * coalesce(try_element_at(worth, e.to_zone), 0))"
-    worth = f"""aggregate(array_repeat(0, {iterations}),
-                          transform_values(chain, (zone, s) -> IF({is_goal}, 1D, 0D)),
-                          (worth, pass) -> transform_values(chain, (zone, s) -> IF({is_goal}, 1D, {onward})))"""
+    chains = aggregate(states, ["team"], chain="map_from_entries(collect_list((zone, state)))")
+
+    def each_zone(value: str) -> str:
+        return f"transform_values(chain, (zone, s) -> IF(startswith(zone, '{GOAL_ZONES}'), 1D, {value}))"
+
+    of_exit = "e.moves / s.moves * coalesce(try_element_at(worth, e.to_zone), 0)"
+    step = each_zone(f"aggregate(s.exits, 0D, (total, e) -> total + {of_exit})")
+    worth = f"aggregate(sequence(1, {VALUE_ITERATIONS}), {each_zone('0D')}, (worth, i) -> {step})"
     return chains.selectExpr("*", f"explode({worth}) AS (ball_zone, reach_chance)").selectExpr(
         "team", "ball_zone", "reach_chance", "chain[ball_zone].moves AS moves"
     )

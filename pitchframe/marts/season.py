@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.marts.movement import is_sprinting
+from pitchframe.functions.measures import is_sprinting
+from pitchframe.functions.sql import aggregate
 from pitchframe.operators.blocks import stretch
 from pitchframe.operators.lookup import Lookup
 from pitchframe.operators.players import unique_player_rows
 from pitchframe.schemas import FRAMES_PER_SECOND, MATCH
 from pitchframe.session import materialize
-from pitchframe.settings import Pitch
 from pitchframe.sources.metadata import MatchCatalog, with_player_details
 from pitchframe.sources.parquet import PartitionedTable
 
@@ -32,9 +32,9 @@ class PlayerMart:
 
     def __init__(self, spark: SparkSession, folder: str, shards: int = 8) -> None:
         self._shard = F.expr(f"INT(pmod(xxhash64({PLAYER}), {shards:d}))")
-        self._appearances = PartitionedTable(spark, f"{folder}/appearances", _APPEARANCES, ["shard"])
-        self._seasons = PartitionedTable(spark, f"{folder}/seasons", _SEASONS, ["shard"])
-        self._loaded = PartitionedTable(spark, f"{folder}/loaded_matches", f"{MATCH} bigint", [])
+        self._appearances = PartitionedTable(spark, f"{folder}/appearances", _APPEARANCES, "shard")
+        self._seasons = PartitionedTable(spark, f"{folder}/seasons", _SEASONS, "shard")
+        self._loaded = PartitionedTable(spark, f"{folder}/loaded", f"{MATCH} bigint, loaded_on date", "loaded_on")
 
     def read(self) -> DataFrame:
         return self._seasons.read().drop("shard")
@@ -50,31 +50,30 @@ class PlayerMart:
 
         careers = self._appearances.read_partitions_of(appearances).join(appearances, PLAYER, "left_semi")
         self._seasons.upsert(materialize(_seasons(careers).withColumn("shard", self._shard)), [PLAYER])
-        self._loaded.append(new.table)
+        self._loaded.append(new.table.selectExpr(MATCH, "current_date() AS loaded_on"))
 
 
 def _appearances(frames: DataFrame, catalog: MatchCatalog) -> DataFrame:
-    totals = (
-        unique_player_rows(frames)
-        .where(f"{PLAYER} IS NOT NULL")
-        .groupBy(PLAYER, MATCH)
-        .agg(
-            F.expr("count(*) AS frames"),
-            F.expr(f"count_if({is_sprinting()}) AS sprint_frames"),
-            F.expr(f"sum(player_speed) / {FRAMES_PER_SECOND} AS distance_m"),
-            F.expr("max(player_speed) AS top_speed_mps"),
-        )
+    totals = aggregate(
+        unique_player_rows(frames).where(f"{PLAYER} IS NOT NULL"),
+        [PLAYER, MATCH],
+        frames="count(*)",
+        sprint_frames=f"count_if({is_sprinting()})",
+        distance_m=f"sum(player_speed) / {FRAMES_PER_SECOND}",
+        top_speed_mps="max(player_speed)",
     )
-    return with_player_details(catalog.describe(totals, Pitch())).select(*totals.columns, "player_name", "match_date")
+    return with_player_details(catalog.describe(totals)).select(*totals.columns, "player_name", "match_date")
 
 
 def _seasons(appearances: DataFrame) -> DataFrame:
-    return appearances.groupBy(PLAYER).agg(
-        F.expr(f"max_by(player_name, IF(player_name IS NULL, NULL, (match_date, {MATCH}))) AS player_name"),
-        F.expr("count(*) AS matches"),
-        F.expr("sum(frames) AS frames"),
-        F.expr("sum(sprint_frames) AS sprint_frames"),
-        F.expr("sum(distance_m) AS distance_m"),
-        F.expr("max(top_speed_mps) AS top_speed_mps"),
-        F.expr("max(match_date) AS last_match_date"),
+    return aggregate(
+        appearances,
+        [PLAYER],
+        player_name=f"max_by(player_name, IF(player_name IS NULL, NULL, (match_date, {MATCH})))",
+        matches="count(*)",
+        frames="sum(frames)",
+        sprint_frames="sum(sprint_frames)",
+        distance_m="sum(distance_m)",
+        top_speed_mps="max(top_speed_mps)",
+        last_match_date="max(match_date)",
     )

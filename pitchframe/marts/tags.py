@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from pitchframe.functions.sql import aggregate
 from pitchframe.operators.lookup import Lookup
 from pitchframe.operators.players import player_rows, team_lineups
 from pitchframe.schemas import FRAME_KEY, PERIOD_KEY
@@ -21,17 +21,9 @@ def tag_frames(tags: DataFrame, frames: DataFrame) -> DataFrame:
     Both are null if no frame is near. Tags meet only the frames of the one or two seconds around
     them, and frames that share a stalled clock are reduced to the first beforehand.
     """
-
-    def second(milliseconds: str) -> str:
-        return f"floor(({milliseconds}) / 1000)"
-
-    instants = (
-        frames.where("gameclock IS NOT NULL")
-        .groupBy(*PERIOD_KEY, F.expr("round(gameclock * 1000) AS frame_ms"))
-        .agg(F.expr("min(frameidx) AS frame_id"))
-        .selectExpr("*", f"{second('frame_ms')} AS second")
-    )
-    around = f"sequence({second(f'tag_ms - {MAX_OFFSET_MS}')}, {second(f'tag_ms + {MAX_OFFSET_MS}')})"
+    clocked = frames.where("gameclock IS NOT NULL").selectExpr("*", "round(gameclock * 1000) AS frame_ms")
+    instants = aggregate(clocked, [*PERIOD_KEY, "frame_ms"], frame_id="min(frameidx)", second="floor(frame_ms / 1000)")
+    around = f"sequence(floor((tag_ms - {MAX_OFFSET_MS}) / 1000), floor((tag_ms + {MAX_OFFSET_MS}) / 1000))"
     candidates = (
         tags.selectExpr(*_TAG, "round(game_clock * 1000) AS tag_ms")
         .distinct()
@@ -39,12 +31,8 @@ def tag_frames(tags: DataFrame, frames: DataFrame) -> DataFrame:
         .join(instants, [*PERIOD_KEY, "second"], "left")
         .selectExpr(*_TAG, "frame_id", "frame_ms - tag_ms AS offset_ms")
     )
-    nearest = f"min(IF(abs(offset_ms) <= {MAX_OFFSET_MS}, (abs(offset_ms), frame_id, offset_ms), NULL)) AS nearest"
-    return (
-        candidates.groupBy(*_TAG)
-        .agg(F.expr(nearest))
-        .selectExpr(*_TAG, "nearest.frame_id", "BIGINT(nearest.offset_ms) AS offset_ms")
-    )
+    nearest = f"min(IF(abs(offset_ms) <= {MAX_OFFSET_MS}, (abs(offset_ms), frame_id, offset_ms), NULL))"
+    return aggregate(candidates, _TAG, frame_id=f"{nearest}.frame_id", offset_ms=f"BIGINT({nearest}.offset_ms)")
 
 
 def tagged_kicks(tags: DataFrame, frames: DataFrame) -> DataFrame:
@@ -57,12 +45,12 @@ def locate_tags(tags: DataFrame, frames: DataFrame) -> DataFrame:
     aligned = Lookup.measure(tag_frames(tags, frames))
     wanted = aligned.table.selectExpr(*FRAME_KEY, "tag_id", "team AS tagged_team", "opta_player_id AS tagged_player")
     own_slot = "IF(team = tagged_team AND opta_player_id = tagged_player, slot, NULL)"
-    positions = (
-        player_rows(aligned.narrowed(wanted).join_to(team_lineups(frames), FRAME_KEY))
-        .groupBy("tag_id")
-        .agg(
-            *[F.expr(f"min({name}) AS {name}") for name in ("ball_x", "ball_y")],
-            *[F.expr(f"min_by({name}, {own_slot}) AS {name}") for name in ("player_x", "player_y")],
-        )
+    positions = aggregate(
+        player_rows(aligned.narrowed(wanted).join_to(team_lineups(frames), FRAME_KEY)),
+        ["tag_id"],
+        ball_x="min(ball_x)",
+        ball_y="min(ball_y)",
+        player_x=f"min_by(player_x, {own_slot})",
+        player_y=f"min_by(player_y, {own_slot})",
     )
     return aligned.table.drop("team", "opta_player_id").join(positions, "tag_id", "left")

@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from pitchframe.functions.sql import aggregate, float_literal, text_literal
 from pitchframe.marts.tags import tagged_kicks
 from pitchframe.operators.blocks import Reach, cut_into_blocks
 from pitchframe.operators.players import team_lineups
-from pitchframe.operators.tracks import LANE_KEY, Watch, labelled_rows, watched_rows, with_lanes
+from pitchframe.operators.rules import Watch
+from pitchframe.operators.tracks import BY_LANE, labelled_rows, watched_rows, with_lanes
 from pitchframe.schemas import FRAME_KEY, MATCH, PERIOD_KEY
 from pitchframe.session import materialize, materialize_observing
 from pitchframe.settings import EventRule, EventRules, Possession, overlay
@@ -42,12 +44,6 @@ class Profile:
         return cls(given["profile_name"], overlay(Possession(), possession), overlay(EventRules(rules), given))
 
 
-def _for_all(profiles: DataFrame, one_pass: Callable[[Sequence[Profile]], DataFrame]) -> DataFrame:
-    """Profiles are settings: they are compiled into the plan instead of being joined with the frames."""
-    groups = list(batched(map(Profile.from_row, profiles.toLocalIterator()), PROFILES_PER_PASS))
-    return reduce(DataFrame.union, map(one_pass, groups)) if groups else one_pass([Profile("")]).limit(0)
-
-
 def profile_labels(frames: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per profile and player row that its event rules label."""
     return _for_all(profiles, lambda group: labelled_rows(team_lineups(frames), {p.name: p.events for p in group}))
@@ -58,31 +54,22 @@ def score_profiles(frames: DataFrame, profiles: DataFrame, tags: DataFrame) -> D
     player = [*PERIOD_KEY, "team", "opta_player_id"]
     triggers = profile_labels(frames, profiles).where("is_trigger AND opta_player_id IS NOT NULL")
     detections = materialize(triggers.select("profile_name", *player, "frame_id").distinct())
-    kicks, kick_count = materialize_observing(
-        tagged_kicks(tags.where("team IS NOT NULL AND opta_player_id IS NOT NULL"), frames)
-        .groupBy(*player, F.expr("BIGINT(frame_id) AS kick_frame"))
-        .agg(F.expr("count(*) AS tags")),
-        F.sum("tags"),
-    )
-    nearby = f"explode(sequence(kick_frame - {AGREEMENT_FRAMES}, kick_frame + {AGREEMENT_FRAMES})) AS frame_id"
-    pairs = detections.join(kicks.selectExpr("*", nearby), [*player, "frame_id"], "left")
-
-    precision = (
-        pairs.groupBy(*detections.columns)
-        .agg(F.expr("count(kick_frame) > 0 AS agrees"))
-        .groupBy("profile_name")
-        .agg(F.expr("count(*) AS detections"), F.expr("count_if(agrees) AS confirmed"))
-    )
-    recall = pairs.drop("frame_id").distinct().groupBy("profile_name").agg(F.expr("sum(tags) AS found"))
-    return (
-        profiles.select("profile_name")
-        .join(precision.join(recall, "profile_name"), "profile_name", "left")
-        .fillna(0)
-        .selectExpr(
-            *("profile_name", "detections", "confirmed", f"{kick_count or 0}L AS kicks", "found"),
-            "try_divide(confirmed, detections) AS precision_share",
-            "try_divide(found, kicks) AS recall_share",
-        )
+    tagged = tagged_kicks(tags.where("team IS NOT NULL AND opta_player_id IS NOT NULL"), frames)
+    kicks, kick_count = materialize_observing(aggregate(tagged, [*player, "frame_id"], tags="count(*)"), F.sum("tags"))
+
+    nearby = f"explode(sequence(frame_id - {AGREEMENT_FRAMES}L, frame_id + {AGREEMENT_FRAMES}L)) AS frame_id"
+    reached = kicks.selectExpr(*player, "tags", "frame_id AS kick_frame", nearby)
+    pairs = detections.join(reached, [*player, "frame_id"], "left")
+    judged = aggregate(pairs, detections.columns, agrees="count(kick_frame) > 0")
+    precision = aggregate(judged, ["profile_name"], detections="count(*)", confirmed="count_if(agrees)")
+    recall = aggregate(pairs.drop("frame_id").distinct(), ["profile_name"], found="sum(tags)")
+    counts = profiles.select("profile_name").join(precision.join(recall, "profile_name"), "profile_name", "left")
+    return counts.fillna(0).selectExpr(
+        "* EXCEPT (found)",
+        f"{kick_count or 0}L AS kicks",
+        "found",
+        "try_divide(confirmed, detections) AS precision_share",
+        "try_divide(found, kicks) AS recall_share",
     )
 
 
@@ -91,22 +78,26 @@ def sweep_possession(frames: DataFrame, profiles: DataFrame) -> DataFrame:
     return _for_all(profiles, lambda group: _sweep(frames, group))
 
 
+def _for_all(profiles: DataFrame, one_pass: Callable[[Sequence[Profile]], DataFrame]) -> DataFrame:
+    """Profiles are settings: they are compiled into the plan instead of being joined with the frames."""
+    groups = list(batched(map(Profile.from_row, profiles.toLocalIterator()), PROFILES_PER_PASS))
+    return reduce(DataFrame.union, map(one_pass, groups)) if groups else one_pass([Profile("")]).limit(0)
+
+
 def _sweep(frames: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
     others = max(1, *(profile.possession.min_frames - 1 for profile in profiles))
-    thresholds = F.array(
-        *[F.struct(*map(F.lit, (p.name, p.possession.distance_m, p.possession.min_frames))) for p in profiles]
-    ).cast("array<struct<profile_name:string,distance_m:float,min_frames:int>>")
     widest = Watch(0, max(profile.possession.distance_m for profile in profiles))
-    close = (
-        with_lanes(watched_rows(cut_into_blocks(team_lineups(frames), Reach(others, others)), [widest]))
-        .select("*", F.inline(thresholds))
-        .where("player_ball_distance <= distance_m")
+    values = ", ".join(
+        f"{text_literal(p.name)}, {float_literal(p.possession.distance_m)}, {p.possession.min_frames}" for p in profiles
     )
-    place_in_lane = F.row_number().over(Window.partitionBy(*LANE_KEY, "profile_name").orderBy("frame_id"))
-    run = Window.partitionBy(*LANE_KEY, "profile_name", "run")
+    each_profile = f"stack({len(profiles)}, {values}) AS (profile_name, distance_m, min_frames)"
+    lane, run = f"{BY_LANE}, profile_name", f"{BY_LANE}, profile_name, run"
     flagged = (
-        close.withColumn("run", F.expr("BIGINT(frame_id)") - place_in_lane)
-        .withColumns({"run_rows": F.count("*").over(run), "run_start": F.min("frame_id").over(run)})
+        with_lanes(watched_rows(cut_into_blocks(team_lineups(frames), Reach(others, others)), [widest]))
+        .selectExpr("*", each_profile)
+        .where("player_ball_distance <= distance_m")
+        .selectExpr("*", f"BIGINT(frame_id) - row_number() OVER ({lane} ORDER BY frame_id) AS run")
+        .selectExpr("*", f"count(*) OVER ({run}) AS run_rows", f"min(frame_id) OVER ({run}) AS run_start")
         .where("run_rows >= min_frames AND NOT borrowed")
     )
     counts = {
@@ -115,12 +106,10 @@ def _sweep(frames: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
         "agreeing_rows": "count_if(team = last_touch)",
         "contested_frames": "BIGINT(bool_or(team = 'home') AND bool_or(team = 'away'))",
     }
-    per_frame = flagged.groupBy("profile_name", *FRAME_KEY, "block").agg(
-        *[F.expr(f"{sql} AS {name}") for name, sql in counts.items()]
-    )
-    every_pair = frames.select(MATCH).distinct().select(MATCH, F.explode(thresholds["profile_name"]).alias("profile_name"))
-    return (
-        per_frame.unionByName(every_pair, allowMissingColumns=True)
-        .groupBy("profile_name", MATCH)
-        .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts])
+    per_frame = aggregate(flagged, ["profile_name", *FRAME_KEY, "block"], **counts)
+    every_match = frames.select(MATCH).distinct().selectExpr(MATCH, each_profile)
+    return aggregate(
+        per_frame.unionByName(every_match, allowMissingColumns=True),
+        ["profile_name", MATCH],
+        **{name: f"coalesce(sum({name}), 0)" for name in counts},
     )

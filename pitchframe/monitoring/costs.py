@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.functions.sql import aggregate
 from pitchframe.operators.ordering import rank_rows
 from pitchframe.schemas import LOG_FIELDS, MATCH
 from pitchframe.sources.runlog import DEFAULT_ORDER
@@ -14,97 +15,90 @@ SOURCE_TASKS = ("discover_match_files", "build_compaction_batches", "resolve_tra
 SAVE_TASKS = ("save", "save_lazy_match", "compact_batch")
 
 # Durations have four decimals. As whole ticks they add up exactly, in whatever order.
-TICKS = "BIGINT(rint(duration_seconds * 1e4))"
-
-
-def seconds(ticks: str) -> str:
-    """SQL for a number of ticks in seconds."""
-    return f"({ticks}) / 1e4"
+_TICKS = "BIGINT(rint(duration_seconds * 1e4))"
+TOTAL_SECONDS = f"sum({_TICKS}) / 1e4"
 
 
 def in_log_order(log: DataFrame) -> DataFrame:
     """All records by time, match and task, with their `log_rank` in that order."""
-    ranked = rank_rows(log, [F.expr(value) for value in DEFAULT_ORDER], "log_rank")
-    return ranked.select("log_rank", *LOG_FIELDS).orderBy("log_rank")
+    return rank_rows(log, DEFAULT_ORDER, "log_rank").select("log_rank", *LOG_FIELDS).orderBy("log_rank")
 
 
 def slowest_tasks(log: DataFrame) -> DataFrame:
     """The records of each match, ranked from slowest to fastest."""
-    records = log.where(f"{MATCH} IS NOT NULL").withColumnRenamed("rows", "row_count")
-    return rank_rows(records, [-F.col("duration_seconds")], "slow_rank", [MATCH]).select(
-        MATCH, "slow_rank", "run_id", "task", "duration_seconds", "row_count", "source_status", "file_path"
+    return rank_rows(log.where(f"{MATCH} IS NOT NULL"), ["-duration_seconds"], "slow_rank", [MATCH]).selectExpr(
+        MATCH, "slow_rank", "run_id", "task", "duration_seconds", "rows AS row_count", "source_status", "file_path"
     )
 
 
 def cost_per_task(log: DataFrame) -> DataFrame:
     """How often each task ran, and its mean and longest duration, the most expensive first."""
-    mean_ticks = f"DOUBLE(round(CAST(sum({TICKS}) AS DECIMAL(19, 0)) / count(*)))"
-    return (
-        log.groupBy("task")
-        .agg(
-            F.expr("count(*) AS executions"),
-            F.expr(f"{seconds(mean_ticks)} AS avg_seconds"),
-            F.expr(f"{seconds(f'max({TICKS})')} AS max_seconds"),
-        )
-        .orderBy(F.desc("avg_seconds"), "task")
-    )
+    return aggregate(
+        log,
+        ["task"],
+        executions="count(*)",
+        avg_seconds=f"round(CAST(sum({_TICKS}) AS DECIMAL(19, 0)) / count(*)) / 1e4",
+        max_seconds=f"max({_TICKS}) / 1e4",
+    ).orderBy(F.desc("avg_seconds"), "task")
 
 
 def cost_per_match(log: DataFrame) -> DataFrame:
     """The time spent on each match over all runs, the most expensive first."""
     steps = log.where("task_scope = 'match' AND task <> 'match_total'")
-    totals = steps.groupBy(MATCH).agg(F.expr(f"{seconds(f'sum({TICKS})')} AS total_seconds"))
-    return totals.orderBy(F.desc("total_seconds"), MATCH)
+    return aggregate(steps, [MATCH], total_seconds=TOTAL_SECONDS).orderBy(F.desc("total_seconds"), MATCH)
 
 
 def run_bottlenecks(log: DataFrame) -> DataFrame:
     """Whether finding sources, transforming or saving took each run the most time."""
-    phase = f"""CASE WHEN task IN {SOURCE_TASKS!r} THEN 'source' WHEN task IN {SAVE_TASKS!r} THEN 'save'
-                     WHEN NOT endswith(task, '_total') THEN 'transform' END AS phase"""
-    phases = ("source", "transform", "save")
-    spent = [F.expr(seconds(f"sum(IF(phase = '{name}', {TICKS}, 0))")).alias(f"{name}_seconds") for name in phases]
-    longest = f"greatest({', '.join(f'{name}_seconds' for name in phases)})"
+    phases = {
+        "source": f"task IN {SOURCE_TASKS!r}",
+        "transform": f"task NOT IN {SOURCE_TASKS + SAVE_TASKS!r} AND NOT endswith(task, '_total')",
+        "save": f"task IN {SAVE_TASKS!r}",
+    }
+    spent = {f"{name}_seconds": f"sum(IF({belongs}, {_TICKS}, 0)) / 1e4" for name, belongs in phases.items()}
     cases = " ".join(f"WHEN {name}_seconds THEN '{name}'" for name in phases)
-    runs = log.distinct().selectExpr("*", phase).groupBy("run_id").agg(*spent)
-    return runs.selectExpr("*", f"CASE {longest} {cases} END AS bottleneck")
+    runs = aggregate(log.distinct(), ["run_id"], **spent)
+    return runs.selectExpr("*", f"CASE greatest({', '.join(spent)}) {cases} END AS bottleneck")
 
 
 def compaction_costs(log: DataFrame) -> DataFrame:
     """Every batch compaction with its matches and throughput, ranked by duration."""
-    compactions = log.where("task = 'compact_batch'").distinct()
-    ids = F.regexp_extract_all(F.coalesce("match_ids_csv", F.lit("")), F.lit(r"(?<![^,])([0-9]{1,18})(?![^,])"))
-    return rank_rows(compactions, [-F.col("duration_seconds")], "cost_rank").select(
+    ids = "regexp_extract_all(coalesce(match_ids_csv, ''), '(?<![^,])([0-9]{1,18})(?![^,])')"
+    return rank_rows(log.where("task = 'compact_batch'").distinct(), ["-duration_seconds"], "cost_rank").selectExpr(
         "run_id",
         "batch_index",
         "duration_seconds",
-        ids.cast("array<bigint>").alias("match_ids"),
-        F.try_divide("rows", "duration_seconds").alias("rows_per_second"),
+        f"CAST({ids} AS array<bigint>) AS match_ids",
+        "try_divide(rows, duration_seconds) AS rows_per_second",
         "cost_rank",
     )
 
 
 def unfinished_runs(log: DataFrame) -> DataFrame:
     """The runs that never logged their end, with the matches that they began but didn't finish."""
-    ends_run = "task = 'multi_match_total' OR (task = 'match_total' AND run_mode = 'single_match')"
-    matches = log.groupBy("run_id", MATCH).agg(
-        F.expr("max(struct(logged_at_utc, task)) AS last"), F.expr("bool_or(task = 'match_total') AS is_done")
+    endings = log.where("task = 'multi_match_total' OR (task = 'match_total' AND run_mode = 'single_match')")
+    matches = aggregate(
+        log, ["run_id", MATCH], latest="max(struct(logged_at_utc, task))", is_done="bool_or(task = 'match_total')"
     )
-    stopped = matches.join(log.where(ends_run).select("run_id").distinct(), "run_id", "left_anti")
-    return stopped.groupBy("run_id").agg(
-        F.expr("max(last).logged_at_utc AS last_logged_at"),
-        F.expr("max(last).task AS last_task"),
-        F.expr(f"count(IF(is_done, {MATCH}, NULL)) AS finished_matches"),
-        F.expr(f"sort_array(collect_list(IF(is_done, NULL, {MATCH}))) AS open_matches"),
+    return aggregate(
+        matches.join(endings.select("run_id").distinct(), "run_id", "left_anti"),
+        ["run_id"],
+        last_logged_at="max(latest).logged_at_utc",
+        last_task="max(latest).task",
+        finished_matches=f"count(IF(is_done, {MATCH}, NULL))",
+        open_matches=f"sort_array(collect_list(IF(is_done, NULL, {MATCH})))",
     )
 
 
 def cost_model(log: DataFrame) -> DataFrame:
     """Per task, the least-squares line of duration on millions of rows, to forecast a backfill."""
-    samples = log.where("rows IS NOT NULL").distinct().selectExpr("task", "rows", "rows / 1e6 AS x", "duration_seconds AS y")
-    varies = "min(rows) < max(rows)"
-    return samples.groupBy("task").agg(
-        F.expr("count(*) AS samples"),
-        F.expr(f"IF({varies}, regr_slope(y, x), NULL) AS seconds_per_million_rows"),
-        F.expr(f"IF({varies}, regr_intercept(y, x), NULL) AS base_seconds"),
-        F.expr(f"IF({varies} AND min(y) < max(y), regr_r2(y, x), NULL) AS r_squared"),
+    samples = log.where("rows IS NOT NULL").distinct().selectExpr("*", "rows / 1e6 AS x", "duration_seconds AS y")
+    rows_vary = "min(rows) < max(rows)"
+    return aggregate(
+        samples,
+        ["task"],
+        samples="count(*)",
+        seconds_per_million_rows=f"IF({rows_vary}, regr_slope(y, x), NULL)",
+        base_seconds=f"IF({rows_vary}, regr_intercept(y, x), NULL)",
+        r_squared=f"IF({rows_vary} AND min(y) < max(y), regr_r2(y, x), NULL)",
     )

@@ -10,18 +10,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from pitchframe.functions.measures import frame_bucket
 from pitchframe.operators.players import is_packed, player_rows
-from pitchframe.schemas import PERIOD_KEY, TRACK_KEY
+from pitchframe.schemas import PERIOD_KEY, PLAYERS_PER_TEAM, TEAMS, TRACK_KEY
 
 BLOCK_FRAMES = 500
+LARGEST_BLOCK_FRAMES = 10_000
 BLOCK_KEY = (*PERIOD_KEY, "block")
 
-# A block is flooded when its frames were sent this many times on average.
-FLOOD_COPIES = 100
+# A block is flooded when its frames were sent more often than this on average.
+FLOOD_COPIES = 20
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,8 @@ class Blocks:
         return player_rows(self.rows) if is_packed(self.rows) else self.rows
 
 
-def stretch(frame_id: str = "frame_id") -> Column:
-    """Cuts a match into pieces, for spreading a join that would otherwise go by match alone."""
+def stretch(frame_id: str = "frame_id") -> str:
+    """SQL that cuts a match into pieces, for spreading a join that would go by match alone."""
     return frame_bucket(BLOCK_FRAMES, frame_id)
 
 
@@ -68,7 +68,8 @@ def track_order(rows: DataFrame) -> list[str]:
 
 def block_size(reach: Reach, preferred: int = BLOCK_FRAMES) -> int:
     """`preferred`, unless that would make blocks huge or mostly borrowed."""
-    return preferred if 4 * reach.span <= preferred <= 20 * BLOCK_FRAMES else max(BLOCK_FRAMES, 4 * reach.span)
+    smallest = 4 * reach.span
+    return preferred if smallest <= preferred <= LARGEST_BLOCK_FRAMES else max(BLOCK_FRAMES, smallest)
 
 
 def cut_into_blocks(lineups: DataFrame, reach: Reach, size: int | None = None, in_order: bool = False) -> Blocks:
@@ -78,12 +79,11 @@ def cut_into_blocks(lineups: DataFrame, reach: Reach, size: int | None = None, i
     needs no second shuffle.
     """
     size = size or block_size(reach)
-    cells = lineups.select(*PERIOD_KEY, frame_bucket(size).alias("block"))
-    packed = is_packed(lineups)
-    rows_per_frame = 2 if packed else 22
+    cells = lineups.selectExpr(*PERIOD_KEY, f"{frame_bucket(size)} AS block")
+    rows_per_frame = len(TEAMS) * (1 if is_packed(lineups) else PLAYERS_PER_TEAM)
 
     if _is_flooded(cells, size * rows_per_frame * FLOOD_COPIES):
-        rows = _move_surplus_out(player_rows(lineups) if packed else lineups, reach)
+        rows = _move_surplus_out(Blocks(lineups).player_rows, reach)
         return Blocks(_lend(rows, reach, size).repartition(*BLOCK_KEY, "overflow"), cells)
 
     lent = _lend(lineups, reach, size)
@@ -93,17 +93,18 @@ def cut_into_blocks(lineups: DataFrame, reach: Reach, size: int | None = None, i
 
 def _lend(rows: DataFrame, reach: Reach, size: int) -> DataFrame:
     """Copy each row to every block that has to see it."""
+    own = frame_bucket(size)
+    if not reach.span:
+        return rows.selectExpr("*", f"{own} AS block", "false AS borrowed")
     first = frame_bucket(size, f"frame_id - {reach.ahead}L")
     last = frame_bucket(size, f"frame_id + {reach.back}L")
-    if not reach.span:
-        return rows.withColumns({"block": first, "borrowed": F.lit(False)})
-    copies = rows.withColumn("block", F.explode(F.sequence(first, last)))
-    return copies.withColumn("borrowed", F.col("block") != frame_bucket(size))
+    copies = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+    return copies.selectExpr("*", f"block <> {own} AS borrowed")
 
 
 def _is_flooded(cells: DataFrame, limit: int) -> bool:
     """Whether any block holds more than `limit` rows. Only key columns are read."""
-    return not cells.groupBy(*BLOCK_KEY).count().where(f"count > {limit}").isEmpty()
+    return cells.groupBy(*BLOCK_KEY).count().where(f"count > {limit}").first() is not None
 
 
 def _move_surplus_out(rows: DataFrame, reach: Reach) -> DataFrame:
@@ -113,12 +114,9 @@ def _move_surplus_out(rows: DataFrame, reach: Reach) -> DataFrame:
     bearing on other frames, nor they on it. Such rows get an `overflow` number of their own per
     frame and input partition. Only the outermost copies stay with the block.
     """
-    copies = Window.partitionBy(*TRACK_KEY, "frame_id", "origin").orderBy(*track_order(rows))
+    copies = f"PARTITION BY {', '.join(TRACK_KEY)}, frame_id, origin ORDER BY {', '.join(track_order(rows))}"
     depth = reach.span + 1
-    buried = F.lag("origin", depth).over(copies).isNotNull() & F.lead("origin", depth).over(copies).isNotNull()
-    own_number = F.expr("shiftleft(origin + 1L, 33) + frame_id")
-    return (
-        rows.withColumn("origin", F.spark_partition_id())
-        .withColumn("overflow", F.when(buried, own_number).otherwise(0))
-        .drop("origin")
+    is_buried = f"lag(true, {depth}) OVER ({copies}) AND lead(true, {depth}) OVER ({copies})"
+    return rows.selectExpr("*", "spark_partition_id() AS origin").selectExpr(
+        "* EXCEPT (origin)", f"IF({is_buried}, shiftleft(origin + 1L, 33) + frame_id, 0) AS overflow"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.session import materialize_observing
@@ -61,7 +61,7 @@ class Lookup:
         per_cell = cells.distinct().join(self.table, list(keys))
         return rows.join(per_cell.hint("shuffle_hash"), cells.columns, how)
 
-    def join_spread(self, rows: DataFrame, keys: Sequence[str], piece: Column, how: str = "inner") -> DataFrame:
-        """`join_to`, where the non-null expression `piece` is what cuts a key of `rows` into pieces."""
-        pieces = rows.withColumn("piece", piece)
+    def join_spread(self, rows: DataFrame, keys: Sequence[str], piece: str, how: str = "inner") -> DataFrame:
+        """`join_to`, where the non-null SQL expression `piece` is what cuts a key of `rows` into pieces."""
+        pieces = rows.selectExpr("*", f"{piece} AS piece")
         return self.join_to(pieces, keys, how, pieces.select(*keys, "piece")).drop("piece")

@@ -8,39 +8,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from pitchframe.functions.sql import aggregate, with_columns
 from pitchframe.session import materialize
 
-Order = Sequence[Column | str]
 
+def window(keys: Sequence[str], order: Sequence[str]) -> str:
+    """The text of a window specification."""
+    return (f"PARTITION BY {', '.join(keys)} " if keys else "") + f"ORDER BY {', '.join(order)}"
 
-def with_segments(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+
+def with_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add a `segment` column that cuts the rows, in order, into ranges of about equal size.
 
     The ranges come from a sample, so the result is materialized: every later reader, and every
     retried task, has to see the same ones.
     """
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn("segment", F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS segment"))
 
 
-def sum_before(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add the sum of `value` over the earlier rows of each group; 0 on its first row.
+def sum_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of the SQL expression `value` over the earlier rows of each group; 0 on its first row.
 
     `rows` needs a `segment` column that never decreases along `order`, and `order` has no ties.
     """
-    earlier = (Window.unboundedPreceding, -1)
-    segments = Window.partitionBy(*keys).orderBy("segment").rowsBetween(*earlier)
-    within = Window.partitionBy(*keys, "segment").orderBy(*order).rowsBetween(*earlier)
-    carried = (
-        rows.groupBy(*keys, "segment")
-        .agg(F.sum(value).alias("subtotal"))
-        .select(*keys, "segment", F.sum("subtotal").over(segments).alias("carried"))
+
+    def earlier(value: str, specification: str) -> str:
+        return f"coalesce(sum({value}) OVER ({specification} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+
+    place = [*keys, "segment"]
+    carried = aggregate(rows, place, subtotal=f"sum({value})").selectExpr(
+        *place, f"{earlier('subtotal', window(keys, ['segment']))} AS carried"
+    )
+    return rows.join(carried.hint("shuffle_hash"), place).selectExpr(
+        "* EXCEPT (carried)", f"carried + {earlier(value, window(place, order))} AS {name}"
     )
-    zero = F.lit(0)
-    total = F.coalesce("carried", zero) + F.coalesce(F.sum(value).over(within), zero)
-    return rows.join(carried.hint("shuffle_hash"), [*keys, "segment"]).withColumn(name, total).drop("carried")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
@@ -48,32 +51,31 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ca
 
     `rows` needs a `segment` column that never decreases along `order`, and `order` has no ties.
     """
-    this = F.struct(*order, *carry)
-    handed_over = (
-        rows.groupBy(*keys, "segment")
-        .agg(F.max(this).alias("last"))
-        .select(*keys, "segment", F.lag("last").over(Window.partitionBy(*keys).orderBy("segment")).alias("previous"))
+    place = [*keys, "segment"]
+    this = f"struct({', '.join([*order, *carry])})"
+    handed_over = aggregate(rows, place, final=f"max({this})").selectExpr(
+        *place, f"lag(final) OVER ({window(keys, ['segment'])}) AS handed_over"
+    )
+    return rows.join(handed_over.hint("shuffle_hash"), place).selectExpr(
+        "* EXCEPT (handed_over)", f"coalesce(lag({this}) OVER ({window(place, order)}), handed_over) AS previous"
     )
-    within = Window.partitionBy(*keys, "segment").orderBy(*order)
-    joined = rows.join(handed_over.hint("shuffle_hash"), [*keys, "segment"])
-    return joined.withColumn("previous", F.coalesce(F.lag(this).over(within), "previous"))
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 1 along an `order` without ties."""
-    counted = sum_before(with_segments(rows, keys, order), keys, order, F.lit(1), name)
-    return counted.withColumn(name, F.col(name) + 1).drop("segment")
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group from 1 along `order` columns that have no ties."""
+    counted = sum_before(with_segments(rows, keys, order), keys, order, "1", "earlier")
+    return counted.selectExpr(*rows.columns, f"earlier + 1 AS {name}")
 
 
-def rank_rows(rows: DataFrame, order: Sequence[Column], name: str, keys: Sequence[str] = ()) -> DataFrame:
+def rank_rows(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add 1 plus the number of rows of the group that come strictly earlier; ties share a rank.
 
-    `order` lists non-null values to sort by, ascending. Tied rows are counted before anything is
-    shuffled, so a tie of any size is ranked as one row.
+    `order` lists non-null SQL expressions to sort by, ascending. Tied rows are counted before
+    anything is shuffled, so a tie of any size is ranked as one row.
     """
     sort_values = {f"sort_value_{place}": value for place, value in enumerate(order)}
     tie = [*keys, *sort_values]
-    keyed = rows.withColumns(sort_values)
-    ties = with_segments(keyed.groupBy(*tie).count(), keys, list(sort_values))
-    ranks = sum_before(ties, keys, list(sort_values), F.col("count"), name)
-    return keyed.join(ranks.select(*tie, (F.col(name) + 1).alias(name)), tie).drop(*sort_values)
+    keyed = with_columns(rows, **sort_values)
+    ties = with_segments(aggregate(keyed, tie, tied="count(*)"), keys, list(sort_values))
+    ranks = sum_before(ties, keys, list(sort_values), "tied", "earlier")
+    return keyed.join(ranks.selectExpr(*tie, f"earlier + 1 AS {name}"), tie).drop(*sort_values)

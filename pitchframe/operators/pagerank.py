@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.functions.sql import aggregate
 from pitchframe.session import materialize, materialize_observing
 
+ITERATIONS = 20
+DAMPING = 0.85
+
 # A graph with at most this many nodes, and so at most its square in edges, is iterated in one row.
 PACKED_NODES = 128
 
 
-def pagerank(edges: DataFrame, graph: Sequence[str], iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """The `score` of every `node`, with its `out_weight` and `in_weight`.
 
     `edges` has the `graph` columns and one row per `source` and `target`, with a `weight`. A node
@@ -22,59 +26,55 @@ def pagerank(edges: DataFrame, graph: Sequence[str], iterations: int = 20, dampi
     Small graphs run all iterations within a row, without a shuffle. Larger ones get the same
     result from a join per iteration.
     """
+    graph = list(graph)
     edges = materialize(edges)
     ends = edges.selectExpr(*graph, "stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, received)")
-    nodes = ends.groupBy(*graph, "node").agg(F.expr("sum(sent) AS out_weight"), F.expr("sum(received) AS in_weight"))
-    sizes = nodes.groupBy(*graph).agg(F.expr("count(*) AS size"))
-    nodes, largest = materialize_observing(nodes.join(sizes, list(graph)), F.max("size"))
+    nodes = aggregate(ends, [*graph, "node"], out_weight="sum(sent)", in_weight="sum(received)")
+    nodes, largest = materialize_observing(nodes.join(aggregate(nodes, graph, size="count(*)"), graph), F.max("size"))
     links = edges.join(nodes.withColumnRenamed("node", "source"), [*graph, "source"]).selectExpr(
         *graph, "size", "source", "target AS node", "weight / out_weight AS share"
     )
 
-    small = F.col("size") <= PACKED_NODES
-    scores = _iterate_in_rows(nodes.where(small), links.where(small), graph, iterations, damping)
-    if (largest or 0) > PACKED_NODES:
-        scores = scores.unionByName(_iterate_by_joins(nodes.where(~small), links.where(~small), graph, iterations, damping))
-    return scores
-
-
-def _next_score(received: str, unclaimed: str, damping: float) -> str:
-    return f"(1 - {damping}D) / size + {damping}D * ({received} + {unclaimed} / size)"
-
-
-def _iterate_in_rows(
-    nodes: DataFrame, links: DataFrame, graph: Sequence[str], iterations: int, damping: float
-) -> DataFrame:
-    inflows = links.groupBy(*graph, "node").agg(F.expr("sort_array(collect_list((source, share))) AS inflow"))
-    packed = (
-        nodes.join(inflows, [*graph, "node"], "left")
-        .groupBy(*graph, "size")
-        .agg(F.expr("sort_array(collect_list((node, out_weight, in_weight, inflow))) AS nodes"))
-        .selectExpr(
-            "*",
-            """transform(nodes, n -> transform(coalesce(n.inflow, array()),
-                   e -> struct(INT(array_position(nodes.node, e.source)) - 1 AS place, e.share AS share))) AS inflows""",
-        )
+    is_small = F.col("size") <= PACKED_NODES
+    scores = _iterate_in_rows(nodes.where(is_small), links.where(is_small), graph)
+    if (largest or 0) <= PACKED_NODES:
+        return scores
+    return scores.unionByName(_iterate_by_joins(nodes.where(~is_small), links.where(~is_small), graph))
+
+
+def _next_score(received: str) -> str:
+    """`unclaimed` is the summed score of the nodes without outgoing edges."""
+    return f"(1 - {DAMPING}D) / size + {DAMPING}D * ({received} + unclaimed / size)"
+
+
+def _iterate_in_rows(nodes: DataFrame, links: DataFrame, graph: list[str]) -> DataFrame:
+    inflows = aggregate(links, [*graph, "node"], inflow="sort_array(collect_list((source, share)))")
+    packed = aggregate(
+        nodes.join(inflows, [*graph, "node"], "left"),
+        [*graph, "size"],
+        nodes="sort_array(collect_list((node, out_weight, in_weight, inflow)))",
     )
+    by_place = "struct(INT(array_position(nodes.node, e.source)) - 1 AS place, e.share AS share)"
+    indexed = f"transform(nodes, n -> transform(coalesce(n.inflow, array()), e -> {by_place})) AS inflows"
+
     received = "aggregate(inflow, 0D, (total, e) -> total + scores[e.place] * e.share)"
     step = f"""aggregate(zip_with(nodes, scores, (n, score) -> IF(n.out_weight = 0, score, 0D)), 0D, (a, b) -> a + b,
-                         unclaimed -> transform(inflows, inflow -> {_next_score(received, 'unclaimed', damping)}))"""
-    scores = f"aggregate(array_repeat(0, {iterations}), array_repeat(1 / size, INT(size)), (scores, pass) -> {step})"
-    return packed.selectExpr(*graph, f"inline(arrays_zip(nodes, {scores})) AS (n, score)").select(
-        *graph, "n.node", "n.out_weight", "n.in_weight", "score"
+                         unclaimed -> transform(inflows, inflow -> {_next_score(received)}))"""
+    scores = f"aggregate(sequence(1, {ITERATIONS}), array_repeat(1 / size, INT(size)), (scores, i) -> {step})"
+    return (
+        packed.selectExpr("*", indexed)
+        .selectExpr(*graph, f"inline(arrays_zip(nodes, {scores})) AS (n, score)")
+        .selectExpr(*graph, "n.node", "n.out_weight", "n.in_weight", "score")
     )
 
 
-def _iterate_by_joins(
-    nodes: DataFrame, links: DataFrame, graph: Sequence[str], iterations: int, damping: float
-) -> DataFrame:
+def _iterate_by_joins(nodes: DataFrame, links: DataFrame, graph: list[str]) -> DataFrame:
     links = materialize(links)
-    scored = nodes.withColumn("score", F.expr("1 / size"))
-    for _ in range(iterations):
+    scored = nodes.selectExpr("*", "1 / size AS score")
+    for _ in range(ITERATIONS):
         flows = links.join(scored.selectExpr(*graph, "node AS source", "score"), [*graph, "source"])
-        received = flows.groupBy(*graph, "node").agg(F.expr("sum(score * share) AS received"))
-        unclaimed = scored.groupBy(*graph).agg(F.expr("sum(IF(out_weight = 0, score, 0)) AS unclaimed"))
-        joined = nodes.join(received, [*graph, "node"], "left").join(unclaimed, list(graph))
-        score = _next_score("coalesce(received, 0)", "unclaimed", damping)
-        scored = materialize(joined.selectExpr(*nodes.columns, f"{score} AS score"))
+        received = aggregate(flows, [*graph, "node"], received="sum(score * share)")
+        unclaimed = aggregate(scored, graph, unclaimed="sum(IF(out_weight = 0, score, 0))")
+        joined = nodes.join(received, [*graph, "node"], "left").join(unclaimed, graph)
+        scored = materialize(joined.selectExpr(*nodes.columns, f"{_next_score('coalesce(received, 0)')} AS score"))
     return scored.drop("size")

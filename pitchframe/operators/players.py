@@ -9,21 +9,26 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from pitchframe.functions.measures import ball_distance
+from pitchframe.functions.sql import aggregate
 from pitchframe.functions.text import whole_number
 from pitchframe.schemas import FRAME_FIELDS, FRAME_KEY, MATCH, TEAMS, UNKNOWN_PLAYER
 
 LINEUP_KEY = (*FRAME_KEY, "team")
 
+# The raw columns of a player row: where it belongs, the frame, the player and the ball.
 PLAYER_COLUMNS = (
-    *(MATCH, "team", "period", "frame_id", "slot", "game_clock", "wall_clock", "live", "last_touch"),
-    *("opta_player_id", "player_id", "player_number", "player_key"),
-    *("player_x", "player_y", "player_z", "player_speed", "ball_x", "ball_y", "ball_z", "ball_speed"),
+    *(MATCH, "team", "period", "frame_id", "slot"),
+    *("game_clock", "wall_clock", "live", "last_touch"),
+    *("opta_player_id", "player_id", "player_number", "player_key", "player_x", "player_y", "player_z", "player_speed"),
+    *("ball_x", "ball_y", "ball_z", "ball_speed"),
 )
 
+# The slots of a lineup. A null or empty list still has one, so that its frame isn't lost.
+ALL_SLOTS = "sequence(0, greatest(array_size(positions) - 1, 0))"
+
 _FRAME_VALUES = (
     "period",
     "frameidx AS frame_id",
@@ -36,23 +41,9 @@ _FRAME_VALUES = (
     "get(ball.xyz, 2) AS ball_z",
     "ball.speed AS ball_speed",
 )
-_LISTS = {
-    "opta_ids": "optaid",
-    "player_ids": "playerid",
-    "numbers": "number",
-    "positions": "xyz",
-    "speeds": "speed",
-}
-_ENTRY_VALUES = {
-    "player_id": "get(player_ids, slot)",
-    "player_number": "get(numbers, slot)",
-    "player_x": "get(get(positions, slot), 0)",
-    "player_y": "get(get(positions, slot), 1)",
-    "player_z": "get(get(positions, slot), 2)",
-    "player_speed": "get(speeds, slot)",
-}
 
-ALL_SLOTS = "sequence(0, greatest(array_size(positions) - 1, 0))"
+# The arrays of a lineup, and the field of a raw player entry that each holds.
+_LISTS = {"opta_ids": "optaid", "player_ids": "playerid", "numbers": "number", "positions": "xyz", "speeds": "speed"}
 
 
 def checked_teams(teams: Iterable[str] | None) -> tuple[str, ...]:
@@ -63,10 +54,18 @@ def checked_teams(teams: Iterable[str] | None) -> tuple[str, ...]:
     return tuple(team for team in TEAMS if team in asked)
 
 
+def player_key(player_id: str, opta_player_id: str, number: str) -> str:
+    """SQL for what identifies a player within a team: the best id that the feed gives."""
+    return f"coalesce({player_id}, STRING({opta_player_id}), STRING({number}), '{UNKNOWN_PLAYER}')"
+
+
+_NUMERIC_ID_AT_SLOT = whole_number("get(opta_ids, slot)")
+KEY_AT_SLOT = player_key("get(player_ids, slot)", _NUMERIC_ID_AT_SLOT, "get(numbers, slot)")
+
+
 def frame_values(frames: DataFrame, *more: str) -> DataFrame:
     """The frames without their players, under the curated names. Extra columns are kept."""
-    extra = [name for name in frames.columns if name not in FRAME_FIELDS]
-    return frames.selectExpr(*extra, *_FRAME_VALUES, *more)
+    return frames.selectExpr(f"* EXCEPT ({', '.join(FRAME_FIELDS)})", *_FRAME_VALUES, *more)
 
 
 def team_lineups(frames: DataFrame, teams: Iterable[str] | None = None) -> DataFrame:
@@ -84,18 +83,8 @@ def team_lineups(frames: DataFrame, teams: Iterable[str] | None = None) -> DataF
 
 def distinct_lineups(lineups: DataFrame) -> DataFrame:
     """Each lineup once, with its number of `frame_copies`. Copies are merged before the shuffle."""
-    values = [F.expr(f"first({name}) AS {name}") for name in lineups.columns if name not in LINEUP_KEY]
-    return lineups.groupBy(*LINEUP_KEY).agg(F.expr("count(*) AS frame_copies"), *values)
-
-
-def player_key(player_id: Column, opta_player_id: Column, number: Column) -> Column:
-    """What identifies a player within a team: the best id that the feed gives."""
-    return F.coalesce(player_id, opta_player_id.cast("string"), number.cast("string"), F.lit(UNKNOWN_PLAYER))
-
-
-def key_at(slot: Column) -> Column:
-    """The `player_key` of one entry of a lineup."""
-    return player_key(F.get("player_ids", slot), whole_number(F.get("opta_ids", slot)), F.get("numbers", slot))
+    values = {name: f"first({name})" for name in lineups.columns if name not in LINEUP_KEY}
+    return aggregate(lineups, LINEUP_KEY, frame_copies="count(*)", **values)
 
 
 def is_packed(rows: DataFrame) -> bool:
@@ -104,18 +93,19 @@ def is_packed(rows: DataFrame) -> bool:
 
 
 def player_rows(lineups: DataFrame, slots: str = ALL_SLOTS, keep_lists: bool = False) -> DataFrame:
-    """One row per list entry, with its `slot` in the list and its distance to the ball.
-
-    A null or empty list still gives one row, without a player, so that the frame isn't lost.
-    `slots` is SQL for the list of the slots to unpack.
-    """
-    slot = F.col("slot")
-    entries = lineups.selectExpr("*", f"explode({slots}) AS slot").withColumns(
-        {name: F.expr(sql) for name, sql in _ENTRY_VALUES.items()}
-        | {"opta_player_id": whole_number(F.get("opta_ids", slot)), "player_key": key_at(slot)}
+    """One row per entry in the given `slots`, with the player's values and distance to the ball."""
+    entries = lineups.selectExpr("*", f"explode({slots}) AS slot").selectExpr(
+        "*" if keep_lists else f"* EXCEPT ({', '.join(_LISTS)})",
+        f"{_NUMERIC_ID_AT_SLOT} AS opta_player_id",
+        "get(player_ids, slot) AS player_id",
+        "get(numbers, slot) AS player_number",
+        f"{KEY_AT_SLOT} AS player_key",
+        "get(get(positions, slot), 0) AS player_x",
+        "get(get(positions, slot), 1) AS player_y",
+        "get(get(positions, slot), 2) AS player_z",
+        "get(speeds, slot) AS player_speed",
     )
-    rows = entries.withColumn("player_ball_distance", ball_distance())
-    return rows if keep_lists else rows.drop(*_LISTS)
+    return entries.selectExpr("*", f"{ball_distance()} AS player_ball_distance")
 
 
 def ranked_player_rows(lineups: DataFrame) -> DataFrame:
@@ -124,7 +114,7 @@ def ranked_player_rows(lineups: DataFrame) -> DataFrame:
     That is the first entry of an identified player. A lineup holds all of its entries, so this
     needs no shuffle.
     """
-    keyed = lineups.withColumn("keys", F.transform(F.expr(ALL_SLOTS), key_at)).selectExpr(
+    keyed = lineups.selectExpr("*", f"transform({ALL_SLOTS}, slot -> {KEY_AT_SLOT}) AS keys").selectExpr(
         "*", "size(array_distinct(keys)) = size(keys) AS all_differ"
     )
     return player_rows(keyed).selectExpr(

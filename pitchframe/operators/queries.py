@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchframe.functions.measures import frame_bucket, min_split, speed_band
 from pitchframe.functions.zones import zone
 from pitchframe.operators import tracks
-from pitchframe.operators.blocks import BLOCK_FRAMES, BLOCK_KEY, cut_into_blocks
+from pitchframe.operators.blocks import BLOCK_KEY, cut_into_blocks, stretch
 from pitchframe.operators.players import PLAYER_COLUMNS, player_rows, team_lineups, unique_player_rows
+from pitchframe.operators.rules import EventMark, Mark, PossessionMark
 from pitchframe.schemas import PERIOD_KEY, TRACK_KEY
-from pitchframe.settings import KICK_EVENTS, KICK_RULE, Pitch, Possession, Settings
+from pitchframe.settings import KICK_EVENTS, KICK_RULE, Possession, Settings
 from pitchframe.sources.tables import Tables
 
 _ROW = (*PERIOD_KEY, "team", "frame_id", "slot")
@@ -21,7 +22,7 @@ def _lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_lineups(Tables(spark, data_dir).frames)
 
 
-def _marked(spark: SparkSession, data_dir: str, mark: tracks.Mark) -> DataFrame:
+def _marked(spark: SparkSession, data_dir: str, mark: Mark) -> DataFrame:
     blocks = cut_into_blocks(_lineups(spark, data_dir), mark.reach)
     return tracks.marked_rows(blocks, [mark]).select(*_TRACK_ROW, mark.name)
 
@@ -38,27 +39,27 @@ def unique_player_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_helpers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player row's frame bucket, five-minute split, distance to the ball and speed band."""
-    return player_rows(_lineups(spark, data_dir)).select(
+    return player_rows(_lineups(spark, data_dir)).selectExpr(
         *_ROW,
-        frame_bucket(Settings().frame_bucket_size).alias("frame_bucket"),
-        min_split().alias("min_split"),
+        f"{frame_bucket(Settings().frame_bucket_size)} AS frame_bucket",
+        f"{min_split()} AS min_split",
         "player_ball_distance",
-        speed_band().alias("player_speed_band"),
+        f"{speed_band()} AS player_speed_band",
     )
 
 
 def pitch_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones of player and ball on the match's own pitch, in each team's direction of attack."""
     tables = Tables(spark, data_dir)
-    lineups = team_lineups(tables.frames).withColumn("block", frame_bucket(BLOCK_FRAMES))
-    on_pitch = tables.catalog.describe(lineups, Pitch(), lineups.select(*BLOCK_KEY))
-    rows = player_rows(on_pitch.withColumn("ball_zone", zone("ball_x", "ball_y")))
-    return rows.select(*_ROW, zone("player_x", "player_y").alias("pitch_zone"), "ball_zone")
+    lineups = team_lineups(tables.frames).selectExpr("*", f"{stretch()} AS block")
+    on_pitch = tables.catalog.describe(lineups, cells=lineups.select(*BLOCK_KEY))
+    rows = player_rows(on_pitch.selectExpr("*", f"{zone('ball_x', 'ball_y')} AS ball_zone"))
+    return rows.selectExpr(*_ROW, f"{zone('player_x', 'player_y')} AS pitch_zone", "ball_zone")
 
 
 def possession_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each player row is part of a sustained run of frames near the ball."""
-    return _marked(spark, data_dir, tracks.PossessionMark(Possession()))
+    return _marked(spark, data_dir, PossessionMark(Possession()))
 
 
 def release_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +69,4 @@ def release_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player row's event label, held for a few frames so that it shows in a replay."""
-    return _marked(spark, data_dir, tracks.EventMark(KICK_EVENTS))
+    return _marked(spark, data_dir, EventMark(KICK_EVENTS))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from pitchframe.functions.measures import frame_bucket
+from pitchframe.functions.sql import aggregate, with_columns
 from pitchframe.operators.ordering import with_previous
 from pitchframe.schemas import TRACK_KEY
 from pitchframe.session import materialize
@@ -28,18 +28,18 @@ def longest_runs(spans: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     block = frame_bucket(RUN_BLOCK_FRAMES, "start_frame")
     before = frame_bucket(RUN_BLOCK_FRAMES, "start_frame - 1L")
     after = frame_bucket(RUN_BLOCK_FRAMES, "end_frame + 1L")
-    return _merge(_merge(spans, block, measures), F.when(before == after, block), measures)
+    return _merge(_merge(spans, block, measures), f"IF({before} = {after}, {block}, NULL)", measures)
 
 
 def split_at_blocks(spans: DataFrame) -> DataFrame:
     """Cut spans at the edges of blocks. Each piece keeps the other columns of its span."""
     size = RUN_BLOCK_FRAMES
-    blocks = F.sequence(frame_bucket(size, "start_frame"), frame_bucket(size, "end_frame"))
-    bounds = {
-        "start_frame": F.expr(f"INT(greatest(start_frame, block * {size}L))"),
-        "end_frame": F.expr(f"INT(least(end_frame, (block + 1L) * {size} - 1))"),
-    }
-    return spans.withColumn("block", F.explode(blocks)).withColumns(bounds).drop("block")
+    blocks = f"sequence({frame_bucket(size, 'start_frame')}, {frame_bucket(size, 'end_frame')})"
+    return with_columns(
+        spans.selectExpr("*", f"explode({blocks}) AS block"),
+        start_frame=f"INT(greatest(start_frame, block * {size}L))",
+        end_frame=f"INT(least(end_frame, (block + 1L) * {size} - 1))",
+    ).drop("block")
 
 
 def with_previous_run(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,20 +49,18 @@ def with_previous_run(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     order = [name for name in ("start_frame", "end_frame", "team", "player_key") if name not in keys]
     others = [name for name in runs.columns if name not in (*keys, *order)]
-    segmented = materialize(runs.withColumn("segment", frame_bucket(16 * RUN_BLOCK_FRAMES, "start_frame")))
+    segmented = materialize(with_columns(runs, segment=frame_bucket(16 * RUN_BLOCK_FRAMES, "start_frame")))
     return with_previous(segmented, keys, order, others).drop("segment")
 
 
-def _merge(spans: DataFrame, scope: Column, measures: Mapping[str, str]) -> DataFrame:
-    in_order = Window.partitionBy(*TRACK_KEY, "scope").orderBy("start_frame", "end_frame")
-    covered = F.max("end_frame").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    run = F.expr("max(IF(start_frame <= covered + 1L, NULL, start_frame))")
-    merged = {"start_frame": "min(start_frame)", "end_frame": "max(end_frame)", **measures}
-    return (
-        spans.withColumn("scope", scope)
-        .withColumn("covered", covered)
-        .withColumn("run", run.over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*TRACK_KEY, "scope", "run")
-        .agg(*[F.expr(f"{aggregate} AS {name}") for name, aggregate in merged.items()])
-        .drop("scope", "run")
+def _merge(spans: DataFrame, scope: str, measures: Mapping[str, str]) -> DataFrame:
+    """Merge the spans of a track that have the same value of `scope`."""
+    group = [*TRACK_KEY, "scope"]
+    so_far = f"PARTITION BY {', '.join(group)} ORDER BY start_frame, end_frame ROWS BETWEEN UNBOUNDED PRECEDING"
+    numbered = (
+        spans.selectExpr("*", f"{scope} AS scope")
+        .selectExpr("*", f"start_frame <= max(end_frame) OVER ({so_far} AND 1 PRECEDING) + 1L AS continues")
+        .selectExpr("*", f"max(IF(continues, NULL, start_frame)) OVER ({so_far} AND CURRENT ROW) AS run")
     )
+    runs = aggregate(numbered, [*group, "run"], start_frame="min(start_frame)", end_frame="max(end_frame)", **measures)
+    return runs.drop("scope", "run")

@@ -1,204 +1,49 @@
-"""Rules that follow a player from frame to frame: sustained possession and release events.
-
-A row's *k-th follower* is the k-th next row of its track, provided that it lies exactly k frames
-later. Two rows are related in this way exactly when frame number minus row number is the same
-for both. That difference is called the *lane*. In a window over one lane, "the first follower
-that ..." is a single look-ahead, however many frames a rule spans.
+"""Applying the possession and event rules to all players, block by block.
 
 Only a player who is at the ball, or just was, can be marked. Such a player is *watched*, and only
-the entries of watched players, about one in fifteen, go through the windows as rows of their own.
+the entries of watched players, a small share of all, go through the windows as rows of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
-from typing import ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pitchframe.functions.measures import distance_sql, float_sql
+from pitchframe.functions.measures import ball_distance
+from pitchframe.functions.sql import text_literal, with_columns
 from pitchframe.operators.blocks import BLOCK_KEY, Blocks, Reach, cut_into_blocks, track_order
-from pitchframe.operators.players import ALL_SLOTS, is_packed, key_at, player_rows
+from pitchframe.operators.players import ALL_SLOTS, KEY_AT_SLOT, is_packed, player_rows
+from pitchframe.operators.rules import EventMark, Mark, Watch, at_next_release, fires
 from pitchframe.schemas import TRACK_KEY
-from pitchframe.settings import EventRule, EventRules, Possession
-
-# The part of a track that lies in one block.
-SECTION_KEY = (*BLOCK_KEY, "overflow", "team", "player_key")
-LANE_KEY = (*SECTION_KEY, "lane")
-
-
-def within(metres: float) -> str:
-    """SQL condition: the player is at most this far from the ball."""
-    return f"player_ball_distance <= {float_sql(metres)}"
-
-
-def touches(rule: EventRule) -> str:
-    """SQL condition: the player's distance to the ball lies in the rule's band."""
-    return f"player_ball_distance >= {float_sql(rule.start_distance_min)} AND {within(rule.start_distance_max)}"
-
-
-def _is_released(rule: EventRule) -> str:
-    return (
-        f"player_ball_distance >= {float_sql(rule.leaving_distance)} "
-        f"AND FLOAT(ball_speed) >= {float_sql(rule.min_speed)}"
-    )
-
-
-def _next(value: str, condition: str, window: WindowSpec) -> Column:
-    """`value` on the first later row that meets `condition`."""
-    return F.expr(f"lead(IF({condition}, {value}, NULL)) IGNORE NULLS").over(window)
-
-
-def _latest(value: str, window: WindowSpec) -> Column:
-    """The last non-null `value` up to and including this row."""
-    return F.expr(f"last({value}, true)").over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-
-def release_frame(rule: EventRule, lane: WindowSpec) -> Column:
-    """On the last touch before a release, the frame of that release; null on every other row."""
-    release = _next("frame_id", _is_released(rule), lane)
-    deadline = F.least(F.expr(f"frame_id + {rule.frame_sequence}L"), _next("frame_id", touches(rule), lane))
-    return F.when(F.expr(touches(rule)) & (release <= deadline), release)
-
-
-def release_speed(rule: EventRule, lane: WindowSpec) -> Column:
-    """The speed of the ball at the next release."""
-    return _next("FLOAT(ball_speed)", _is_released(rule), lane)
-
-
-@dataclass(frozen=True)
-class Watch:
-    """Watch a player who is between two distances from the ball, and for some frames afterwards."""
-
-    nearest: float
-    farthest: float
-    frames: int = 0
-
-
-class Mark(Protocol):
-    """A column that takes two passes over a window. All marks share the same two passes."""
-
-    name: str
-    unmarked: ClassVar[str]
-
-    @property
-    def reach(self) -> Reach: ...
-
-    @property
-    def watches(self) -> list[Watch]: ...
-
-    def first_pass(self, window: WindowSpec) -> dict[str, Column]: ...
-
-    def second_pass(self, window: WindowSpec) -> dict[str, Column]: ...
-
-
-@dataclass(frozen=True)
-class PossessionMark:
-    """True on every row of a long enough run of close rows in consecutive frames."""
-
-    possession: Possession
-    name: str = "has_ball_possession"
-    unmarked: ClassVar[str] = "false"
-
-    @property
-    def watches(self) -> list[Watch]:
-        return [Watch(0, self.possession.distance_m)]
-
-    @property
-    def reach(self) -> Reach:
-        others = max(self.possession.min_frames - 1, 0)
-        return Reach(others, others)
-
-    @property
-    def is_close(self) -> Column:
-        return F.expr(f"({within(self.possession.distance_m)}) IS TRUE")
-
-    def first_pass(self, window: WindowSpec) -> dict[str, Column]:
-        if not self.reach.span:
-            return {}
-        frame = F.expr(f"IF({within(self.possession.distance_m)}, BIGINT(frame_id), NULL)")
-        return {
-            f"{self.name}_joins_previous": F.lag(frame).over(window) == frame - 1,
-            f"{self.name}_joins_next": F.lead(frame).over(window) == frame + 1,
-        }
-
-    def second_pass(self, window: WindowSpec) -> dict[str, Column]:
-        if not self.reach.span:
-            return {self.name: self.is_close}
-        ends_run = f"{self.name}_joins_next IS NOT TRUE"
-        start = _latest(f"IF({self.name}_joins_previous, NULL, frame_id)", window)
-        end = F.when(F.expr(ends_run), F.col("frame_id")).otherwise(_next("frame_id", ends_run, window))
-        return {self.name: self.is_close & (end - start >= self.reach.ahead)}
+from pitchframe.settings import EventRule, EventRules
 
-
-@dataclass(frozen=True)
-class EventMark:
-    """The label of the most forceful rule that fires on a row, or else of a recent event.
-
-    A second column, `<name>_is_trigger`, tells whether the event is the row's own.
-    """
-
-    events: EventRules
-    name: str = "event_type"
-    unmarked: ClassVar[str] = "NULL"
-
-    @property
-    def watches(self) -> list[Watch]:
-        return [
-            Watch(rule.start_distance_min, rule.start_distance_max, max(rule.frame_sequence, self.reach.back))
-            for rule in self.events.ranked()
-        ]
-
-    @property
-    def reach(self) -> Reach:
-        rules = self.events.ranked()
-        if not rules:
-            return Reach()
-        return Reach(max(self.events.persist_frames - 1, 0), max(rule.frame_sequence for rule in rules))
-
-    def first_pass(self, window: WindowSpec) -> dict[str, Column]:
-        fired = [
-            F.when(release_frame(rule, window).isNotNull(), F.lit(rule.name)) for rule in self.events.ranked()
-        ]
-        return {f"{self.name}_own": F.coalesce(*fired)} if fired else {}
-
-    def second_pass(self, window: WindowSpec) -> dict[str, Column]:
-        if not self.reach.span:
-            return {self.name: F.expr("STRING(NULL)"), f"{self.name}_is_trigger": F.lit(False)}
-        own = f"{self.name}_own"
-        label = F.col(own)
-        if self.reach.back:
-            age = F.col("frame_id") - _latest(f"IF({own} IS NULL, NULL, frame_id)", window)
-            label = F.when(age <= self.reach.back, _latest(own, window))
-        return {self.name: label, f"{self.name}_is_trigger": F.expr(f"{own} IS NOT NULL")}
+# A section is the part of a track that lies in one block.
+_BY_SECTION = f"PARTITION BY {', '.join(BLOCK_KEY)}, overflow, team, player_key"
+BY_LANE = f"{_BY_SECTION}, lane"
+LANE_WINDOW = f"{BY_LANE} ORDER BY frame_id"
 
 
 def reach_of(marks: Sequence[Mark]) -> Reach:
     return reduce(or_, (mark.reach for mark in marks), Reach())
 
 
-def section_window(rows: DataFrame) -> WindowSpec:
-    return Window.partitionBy(*SECTION_KEY).orderBy(*track_order(rows))
-
-
-def lane_window() -> WindowSpec:
-    return Window.partitionBy(*LANE_KEY).orderBy("frame_id")
+def section_window(rows: DataFrame) -> str:
+    return f"{_BY_SECTION} ORDER BY {', '.join(track_order(rows))}"
 
 
 def with_lanes(rows: DataFrame) -> DataFrame:
-    """Add the `lane` to rows that were cut into blocks."""
-    return rows.withColumn("lane", F.expr("BIGINT(frame_id)") - F.row_number().over(section_window(rows)))
+    """Add the `lane` to player rows that were cut into blocks."""
+    return rows.selectExpr("*", f"BIGINT(frame_id) - row_number() OVER ({section_window(rows)}) AS lane")
 
 
 def watched_rows(blocks: Blocks, watches: Sequence[Watch]) -> DataFrame:
     """The player rows that the watches cover, and possibly some more."""
     if not is_packed(blocks.rows):
         return blocks.rows
-    return player_rows(_with_watchlist(blocks.rows, watches)).where(_is_watched())
+    return player_rows(_with_watchlist(blocks.rows, watches).where("watchlist <> 0")).where(_IS_WATCHED)
 
 
 def marked_rows(
@@ -210,55 +55,19 @@ def marked_rows(
     unwatched entries are unpacked only afterwards. `describe` may add columns that are the same for
     a whole lineup; it is applied before that unpacking, and so to far fewer rows.
     """
-    if not (is_packed(blocks.rows) and reach_of(marks).span):
-        return add_marks(Blocks(describe(blocks.rows), blocks.cells).player_rows, marks)
+    if not reach_of(marks).span:
+        return _add_marks(Blocks(describe(blocks.rows)).player_rows, marks)
+    if not is_packed(blocks.rows):
+        return describe(_add_marks(blocks.rows, marks))
 
     lineups = _with_watchlist(blocks.rows, [watch for mark in marks for watch in mark.watches])
-    carriers = player_rows(lineups, keep_lists=True).where(F.expr("slot = 0") | _is_watched())
-    marked = add_marks(carriers, marks).selectExpr(*lineups.columns, "slot AS carrier", *[m.name for m in marks])
+    carriers = player_rows(lineups, keep_lists=True).where(f"slot = 0 OR {_IS_WATCHED}")
+    marked = _add_marks(carriers, marks).selectExpr(*lineups.columns, "slot AS carrier", *[mark.name for mark in marks])
     rows = player_rows(describe(marked), slots=f"IF(carrier = 0, {ALL_SLOTS}, array(carrier))")
-    own = {mark.name: F.expr(f"IF(slot = carrier, {mark.name}, {mark.unmarked})") for mark in marks}
-    return rows.where(F.expr("slot = carrier") | ~_is_watched()).withColumns(own).drop("carrier", "watchlist")
-
-
-def add_marks(rows: DataFrame, marks: Sequence[Mark]) -> DataFrame:
-    """Add the marks to player rows that were cut into blocks, and hand the borrowed rows back.
-
-    Possession compares only direct neighbours, so lanes are worked out only for event rules.
-    """
-    needs_lanes = any(isinstance(mark, EventMark) and mark.reach.span for mark in marks)
-    window = lane_window() if needs_lanes else section_window(rows)
-    first = {name: column for mark in marks for name, column in mark.first_pass(window).items()}
-    second = {name: column for mark in marks for name, column in mark.second_pass(window).items()}
-    marked = (with_lanes(rows) if needs_lanes else rows).withColumns(first).withColumns(second)
-    return marked.where("NOT borrowed") if "borrowed" in rows.columns else marked
-
-
-def _watch_bit(key: Column) -> Column:
-    """One of 64 bits for each player. Players who share a bit are merely watched together."""
-    return F.call_function("shiftleft", F.expr("1L"), F.hash(key))
-
-
-def _is_watched() -> Column:
-    return F.col("watchlist").bitwiseAND(_watch_bit(F.col("player_key"))) != 0
-
-
-def _with_watchlist(lineups: DataFrame, watches: Sequence[Watch]) -> DataFrame:
-    """Add `watchlist`: the bits of the players of each lineup who are being watched."""
-    team = Window.partitionBy(*BLOCK_KEY, "team").orderBy(F.expr("BIGINT(frame_id)"))
-    gap = distance_sql("get(xyz, 0)", "get(xyz, 1)", "ball_x", "ball_y")
-    limit = max((watch.farthest for watch in watches), default=0) + 1
-    gaps = f"transform(positions, xyz -> IF(abs(get(xyz, 0) - ball_x) < {limit}D, FLOAT({gap}), NULL)) AS gaps"
-
-    def sighted(frames: int) -> Column:
-        bands = {f"gaps[slot] BETWEEN {float_sql(w.nearest)} AND {float_sql(w.farthest)}" for w in watches if w.frames == frames}
-        slots = F.expr(f"filter(near_slots, slot -> {' OR '.join(sorted(bands))})")
-        bits = F.aggregate(slots, F.expr("0L"), lambda bits, slot: bits.bitwiseOR(_watch_bit(key_at(slot))))
-        return F.bit_or(bits).over(team.rangeBetween(-frames, 0))
-
-    watchlist = reduce(lambda a, b: a.bitwiseOR(b), map(sighted, sorted({w.frames for w in watches})), F.expr("0L"))
-    near = lineups.selectExpr("*", gaps, f"filter({ALL_SLOTS}, slot -> get(gaps, slot) IS NOT NULL) AS near_slots")
-    return near.withColumn("watchlist", watchlist).drop("gaps", "near_slots")
+    return with_columns(
+        rows.where(f"slot = carrier OR NOT {_IS_WATCHED}"),
+        **{mark.name: f"IF(slot = carrier, {mark.name}, {mark.unmarked})" for mark in marks},
+    )
 
 
 def release_events(lineups: DataFrame, rule: EventRule) -> DataFrame:
@@ -266,29 +75,61 @@ def release_events(lineups: DataFrame, rule: EventRule) -> DataFrame:
     mark = EventMark(EventRules((rule,)))
     (rule,) = mark.events.ranked()
     rows = watched_rows(cut_into_blocks(lineups, mark.reach), mark.watches)
-    lane = lane_window()
-    return (
-        with_lanes(rows)
-        .withColumns({"release_frame_id": release_frame(rule, lane), "release_ball_speed": release_speed(rule, lane)})
-        .where("release_frame_id IS NOT NULL AND NOT borrowed")
-        .select(*TRACK_KEY, *track_order(rows), "player_ball_distance", "release_frame_id", "release_ball_speed")
+    tested = with_lanes(rows).selectExpr(
+        *TRACK_KEY,
+        *track_order(rows),
+        "player_ball_distance",
+        f"{at_next_release('frame_id', rule, LANE_WINDOW)} AS release_frame_id",
+        f"{at_next_release('FLOAT(ball_speed)', rule, LANE_WINDOW)} AS release_ball_speed",
+        f"NOT borrowed AND {fires(rule, LANE_WINDOW)} AS is_event",
     )
+    return tested.where("is_event").drop("is_event")
 
 
-def labelled_rows(lineups: DataFrame, profiles: dict[str, EventRules]) -> DataFrame:
+def labelled_rows(lineups: DataFrame, profiles: Mapping[str, EventRules]) -> DataFrame:
     """One row per profile and row that it labels. All profiles share one pass over the frames."""
     marks = [EventMark(events, f"label_{number}") for number, events in enumerate(profiles.values())]
-    watches = [watch for mark in marks for watch in mark.watches]
-    longest = max((watch.frames for watch in watches), default=0)
-    rows = watched_rows(cut_into_blocks(lineups, reach_of(marks)), [replace(w, frames=longest) for w in watches])
-    verdict = "struct<profile_name:string,event_type:string,is_trigger:boolean>"
-    verdicts = F.array(
-        *[F.struct(F.lit(name), mark.name, f"{mark.name}_is_trigger").cast(verdict) for name, mark in zip(profiles, marks)]
-    )
+    blocks = cut_into_blocks(lineups, reach_of(marks))
+    rows = watched_rows(blocks, [watch for mark in marks for watch in mark.watches])
+    verdicts = ", ".join(f"{text_literal(name)}, {m.name}, {m.own} IS NOT NULL" for name, m in zip(profiles, marks))
     place = (*TRACK_KEY, "opta_player_id", "frame_id", "slot")
     return (
-        add_marks(rows, marks)
-        .select(*place, F.inline(verdicts))
+        _add_marks(rows, marks)
+        .selectExpr(*place, f"stack({len(marks)}, {verdicts}) AS (profile_name, event_type, is_trigger)")
         .where("event_type IS NOT NULL")
         .select("profile_name", *place, "event_type", "is_trigger")
     )
+
+
+def _add_marks(rows: DataFrame, marks: Sequence[Mark]) -> DataFrame:
+    """Add the marks to player rows that were cut into blocks, and hand the borrowed rows back."""
+    window = section_window(rows)
+    if any(mark.needs_lanes and mark.reach.span for mark in marks):
+        rows, window = with_lanes(rows), LANE_WINDOW
+    rows = with_columns(rows, **{name: sql for mark in marks for name, sql in mark.first_pass(window).items()})
+    rows = with_columns(rows, **{name: sql for mark in marks for name, sql in mark.second_pass(window).items()})
+    return rows.where("NOT borrowed") if reach_of(marks).span else rows
+
+
+def _watch_bit(key: str) -> str:
+    """One of 64 bits for each player. Players who share a bit are merely watched together."""
+    return f"shiftleft(1L, hash({key}))"
+
+
+_IS_WATCHED = f"(watchlist <> 0 AND watchlist & {_watch_bit('player_key')} <> 0)"
+
+
+def _with_watchlist(lineups: DataFrame, watches: Sequence[Watch]) -> DataFrame:
+    """Add `watchlist`: the bits of the players of each lineup who are being watched."""
+    x, y = "get(get(positions, slot), 0)", "get(get(positions, slot), 1)"
+    margin = 1 + max((watch.farthest for watch in watches), default=0)
+    team = f"PARTITION BY {', '.join(BLOCK_KEY)}, team ORDER BY BIGINT(frame_id)"
+
+    def sighted_within(frames: int) -> str:
+        is_covered = " OR ".join(dict.fromkeys(w.covers(ball_distance(x, y)) for w in watches if w.frames == frames))
+        bits = f"aggregate(near_slots, 0L, (bits, slot) -> IF({is_covered}, bits | {_watch_bit(KEY_AT_SLOT)}, bits))"
+        return f"bit_or({bits}) OVER ({team} RANGE {frames} PRECEDING)"
+
+    watchlist = " | ".join(map(sighted_within, sorted({watch.frames for watch in watches}))) or "0L"
+    near = lineups.selectExpr("*", f"filter({ALL_SLOTS}, slot -> abs({x} - ball_x) < {margin}D) AS near_slots")
+    return near.selectExpr("* EXCEPT (near_slots)", f"{watchlist} AS watchlist")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from pitchframe.functions.measures import within
+from pitchframe.functions.sql import aggregate
 from pitchframe.operators.ordering import sum_before, with_segments
-from pitchframe.operators.tracks import within
 from pitchframe.plans.processed import ProcessedMatches
 from pitchframe.schemas import CLUSTER_KEY, MATCH, WAREHOUSE_ORDER, quoted
 from pitchframe.session import materialize
@@ -20,9 +20,9 @@ SKETCH_BITS = 14
 
 def attackers_near_ball(rows: DataFrame, metres: float = 5.0) -> DataFrame:
     """Players near the ball while it is in their attacking zones. Both tests reach the Parquet scan."""
+    place = (MATCH, "fixture", "period", "team", "frame_bucket", "frame_id")
     return rows.where(f"{within(metres)} AND startswith(ball_zone, 'att_')").select(
-        *(MATCH, "fixture", "period", "team", "frame_bucket", "frame_id"),
-        *("opta_player_id", "player_id", "player_name", "pitch_zone", "ball_zone", "player_ball_distance"),
+        *place, "opta_player_id", "player_id", "player_name", "pitch_zone", "ball_zone", "player_ball_distance"
     )
 
 
@@ -31,14 +31,13 @@ def sort_index(rows: DataFrame, layout: ParquetLayout = ParquetLayout()) -> Data
 
     Positions come from a running sum over the slices' sizes; the rows themselves aren't sorted.
     """
-    slices = rows.groupBy(*CLUSTER_KEY).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("min(frame_id) AS min_frame_id"),
-        F.expr("max(frame_id) AS max_frame_id"),
-    )
-    placed = sum_before(with_segments(slices, (), CLUSTER_KEY), (), CLUSTER_KEY, F.col("row_count"), "first_position")
-    return placed.withColumn("period", F.col("period").cast("int")).selectExpr(
-        *slices.columns,
+    sizes = {"row_count": "count(*)", "min_frame_id": "min(frame_id)", "max_frame_id": "max(frame_id)"}
+    slices = with_segments(aggregate(rows, CLUSTER_KEY, **sizes), (), CLUSTER_KEY)
+    return sum_before(slices, (), CLUSTER_KEY, "row_count", "first_position").selectExpr(
+        MATCH,
+        "INT(period) AS period",
+        *CLUSTER_KEY[2:],
+        *sizes,
         "first_position",
         f"first_position div {layout.row_group_size} AS first_row_group",
         f"(first_position + row_count - 1) div {layout.row_group_size} AS last_row_group",
@@ -47,16 +46,13 @@ def sort_index(rows: DataFrame, layout: ParquetLayout = ParquetLayout()) -> Data
 
 def prefix_cardinalities(rows: DataFrame, key: Sequence[str] = WAREHOUSE_ORDER) -> DataFrame:
     """About how many slices each prefix of a sort key makes, from one pass that shuffles only sketches."""
-    prefixes = [
-        F.struct(
-            F.lit(length).alias("prefix_length"),
-            F.lit(key[length - 1]).alias("last_column"),
-            F.count("*").alias("total_rows"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*key[:length]), SKETCH_BITS)).alias("distinct_slices"),
-        )
-        for length in range(1, len(key) + 1)
-    ]
-    return rows.agg(F.array(*prefixes).alias("prefixes")).selectExpr("inline(prefixes)")
+    lengths = range(1, len(key) + 1)
+    hashes = rows.selectExpr(*[f"xxhash64({', '.join(key[:length])}) AS prefix_{length}" for length in lengths])
+    estimates = {f"slices_{n}": f"hll_sketch_estimate(hll_sketch_agg(prefix_{n}, {SKETCH_BITS}))" for n in lengths}
+    prefixes = ", ".join(f"{length}, '{key[length - 1]}', total, slices_{length}" for length in lengths)
+    return aggregate(hashes, (), total="count(*)", **estimates).selectExpr(
+        f"stack({len(key)}, {prefixes}) AS (prefix_length, last_column, total_rows, distinct_slices)"
+    )
 
 
 def file_overlap(matches: ProcessedMatches) -> DataFrame:
@@ -65,31 +61,20 @@ def file_overlap(matches: ProcessedMatches) -> DataFrame:
     A read for one slice of the cluster key has to open every file whose range covers the slice.
     """
     key = [quoted(name) for name in matches.settings.cluster_columns]
-    slices = matches.table.read(with_files=True).groupBy("file_path", *key).count()
-    files = slices.groupBy(MATCH, "file_path").agg(
-        F.min(F.struct(*key)).alias("low"), F.max(F.struct(*key)).alias("high"), F.sum("count").alias("held")
-    )
-    earlier = Window.partitionBy(MATCH).orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        files.withColumn("overlaps", F.col("low") < F.max("high").over(earlier))
-        .groupBy(MATCH)
-        .agg(F.sum("held").alias("row_count"), F.count("*").alias("files"), F.count_if("overlaps").alias("overlapping"))
-    )
+    slices = aggregate(matches.table.read(with_file=True), ["file_path", *key], held="count(*)")
+    place = f"struct({', '.join(key)})"
+    files = aggregate(slices, [MATCH, "file_path"], low=f"min({place})", high=f"max({place})", held="sum(held)")
+    earlier = f"PARTITION BY {MATCH} ORDER BY low, high ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    compared = files.selectExpr("*", f"low < max(high) OVER ({earlier}) AS reaches_back")
+    return aggregate(compared, [MATCH], row_count="sum(held)", files="count(*)", overlapping="count_if(reaches_back)")
 
 
 def recluster(matches: ProcessedMatches) -> DataFrame:
     """Rewrite, in warehouse order, just the matches whose files overlap. Returns a row per match."""
-    before = materialize(file_overlap(matches))
+    before = materialize(file_overlap(matches).toDF(MATCH, "rows_before", "files_before", "overlapping_before"))
     order = [quoted(name) for name in matches.settings.sort_columns]
-    tangled = matches.table.read_partitions_of(before.where("overlapping > 0"))
+    tangled = matches.table.read_partitions_of(before.where("overlapping_before > 0"))
     matches.table.replace_partitions(tangled.repartitionByRange(*order).sortWithinPartitions(*order))
 
-    earlier = before.selectExpr(
-        MATCH,
-        "IF(overlapping > 0, 'reclustered', 'kept') AS action",
-        "row_count AS rows_before",
-        "files AS files_before",
-        "overlapping AS overlapping_before",
-    )
-    now = file_overlap(matches).toDF(MATCH, "rows_after", "files_after", "overlapping_after")
-    return earlier.join(now, MATCH)
+    after = file_overlap(matches).toDF(MATCH, "rows_after", "files_after", "overlapping_after")
+    return before.join(after, MATCH).selectExpr("*", "IF(overlapping_before > 0, 'reclustered', 'kept') AS action")

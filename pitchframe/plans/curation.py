@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.file_names import parse_match_id
-from pitchframe.functions.measures import frame_bucket, min_split, speed_band
+from pitchframe.functions.measures import ball_distance, frame_bucket, min_split, speed_band
+from pitchframe.functions.sql import with_columns
 from pitchframe.functions.zones import zone
 from pitchframe.operators.blocks import Blocks, block_size, cut_into_blocks
-from pitchframe.operators.players import team_lineups
-from pitchframe.operators.tracks import EventMark, Mark, PossessionMark, marked_rows, reach_of
+from pitchframe.operators.players import PLAYER_COLUMNS, player_key, team_lineups
+from pitchframe.operators.rules import EventMark, Mark, PossessionMark
+from pitchframe.operators.tracks import marked_rows, reach_of
 from pitchframe.schemas import CURATED_FIELDS, MATCH, quoted
 from pitchframe.settings import Settings
+from pitchframe.sources.exports import COMMON_FIELDS, canonical
 from pitchframe.sources.metadata import MatchCatalog, with_player_details
 
-MatchRefs = int | str | Iterable[int | str]
+MatchRef = int | str | Path
+MatchRefs = MatchRef | Iterable[MatchRef]
 
 
 def match_ids(matches: MatchRefs) -> list[int]:
     """The distinct matches named by one or several ids, file names or paths, in the order given."""
-    several = isinstance(matches, Iterable) and not isinstance(matches, str)
-    return list(dict.fromkeys(map(parse_match_id, matches if several else [matches])))
+    return list(dict.fromkeys(map(parse_match_id, [matches] if isinstance(matches, MatchRef) else matches)))
 
 
 def curate(
@@ -45,6 +49,19 @@ def curate(
     return curate_lineups(team_lineups(frames, teams), catalog, settings, in_order, with_slot)
 
 
+def recurate(export: DataFrame, catalog: MatchCatalog, settings: Settings, in_order: bool = False) -> DataFrame:
+    """Work out metadata and helpers afresh for rows that are already flat, such as an old export."""
+    raw = canonical(export, fields={name: kind for name, kind in COMMON_FIELDS.items() if name in PLAYER_COLUMNS})
+    rows = with_columns(
+        raw,
+        player_key=player_key("player_id", "opta_player_id", "player_number"),
+        player_ball_distance=ball_distance(),
+        # An export doesn't say which of a player's rows in one frame came first, so nearest goes first.
+        slot="player_ball_distance",
+    )
+    return curate_lineups(rows, catalog, settings, in_order)
+
+
 def curate_lineups(
     lineups: DataFrame,
     catalog: MatchCatalog,
@@ -62,33 +79,34 @@ def curate_lineups(
     marks = _marks(settings)
     reach = reach_of(marks)
     size = block_size(reach, settings.frame_bucket_size)
-    lineups = lineups.withColumn("period", F.col("period").cast(CURATED_FIELDS["period"]))
+    lineups = with_columns(lineups, period=f"CAST(period AS {CURATED_FIELDS['period']})")
     if reach.span or in_order or not catalog.lookup.is_small:
         blocks = cut_into_blocks(lineups, reach, size, in_order and catalog.lookup.is_small)
     else:
-        blocks = Blocks(lineups.withColumn("block", frame_bucket(size)))
+        blocks = Blocks(with_columns(lineups, block=frame_bucket(size)))
 
     def describe(rows: DataFrame) -> DataFrame:
-        bucket = F.col("block") if size == settings.frame_bucket_size else frame_bucket(settings.frame_bucket_size)
-        of_frame = {"frame_bucket": bucket, "min_split": min_split(), "ball_zone": zone("ball_x", "ball_y", settings.zones)}
-        return catalog.describe(rows, settings.pitch, blocks.cells).withColumns(of_frame)
-
-    of_player = {
-        "pitch_zone": zone("player_x", "player_y", settings.zones),
-        "player_speed_band": speed_band(settings.speed_bands),
-    }
-    rows = with_player_details(marked_rows(blocks, marks, describe)).withColumns(of_player)
-    stored = [
-        f"CAST({name} AS {CURATED_FIELDS[name]}) AS {quoted(settings.name_of(name))}" for name in settings.columns
-    ]
+        return with_columns(
+            catalog.describe(rows, settings.pitch, blocks.cells),
+            frame_bucket="block" if size == settings.frame_bucket_size else frame_bucket(settings.frame_bucket_size),
+            min_split=min_split(),
+            ball_zone=zone("ball_x", "ball_y", settings.zones),
+        )
+
+    rows = with_columns(
+        with_player_details(marked_rows(blocks, marks, describe)),
+        pitch_zone=zone("player_x", "player_y", settings.zones),
+        player_speed_band=speed_band(settings.speed_bands),
+    )
+    stored = [f"CAST({name} AS {CURATED_FIELDS[name]}) {quoted(settings.name_of(name))}" for name in settings.columns]
     if with_slot:
         stored.append("slot")
     if not in_order:
         return rows.selectExpr(*stored)
-    in_warehouse_order = [*map(quoted, settings.sort_columns), "overflow"]
-    return rows.selectExpr(*stored, "overflow").orderBy(*in_warehouse_order).drop("overflow")
+    order = [*map(quoted, settings.sort_columns), "overflow"]
+    return rows.selectExpr(*stored, "overflow").orderBy(*order).drop("overflow")
 
 
 def _marks(settings: Settings) -> list[Mark]:
-    marks = {"has_ball_possession": PossessionMark(settings.possession), "event_type": EventMark(settings.events)}
-    return [mark for name, mark in marks.items() if name in settings.helpers]
+    marks = (PossessionMark(settings.possession), EventMark(settings.events))
+    return [mark for mark in marks if mark.name in settings.helpers]

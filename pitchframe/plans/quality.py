@@ -3,39 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitchframe.functions.measures import frame_bucket
+from pitchframe.functions.sql import aggregate
 from pitchframe.operators.ordering import with_previous
-from pitchframe.schemas import PERIOD_KEY, RAW_FRAME_KEY, TEAMS
+from pitchframe.schemas import PERIOD_KEY, PLAYERS_PER_TEAM, RAW_FRAME_KEY, TEAMS
 from pitchframe.session import materialize
 
-PLAYERS_PER_TEAM = 11
 SEGMENT_FRAMES = 50_000
 
 
 def frame_quality(frames: DataFrame) -> DataFrame:
     """Per match and period: repeats, gaps, clocks that don't advance, and missing balls and players."""
     full_teams = " AND ".join(f"array_size({team}players.number) <=> {PLAYERS_PER_TEAM}" for team in TEAMS)
-    distinct = frames.groupBy(*RAW_FRAME_KEY).agg(
-        F.expr("count(*) AS copies"),
-        F.expr("max(gameclock) AS clock"),
-        F.expr("max(get(ball.xyz, 0) IS NULL OR get(ball.xyz, 1) IS NULL) AS lacks_ball"),
-        F.expr(f"max({full_teams}) AS has_full_teams"),
+    distinct = aggregate(
+        frames,
+        RAW_FRAME_KEY,
+        copies="count(*)",
+        clock="max(gameclock)",
+        lacks_ball="max(get(ball.xyz, 0) IS NULL OR get(ball.xyz, 1) IS NULL)",
+        has_full_teams=f"max({full_teams})",
+        segment=frame_bucket(SEGMENT_FRAMES, "frameidx"),
     )
-    segmented = materialize(distinct.withColumn("segment", frame_bucket(SEGMENT_FRAMES, "frameidx")))
-    return (
-        with_previous(segmented, PERIOD_KEY, ["frameidx"], ["clock"])
-        .selectExpr("*", "coalesce(frameidx - 1L - previous.frameidx, 0) AS skipped")
-        .groupBy(*PERIOD_KEY)
-        .agg(
-            F.expr("sum(copies) AS stored_rows"),
-            F.expr("count(*) AS frames"),
-            F.expr("count_if(skipped > 0) AS gaps"),
-            F.expr("sum(skipped) AS missing_frames"),
-            F.expr("max(skipped) AS longest_gap"),
-            F.expr("count_if(clock <= previous.clock) AS clock_faults"),
-            F.expr("count_if(lacks_ball) AS frames_without_ball"),
-            F.expr("count_if(NOT has_full_teams) AS odd_lineup_frames"),
-        )
+    neighbours = with_previous(materialize(distinct), PERIOD_KEY, ["frameidx"], ["clock"])
+    return aggregate(
+        neighbours.selectExpr("*", "coalesce(frameidx - 1L - previous.frameidx, 0) AS skipped"),
+        PERIOD_KEY,
+        stored_rows="sum(copies)",
+        frames="count(*)",
+        gaps="count_if(skipped > 0)",
+        missing_frames="sum(skipped)",
+        longest_gap="max(skipped)",
+        clock_faults="count_if(clock <= previous.clock)",
+        frames_without_ball="count_if(lacks_ball)",
+        odd_lineup_frames="count_if(NOT has_full_teams)",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.plans import clustering, raw_frames, requests
-from pitchframe.plans.curation import curate
+from pitchframe.plans.curation import curate, recurate
 from pitchframe.plans.processed import ProcessedMatches, count_per_match
 from pitchframe.plans.quality import frame_quality
 from pitchframe.plans.warehouse import Warehouse, plan_batches
@@ -117,10 +117,9 @@ def log_curation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     log = runlog.read_log(spark, log_dir)
     is_own = F.col("run_id") == run.run_id
+    record = ("task", "task_scope", MATCH, "rows AS row_count", "match_count", "run_mode", "status", "teams", "save")
     return log.where(is_own & F.col("task").endswith("_total")).selectExpr(
-        *("task", "task_scope", MATCH, "rows AS row_count", "match_count", "run_mode", "status", "teams", "save"),
-        f"{log.where(~is_own).count()}L AS earlier_records",
-        *("run_id", "duration_seconds"),
+        *record, f"{log.where(~is_own).count()}L AS earlier_records", "run_id", "duration_seconds"
     )
 
 
@@ -138,6 +137,12 @@ def read_mixed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_exports(spark, [current, tables.path("legacy_rows")], ANALYST)
 
 
+def upgrade_legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older, narrower export brought up to the analyst's table, with metadata and all helpers."""
+    tables = Tables(spark, data_dir)
+    return recurate(tables.read("legacy_rows"), tables.catalog, ANALYST)
+
+
 def warehouse_sort_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each cluster-key slice lies in the sorted table, and the row groups that a read touches."""
     return clustering.sort_index(curated_rows(spark, data_dir, ROW_HELPERS_ONLY))
@@ -162,7 +167,8 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_feed_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every JSON-lines feed into a typed, still nested Parquet source, and read these back."""
     folder = new_work_folder(spark, "converted")
-    return raw_frames.convert_feeds(Tables(spark, data_dir).read("feed_lines"), f"{folder}/sources", f"{folder}/reports")
+    lines = Tables(spark, data_dir).read("feed_lines")
+    return raw_frames.convert_feeds(lines, f"{folder}/sources", f"{folder}/reports")
 
 
 def _new_frame_store(spark: SparkSession) -> raw_frames.FrameStore:

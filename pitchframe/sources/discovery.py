@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitchframe.functions.file_names import processed_match_id, source_match_id
+from pitchframe.functions.sql import aggregate, text_literal
 from pitchframe.operators.lookup import Lookup
 from pitchframe.operators.ordering import number_rows
 from pitchframe.schemas import MATCH
@@ -24,14 +24,11 @@ def with_validity(listing: DataFrame) -> DataFrame:
 
     Where the listing was taken with footers, a footer that cannot be parsed is a problem too.
     """
-    unparsed = "parquet_rows IS NULL" if "parquet_rows" in listing.columns else "false"
-    return listing.selectExpr(
-        "*",
-        f"""CASE WHEN size_bytes < {SMALLEST_PARQUET_BYTES} THEN 'too_small'
-                 WHEN NOT head_bytes <=> BINARY('{PARQUET_MAGIC}') THEN 'bad_header'
-                 WHEN NOT tail_bytes <=> BINARY('{PARQUET_MAGIC}') OR {unparsed} THEN 'bad_footer'
-            END AS problem""",
-    ).selectExpr("*", "problem IS NULL AS is_valid")
+    is_unparsed = "parquet_rows IS NULL" if "parquet_rows" in listing.columns else "false"
+    problem = f"""CASE WHEN size_bytes < {SMALLEST_PARQUET_BYTES} THEN 'too_small'
+                       WHEN NOT head_bytes <=> BINARY('{PARQUET_MAGIC}') THEN 'bad_header'
+                       WHEN NOT tail_bytes <=> BINARY('{PARQUET_MAGIC}') OR {is_unparsed} THEN 'bad_footer' END"""
+    return listing.selectExpr("*", f"{problem} AS problem", "problem IS NULL AS is_valid")
 
 
 def check_parquet_files(listing: DataFrame) -> DataFrame:
@@ -43,21 +40,21 @@ def check_parquet_files(listing: DataFrame) -> DataFrame:
 
 def source_files(listing: DataFrame) -> DataFrame:
     """The files of a tracking folder that are named as sources, with their match."""
-    return listing.withColumn(MATCH, source_match_id("file_name")).where(f"{MATCH} IS NOT NULL")
+    return listing.selectExpr("*", f"{source_match_id()} AS {MATCH}").where(f"{MATCH} IS NOT NULL")
 
 
 def find_matches(listing: DataFrame) -> DataFrame:
     """One row per match with a source, with its file names and its place in a run by ascending id."""
-    names = F.sort_array(F.collect_list("file_name")).alias("file_names")
-    return number_rows(source_files(listing).groupBy(MATCH).agg(names), [MATCH], "run_order")
+    matches = aggregate(source_files(listing), [MATCH], file_names="sort_array(collect_list(file_name))")
+    return number_rows(matches, [MATCH], "run_order")
 
 
 def source_candidates(listing: DataFrame) -> DataFrame:
     """One row per match, with a struct per format: the file of that format with the smallest name."""
     layout = "parquet_schema" if "parquet_schema" in listing.columns else "STRING(NULL)"
     candidate = f"struct(file_name, size_bytes, is_valid, {layout} AS layout)"
-    firsts = [F.expr(f"min({candidate}) FILTER (WHERE endswith(file_name, '.{kind}')) AS {kind}") for kind in SOURCE_FORMATS]
-    return with_validity(source_files(listing)).groupBy(MATCH).agg(*firsts)
+    firsts = {kind: f"min({candidate}) FILTER (WHERE endswith(file_name, '.{kind}'))" for kind in SOURCE_FORMATS}
+    return aggregate(with_validity(source_files(listing)), [MATCH], **firsts)
 
 
 def choose_sources(listing: DataFrame) -> DataFrame:
@@ -66,13 +63,13 @@ def choose_sources(listing: DataFrame) -> DataFrame:
     `source_bytes` is the size by which runs are planned, and `layout` the stored schema of a
     Parquet source, where the listing knows it.
     """
-    fallback = "IF(parquet IS NULL, '', '_invalid_parquet')"
+    remark = "IF(parquet IS NULL, '', '_invalid_parquet')"
     return source_candidates(listing).selectExpr(
         MATCH,
         "IF(parquet.is_valid, parquet.file_name, coalesce(jsonl.file_name, ndjson.file_name)) AS source_file",
         f"""CASE WHEN parquet.is_valid THEN 'reused_parquet'
-                 WHEN jsonl IS NOT NULL THEN 'streamed_jsonl' || {fallback}
-                 WHEN ndjson IS NOT NULL THEN 'streamed_ndjson' || {fallback}
+                 WHEN jsonl IS NOT NULL THEN 'streamed_jsonl' || {remark}
+                 WHEN ndjson IS NOT NULL THEN 'streamed_ndjson' || {remark}
                  ELSE 'unreadable' END AS source_status""",
         "coalesce(parquet.size_bytes, jsonl.size_bytes, ndjson.size_bytes) AS source_bytes",
         "IF(parquet.is_valid, parquet.layout, NULL) AS layout",
@@ -81,8 +78,9 @@ def choose_sources(listing: DataFrame) -> DataFrame:
 
 def valid_processed_files(listing: DataFrame) -> DataFrame:
     """The per-match exports that are whole, with their match."""
-    named = with_validity(listing).withColumn(MATCH, processed_match_id("file_name"))
-    return named.where(f"is_valid AND {MATCH} IS NOT NULL").select("folder", MATCH, "file_name", "size_bytes")
+    whole = with_validity(listing).where("is_valid")
+    named = whole.selectExpr("folder", f"{processed_match_id()} AS {MATCH}", "file_name", "size_bytes")
+    return named.where(f"{MATCH} IS NOT NULL")
 
 
 def choose_export_files(listing: DataFrame, compacted_prefix: str) -> DataFrame:
@@ -91,17 +89,15 @@ def choose_export_files(listing: DataFrame, compacted_prefix: str) -> DataFrame:
     Compacted and per-match files hold the same rows, so only the most preferred kind in a folder
     is kept. A folder without any Parquet file gives one row of kind 'none'.
     """
-    name = F.col("file_name")
-    preference = (
-        F.when(~name.endswith(".parquet"), None)
-        .when(name.startswith(compacted_prefix), 0)
-        .when(name.endswith("_processed.parquet"), 1)
-        .otherwise(2)
-    )
-    files = with_validity(listing).withColumn("preference", preference)
-    best = Lookup.measure(files.groupBy("folder").agg(F.min("preference").alias("best")))
-    kept = best.join_spread(files, ["folder"], F.expr("hash(file_name) & 255")).where("preference = best")
-    empty = best.table.where("best IS NULL").selectExpr("folder", "'none' AS kind")
-    return kept.selectExpr("folder", "file_name", f"array{EXPORT_KINDS!r}[best] AS kind", "is_valid").unionByName(
-        empty, allowMissingColumns=True
+    preference = f"""CASE WHEN NOT endswith(file_name, '.parquet') THEN NULL
+                          WHEN startswith(file_name, {text_literal(compacted_prefix)}) THEN 0
+                          WHEN endswith(file_name, '_processed.parquet') THEN 1 ELSE 2 END"""
+    files = with_validity(listing).selectExpr("*", f"{preference} AS preference")
+    folders = Lookup.measure(aggregate(files, ["folder"], best="min(preference)"))
+    kept = (
+        folders.join_spread(files, ["folder"], "hash(file_name) & 255")
+        .where("preference = best")
+        .selectExpr("folder", "file_name", f"array{EXPORT_KINDS!r}[best] AS kind", "is_valid")
     )
+    bare = folders.table.where("best IS NULL").selectExpr("folder", "'none' AS kind")
+    return kept.unionByName(bare, allowMissingColumns=True)

@@ -19,6 +19,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+# SQL for the name of the file that a row is being read from. Spark reports it URI-encoded.
+SCANNED_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
 AZURE_SCHEMES = ("abfs", "abfss", "wasb", "wasbs")
 
 # Arrow's S3 arguments, and the Hadoop options that hold the same values.
@@ -95,8 +98,6 @@ def list_files(spark: SparkSession, root: str, subfolders: bool = False) -> Data
     can be read, their row count and schema. As with Spark's own file index, the names in `root`
     are fetched at once; everything else happens in tasks.
     """
-    if not exists(spark, root):
-        raise FileNotFoundError(f"There is no folder {root}.")
     location = Location.of(spark, root)
     names = [info.base_name for info in _children(*location.open()) if info.is_file != subfolders]
 

@@ -4,28 +4,20 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pitchframe.functions.file_names import metadata_match_id, metadata_preference
-from pitchframe.functions.measures import float_sql
-from pitchframe.functions.text import (
-    MALFORMED,
-    STRICT_JSON,
-    decimal_number,
-    is_one_object,
-    stripped,
-    whole_number,
-)
+from pitchframe.functions.sql import aggregate, float_literal, once, with_columns
+from pitchframe.functions.text import MALFORMED, decimal_number, is_one_object, strict_json, stripped, whole_number
 from pitchframe.operators.lookup import Lookup
 from pitchframe.schemas import DOCUMENT_SCHEMA, MATCH, TEAMS
 from pitchframe.settings import Pitch
-from pitchframe.sources.feeds import scanned_file_name
-from pitchframe.sources.files import exists
+from pitchframe.sources.files import SCANNED_FILE_NAME, exists
+from pitchframe.sources.parquet import no_rows
 
 # Every value is declared as text, so that one mistyped value costs only itself.
 _KEYS = ("description", "year", "month", "day", "pitchLength", "pitchWidth", "homePlayers", "awayPlayers")
-_DOCUMENT = ", ".join(f"{key} string" for key in (*_KEYS, MALFORMED))
+_DOCUMENT = ", ".join(f"{key} string" for key in _KEYS)
 _ENTRY = "optaId string, name string, position string"
 
 # What a parsed document, and each of its squad entries, takes in memory beyond its text.
@@ -36,9 +28,9 @@ _ENTRY_OVERHEAD_BYTES = 64
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read the JSON files of a folder, one row each. A missing folder just has no documents."""
     if not exists(spark, folder):
-        return spark.createDataFrame([], DOCUMENT_SCHEMA)
+        return no_rows(spark, DOCUMENT_SCHEMA)
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
-    return files.select(scanned_file_name().alias("file_name"), F.col("value").alias("json_text"))
+    return files.selectExpr(f"{SCANNED_FILE_NAME} AS file_name", "value AS json_text")
 
 
 class MatchCatalog:
@@ -49,27 +41,25 @@ class MatchCatalog:
     """
 
     def __init__(self, documents: DataFrame) -> None:
-        self._documents = documents.withColumn(MATCH, metadata_match_id("file_name")).where(
-            f"{MATCH} IS NOT NULL"
-        )
+        named = documents.selectExpr(f"{metadata_match_id()} AS {MATCH}", "file_name", "json_text")
+        self._documents = named.where(f"{MATCH} IS NOT NULL")
 
     def matches(self, fallback: Pitch = Pitch()) -> DataFrame:
         """One row per match that has a document."""
-        described = self._described.withColumns(_pitch_or(fallback))
-        return described.select(MATCH, "metadata_file", "fixture", "match_date", "pitch_length", "pitch_width")
+        return _with_pitch_or(self._described, fallback).drop("squad")
 
     def players(self) -> DataFrame:
         """One row per match and numeric player id. The last entry for an id wins."""
         entries = self._described.selectExpr(MATCH, "explode(squad) AS (opta_player_id, player)")
-        return entries.select(MATCH, "opta_player_id", "player.*")
+        return entries.selectExpr(MATCH, "opta_player_id", "player.*")
 
-    def describe(self, rows: DataFrame, fallback: Pitch, cells: DataFrame | None = None) -> DataFrame:
+    def describe(self, rows: DataFrame, fallback: Pitch = Pitch(), cells: DataFrame | None = None) -> DataFrame:
         """Add pitch size, fixture, date and the `squad` of each row's match.
 
         A squad is one map per match, to be read with `with_player_details`, so this is a single
         join that never adds or drops a row. `cells` spreads it if the catalog is too large to broadcast.
         """
-        return self.lookup.join_to(rows, [MATCH], "left", cells).withColumns(_pitch_or(fallback))
+        return _with_pitch_or(self.lookup.join_to(rows, [MATCH], "left", cells), fallback)
 
     @cached_property
     def lookup(self) -> Lookup:
@@ -81,23 +71,22 @@ class MatchCatalog:
 
     @cached_property
     def _described(self) -> DataFrame:
-        text = F.col("json_text")
-        parsed = self._documents.select(
-            MATCH,
-            F.col("file_name").alias("metadata_file"),
-            F.struct(metadata_preference("file_name"), "file_name").alias("preference"),
-            F.explode(F.array(F.when(is_one_object(text), F.from_json(text, _DOCUMENT, STRICT_JSON)))).alias("doc"),
-        ).withColumn("doc", F.expr(f"IF(doc.{MALFORMED} IS NULL, doc, NULL)"))
+        document = f"IF({is_one_object('json_text')}, {strict_json('json_text', _DOCUMENT)}, NULL)"
         facts = {
+            "metadata_file": "file_name",
             "fixture": _fixture(),
-            "match_date": _match_date(),
-            "pitch_length": decimal_number(F.col("doc.pitchLength")).cast("float"),
-            "pitch_width": decimal_number(F.col("doc.pitchWidth")).cast("float"),
+            "match_date": _real_date("written_date"),
+            "pitch_length": f"FLOAT({decimal_number('doc.pitchLength')})",
+            "pitch_width": f"FLOAT({decimal_number('doc.pitchWidth')})",
             "squad": _last_entry_per_id("entries"),
         }
-        described = parsed.withColumn("entries", _squad_entries()).withColumns(facts)
-        chosen = [F.expr(f"min_by({name}, preference) AS {name}") for name in ("metadata_file", *facts)]
-        return described.groupBy(MATCH).agg(*chosen)
+        parsed = (
+            self._documents.selectExpr(MATCH, "file_name", f"{once(document)} AS doc")
+            .selectExpr(MATCH, "file_name", f"IF(doc.{MALFORMED} IS NULL, doc, NULL) AS doc")
+            .selectExpr("*", f"{_written_date()} AS written_date", f"{_squad_entries()} AS entries")
+        )
+        described = with_columns(parsed, preference=f"struct({metadata_preference()}, file_name)", **facts)
+        return aggregate(described, [MATCH], **{name: f"min_by({name}, preference)" for name in facts})
 
 
 def with_player_details(rows: DataFrame) -> DataFrame:
@@ -106,53 +95,45 @@ def with_player_details(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"{player}.player_name AS player_name", f"{player}.player_position AS player_position")
 
 
-def _pitch_or(fallback: Pitch) -> dict[str, Column]:
-    return {
-        "pitch_length": F.expr(f"coalesce(pitch_length, {float_sql(fallback.length_m)})"),
-        "pitch_width": F.expr(f"coalesce(pitch_width, {float_sql(fallback.width_m)})"),
-    }
+def _with_pitch_or(rows: DataFrame, fallback: Pitch) -> DataFrame:
+    return with_columns(
+        rows,
+        pitch_length=f"coalesce(pitch_length, {float_literal(fallback.length_m)})",
+        pitch_width=f"coalesce(pitch_width, {float_literal(fallback.width_m)})",
+    )
 
 
-def _fixture() -> Column:
+def _fixture() -> str:
     """The description reads 'HOME - AWAY : year-month-day'."""
-    teams = stripped(F.expr("substring_index(doc.description, ':', 1)"))
-    return F.when(stripped("doc.description") != "", teams)
+    teams = stripped("substring_index(doc.description, ':', 1)")
+    return f"IF({stripped('doc.description')} <> '', {teams}, NULL)"
 
 
-def _match_date() -> Column:
-    """The date fields if all three are there, else the date in the description."""
-    written = F.expr(
-        "coalesce(doc.year || '-' || doc.month || '-' || doc.day, "
-        r"regexp_extract(doc.description, r'(?U)\A[^:]*:\s*(\S*)\s*\z'))"
-    )
-    parts = F.split(written, "-")
-    year, month, day = (parts[place].try_cast("int") for place in range(3))
-    first_of_month = F.make_date(year, month, F.lit(1))
-    real = year.between(1, 9999) & month.between(1, 12) & day.between(1, 31)
-    checked = F.when(day <= F.day(F.last_day(first_of_month)), F.date_add(first_of_month, day - 1))
-    return F.when(written.rlike(r"\A[0-9]+-[0-9]+-[0-9]+\z"), F.when(real, checked))
+def _written_date() -> str:
+    """The date fields if all three are there, else the date in the description, as text."""
+    in_description = r"regexp_extract(doc.description, r'(?U)\A[^:]*:\s*+(\S*+)\s*+\z')"
+    return f"coalesce(doc.year || '-' || doc.month || '-' || doc.day, {in_description})"
+
 
+def _real_date(written: str) -> str:
+    """Text of the form year-month-day as a date; null if there is no such day."""
+    year, month, day = (f"try_cast(split_part({written}, '-', {part}) AS INT)" for part in (1, 2, 3))
+    date = f"try_cast(format_string('%04d-%02d-%02d', {year}, {month}, {day}) AS DATE)"
+    return rf"IF({written} RLIKE r'\A[0-9]+-[0-9]+-[0-9]+\z' AND {year} BETWEEN 1 AND 9999, {date}, NULL)"
 
-def _squad_entries() -> Column:
+
+def _squad_entries() -> str:
     """The entries of both squads, sorted by numeric id and then by their place in the document."""
     listed = " || ".join(
         f"""transform(coalesce(from_json(doc.{team}Players, 'array<string>'), array()),
-                      entry -> struct('{team}' AS team, from_json(entry, '{_ENTRY}') AS fields))"""
+                      text -> struct('{team}' AS team, from_json(text, '{_ENTRY}') AS given))"""
         for team in TEAMS
     )
-
-    def keyed(entry: Column, place: Column) -> Column:
-        given = entry["fields"]
-        player = F.struct(
-            entry["team"].alias("team"),
-            given["name"].alias("player_name"),
-            given["position"].alias("player_position"),
-        )
-        return F.struct(whole_number(F.trim(given["optaId"])).alias("id"), place.alias("place"), player.alias("player"))
-
-    return F.sort_array(F.transform(F.expr(listed), keyed))
+    player = "struct(e.team AS team, e.given.name AS player_name, e.given.position AS player_position)"
+    entry = f"struct({whole_number('trim(e.given.optaId)')} AS id, place AS place, {player} AS player)"
+    return f"sort_array(transform({listed}, (e, place) -> {entry}))"
 
 
-def _last_entry_per_id(entries: str) -> Column:
+def _last_entry_per_id(entries: str) -> str:
     last = f"filter({entries}, (entry, i) -> entry.id IS NOT NULL AND NOT entry.id <=> get({entries}, i + 1).id)"
-    return F.expr(f"map_from_entries(transform({last}, entry -> (entry.id, entry.player)))")
+    return f"map_from_entries(transform({last}, entry -> (entry.id, entry.player)))"

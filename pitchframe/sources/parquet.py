@@ -9,21 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitchframe.functions.sql import text_literal
 from pitchframe.operators.lookup import Lookup
-from pitchframe.schemas import MATCH
+from pitchframe.schemas import MATCH, quoted
 from pitchframe.settings import ParquetLayout
-from pitchframe.sources.files import exists
+from pitchframe.sources.files import exists, list_files
 
 # Up to this many partitions are selected by naming them, so that the others aren't even opened.
 MAX_NAMED_PARTITIONS = 10_000
 
 # A table's files end in .parquet but not in tmp.parquet, as those of an interrupted copy may.
-IS_DATA_FILE = "endswith(file_name, '.parquet') AND NOT endswith(file_name, 'tmp.parquet')"
+_IS_DATA_FILE = "endswith(file_name, '.parquet') AND NOT endswith(file_name, 'tmp.parquet')"
 _DATA_FILE_GLOB = "*{[^p],[^m]p,[^t]mp}.parquet"
 
 
@@ -41,7 +43,7 @@ def save_new(rows: DataFrame, path: str, layout: ParquetLayout = ParquetLayout()
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 @dataclass(frozen=True)
@@ -51,37 +53,40 @@ class PartitionedTable:
     spark: SparkSession
     path: str
     schema: StructType | str
-    partition_by: Sequence[str] = (MATCH,)
+    partition_by: str = MATCH
     layout: ParquetLayout = ParquetLayout()
 
-    @property
-    def exists(self) -> bool:
-        return exists(self.spark, self.path)
+    def partition_path(self, value: object) -> str:
+        return f"{self.path}/{self.partition_by}={value}"
 
-    def read(self, with_files: bool = False) -> DataFrame:
-        """The stored rows; none if nothing was written yet.
+    def exists(self, partition: object = None) -> bool:
+        """Whether the table, or one partition of it, was ever written."""
+        return exists(self.spark, self.path if partition is None else self.partition_path(partition))
 
-        `with_files` adds the `file_path` and `file_size` of the file that holds each row.
-        """
-        blank = no_rows(self.spark, self.schema)
-        if not self.exists:
-            return blank.selectExpr("*", "'' AS file_path", "0L AS file_size") if with_files else blank
-        stored = self.spark.read.schema(self.schema).parquet(self.path, pathGlobFilter=_DATA_FILE_GLOB)
-        about_files = ["_metadata.file_path", "_metadata.file_size"] if with_files else []
-        return stored.select(*[f"`{name}`" for name in blank.columns], *about_files)
+    def read(self, with_file: bool = False) -> DataFrame:
+        """The stored rows; none if nothing was written yet. `with_file` adds each row's `file_path`."""
+        if self.exists():
+            stored = self.spark.read.schema(self.schema).parquet(self.path, pathGlobFilter=_DATA_FILE_GLOB)
+        else:
+            stored = no_rows(self.spark, self.schema).selectExpr("*", "struct('' AS file_path) AS _metadata")
+        return stored.selectExpr(*map(quoted, self._fields.names), *(["_metadata.file_path"] if with_file else []))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` belong to."""
-        wanted = rows.select(*self.partition_by).distinct()
+        if not self.exists():
+            return self.read()
+        wanted = rows.select(self.partition_by).distinct()
         named = wanted.limit(MAX_NAMED_PARTITIONS + 1).collect()
         if len(named) > MAX_NAMED_PARTITIONS:
-            return Lookup.measure(wanted).join_to(self.read(), self.partition_by, "left_semi")
-        stored = self.read()
-        for name in self.partition_by:
-            stored = stored.where(F.col(name).isin(list({row[name] for row in named})))
-        if len(self.partition_by) > 1:
-            stored = stored.join(F.broadcast(wanted), list(self.partition_by), "left_semi")
-        return stored
+            return Lookup.measure(wanted).join_to(self.read(), [self.partition_by], "left_semi")
+        values = ", ".join(f"CAST({text_literal(str(value))} AS {self._partition_type})" for (value,) in named)
+        return self.read().where(f"{self.partition_by} IN ({values or 'NULL'})")
+
+    def files(self) -> DataFrame:
+        """The listing of the table's files with their partition. Damaged files are listed too."""
+        value = rf"try_cast(regexp_extract(folder, r'\A{self.partition_by}=(.+)') AS {self._partition_type})"
+        listing = list_files(self.spark, self.path, subfolders=True).where(_IS_DATA_FILE)
+        return listing.selectExpr("*", f"{value} AS {self.partition_by}").where(f"{self.partition_by} IS NOT NULL")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that `rows` has rows for, whole, and leave the others untouched.
@@ -89,37 +94,43 @@ class PartitionedTable:
         Rows are written as they are spread. Unless they are already grouped, see `gathered`.
         """
         writer = parquet_writer(rows, self.layout).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).mode("overwrite").save(self.path)
+        writer.partitionBy(self.partition_by).mode("overwrite").save(self.path)
 
-    def replace_with_no_rows(self, value: int | str) -> None:
+    def replace_with_no_rows(self, partition: object) -> None:
         """Write the new content of one partition in the case that it has no rows."""
-        (column,) = self.partition_by
-        empty = no_rows(self.spark, self.schema).drop(column)
-        parquet_writer(empty, self.layout).mode("overwrite").save(f"{self.path}/{column}={value}")
+        empty = no_rows(self.spark, self.schema).drop(self.partition_by)
+        parquet_writer(empty, self.layout).mode("overwrite").save(self.partition_path(partition))
 
     def append(self, rows: DataFrame) -> None:
-        parquet_writer(rows, self.layout).partitionBy(*self.partition_by).mode("append").save(self.path)
+        parquet_writer(rows, self.layout).partitionBy(self.partition_by).mode("append").save(self.path)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, or replace the stored rows with the same keys. Repeating it changes nothing.
 
         `changes` is read three times, so it should be cached or materialized.
         """
-        if self.exists:
-            changes = self.read_partitions_of(changes).join(changes, list(keys), "left_anti").unionByName(changes)
-        self.replace_partitions(self.gathered(changes))
+        unchanged = self.read_partitions_of(changes).join(changes, list(keys), "left_anti")
+        self.replace_partitions(self.gathered(unchanged.unionByName(changes)))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Group rows by partition to get few files, while still splitting a large partition."""
-        return rows.hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", self.partition_by)
+
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+
+    @cached_property
+    def _partition_type(self) -> str:
+        return self._fields[self.partition_by].dataType.simpleString()
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Save rows as the table `<folder>/table_name=<name>`, in place of its earlier content."""
     observation = Observation()
     named = rows.observe(observation, F.count("*").alias("rows")).withColumn("table_name", F.lit(name))
-    tables = PartitionedTable(rows.sparkSession, folder, named.schema, ["table_name"])
+    tables = PartitionedTable(rows.sparkSession, folder, named.schema, "table_name")
     tables.replace_partitions(named)
     if not observation.get["rows"]:
         tables.replace_with_no_rows(name)
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table_name={name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(tables.partition_path(name))

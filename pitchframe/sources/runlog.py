@@ -9,9 +9,9 @@ from time import perf_counter
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitchframe.schemas import LOG_FIELDS, LOG_SCHEMA, MATCH, TEAMS, quoted
+from pitchframe.functions.sql import text_literal
+from pitchframe.schemas import LOG_FIELDS, LOG_SCHEMA, MATCH, TEAMS
 from pitchframe.sources.files import exists
 
 LOG_VIEW = "performance_logs"
@@ -78,28 +78,20 @@ class RunLog:
         self._shared = {"run_id": self.run_id, "run_mode": run_mode, "teams": ",".join(teams), "save": save}
         self._pending: list[DataFrame] = []
 
-    def add(self, scope: str, task: str, seconds: float, subjects: DataFrame | None = None, **fields) -> None:
+    def add(self, scope: str, task: str, seconds: float, subjects: DataFrame | None = None, **fields: object) -> None:
         """Note one record, or one for each row of `subjects`, whose columns fill log fields.
 
         Spark works on all matches at once, so none has a duration of its own. A `share` column in
         `subjects` says what part of `seconds` each is charged with.
         """
         rows = self._spark.range(1, numPartitions=1) if subjects is None else subjects
-        duration = F.col("share") * seconds if "share" in rows.columns else F.lit(float(seconds))
-        values = {"logged_at_utc": datetime.now(UTC), "task_scope": scope, "task": task, "status": "success"}
-        filled = rows.withColumns(
-            {name: F.lit(value) for name, value in (self._shared | values | fields).items()}
-            | {"duration_seconds": F.round(duration, 4), "duration_text": F.format_string("%.2fs", duration)}
-        )
-        known = set(filled.columns)
-        self._pending.append(
-            filled.selectExpr(
-                *[
-                    f"CAST({quoted(name) if name in known else 'NULL'} AS {kind}) AS {quoted(name)}"
-                    for name, kind in LOG_FIELDS.items()
-                ]
-            )
-        )
+        duration = f"{float(seconds)}D * share" if "share" in rows.columns else f"{float(seconds)}D"
+        constants = {"logged_at_utc": datetime.now(UTC), "task_scope": scope, "task": task, "status": "success"}
+        values = {name: text_literal(str(value)) for name, value in (self._shared | constants | fields).items()}
+        values |= {"duration_seconds": f"round({duration}, 4)", "duration_text": f"format_string('%.2fs', {duration})"}
+        values |= {name: name for name in rows.columns}
+        record = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in LOG_FIELDS.items()]
+        self._pending.append(rows.selectExpr(*record))
 
     def flush(self) -> None:
         """Append what has been noted since the last flush."""

@@ -9,9 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitchframe.monitoring.costs import TICKS, seconds
+from pitchframe.functions.sql import aggregate, with_columns
+from pitchframe.monitoring.costs import TOTAL_SECONDS
 from pitchframe.operators.players import LINEUP_KEY, player_rows, team_lineups
 from pitchframe.schemas import LOG_FIELDS, MATCH
 from pitchframe.session import materialize
@@ -29,7 +29,7 @@ class _RunningAggregate(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], partition: str) -> None:
         super().__init__(spark, folder)
         self._keys = keys
-        self._table = PartitionedTable(spark, f"{folder}/table", schema, [partition])
+        self._table = PartitionedTable(spark, f"{folder}/table", schema, partition)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._table.upsert(materialize(batch), self._keys)
@@ -51,14 +51,15 @@ class LiveTeamShape(_RunningAggregate):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lineups = team_lineups(stream.where("wallclock IS NOT NULL")).dropDuplicates(list(LINEUP_KEY))
-        rows = player_rows(lineups).selectExpr("*", f"wall_clock - pmod(wall_clock, {self._window_ms:d}) AS window_start_ms")
-        return rows.groupBy(*self._keys).agg(
-            F.expr("count_if(slot = 0) AS frames"),
-            F.expr("count_if(slot = 0 AND last_touch = team) AS last_touch_frames"),
-            F.expr("max(player_x) - min(player_x) AS width_m"),
-            F.expr("max(player_y) - min(player_y) AS depth_m"),
-            F.expr("avg(player_x) AS centroid_x_m"),
-            F.expr("avg(player_y) AS centroid_y_m"),
+        return aggregate(
+            player_rows(with_columns(lineups, window_start_ms=f"wall_clock - pmod(wall_clock, {self._window_ms:d})")),
+            self._keys,
+            frames="count_if(slot = 0)",
+            last_touch_frames="count_if(slot = 0 AND last_touch = team)",
+            width_m="max(player_x) - min(player_x)",
+            depth_m="max(player_y) - min(player_y)",
+            centroid_x_m="avg(player_x)",
+            centroid_y_m="avg(player_y)",
         )
 
 
@@ -74,16 +75,21 @@ class LiveTaskCosts(_RunningAggregate):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A record can hold a very long list of matches, so the state remembers only its digest.
-        exact = [F.unix_micros(name) if kind == "timestamp" else name for name, kind in LOG_FIELDS.items()]
-        records = stream.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256))).dropDuplicates(["digest"])
-        utc_date = F.expr("date_from_unix_date(INT(floor(unix_seconds(logged_at_utc) / 86400))) AS log_date")
-        daily = records.groupBy(utc_date, "task").agg(
-            F.expr("count(*) AS executions"),
-            F.expr(f"{seconds(f'sum({TICKS})')} AS total_seconds"),
-            F.expr("max(duration_seconds) AS max_seconds"),
-            F.expr("coalesce(sum(rows), 0) AS rows_handled"),
+        exact = ", ".join(f"unix_micros({name})" if kind == "timestamp" else name for name, kind in LOG_FIELDS.items())
+        records = with_columns(
+            stream,
+            digest=f"unhex(sha2(to_json(struct({exact})), 256))",
+            log_date="date_from_unix_date(INT(floor(unix_seconds(logged_at_utc) / 86400)))",
+        )
+        return aggregate(
+            records.dropDuplicates(["digest"]),
+            self._keys,
+            executions="count(*)",
+            total_seconds=TOTAL_SECONDS,
+            max_seconds="max(duration_seconds)",
+            rows_handled="coalesce(sum(rows), 0)",
+            month="trunc(log_date, 'month')",
         )
-        return daily.withColumn("month", F.trunc("log_date", "month"))
 
     def read(self) -> DataFrame:
         return super().read().drop("month")

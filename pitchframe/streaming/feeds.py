@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.file_names import feed_match_id
 from pitchframe.functions.measures import frame_bucket
+from pitchframe.functions.sql import aggregate, with_columns
 from pitchframe.operators.lookup import Lookup
 from pitchframe.plans.processed import ProcessedMatches
 from pitchframe.schemas import FRAME_FIELDS, FRAME_PAYLOAD, MATCH, ddl
@@ -27,7 +28,7 @@ class _FeedJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = "file_name string, line_no bigint, reason string, line_text string, batch_id bigint"
-        self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", schema, ["batch_id"])
+        self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", schema, "batch_id")
 
     def _set_aside(self, parsed: DataFrame, batch_id: int) -> None:
         self.quarantine.replace_partitions(bad_lines(parsed).withColumn("batch_id", F.lit(batch_id)))
@@ -40,10 +41,10 @@ class LiveMatchFiles(_FeedJob):
         super().__init__(spark, folder)
         self._catalog = catalog
         self._matches = ProcessedMatches(spark, f"{folder}/processed", settings)
-        self._used = PartitionedTable(spark, f"{folder}/used_files", "file_name string, batch_id bigint", ["batch_id"])
+        self._used = PartitionedTable(spark, f"{folder}/used_files", "file_name string, batch_id bigint", "batch_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(feed_match_id("file_name").isNotNull())
+        return stream.where(f"{feed_match_id()} IS NOT NULL")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self._used.read().where(F.col("batch_id") < batch_id).select("file_name")
@@ -68,23 +69,22 @@ class LiveFrames(_FeedJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = f"file_name string, line_no bigint, versions bigint, {ddl(FRAME_FIELDS)}, batch_id bigint, part string"
-        self._frames = PartitionedTable(spark, f"{folder}/frames", schema, ["part"])
+        self._frames = PartitionedTable(spark, f"{folder}/frames", schema, "part")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        part = F.concat_ws("-", F.url_encode("file_name"), frame_bucket(SPAN_FRAMES, "frameidx"))
-        stamps = {"versions": F.lit(1), "batch_id": F.lit(None).cast("bigint"), "part": part}
+        part = f"url_encode(file_name) || '-' || {frame_bucket(SPAN_FRAMES, 'frameidx')}"
         with cached(parse_lines(batch)) as parsed:
             self._set_aside(parsed, batch_id)
-            arrived = good_frames(parsed).drop(MATCH).withColumns(stamps)
-            # A stored row that bears this batch's id has counted its lines already.
-            versions = f"coalesce(max(IF(batch_id = {batch_id}, versions, NULL)), sum(versions)) AS versions"
-            merged = (
-                arrived.unionByName(self._frames.read_partitions_of(arrived))
-                .groupBy("part", *self._KEY)
-                .agg(F.max_by(F.struct("line_no", *FRAME_PAYLOAD), "line_no").alias("latest"), F.expr(versions))
-                .selectExpr("* EXCEPT (latest)", "latest.*", f"{batch_id}L AS batch_id")
+            arrived = with_columns(good_frames(parsed).drop(MATCH), versions="1L", batch_id="BIGINT(NULL)", part=part)
+            merged = aggregate(
+                arrived.unionByName(self._frames.read_partitions_of(arrived)),
+                ["part", *self._KEY],
+                latest=f"max_by(struct(line_no, {', '.join(FRAME_PAYLOAD)}), line_no)",
+                # A stored row that bears this batch's id has counted its lines already.
+                versions=f"coalesce(max(IF(batch_id = {batch_id}, versions, NULL)), sum(versions))",
             )
-            self._frames.replace_partitions(self._frames.gathered(merged))
+            stamped = merged.selectExpr("* EXCEPT (latest)", "latest.*", f"{batch_id}L AS batch_id")
+            self._frames.replace_partitions(self._frames.gathered(stamped))
 
     def read(self) -> DataFrame:
         return self._frames.read().select(*self._KEY, "line_no", "versions", *FRAME_PAYLOAD)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchframe.marts.possession import close_frames, close_runs, long_enough
 from pitchframe.operators.lookup import Lookup
 from pitchframe.operators.players import identified_player_rows, team_lineups
+from pitchframe.operators.rules import touches
 from pitchframe.operators.runs import split_at_blocks
-from pitchframe.operators.tracks import release_events, touches
+from pitchframe.operators.tracks import release_events
 from pitchframe.schemas import FRAME_KEY, MATCH, PERIOD_KEY, TRACK_KEY
 from pitchframe.session import materialize
 from pitchframe.settings import KICK_RULE, EventRule, EventRules, Possession
@@ -57,20 +58,19 @@ class LiveReleases(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         place = [*TRACK_KEY, "frame_id"]
-        lineups = team_lineups(batch).hint("rebalance", MATCH)
-        self._history.append(
-            identified_player_rows(lineups).selectExpr(*place, "player_ball_distance", "FLOAT(ball_speed) AS ball_speed")
-        )
+        sightings = identified_player_rows(self._history.gathered(team_lineups(batch)))
+        self._history.append(sightings.selectExpr(*place, "player_ball_distance", "FLOAT(ball_speed) AS ball_speed"))
 
-        ahead = self._rule.frame_sequence
+        span = self._rule.frame_sequence
         history = self._history.read_partitions_of(batch)
-        affected = batch.selectExpr(*PERIOD_KEY, f"explode(sequence(frameidx - {ahead}L, frameidx)) AS frame_id").distinct()
-        candidates = history.where(touches(self._rule)).join(affected, list(FRAME_KEY), "left_semi")
-        needed = candidates.selectExpr(*TRACK_KEY, f"explode(sequence(frame_id, frame_id + {ahead}L)) AS frame_id")
+        affected = batch.selectExpr(*PERIOD_KEY, f"explode(sequence(frameidx - {span}L, frameidx)) AS frame_id")
+        candidates = history.where(touches(self._rule)).join(affected.distinct(), list(FRAME_KEY), "left_semi")
+        needed = candidates.selectExpr(*TRACK_KEY, f"explode(sequence(frame_id, frame_id + {span}L)) AS frame_id")
         rows = materialize(Lookup.measure(needed.distinct()).join_to(history, place, "left_semi").distinct())
 
         found = release_events(rows, self._rule).drop("player_ball_distance")
-        self._events.append(self._events.gathered(found.join(self._events.read_partitions_of(rows), place, "left_anti")))
+        new = found.join(self._events.read_partitions_of(rows), place, "left_anti")
+        self._events.append(self._events.gathered(new))
 
     def read(self) -> DataFrame:
         return self._events.read()
