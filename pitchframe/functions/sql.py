@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 
 def text_literal(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Any text as a literal. The dollar sign is escaped too, since Spark would expand `${name}`."""
+    return "'" + value.replace("\\", r"\\").replace("'", r"\'").replace("$", r"\u0024") + "'"
 
 
 def float_literal(value: float) -> str:

@@ -15,9 +15,10 @@ def caseless(text: str) -> str:
     """A key that is equal for two texts exactly when their full Unicode case foldings are.
 
     Lowering and then raising merges the same letters as case folding, such as ß with SS, except
-    that it would also merge the dotless i with i. That letter is first swapped for a noncharacter.
+    that it would also merge the dotless i with i. That letter is swapped for a noncharacter between
+    the two steps, which also keeps Spark from simplifying them to one.
     """
-    return f"upper(lower(replace({text}, '\N{LATIN SMALL LETTER DOTLESS I}', '{chr(0xFFFF)}')))"
+    return f"upper(replace(lower({text}), '\N{LATIN SMALL LETTER DOTLESS I}', '{chr(0xFFFF)}'))"
 
 
 def whole_number(text: str) -> str:

@@ -2,50 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.functions.sql import aggregate
 from pitchframe.operators.players import LINEUP_KEY, unique_player_rows
 
 SHAPE = ("advance_m", "width_m", "depth_m")
 SHAPE_COUNT = 6
 MIN_PLAYERS = 10
 
-_CENTRES = "shape_cluster int, " + ", ".join(f"{name} double" for name in SHAPE)
+Centre = Sequence[float]
 
 
 def frame_shapes(frames: DataFrame) -> DataFrame:
     """How far up the pitch and how spread out each nearly complete team is in each live frame."""
-    placed = unique_player_rows(frames.where("live")).where("player_x IS NOT NULL AND player_y IS NOT NULL")
-    teams = placed.groupBy(*LINEUP_KEY).agg(
-        F.expr("count(*) AS players"),
-        F.expr("IF(team = 'away', -1, 1) * avg(player_x) AS advance_m"),
-        F.expr("max(player_x) - min(player_x) AS width_m"),
-        F.expr("max(player_y) - min(player_y) AS depth_m"),
+    teams = aggregate(
+        unique_player_rows(frames.where("live")).where("player_x IS NOT NULL AND player_y IS NOT NULL"),
+        LINEUP_KEY,
+        players="count(*)",
+        advance_m="IF(team = 'away', -1, 1) * avg(player_x)",
+        width_m="max(player_x) - min(player_x)",
+        depth_m="max(player_y) - min(player_y)",
     )
     return teams.where(f"players >= {MIN_PLAYERS}").drop("players")
 
 
 def fit_centres(shapes: DataFrame, count: int = SHAPE_COUNT) -> DataFrame:
-    """The centres of up to `count` typical shapes, numbered from the deepest to the highest."""
-    centres = []
+    """The centres of `count` typical shapes, numbered from the deepest to the highest.
+
+    There are fewer only if there are fewer distinct shapes.
+    """
+    centres: list[Centre] = []
     if not shapes.isEmpty():
         points = shapes.select(array_to_vector(F.array(*SHAPE)).alias("features"))
         model = KMeans(k=count, maxIter=40, tol=0.1, seed=1).fit(points)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    rows = [f"({number}, {', '.join(f'{value!r}D' for value in centre)})" for number, centre in enumerate(centres)]
-    return shapes.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"inline(CAST(array({', '.join(rows)}) AS array<struct<{_CENTRES}>>))"
-    )
+        centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
+    # Seeding samples the rows, so it can overlook rare shapes among very many equal ones.
+    while 0 < len(centres) < count and (outlier := _farthest_shape(shapes, centres)):
+        centres.append(list(outlier))
+
+    schema = pa.schema([("shape_cluster", pa.int32()), *((name, pa.float64()) for name in SHAPE)])
+    rows = [dict(zip(schema.names, (number, *centre))) for number, centre in enumerate(sorted(centres))]
+    return shapes.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 def assign_shapes(shapes: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the `shape_cluster` whose centre is nearest. The few centres become part of the plan."""
-    choices = [
-        F.struct(sum((F.col(name) - centre[name]) ** 2 for name in SHAPE), F.lit(centre.shape_cluster).alias("number"))
-        for centre in centres.collect()
-    ]
-    nearest = F.array_min(F.array(*choices))["number"] if choices else F.lit(None).cast("int")
-    return shapes.withColumn("shape_cluster", nearest)
+    known = [centre for _, *centre in sorted(centres.select("shape_cluster", *SHAPE).collect())]
+    return shapes.selectExpr("*", f"{_nearest(known) + '.number' if known else 'INT(NULL)'} AS shape_cluster")
+
+
+def _nearest(centres: Sequence[Centre]) -> str:
+    """SQL for the `number` of the nearest centre and the `squared` distance to it."""
+    squared = [" + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(SHAPE, centre)) for centre in centres]
+    choices = ", ".join(f"struct({distance} AS squared, {number} AS number)" for number, distance in enumerate(squared))
+    return f"array_min(array({choices}))"
+
+
+def _farthest_shape(shapes: DataFrame, centres: Sequence[Centre]) -> Centre | None:
+    """The shape that is farthest from any centre; None if each lies on one, but for rounding."""
+    squared = f"{_nearest(centres)}.squared"
+    return shapes.where(f"{squared} > 1e-18").selectExpr(f"max_by(array({', '.join(SHAPE)}), {squared})").first()[0]

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe.functions.sql import aggregate
 from pitchframe.plans import clustering, raw_frames, requests
 from pitchframe.plans.curation import curate, recurate
 from pitchframe.plans.processed import ProcessedMatches, count_per_match
@@ -179,7 +180,9 @@ def _new_frame_store(spark: SparkSession) -> raw_frames.FrameStore:
 def repair_source_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every match a readable Parquet source, rebuilding broken or missing ones from its feed."""
     tables = Tables(spark, data_dir)
-    return _new_frame_store(spark).repair_sources(tables.source_listing, tables.frames, tables.read("feed_lines"))
+    held = aggregate(tables.frames, [MATCH], parquet_rows="count(*)")
+    listing = discovery.source_files(tables.source_listing).join(held, MATCH, "left").fillna({"parquet_rows": 0})
+    return _new_frame_store(spark).repair_sources(listing.drop(MATCH), tables.read("feed_lines"))
 
 
 def merge_corrected_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def find_matches(listing: DataFrame) -> DataFrame:
 def source_candidates(listing: DataFrame) -> DataFrame:
     """One row per match, with a struct per format: the file of that format with the smallest name."""
     layout = "parquet_schema" if "parquet_schema" in listing.columns else "STRING(NULL)"
-    candidate = f"struct(file_name, size_bytes, is_valid, {layout} AS layout)"
+    candidate = f"struct(file_name, size_bytes, modified_at, is_valid, {layout} AS layout)"
     firsts = {kind: f"min({candidate}) FILTER (WHERE endswith(file_name, '.{kind}'))" for kind in SOURCE_FORMATS}
     return aggregate(with_validity(source_files(listing)), [MATCH], **firsts)
 
@@ -60,19 +60,21 @@ def source_candidates(listing: DataFrame) -> DataFrame:
 def choose_sources(listing: DataFrame) -> DataFrame:
     """The one file to read for each match: valid Parquet first, else JSON lines.
 
-    `source_bytes` is the size by which runs are planned, and `layout` the stored schema of a
-    Parquet source, where the listing knows it.
+    `source_bytes` is the size by which runs are planned. `layout` is the stored schema of a Parquet
+    source, where the listing knows it.
     """
+    source = "IF(parquet.is_valid, parquet, coalesce(jsonl, ndjson))"
     remark = "IF(parquet IS NULL, '', '_invalid_parquet')"
     return source_candidates(listing).selectExpr(
         MATCH,
-        "IF(parquet.is_valid, parquet.file_name, coalesce(jsonl.file_name, ndjson.file_name)) AS source_file",
+        f"{source}.file_name AS source_file",
         f"""CASE WHEN parquet.is_valid THEN 'reused_parquet'
                  WHEN jsonl IS NOT NULL THEN 'streamed_jsonl' || {remark}
                  WHEN ndjson IS NOT NULL THEN 'streamed_ndjson' || {remark}
                  ELSE 'unreadable' END AS source_status""",
         "coalesce(parquet.size_bytes, jsonl.size_bytes, ndjson.size_bytes) AS source_bytes",
-        "IF(parquet.is_valid, parquet.layout, NULL) AS layout",
+        f"{source}.layout AS layout",
+        f"{source}.modified_at AS modified_at",
     )
 
 

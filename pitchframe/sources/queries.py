@@ -21,7 +21,7 @@ def validate_parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_match_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one source to read for each match, and why it was chosen."""
-    return discovery.choose_sources(Tables(spark, data_dir).source_listing).drop("layout")
+    return discovery.choose_sources(Tables(spark, data_dir).source_listing).drop("layout", "modified_at")
 
 
 def resolve_curated_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

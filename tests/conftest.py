@@ -17,7 +17,7 @@ TINY_LIMITS = {
     "operators.runs.RUN_BLOCK_FRAMES": 4,
     "operators.pagerank.PACKED_NODES": 3,
     "sources.parquet.MAX_NAMED_PARTITIONS": 1,
-    "plans.folder.WAVE_MATCHES": 20,
+    "sources.folder.WAVE_MATCHES": 20,
     "plans.quality.SEGMENT_FRAMES": 7,
     "replay.windows.SEGMENT_FRAMES": 40,
     "replay.focus.TRAIL_PAGE_FRAMES": 4,
@@ -36,6 +36,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny jobs, none long enough to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's time zone.

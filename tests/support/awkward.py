@@ -106,7 +106,7 @@ def _feed_lines(random: Random) -> list[dict]:
             text = json.dumps(made | _rarely(random, {}, {"note": {"playerId": 5}}))
             text = _rarely(random, text, text.replace('"optaId": "104"', '"optaId":104'), chance=0.5)
             unfit = ({"period": None}, {"gameClock": "1.5"}, {"frameIdx": 2.5}, {"lastTouch": 1}, {"ball": []})
-            broken = ("", " \t", "503", text[:90], text + text, f"[{text}]", *(json.dumps(made | item) for item in unfit))
+            broken = ["", " \t", "503", text[:90], text + text, f"[{text}]"] + [json.dumps(made | odd) for odd in unfit]
             rows.append({"file_name": name, "line_no": number, "line_text": _rarely(random, text, *broken, chance=0.1)})
     return rows + [{"file_name": "12.jsonl", "line_no": 1, "line_text": "feed paused"}]
 
@@ -122,7 +122,7 @@ def _documents(random: Random) -> list[dict]:
         "7_Metadata.json": document(description="IGNORED"),
         "8.json": json.dumps(document())[:-20],
         "g8.json": document(),
-        "g12_Metadata.json": document(description=" : 2024-02-29 ", year=None, pitchWidth="wide", homePlayers=squad(100)),
+        "g12_Metadata.json": document(description=" : 2024-02-29 ", year=None, pitchWidth="?", homePlayers=squad(100)),
         "21.json": document(year="2023", month="2", day="29", homePlayers=None, awayPlayers=squad(104)),
         "021.json": document(description="  ", pitchLength=None),
         "30.json": document(description="A - B : 2024-1-2 : late", day=None),
@@ -282,7 +282,11 @@ def _profiles() -> list[dict]:
             "possession_distance_m": 0.85,
             "possession_min_frames": 2,
             "persist_frames": 12,
-            "event_rules": [near | {"name": " Slow ", "frame_sequence": 9}, near | {"name": "STOß"}, near | {"name": "last"}],
+            "event_rules": [
+                near | {"name": " Slow ", "frame_sequence": 9},
+                near | {"name": "STOß"},
+                near | {"name": "last"},
+            ],
         },
         {
             "profile_name": "overlapping",

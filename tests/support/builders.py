@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pitchframe.schemas import DOCUMENT_SCHEMA, FRAME_SCHEMA, LINE_SCHEMA
 from pitchframe.sources.metadata import MatchCatalog
@@ -59,21 +62,32 @@ def lower_keys(value):
     return [lower_keys(item) for item in value] if isinstance(value, list) else value
 
 
+def table(spark: SparkSession, rows: list[tuple | dict], schema: str) -> DataFrame:
+    """Rows as a DataFrame.
+
+    Going through Arrow spares every later action a Python worker. Coalescing makes Spark run real
+    tasks on the rows instead of evaluating expressions while it plans.
+    """
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields)).coalesce(4)
+
+
 def frames_table(spark: SparkSession, matches: list[dict] | dict[int, list[dict]]) -> DataFrame:
     """Stored frames, from the frames of match 1 or from frames by match."""
     by_match = matches if isinstance(matches, dict) else {1: matches}
     rows = [lower_keys(item) | {"opta_match_id": match} for match, items in by_match.items() for item in items]
-    return spark.createDataFrame(rows, FRAME_SCHEMA)
+    return table(spark, rows, FRAME_SCHEMA)
 
 
 def lines_table(spark: SparkSession, files: dict[str, list[dict | str]]) -> DataFrame:
     rows = [(name, number, as_text(line)) for name, lines in files.items() for number, line in enumerate(lines, 1)]
-    return spark.createDataFrame(rows, LINE_SCHEMA)
+    return table(spark, rows, LINE_SCHEMA)
 
 
 def catalog_of(spark: SparkSession, documents: dict[str, dict | str] | None = None) -> MatchCatalog:
     rows = [(name, as_text(content)) for name, content in (documents or {}).items()]
-    return MatchCatalog(spark.createDataFrame(rows, DOCUMENT_SCHEMA))
+    return MatchCatalog(table(spark, rows, DOCUMENT_SCHEMA))
 
 
 def as_text(content: dict | str) -> str:

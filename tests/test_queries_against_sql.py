@@ -6,7 +6,8 @@ from inspect import getmembers, isfunction
 import pytest
 
 from pitchframe.crosscheck import Statements
-from tests.support.compare import assert_equals_sql
+from tests.support.builders import column
+from tests.support.compare import assert_equals_sql, connect
 
 PACKAGES = ("sources", "operators", "plans", "analysis", "replay", "marts", "monitoring")
 STATEMENTS = Statements()
@@ -21,3 +22,16 @@ QUERIES = {
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_returns_what_its_sql_states(spark, data_dir, name):
     assert_equals_sql(QUERIES[name](spark, data_dir), STATEMENTS.compose(name), data_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_awkward_data_gives_every_query_something_to_return(awkward_dir, name):
+    assert connect(awkward_dir).sql(STATEMENTS.compose(name)).limit(1).fetchall()
+
+
+@pytest.mark.parametrize(
+    ("name", "cost"), [("log_cost_per_task", "avg_seconds"), ("log_cost_per_match", "total_seconds")]
+)
+def test_costs_are_listed_from_highest_to_lowest(spark, split_dir, name, cost):
+    costs = column(QUERIES[name](spark, split_dir), cost)
+    assert costs == sorted(costs, reverse=True)
