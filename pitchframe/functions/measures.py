@@ -32,13 +32,12 @@ def min_split(game_clock: str = "game_clock") -> str:
 
 def distance(x1: str, y1: str, x2: str, y2: str) -> str:
     """The distance between two points on the pitch, in double precision."""
-    along, across = f"(DOUBLE({x1}) - {x2})", f"(DOUBLE({y1}) - {y2})"
-    return f"sqrt({along} * {along} + {across} * {across})"
+    return f"sqrt(pow(DOUBLE({x1}) - {x2}, 2) + pow(DOUBLE({y1}) - {y2}, 2))"
 
 
-def ball_distance(x: str = "player_x", y: str = "player_y") -> str:
+def ball_distance() -> str:
     """A player's distance to the ball as it is stored and compared: a float."""
-    return f"FLOAT({distance(x, y, 'ball_x', 'ball_y')})"
+    return f"FLOAT({distance('player_x', 'player_y', 'ball_x', 'ball_y')})"
 
 
 def within(metres: float) -> str:

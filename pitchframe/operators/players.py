@@ -60,7 +60,7 @@ def player_key(player_id: str, opta_player_id: str, number: str) -> str:
 
 
 _NUMERIC_ID_AT_SLOT = whole_number("get(opta_ids, slot)")
-KEY_AT_SLOT = player_key("get(player_ids, slot)", _NUMERIC_ID_AT_SLOT, "get(numbers, slot)")
+_KEY_AT_SLOT = player_key("get(player_ids, slot)", _NUMERIC_ID_AT_SLOT, "get(numbers, slot)")
 
 
 def frame_values(frames: DataFrame, *more: str) -> DataFrame:
@@ -99,7 +99,7 @@ def player_rows(lineups: DataFrame, slots: str = ALL_SLOTS, keep_lists: bool = F
         f"{_NUMERIC_ID_AT_SLOT} AS opta_player_id",
         "get(player_ids, slot) AS player_id",
         "get(numbers, slot) AS player_number",
-        f"{KEY_AT_SLOT} AS player_key",
+        f"{_KEY_AT_SLOT} AS player_key",
         "get(get(positions, slot), 0) AS player_x",
         "get(get(positions, slot), 1) AS player_y",
         "get(get(positions, slot), 2) AS player_z",
@@ -112,10 +112,11 @@ def ranked_player_rows(lineups: DataFrame) -> DataFrame:
     """`player_rows`, telling how many `listings` the player has in the lineup and which one `counts`.
 
     That is the first entry of an identified player. A lineup holds all of its entries, so this
-    needs no shuffle.
+    needs no shuffle. Keys are compared only in lineups whose provider ids repeat or have gaps.
     """
-    keyed = lineups.selectExpr("*", f"transform({ALL_SLOTS}, slot -> {KEY_AT_SLOT}) AS keys").selectExpr(
-        "*", "size(array_distinct(keys)) = size(keys) AS all_differ"
+    ids_suffice = "array_size(array_union(player_ids, array(NULL))) <=> array_size(player_ids) + 1"
+    keyed = lineups.selectExpr("*", f"{ids_suffice} AS all_differ").selectExpr(
+        "*", f"IF(all_differ, NULL, transform({ALL_SLOTS}, slot -> {_KEY_AT_SLOT})) AS keys"
     )
     return player_rows(keyed).selectExpr(
         "* EXCEPT (keys, all_differ)",

@@ -27,8 +27,8 @@ class Watch:
     farthest: float
     frames: int = 0
 
-    def covers(self, distance: str = "player_ball_distance") -> str:
-        return f"{distance} BETWEEN {float_literal(self.nearest)} AND {float_literal(self.farthest)}"
+    def covers(self) -> str:
+        return f"player_ball_distance BETWEEN {float_literal(self.nearest)} AND {float_literal(self.farthest)}"
 
 
 class Mark(Protocol):

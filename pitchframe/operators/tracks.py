@@ -12,10 +12,10 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 
-from pitchframe.functions.measures import ball_distance
+from pitchframe.functions.measures import within
 from pitchframe.functions.sql import text_literal, with_columns
 from pitchframe.operators.blocks import BLOCK_KEY, Blocks, Reach, cut_into_blocks, track_order
-from pitchframe.operators.players import ALL_SLOTS, KEY_AT_SLOT, is_packed, player_rows
+from pitchframe.operators.players import ALL_SLOTS, is_packed, player_rows
 from pitchframe.operators.rules import EventMark, Mark, Watch, at_next_release, fires
 from pitchframe.schemas import TRACK_KEY
 from pitchframe.settings import EventRule, EventRules
@@ -25,6 +25,10 @@ _BY_SECTION = f"PARTITION BY {', '.join(BLOCK_KEY)}, overflow, team, player_key"
 BY_LANE = f"{_BY_SECTION}, lane"
 LANE_WINDOW = f"{BY_LANE} ORDER BY frame_id"
 
+# Each player has one of 64 bits. Players who share a bit are merely watched together.
+_WATCH_BIT = "shiftleft(1L, hash(player_key))"
+_IS_WATCHED = f"(watchlist <> 0 AND watchlist & {_WATCH_BIT} <> 0)"
+
 
 def reach_of(marks: Sequence[Mark]) -> Reach:
     return reduce(or_, (mark.reach for mark in marks), Reach())
@@ -111,25 +115,24 @@ def _add_marks(rows: DataFrame, marks: Sequence[Mark]) -> DataFrame:
     return rows.where("NOT borrowed") if reach_of(marks).span else rows
 
 
-def _watch_bit(key: str) -> str:
-    """One of 64 bits for each player. Players who share a bit are merely watched together."""
-    return f"shiftleft(1L, hash({key}))"
-
-
-_IS_WATCHED = f"(watchlist <> 0 AND watchlist & {_watch_bit('player_key')} <> 0)"
-
-
 def _with_watchlist(lineups: DataFrame, watches: Sequence[Watch]) -> DataFrame:
-    """Add `watchlist`: the bits of the players of each lineup who are being watched."""
-    x, y = "get(get(positions, slot), 0)", "get(get(positions, slot), 1)"
-    margin = 1 + max((watch.farthest for watch in watches), default=0)
-    team = f"PARTITION BY {', '.join(BLOCK_KEY)}, team ORDER BY BIGINT(frame_id)"
+    """Add `watchlist`: the bits of the players of each lineup who are being watched.
 
-    def sighted_within(frames: int) -> str:
-        is_covered = " OR ".join(dict.fromkeys(w.covers(ball_distance(x, y)) for w in watches if w.frames == frames))
-        bits = f"aggregate(near_slots, 0L, (bits, slot) -> IF({is_covered}, bits | {_watch_bit(KEY_AT_SLOT)}, bits))"
-        return f"bit_or({bits}) OVER ({team} RANGE {frames} PRECEDING)"
-
-    watchlist = " | ".join(map(sighted_within, sorted({watch.frames for watch in watches}))) or "0L"
-    near = lineups.selectExpr("*", f"filter({ALL_SLOTS}, slot -> abs({x} - ball_x) < {margin}D) AS near_slots")
-    return near.selectExpr("* EXCEPT (near_slots)", f"{watchlist} AS watchlist")
+    The entries at the ball hand their bits to the first entry of their own and the following lineups.
+    """
+    team = f"PARTITION BY {', '.join(BLOCK_KEY)}, team ORDER BY BIGINT(frame_id)"
+    sightings = {
+        frames: " OR ".join(dict.fromkeys(watch.covers() for watch in watches if watch.frames == frames))
+        for frames in sorted({watch.frames for watch in watches})
+    }
+    bits = [
+        f"bit_or(IF({is_sighted}, {_WATCH_BIT}, 0)) OVER ({team} RANGE {frames} PRECEDING)"
+        for frames, is_sighted in sightings.items()
+    ]
+    return (
+        player_rows(lineups, keep_lists=True)
+        .where(f"slot = 0 OR {within(max((watch.farthest for watch in watches), default=0))}")
+        .selectExpr(*lineups.columns, "slot", f"{' | '.join(bits) or '0L'} AS watchlist")
+        .where("slot = 0")
+        .drop("slot")
+    )

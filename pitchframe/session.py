@@ -25,6 +25,9 @@ SESSION_DEFAULTS = {
     # One stored frame becomes 22 wide rows, so input splits are kept smaller than usual.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # The JVM never compiles a longer generated method, so Spark should not make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -9,26 +10,7 @@ from pyspark.sql import SparkSession
 
 from pitchframe.session import build_session
 from tests.support.awkward import awkward_tables, write_tables
-
-# Sizes at which the library changes strategy, lowered so that small data takes the large-data paths.
-TINY_LIMITS = {
-    "operators.lookup.BROADCAST_LIMIT_BYTES": 0,
-    "operators.blocks.FLOOD_COPIES": 0,
-    "operators.runs.RUN_BLOCK_FRAMES": 4,
-    "operators.pagerank.PACKED_NODES": 3,
-    "sources.parquet.MAX_NAMED_PARTITIONS": 1,
-    "sources.folder.WAVE_MATCHES": 20,
-    "plans.quality.SEGMENT_FRAMES": 7,
-    "replay.windows.SEGMENT_FRAMES": 40,
-    "replay.focus.TRAIL_PAGE_FRAMES": 4,
-    "replay.timeline.TICKS_PER_LOT": 7,
-    "marts.tuning.PROFILES_PER_PASS": 3,
-    "streaming.feeds.SPAN_FRAMES": 500,
-}
-NO_SHORTCUTS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support.limits import TINY_LIMITS, lowered, session_options
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +20,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         # Tests run thousands of tiny jobs, none long enough to repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's time zone.
@@ -52,23 +33,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def set_conf(spark):
     """Sets session options for one test."""
-    earlier = {}
-
-    def change(options: dict[str, str]) -> None:
-        for name, value in options.items():
-            earlier.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda options: changes.enter_context(session_options(spark, options))
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, set_conf) -> None:
-    for name, value in TINY_LIMITS.items():
-        monkeypatch.setattr(f"pitchframe.{name}", value)
-    set_conf(NO_SHORTCUTS)
+def as_if_large(spark) -> Iterator[None]:
+    with lowered(spark, TINY_LIMITS):
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -96,7 +68,7 @@ def split_dir(awkward_dir, as_if_large) -> str:
     return awkward_dir
 
 
-@pytest.fixture(params=["sample", "awkward", "split", "empty"])
+@pytest.fixture(params=["sample", "split", "empty"])
 def data_dir(request) -> str:
     """Each data folder in turn. 'split' is the awkward one, treated as if it were huge."""
     return request.getfixturevalue(f"{request.param}_dir")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from math import isclose
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pitchframe.sources.tables import TABLE_SCHEMAS
 
@@ -35,6 +37,18 @@ def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert all(map(_same, found, wanted)), f"found {found}, wanted {wanted}"
 
 
+def compare_all(
+    spark: SparkSession, queries: Mapping[str, Callable], sql_of: Callable[[str], str], data_dir: str
+) -> dict[str, Future]:
+    """`assert_equals_sql` for many queries. They are small, so several run at once."""
+
+    def compare(name: str) -> None:
+        assert_equals_sql(queries[name](spark, data_dir), sql_of(name), data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in queries}
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]

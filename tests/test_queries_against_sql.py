@@ -7,7 +7,8 @@ import pytest
 
 from pitchframe.crosscheck import Statements
 from tests.support.builders import column
-from tests.support.compare import assert_equals_sql, connect
+from tests.support.compare import assert_equals_sql, compare_all, connect
+from tests.support.limits import ALWAYS_FLOODED, TINY_LIMITS, lowered
 
 PACKAGES = ("sources", "operators", "plans", "analysis", "replay", "marts", "monitoring")
 STATEMENTS = Statements()
@@ -18,10 +19,45 @@ QUERIES = {
     if query.__module__ == module.__name__ and name in STATEMENTS
 }
 
+# The data folder of each setting, and the limits that are lowered for it.
+SETTINGS = {
+    "sample": ("sample_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "as_if_large": ("awkward_dir", TINY_LIMITS),
+    "empty": ("empty_dir", {}),
+}
+
+# One query for each way in which blocks are used.
+BLOCK_USERS = (
+    "possession_flags",
+    "release_events",
+    "curate_denormalized",
+    "upgrade_legacy_rows",
+    "player_movement",
+    "ranked_event_labels",
+    "sweep_possession_thresholds",
+)
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The outcome for each query that was selected to be tested."""
+    folder, limits = SETTINGS[request.param]
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    queries = {name: query for name, query in QUERIES.items() if name in selected}
+    with lowered(spark, limits):
+        return compare_all(spark, queries, STATEMENTS.compose, request.getfixturevalue(folder))
+
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
-    assert_equals_sql(QUERIES[name](spark, data_dir), STATEMENTS.compose(name), data_dir)
+def test_query_returns_what_its_sql_states(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", BLOCK_USERS)
+def test_flooded_blocks_give_the_same_result(spark, awkward_dir, name):
+    with lowered(spark, TINY_LIMITS | ALWAYS_FLOODED):
+        assert_equals_sql(QUERIES[name](spark, awkward_dir), STATEMENTS.compose(name), awkward_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
