@@ -30,6 +30,11 @@ def min_split(game_clock: str = "game_clock") -> str:
     return f"try_cast((DOUBLE(floor({game_clock} / {SPLIT_MINUTES * 60})) + 1) * {SPLIT_MINUTES} AS SMALLINT)"
 
 
+def milliseconds(seconds: str) -> str:
+    """Seconds as whole milliseconds, halves away from zero. Spark's `round` would go through decimals."""
+    return f"sign({seconds}) * floor(abs({seconds}) * 1000 + 0.5D)"
+
+
 def distance(x1: str, y1: str, x2: str, y2: str) -> str:
     """The distance between two points on the pitch, in double precision."""
     return f"sqrt(pow(DOUBLE({x1}) - {x2}, 2) + pow(DOUBLE({y1}) - {y2}, 2))"

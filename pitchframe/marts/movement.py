@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pitchframe.functions.measures import distance, is_sprinting, min_split, speed_band
+from pitchframe.functions.measures import distance, is_sprinting, milliseconds, min_split, speed_band
 from pitchframe.functions.sql import aggregate, with_columns
 from pitchframe.operators.blocks import BLOCK_KEY, Reach, cut_into_blocks
 from pitchframe.operators.ordering import window
@@ -50,7 +50,7 @@ def movement(frames: DataFrame, bands: SpeedBands = SpeedBands()) -> DataFrame:
         .selectExpr(
             *TRACK_KEY,
             "frame_id",
-            "round(game_clock - before.game_clock, 3) AS time_delta",
+            f"{milliseconds('game_clock - before.game_clock')} / 1000 AS time_delta",
             "IF(live, time_delta, 0) AS live_time_delta",
             "step_m",
             "coalesce(head_start[team || player_key], 0) + coalesce(in_block, 0) AS distance_so_far_m",

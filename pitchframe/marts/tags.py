@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pitchframe.functions.measures import milliseconds
 from pitchframe.functions.sql import aggregate
 from pitchframe.operators.lookup import Lookup
 from pitchframe.operators.players import player_rows, team_lineups
@@ -21,11 +22,11 @@ def tag_frames(tags: DataFrame, frames: DataFrame) -> DataFrame:
     Both are null if no frame is near. Tags meet only the frames of the one or two seconds around
     them, and frames that share a stalled clock are reduced to the first beforehand.
     """
-    clocked = frames.where("gameclock IS NOT NULL").selectExpr("*", "round(gameclock * 1000) AS frame_ms")
+    clocked = frames.where("gameclock IS NOT NULL").selectExpr("*", f"{milliseconds('gameclock')} AS frame_ms")
     instants = aggregate(clocked, [*PERIOD_KEY, "frame_ms"], frame_id="min(frameidx)", second="floor(frame_ms / 1000)")
     around = f"sequence(floor((tag_ms - {MAX_OFFSET_MS}) / 1000), floor((tag_ms + {MAX_OFFSET_MS}) / 1000))"
     candidates = (
-        tags.selectExpr(*_TAG, "round(game_clock * 1000) AS tag_ms")
+        tags.selectExpr(*_TAG, f"{milliseconds('game_clock')} AS tag_ms")
         .distinct()
         .selectExpr("*", f"explode_outer({around}) AS second")
         .join(instants, [*PERIOD_KEY, "second"], "left")

@@ -15,7 +15,7 @@ from pitchframe.plans.processed import ProcessedMatches, count_per_match
 from pitchframe.plans.quality import frame_quality
 from pitchframe.plans.warehouse import Warehouse, plan_batches
 from pitchframe.schemas import MATCH, RAW_FRAME_KEY
-from pitchframe.session import cached, new_work_folder
+from pitchframe.session import new_work_folder
 from pitchframe.settings import ANALYST, CLUB_SETTINGS_FILE, LEAN, ROW_HELPERS_ONLY, Settings, load_settings
 from pitchframe.sources import discovery, feeds, runlog
 from pitchframe.sources.exports import read_exports
@@ -100,8 +100,8 @@ def replace_redelivered_matches(spark: SparkSession, data_dir: str) -> DataFrame
     tables = Tables(spark, data_dir)
     stored = saved_warehouse(tables).processed
     lines = feeds.preferred_lines(tables.read("feed_lines"))
-    with cached(feeds.good_frames(feeds.parse_lines(lines))) as delivery:
-        return stored.redeliver(delivery, tables.catalog)
+    delivery = feeds.good_frames(feeds.parse_lines(lines))
+    return stored.redeliver(delivery, tables.catalog)
 
 
 def log_curation_run(spark: SparkSession, data_dir: str) -> DataFrame:

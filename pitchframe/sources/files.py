@@ -8,8 +8,10 @@ the others. That is done here with Arrow's file systems, under the session's cre
 from __future__ import annotations
 
 import os
+import posixpath
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import batched
 from urllib.parse import urlsplit
 
@@ -22,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 # SQL for the name of the file that a row is being read from. Spark reports it URI-encoded.
 SCANNED_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
+S3_SCHEMES = ("s3", "s3a")
 AZURE_SCHEMES = ("abfs", "abfss", "wasb", "wasbs")
 
 # Arrow's S3 arguments, and the Hadoop options that hold the same values.
@@ -34,22 +37,22 @@ S3_OPTIONS = {
 }
 AZURE_KEY_OPTION = "fs.azure.account.key."
 
-# The entries of a folder are dealt out to tasks in lots of this size.
-ENTRIES_PER_LOT = 200
+# Files are dealt out to tasks in lots of this size.
+FILES_PER_LOT = 200
 
 _MAGIC_BYTES = 4
-_LISTING = pa.schema(
-    [
-        ("folder", pa.string()),
-        ("file_name", pa.string()),
-        ("size_bytes", pa.int64()),
-        ("modified_at", pa.timestamp("us", "UTC")),
-        ("head_bytes", pa.binary()),
-        ("tail_bytes", pa.binary()),
-        ("parquet_rows", pa.int64()),
-        ("parquet_schema", pa.string()),
-    ]
+_ENTRY = pa.struct(
+    {
+        "folder": pa.string(),
+        "file_name": pa.string(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+    }
 )
+_FOOTER = pa.struct(
+    {"head_bytes": pa.binary(), "tail_bytes": pa.binary(), "parquet_rows": pa.int64(), "parquet_schema": pa.string()}
+)
+_LISTING = pa.schema([*_ENTRY, *_FOOTER])
 
 
 @dataclass(frozen=True)
@@ -59,24 +62,13 @@ class Location:
     uri: str
     credentials: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    @classmethod
-    def of(cls, spark: SparkSession, uri: str) -> Location:
-        parts = urlsplit(uri)
-        options = {}
-        if parts.scheme in ("s3", "s3a"):
-            options = S3_OPTIONS
-        elif parts.scheme in AZURE_SCHEMES:
-            options = {"account_key": AZURE_KEY_OPTION + parts.hostname}
-        given = {name: spark.conf.get(option, None) for name, option in options.items()}
-        return cls(uri if parts.scheme else os.path.abspath(uri), {k: v for k, v in given.items() if v})
-
     def open(self) -> tuple[arrow_fs.FileSystem, str]:
         """The file system, and the path within it."""
         parts = urlsplit(self.uri, allow_fragments=False)
         path = parts.path.rstrip("/")
         if parts.scheme in ("", "file"):
             return arrow_fs.LocalFileSystem(), path
-        if parts.scheme in ("s3", "s3a"):
+        if parts.scheme in S3_SCHEMES:
             return arrow_fs.S3FileSystem(**self.credentials), parts.netloc + path
         if parts.scheme in AZURE_SCHEMES:
             account = parts.hostname.split(".")[0]
@@ -84,9 +76,23 @@ class Location:
         return arrow_fs.FileSystem.from_uri(self.uri)
 
 
+def locate(spark: SparkSession, uri: str) -> Location:
+    """Where a path leads in a session. Without a scheme it lies on the default file system."""
+    if not urlsplit(uri).scheme:
+        default = _default_file_system(spark)
+        uri = os.path.abspath(uri) if default.startswith("file:") else f"{default.rstrip('/')}/{uri.lstrip('/')}"
+    parts = urlsplit(uri)
+    options = {}
+    if parts.scheme in S3_SCHEMES:
+        options = S3_OPTIONS
+    elif parts.scheme in AZURE_SCHEMES:
+        options = {"account_key": AZURE_KEY_OPTION + parts.hostname}
+    return Location(uri, {name: value for name, option in options.items() if (value := spark.conf.get(option, None))})
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, inner = Location.of(spark, path).open()
+    system, inner = locate(spark, path).open()
     return system.get_file_info(inner).type != arrow_fs.FileType.NotFound
 
 
@@ -95,46 +101,49 @@ def list_files(spark: SparkSession, root: str, subfolders: bool = False) -> Data
 
     `folder` is relative to `root`. Hidden names, which begin with a dot or an underscore, are
     skipped. Files ending in `.parquet` also get their first and last four bytes and, if the footer
-    can be read, their row count and schema. As with Spark's own file index, the names in `root`
-    are fetched at once; everything else happens in tasks.
+    can be read, their row count and schema. As with Spark's own file index, the names are fetched
+    at once. The files are opened only in tasks.
     """
-    location = Location.of(spark, root)
-    names = [info.base_name for info in _children(*location.open()) if info.is_file != subfolders]
+    location = locate(spark, root)
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = location.open()
-        for lot in (lot for batch in batches for lot in batch["names"].to_pylist()):
-            found = []
-            for name in lot:
-                entry = f"{path}/{name}"
-                files = _children(system, entry) if subfolders else [system.get_file_info(entry)]
-                found += [_describe(system, info, name if subfolders else "") for info in files if info.is_file]
-            yield pa.RecordBatch.from_pylist(found, _LISTING)
-
-    lots = pa.table({"names": pa.array(batched(names, ENTRIES_PER_LOT), pa.list_(pa.string()))})
-    return spark.createDataFrame(lots).mapInArrow(inspect, from_arrow_schema(_LISTING))
-
-
-def _children(system: arrow_fs.FileSystem, path: str) -> list[arrow_fs.FileInfo]:
-    entries = system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
-    return [info for info in entries if not info.base_name.startswith((".", "_"))]
-
-
-def _describe(system: arrow_fs.FileSystem, info: arrow_fs.FileInfo, folder: str) -> dict[str, object]:
-    """A listing row. A failure to read fails the task, so that it is never mistaken for damage."""
-    row = {"folder": folder, "file_name": info.base_name, "size_bytes": info.size, "modified_at": info.mtime}
-    if not info.base_name.endswith(".parquet") or info.size < 2 * _MAGIC_BYTES:
-        return row
-    with system.open_input_file(info.path) as file:
-        ending = file.read_at(2 * _MAGIC_BYTES, info.size - 2 * _MAGIC_BYTES)
-        row |= {"head_bytes": file.read_at(_MAGIC_BYTES, 0), "tail_bytes": ending[_MAGIC_BYTES:]}
+        for lot in (lot for batch in batches for lot in batch["files"].to_pylist()):
+            yield pa.RecordBatch.from_pylist([entry | _read_footer(system, path, entry) for entry in lot], _LISTING)
+
+    lots = pa.array(batched(_entries(*location.open(), subfolders), FILES_PER_LOT), pa.list_(_ENTRY))
+    tasks = min(len(lots), 4 * spark.sparkContext.defaultParallelism)
+    files = spark.createDataFrame(pa.table({"files": lots}))
+    return (files.repartition(tasks) if tasks > 1 else files).mapInArrow(inspect, from_arrow_schema(_LISTING))
+
+
+@lru_cache(maxsize=8)
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first().value
+
+
+def _entries(system: arrow_fs.FileSystem, root: str, subfolders: bool) -> Iterator[dict]:
+    for info in system.get_file_info(arrow_fs.FileSelector(root, allow_not_found=True, recursive=subfolders)):
+        *folders, name = parts = info.path.removeprefix(f"{root}/").split("/")
+        if info.is_file and len(folders) == int(subfolders) and not any(part[0] in "._" for part in parts):
+            yield {"folder": "".join(folders), "file_name": name, "size_bytes": info.size, "modified_at": info.mtime}
+
+
+def _read_footer(system: arrow_fs.FileSystem, root: str, entry: dict) -> dict:
+    """What the ends of a Parquet file hold. A failure to read fails the task, and is never taken for damage."""
+    size = entry["size_bytes"]
+    if not entry["file_name"].endswith(".parquet") or size < 2 * _MAGIC_BYTES:
+        return {}
+    with system.open_input_file(posixpath.join(root, entry["folder"], entry["file_name"])) as file:
+        ending = file.read_at(2 * _MAGIC_BYTES, size - 2 * _MAGIC_BYTES)
+        ends = {"head_bytes": file.read_at(_MAGIC_BYTES, 0), "tail_bytes": ending[_MAGIC_BYTES:]}
         footer_size = int.from_bytes(ending[:_MAGIC_BYTES], "little") + len(ending)
-        if row["tail_bytes"] != row["head_bytes"] or footer_size > info.size:
-            return row
-        footer = file.read_at(footer_size, info.size - footer_size)
+        if ends["tail_bytes"] != ends["head_bytes"] or footer_size > size:
+            return ends
+        footer = file.read_at(footer_size, size - footer_size)
     try:
         metadata = pq.read_metadata(pa.BufferReader(footer))
     except (pa.ArrowException, OSError):
-        return row
+        return ends
     layout = ", ".join(f"{item.name}: {item.type}" for item in metadata.schema.to_arrow_schema())
-    return row | {"parquet_rows": metadata.num_rows, "parquet_schema": layout}
+    return ends | {"parquet_rows": metadata.num_rows, "parquet_schema": layout}

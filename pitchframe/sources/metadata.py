@@ -81,7 +81,8 @@ class MatchCatalog:
             "squad": _last_entry_per_id("entries"),
         }
         parsed = (
-            self._documents.selectExpr(MATCH, "file_name", f"{once(document)} AS doc")
+            self._documents.repartition(MATCH)
+            .selectExpr(MATCH, "file_name", f"{once(document)} AS doc")
             .selectExpr(MATCH, "file_name", f"IF(doc.{MALFORMED} IS NULL, doc, NULL) AS doc")
             .selectExpr("*", f"{_written_date()} AS written_date", f"{_squad_entries()} AS entries")
         )

@@ -11,9 +11,8 @@ from pitchframe.functions.sql import aggregate, with_columns
 from pitchframe.operators.lookup import Lookup
 from pitchframe.plans.processed import ProcessedMatches
 from pitchframe.schemas import FRAME_FIELDS, FRAME_PAYLOAD, MATCH, ddl
-from pitchframe.session import cached
 from pitchframe.settings import ANALYST, Settings
-from pitchframe.sources.feeds import bad_lines, good_frames, lines_of, number_lines, parse_lines, preferred_feed_files
+from pitchframe.sources.feeds import bad_lines, good_frames, lines_of, parse_lines, placed_lines, preferred_feed_files
 from pitchframe.sources.metadata import MatchCatalog
 from pitchframe.sources.parquet import PartitionedTable
 from pitchframe.streaming.job import StreamJob
@@ -52,9 +51,9 @@ class LiveMatchFiles(_FeedJob):
         winners = Lookup.measure(best.join(earlier, "file_name", "left_anti"))
         if winners.is_empty:
             return
-        with cached(parse_lines(lines_of(number_lines(batch), winners))) as parsed:
-            self._set_aside(parsed, batch_id)
-            self._matches.save(good_frames(parsed), self._catalog, delivered=winners.table)
+        parsed = parse_lines(lines_of(placed_lines(batch), winners))
+        self._set_aside(parsed, batch_id)
+        self._matches.save(good_frames(parsed), self._catalog, delivered=winners.table)
         self._used.replace_partitions(winners.table.select("file_name", F.lit(batch_id).alias("batch_id")))
 
     def read(self) -> DataFrame:
@@ -73,18 +72,18 @@ class LiveFrames(_FeedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         part = f"url_encode(file_name) || '-' || {frame_bucket(SPAN_FRAMES, 'frameidx')}"
-        with cached(parse_lines(batch)) as parsed:
-            self._set_aside(parsed, batch_id)
-            arrived = with_columns(good_frames(parsed).drop(MATCH), versions="1L", batch_id="BIGINT(NULL)", part=part)
-            merged = aggregate(
-                arrived.unionByName(self._frames.read_partitions_of(arrived)),
-                ["part", *self._KEY],
-                latest=f"max_by(struct(line_no, {', '.join(FRAME_PAYLOAD)}), line_no)",
-                # A stored row that bears this batch's id has counted its lines already.
-                versions=f"coalesce(max(IF(batch_id = {batch_id}, versions, NULL)), sum(versions))",
-            )
-            stamped = merged.selectExpr("* EXCEPT (latest)", "latest.*", f"{batch_id}L AS batch_id")
-            self._frames.replace_partitions(self._frames.gathered(stamped))
+        parsed = parse_lines(batch)
+        self._set_aside(parsed, batch_id)
+        arrived = with_columns(good_frames(parsed).drop(MATCH), versions="1L", batch_id="BIGINT(NULL)", part=part)
+        merged = aggregate(
+            arrived.unionByName(self._frames.read_partitions_of(arrived)),
+            ["part", *self._KEY],
+            latest=f"max_by(struct(line_no, {', '.join(FRAME_PAYLOAD)}), line_no)",
+            # A stored row that bears this batch's id has counted its lines already.
+            versions=f"coalesce(max(IF(batch_id = {batch_id}, versions, NULL)), sum(versions))",
+        )
+        stamped = merged.selectExpr("* EXCEPT (latest)", "latest.*", f"{batch_id}L AS batch_id")
+        self._frames.replace_partitions(self._frames.gathered(stamped))
 
     def read(self) -> DataFrame:
         return self._frames.read().select(*self._KEY, "line_no", "versions", *FRAME_PAYLOAD)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from pitchframe.schemas import FRAME_SCHEMA, LINE_SCHEMA, LOG_SCHEMA
-from pitchframe.sources.feeds import placed_lines
+from pitchframe.sources.feeds import split_lines
 
 FILES_PER_BATCH = 1000
 
@@ -65,7 +65,7 @@ def line_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_P
 
 def feed_file_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The lines of whole JSON-lines match files, as these land in a folder."""
-    return placed_lines(_reader(spark, files_per_batch).text(folder, pathGlobFilter="*.{jsonl,ndjson}"))
+    return split_lines(_reader(spark, files_per_batch).text(folder, pathGlobFilter="*.{jsonl,ndjson}"))
 
 
 def log_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

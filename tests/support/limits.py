@@ -14,7 +14,7 @@ TINY_LIMITS = {
     "operators.runs.RUN_BLOCK_FRAMES": 4,
     "operators.pagerank.PACKED_NODES": 3,
     "sources.parquet.MAX_NAMED_PARTITIONS": 1,
-    "sources.files.ENTRIES_PER_LOT": 3,
+    "sources.files.FILES_PER_LOT": 3,
     "sources.folder.WAVE_MATCHES": 20,
     "plans.quality.SEGMENT_FRAMES": 7,
     "plans.warehouse.SMALLEST_SPLIT_BYTES": 1,

@@ -13,7 +13,7 @@ from pitchframe.settings import (
     Settings,
     load_settings,
 )
-from pitchframe.sources.files import Location
+from pitchframe.sources.files import locate
 from pitchframe.sources.storage import load_profile
 
 
@@ -123,7 +123,7 @@ def test_s3_credentials_reach_spark_and_the_listing_tasks(spark, settings_file,
     assert profile.read_from == "s3a://example/tracking"
     assert session.conf.get("fs.s3a.secret.key") == "not-a-secret"
     assert spark.conf.get("fs.s3a.secret.key", None) is None
-    location = Location.of(session, profile.read_from)
+    location = locate(session, profile.read_from)
     system, path = location.open()
     assert (system.type_name, system.region, path) == ("s3", "eu-west-1", "example/tracking")
     assert "not-a-secret" not in repr(profile) + repr(location)
@@ -144,4 +144,4 @@ def test_azure_folders_and_keys(spark, settings_file, given, uri):
     session = spark.newSession()
     profile.activate(session)
     assert profile.read_from == uri
-    assert Location.of(session, uri).credentials == {"account_key": "not-a-key"}
+    assert locate(session, uri).credentials == {"account_key": "not-a-key"}

@@ -1,17 +1,20 @@
 """Reading real files. The damaged lines, documents and files here are made up for the tests."""
 
 import json
+import subprocess
+import sys
 from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 from pitchframe.settings import Settings
 from pitchframe.sources.discovery import check_parquet_files
 from pitchframe.sources.exports import canonical
 from pitchframe.sources.feeds import good_frames, parse_lines, read_lines, read_parquet_frames
-from pitchframe.sources.files import list_files
+from pitchframe.sources.files import list_files, locate
 from pitchframe.sources.metadata import MatchCatalog, read_documents
 from pitchframe.sources.parquet import PartitionedTable, replace_table
 from pitchframe.sources.runlog import RunLog, query_log
@@ -81,7 +84,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, set_con
     files = {"1 +copy.jsonl": ["", *(str(7**power) for power in range(100))], "2.ndjson": ["a", "b"]}
     for name, lines in (files | {"3.txt": ["ignored"]}).items():
         write_feed(tmp_path / name, lines)
-    assert_same_rows(read_lines(spark, str(tmp_path)), lines_table(spark, files))
+    assert_same_rows(parse_lines(read_lines(spark, str(tmp_path))).drop("frame", "reason"), lines_table(spark, files))
 
 
 def test_parquet_sources_are_brought_to_the_declared_schema(spark, tmp_path):
@@ -113,6 +116,12 @@ def test_listing_finds_every_kind_of_damage(spark, tmp_path):
     }
 
 
+def test_a_location_opens_in_a_process_without_this_package(spark, tmp_path):
+    shipped = cloudpickle.dumps(locate(spark, str(tmp_path)))
+    script = "import pickle, sys; pickle.load(sys.stdin.buffer).open(); assert 'pitchframe' not in sys.modules"
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_documents_are_read_from_files_by_preference(spark, tmp_path):
     (tmp_path / "g1_Metadata.json").write_text(json.dumps(document(description="LATER")))
     (tmp_path / "1_SecondSpectrum_Metadata.json").write_text(json.dumps(document(), indent=2))
