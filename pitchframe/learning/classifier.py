@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.functions.sql import aggregate
 from pitchframe.schemas import MATCH
 from pitchframe.session import materialize
 from pitchframe.sources.parquet import save_new
@@ -87,9 +88,7 @@ class Classifier:
             f"explode(array({self.label_column}, 'all')) AS label",
             f"{self.label_column} = {self.prediction_column} AS is_right",
         )
-        return judged.groupBy("label").agg(
-            F.expr("count(*) AS examples"), F.expr("count_if(is_right) AS right"), F.expr("avg(INT(is_right)) AS share")
-        )
+        return aggregate(judged, ["label"], examples="count(*)", right="count_if(is_right)", share="avg(INT(is_right))")
 
     def _vector(self) -> Column:
         values = ", ".join(f"coalesce(DOUBLE({name}), 0)" for name in self.features)

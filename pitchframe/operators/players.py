@@ -18,12 +18,29 @@ from pitchframe.schemas import FRAME_FIELDS, FRAME_KEY, MATCH, TEAMS, UNKNOWN_PL
 
 LINEUP_KEY = (*FRAME_KEY, "team")
 
-# The raw columns of a player row: where it belongs, the frame, the player and the ball.
+# The raw columns of a player row.
 PLAYER_COLUMNS = (
-    *(MATCH, "team", "period", "frame_id", "slot"),
-    *("game_clock", "wall_clock", "live", "last_touch"),
-    *("opta_player_id", "player_id", "player_number", "player_key", "player_x", "player_y", "player_z", "player_speed"),
-    *("ball_x", "ball_y", "ball_z", "ball_speed"),
+    MATCH,
+    "team",
+    "period",
+    "frame_id",
+    "slot",
+    "game_clock",
+    "wall_clock",
+    "live",
+    "last_touch",
+    "opta_player_id",
+    "player_id",
+    "player_number",
+    "player_key",
+    "player_x",
+    "player_y",
+    "player_z",
+    "player_speed",
+    "ball_x",
+    "ball_y",
+    "ball_z",
+    "ball_speed",
 )
 
 # The slots of a lineup. A null or empty list still has one, so that its frame isn't lost.

@@ -76,7 +76,7 @@ def curate_lineups(
     of the final sort. Without rules or order there is no shuffle at all. Only a catalog that is
     too large to broadcast, or a flooded block, makes sorting cost a second one.
     """
-    marks = _marks(settings)
+    marks = marks_of(settings)
     reach = reach_of(marks)
     size = block_size(reach, settings.frame_bucket_size)
     lineups = with_columns(lineups, period=f"CAST(period AS {CURATED_FIELDS['period']})")
@@ -107,6 +107,7 @@ def curate_lineups(
     return rows.selectExpr(*stored, "overflow").orderBy(*order).drop("overflow")
 
 
-def _marks(settings: Settings) -> list[Mark]:
+def marks_of(settings: Settings) -> list[Mark]:
+    """The track rules that the settings switch on."""
     marks = (PossessionMark(settings.possession), EventMark(settings.events))
     return [mark for mark in marks if mark.name in settings.helpers]

@@ -6,21 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchframe.operators.lookup import Lookup
 from pitchframe.operators.players import frame_values
+from pitchframe.operators.tracks import reach_of
+from pitchframe.plans.curation import curate, marks_of
 from pitchframe.plans.queries import curated_rows
 from pitchframe.replay import documents, focus, snapshots, timeline
-from pitchframe.replay.windows import REPLAY_FRAME, distinct_frames, window_frames, window_rows
+from pitchframe.replay.windows import REPLAY_FRAME, distinct_frames, frames_around, window_frames, window_rows
 from pitchframe.session import new_work_folder
-from pitchframe.settings import ANALYST, ROW_HELPERS_ONLY, WITH_POSSESSION
+from pitchframe.settings import ANALYST, ROW_HELPERS_ONLY, WITH_POSSESSION, Settings
 from pitchframe.sources.parquet import save_new
 from pitchframe.sources.tables import Tables
 
 
-def _windows(spark: SparkSession, data_dir: str) -> Lookup:
+def _windows(tables: Tables) -> Lookup:
     """The window frames, found from the raw frames without unpacking a single player."""
-    tables = Tables(spark, data_dir)
     return window_frames(tables.read("replay_requests"), distinct_frames(frame_values(tables.frames)))
 
 
+def _windows_and_rows(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Lookup, DataFrame]:
+    """The window frames, and curated rows that cover them. Frames that nobody asks for aren't curated."""
+    tables = Tables(spark, data_dir)
+    windows = _windows(tables)
+    frames = frames_around(windows, tables.frames, reach_of(marks_of(settings)))
+    return windows, curate(frames, tables.catalog, settings, with_slot=True)
+
+
 def nearest_player_per_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player nearest to the ball in every frame."""
     return snapshots.nearest_players(curated_rows(spark, data_dir, WITH_POSSESSION, with_slot=True))
@@ -33,46 +42,43 @@ def frame_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated rows of every requested window."""
-    return window_rows(_windows(spark, data_dir), curated_rows(spark, data_dir, ANALYST)).selectExpr(
-        *(*REPLAY_FRAME, "frame_id", "game_clock", "team", "opta_player_id", "player_id", "player_name"),
-        *("INT(player_number) AS player_number", "player_x", "player_y", "ball_x", "ball_y", "pitch_zone"),
-        *("player_ball_distance", "has_ball_possession", "event_type"),
-    )
+    player = ("team", "opta_player_id", "player_id", "player_name", "INT(player_number) AS player_number")
+    positions = ("player_x", "player_y", "ball_x", "ball_y")
+    helpers = ("pitch_zone", "player_ball_distance", "has_ball_possession", "event_type")
+    rows = window_rows(*_windows_and_rows(spark, data_dir, ANALYST))
+    return rows.selectExpr(*REPLAY_FRAME, "frame_id", "game_clock", *player, *positions, *helpers)
 
 
 def replay_request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request has a window and a focus player, with names to try if it hasn't."""
     requests = Tables(spark, data_dir).read("replay_requests")
-    return focus.check_requests(requests, _windows(spark, data_dir), curated_rows(spark, data_dir, ROW_HELPERS_ONLY))
+    return focus.check_requests(requests, *_windows_and_rows(spark, data_dir, ROW_HELPERS_ONLY))
 
 
 def replay_reference_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player to highlight in each replay frame: the focus player, else the one nearest the ball."""
-    rows = curated_rows(spark, data_dir, WITH_POSSESSION, with_slot=True)
-    return focus.highlighted_players(_windows(spark, data_dir), rows).drop("replay_key")
+    return focus.highlighted_players(*_windows_and_rows(spark, data_dir, WITH_POSSESSION)).drop("replay_key")
 
 
 def replay_focus_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments in each replay when the focus player gains or loses possession."""
-    rows = curated_rows(spark, data_dir, WITH_POSSESSION, with_slot=True)
-    return focus.possession_changes(_windows(spark, data_dir), rows)
+    return focus.possession_changes(*_windows_and_rows(spark, data_dir, WITH_POSSESSION))
 
 
 def replay_trails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent path of the ball and of the focus player in each replay frame."""
-    return focus.trails(_windows(spark, data_dir), curated_rows(spark, data_dir, ROW_HELPERS_ONLY, with_slot=True))
+    return focus.trails(*_windows_and_rows(spark, data_dir, ROW_HELPERS_ONLY))
 
 
 def replay_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A strictly increasing playback time for each replay frame, whatever its clocks do."""
-    times = timeline.playback_times(_windows(spark, data_dir))
+    times = timeline.playback_times(_windows(Tables(spark, data_dir)))
     return times.select(*REPLAY_FRAME, "frame_id", "time_source", "time_s")
 
 
 def replay_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each replay resampled to its playback rate."""
-    rows = curated_rows(spark, data_dir, ROW_HELPERS_ONLY, with_slot=True)
-    return timeline.interpolate(_windows(spark, data_dir), rows)
+    return timeline.interpolate(*_windows_and_rows(spark, data_dir, ROW_HELPERS_ONLY))
 
 
 def export_replay_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def compare_all(
     def compare(name: str) -> None:
         assert_equals_sql(queries[name](spark, data_dir), sql_of(name), data_dir)
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(compare, name) for name in queries}
 
 

@@ -9,12 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pitchframe import FolderCuration
+from pitchframe import ANALYST, FolderCuration
 from pitchframe.cli import main
 from pitchframe.monitoring.costs import unfinished_runs
+from pitchframe.plans.folder import curate_feed_folder
 from pitchframe.plans.processed import ProcessedMatches
 from pitchframe.settings import ParquetLayout
-from tests.support.builders import column, document, file_stamps, frame, player, write_feed
+from tests.support.builders import catalog_of, column, document, file_stamps, frame, player, write_feed
 from tests.support.compare import assert_same_rows, is_sorted
 
 ROWS_BY_MATCH = {1: 4, 2: 2, 3: 6, 4: 2}
@@ -141,6 +142,12 @@ def test_repaired_sources_are_used_until_their_feed_changes(folders, job):
     assert job.rows(3).count() == 6
 
 
+def test_feeds_alone_can_be_curated_without_a_parquet_copy(spark, root, folders):
+    rows = curate_feed_folder(spark, str(folders["tracking_dir"]), catalog_of(spark), ANALYST, str(root / "reports"))
+    assert rows_by_match(rows) == {1: 2, 3: 6, 4: 2}
+    assert column(spark.read.parquet(str(root / "reports" / "bad_lines")), "line_no") == [2]
+
+
 def test_faulty_calls_are_rejected(spark, root, folders, job):
     with pytest.raises(FileNotFoundError, match="match 404"):
         job.run([1, 404])
