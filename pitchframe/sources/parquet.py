@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from pitchframe.functions.sql import text_literal
 from pitchframe.operators.lookup import Lookup
 from pitchframe.schemas import MATCH, quoted
+from pitchframe.session import shuffle_partitions
 from pitchframe.settings import ParquetLayout
 from pitchframe.sources.files import exists, list_files
 
@@ -104,17 +105,23 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         parquet_writer(rows, self.layout).partitionBy(self.partition_by).mode("append").save(self.path)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], piece: str | None = None) -> None:
         """Insert rows, or replace the stored rows with the same keys. Repeating it changes nothing.
 
-        `changes` is read three times, so it should be cached or materialized.
+        `changes` is read three times, so it should be materialized. For `piece`, see `gathered`.
         """
         unchanged = self.read_partitions_of(changes).join(changes, list(keys), "left_anti")
-        self.replace_partitions(self.gathered(unchanged.unionByName(changes)))
+        self.replace_partitions(self.gathered(unchanged.unionByName(changes), piece))
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Group rows by partition to get few files, while still splitting a large partition."""
-        return rows.hint("rebalance", self.partition_by)
+    def gathered(self, rows: DataFrame, piece: str | None = None) -> DataFrame:
+        """Group rows by partition to get few files, while still splitting a large partition.
+
+        By default tasks are sized by bytes. Many tiny partitions would then all be written by one
+        task, so for those give `piece`: SQL that cuts a partition, should it be large after all.
+        """
+        if piece is None:
+            return rows.hint("rebalance", self.partition_by)
+        return rows.repartition(shuffle_partitions(self.spark), self.partition_by, F.expr(piece))
 
     @cached_property
     def _fields(self) -> StructType:

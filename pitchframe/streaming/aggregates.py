@@ -19,20 +19,28 @@ from pitchframe.sources.parquet import PartitionedTable
 from pitchframe.streaming.job import StreamJob
 
 SHAPE_WINDOW_MS = 20_000
+_WEEK_MS = 7 * 24 * 3600 * 1000
 
 
 class _RunningAggregate(StreamJob):
-    """Each batch holds the new totals of the groups that changed, so writing it twice is harmless."""
+    """Each batch holds the new totals of the groups that changed, so writing it twice is harmless.
+
+    `file_by` is SQL that cuts a partition of the result table into files.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], partition: str) -> None:
+    schema: str
+    keys: Sequence[str]
+    partition_by: str
+    file_by: str
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._keys = keys
-        self._table = PartitionedTable(spark, f"{folder}/table", schema, partition)
+        self._table = PartitionedTable(spark, f"{folder}/table", self.schema, self.partition_by)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(materialize(batch), self._keys)
+        self._table.upsert(materialize(batch), self.keys, self.file_by)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -41,19 +49,23 @@ class _RunningAggregate(StreamJob):
 class LiveTeamShape(_RunningAggregate):
     """Each team's extent, centroid and share of the ball in windows of wall-clock time."""
 
+    schema = (
+        f"{MATCH} bigint, window_start_ms bigint, team string, frames bigint, last_touch_frames bigint, "
+        "width_m double, depth_m double, centroid_x_m double, centroid_y_m double"
+    )
+    keys = (MATCH, "window_start_ms", "team")
+    partition_by = MATCH
+    file_by = f"window_start_ms div {_WEEK_MS}"
+
     def __init__(self, spark: SparkSession, folder: str, window_ms: int = SHAPE_WINDOW_MS) -> None:
-        schema = (
-            f"{MATCH} bigint, window_start_ms bigint, team string, frames bigint, last_touch_frames bigint, "
-            "width_m double, depth_m double, centroid_x_m double, centroid_y_m double"
-        )
-        super().__init__(spark, folder, schema, (MATCH, "window_start_ms", "team"), MATCH)
+        super().__init__(spark, folder)
         self._window_ms = window_ms
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lineups = team_lineups(stream.where("wallclock IS NOT NULL")).dropDuplicates(list(LINEUP_KEY))
         return aggregate(
             player_rows(with_columns(lineups, window_start_ms=f"wall_clock - pmod(wall_clock, {self._window_ms:d})")),
-            self._keys,
+            self.keys,
             frames="count_if(slot = 0)",
             last_touch_frames="count_if(slot = 0 AND last_touch = team)",
             width_m="max(player_x) - min(player_x)",
@@ -66,12 +78,12 @@ class LiveTeamShape(_RunningAggregate):
 class LiveTaskCosts(_RunningAggregate):
     """What each task costs per day, in UTC, while the performance log grows."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = (
-            "log_date date, task string, executions bigint, total_seconds double, max_seconds double, "
-            "rows_handled bigint, month date"
-        )
-        super().__init__(spark, folder, schema, ("log_date", "task"), "month")
+    schema = (
+        "log_date date, task string, executions bigint, total_seconds double, max_seconds double, "
+        "rows_handled bigint, month date"
+    )
+    keys = ("log_date", "task")
+    partition_by = file_by = "month"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A record can hold a very long list of matches, so the state remembers only its digest.
@@ -83,7 +95,7 @@ class LiveTaskCosts(_RunningAggregate):
         )
         return aggregate(
             records.dropDuplicates(["digest"]),
-            self._keys,
+            self.keys,
             executions="count(*)",
             total_seconds=TOTAL_SECONDS,
             max_seconds="max(duration_seconds)",

@@ -16,6 +16,9 @@ from pitchframe.settings import KICK_RULE, EventRule, EventRules, Possession
 from pitchframe.sources.parquet import PartitionedTable
 from pitchframe.streaming.job import StreamJob
 
+# Runs and events are sparse, so one file can hold those of this many frames.
+FRAMES_PER_FILE = 10_000_000
+
 _TRACK = f"{MATCH} bigint, period int, team string, player_key string"
 
 
@@ -35,7 +38,8 @@ class LiveSpells(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         close = materialize(close_frames(batch, self._possession))
         known = split_at_blocks(self._runs.read_partitions_of(close))
-        self._runs.replace_partitions(self._runs.gathered(close_runs(close.unionByName(known))))
+        runs = close_runs(close.unionByName(known))
+        self._runs.replace_partitions(self._runs.gathered(runs, f"start_frame div {FRAMES_PER_FILE}"))
 
     def read(self) -> DataFrame:
         return long_enough(self._runs.read(), self._possession)
@@ -70,7 +74,7 @@ class LiveReleases(StreamJob):
 
         found = release_events(rows, self._rule).drop("player_ball_distance")
         new = found.join(self._events.read_partitions_of(rows), place, "left_anti")
-        self._events.append(self._events.gathered(new))
+        self._events.append(self._events.gathered(new, f"frame_id div {FRAMES_PER_FILE}"))
 
     def read(self) -> DataFrame:
         return self._events.read()
