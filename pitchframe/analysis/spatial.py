@@ -108,7 +108,10 @@ def off_ball_movement(rows: DataFrame) -> DataFrame:
 
 
 def preview_off_ball(movement: DataFrame, size: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows of `off_ball_movement`: earliest matches first, busiest players first."""
+    """The first rows of `off_ball_movement`: earliest matches first, busiest players first.
+
+    Each task keeps its own first rows, and only those that remain at the end are numbered.
+    """
     order = [
         *map(F.asc_nulls_last, ("match_date", "fixture")),
         *map(F.desc_nulls_last, ("off_ball_frames", "avg_off_ball_speed_mps")),

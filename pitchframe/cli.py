@@ -22,10 +22,14 @@ _OPTION_TYPES = {"int": int, "float": float, "str": str}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     overrides = {name: getattr(args, name) for name in ("model", *_FOLDERS)}
-    result = args.command(FolderCuration(build_session(), args.settings, args.storage, **overrides), args)
+    try:
+        result = args.command(FolderCuration(build_session(), args.settings, args.storage, **overrides), args)
+    except (FileNotFoundError, ValueError) as mistake:
+        parser.exit(1, f"{parser.prog}: {mistake}\n")
     if isinstance(result, DataFrame):
         result.show(args.show, truncate=False)
     else:

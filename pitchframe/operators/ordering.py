@@ -7,6 +7,7 @@ second, tiny window over one summary row per segment supplies what came before.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,7 @@ from pitchframe.session import materialize
 
 def window(keys: Sequence[str], order: Sequence[str]) -> str:
     """The text of a window specification."""
-    return (f"PARTITION BY {', '.join(keys)} " if keys else "") + f"ORDER BY {', '.join(order)}"
+    return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
 
 
 def with_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,21 +30,26 @@ def with_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def sum_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the sum of the SQL expression `value` over the earlier rows of each group; 0 on its first row.
+    """Add the sum of the whole-number SQL expression `value` over the earlier rows of each group.
 
     `rows` needs a `segment` column that never decreases along `order`, and `order` has no ties.
+    Without `keys`, the segments have to be those of `with_segments`.
     """
 
     def earlier(value: str, specification: str) -> str:
         return f"coalesce(sum({value}) OVER ({specification} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
 
     place = [*keys, "segment"]
-    carried = aggregate(rows, place, subtotal=f"sum({value})").selectExpr(
-        *place, f"{earlier('subtotal', window(keys, ['segment']))} AS carried"
-    )
-    return rows.join(carried.hint("shuffle_hash"), place).selectExpr(
-        "* EXCEPT (carried)", f"carried + {earlier(value, window(place, order))} AS {name}"
-    )
+    subtotals = aggregate(rows, place, subtotal=f"sum({value})")
+    if keys:
+        carried = subtotals.selectExpr(*place, f"{earlier('subtotal', window(keys, ['segment']))} AS carried")
+        started = rows.join(carried.hint("shuffle_hash"), place)
+    else:
+        # There is one subtotal per partition, so they can be added up here and put into the plan.
+        known = dict(subtotals.collect())
+        starts = accumulate((known.get(segment, 0) for segment in range(max(known, default=0))), initial=0)
+        started = with_columns(rows, carried=f"array({', '.join(f'{start}L' for start in starts)})[segment]")
+    return started.selectExpr("* EXCEPT (carried)", f"carried + {earlier(value, window(place, order))} AS {name}")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:

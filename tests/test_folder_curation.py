@@ -57,6 +57,7 @@ def test_a_folder_run_writes_reports_and_logs(spark, root, job):
     (batch,) = job.run().collect()
     assert (batch.batch_index, batch.match_count, batch.matches, batch.rows) == (1, 4, "1,2,3,4", 14)
     assert batch.output_path.endswith("tracking_compacted_batch_001.parquet")
+    assert len(file_stamps(Path(batch.output_path))) == 1
     assert_same_rows(spark.read.parquet(batch.output_path), job.rows())
     assert rows_by_match(job.warehouse().read()) == ROWS_BY_MATCH
     assert rows_by_match(spark.table("tracking").where("player_name IS NOT NULL")) == {1: 4, 2: 2}
@@ -171,6 +172,9 @@ def test_command_line(spark, folders, capsys, monkeypatch):
     assert "tracking_compacted_batch_001.parquet" in run("curate", "1", "2")
     assert "NOR - SOU" in run("analyse", "--sql", "SELECT DISTINCT fixture FROM tracking")
     assert "multi_match_total" in run("log")
+    with pytest.raises(SystemExit):
+        run("curate", "match one")
+    assert "neither a match id" in capsys.readouterr().err
     replay_folder = run("replay", "1", "--clock-start", "0", "--focus-player-name", "a. norvek").strip()
     (written,) = Path(replay_folder).glob("part*")
     assert [shown["frame_id"] for shown in json.loads(written.read_text())["frames"]] == [0, 500]
