@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe.functions.sql import aggregate
 from pitchframe.session import new_work_folder
 from pitchframe.sources.parquet import save_new
 
@@ -45,6 +46,14 @@ def save_step_observing(rows: DataFrame, label: str, metric: str) -> tuple[DataF
     return saved, observation.get["metric"]
 
 
+def per_key(rows: DataFrame, key: str, /, having: str = "true", **measures: str) -> DataFrame:
+    """Aggregates by key, for joining back to rows among which one key may be very frequent.
+
+    They are saved first, because Spark splits a skewed join only if it shuffles both sides for that join alone.
+    """
+    return save_step(aggregate(rows, [key], **measures).where(having), f"per-{key}")
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Nothing reads the shuffles of a saved step again, so Spark may free their disk space at once."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.sql import aggregate
 from pitchframe.llm.lempel_ziv import ReferenceBlock
-from pitchframe.llm.steps import DOC_ID, ROW_KEY, over_texts, save_step, save_step_observing
+from pitchframe.llm.steps import DOC_ID, ROW_KEY, over_texts, per_key, save_step, save_step_observing
 from pitchframe.llm.words import Words, lists, offsets_of, ranges, structs
 
 BLOCK_WORDS = 500_000
@@ -66,7 +66,7 @@ def _passages(keyed: DataFrame, window: int) -> DataFrame:
     """The passages whose anchor occurs more than once. All others can only parse into literals."""
     anchored = over_texts(lambda texts: _anchor_runs(texts, window), _RUNS)
     runs = save_step(keyed.select("row_key", F.inline(anchored)), "anchors")
-    repeated = runs.join(aggregate(runs, ["anchor"], seen="sum(seen)").where("seen > 1"), "anchor", "left_semi")
+    repeated = runs.join(per_key(runs, "anchor", having="seen > 1", seen="sum(seen)"), "anchor", "left_semi")
     gathered = aggregate(repeated, ["row_key"], runs="collect_set(struct(anchor, first_word, n_words))")
     wanted = save_step(gathered, "runs")
 
@@ -106,7 +106,7 @@ def _single_window_factors(passages: DataFrame, window: int) -> DataFrame:
     windows = split.selectExpr("*", f"explode(sequence(0, size(words) - {window})) AS skipped").selectExpr(
         "digest", "copies", "skipped", f"unhex(md5(array_join(slice(words, skipped + 1, {window}), ' '))) AS content"
     )
-    repeated = aggregate(windows, ["content"], copies="sum(copies)").where("copies > 1")
+    repeated = per_key(windows, "content", having="copies > 1", copies="sum(copies)")
     return windows.join(repeated, "content", "left_semi").selectExpr("digest", "BIGINT(skipped)", f"{window}L")
 
 

@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 
 from pitchframe.functions.sql import aggregate, with_columns
-from pitchframe.llm.steps import save_step_observing, whole_rows
+from pitchframe.llm.steps import per_key, save_step, save_step_observing, whole_rows
 from pitchframe.operators.lookup import Lookup
 from pitchframe.schemas import quoted
 
@@ -76,7 +76,7 @@ def index_rules(rules: DataFrame, urls: DataFrame) -> DataFrame:
     """
     offered = rules.selectExpr("*", "explode(IF(size(tokens) > 0, array_distinct(tokens), array(''))) AS token")
     in_urls = aggregate(_with_tokens(urls.select("url")), ["token"], urls="count(*)")
-    rarity = aggregate(offered, ["token"], rules="count(*)").join(in_urls, "token", "left")
+    rarity = save_step(aggregate(offered, ["token"], rules="count(*)").join(in_urls, "token", "left"), "tokens")
     rarest = "min_by(token, struct(coalesce(urls, 0), rules, token))"
     return aggregate(offered.join(rarity, "token"), ["rule", "action", "is_site", "regex"], token=rarest)
 
@@ -101,14 +101,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     candidates = Lookup.measure(indexed).join_spread(_with_tokens(urls), ["token"], "hash(url) & 63")
     fitting = with_columns(candidates, **parts).where(f"IF(is_site, host || path, {_lower('url')}) RLIKE regex")
     longest = "max(struct(length(rule), action, rule))"
-    winners = aggregate(
-        fitting, ["url"], site=f"{longest} FILTER (WHERE is_site)", other=f"{longest} FILTER (WHERE NOT is_site)"
+    winners = per_key(
+        fitting, "url", site=f"{longest} FILTER (WHERE is_site)", other=f"{longest} FILTER (WHERE NOT is_site)"
     )
 
     kept = [f"whole.{quoted(name)}" for name in pages.columns if name.lower() not in _ADDED]
-    verdicts = {"rule": "site.rule", "verdict": f"coalesce(site.action, other.action, '{default}')", "pattern": "other.rule"}
-    judged = with_columns(whole_rows(pages, "url").join(winners, "url", "left"), **parts, **verdicts)
-    return judged.select(*kept, *_ADDED)
+    verdict = f"coalesce(site.action, other.action, '{default}')"
+    joined = whole_rows(pages, "url").join(winners, "url", "left")
+    return with_columns(joined, **parts, rule="site.rule", verdict=verdict, pattern="other.rule").select(*kept, *_ADDED)
 
 
 def _with_tokens(urls: DataFrame) -> DataFrame:
