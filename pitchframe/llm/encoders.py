@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -20,11 +21,11 @@ LARGEST_DEFINITION_BYTES = 64 * 1024 * 1024
 
 # What one Python worker may spend on remembering the ids of words.
 WORD_MEMORY_BYTES = 64 * 1024 * 1024
-_WORDS_PER_CALL = 1_000
+_WORDS_PER_CALL = 100
 
 # Every kind of white space beside every kind of word, to see whether a tokenizer looks across it.
 _PROBE = "".join(
-    f"{word}{space}" for word in ("It", "'s", "new", "york", "12", "3", "-", "!", "́é", "語") for space in " \t\n\v\f\r "
+    f"{word}{space}" for word in ("It", "'s", "new", "york", "12", "3", "-", "!", "\u0301é", "語") for space in " \t\n\v\f\r "
 )
 
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -79,7 +80,7 @@ class JsonEncoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         if self._tokenizer.pre_tokenizer is None or any(token.split() != [token] for token in added):
             return False
-        return self._ids(_PROBE) == self._encode_words(_PROBE.split()).flatten().to_pylist()
+        return self._ids(_PROBE) == self._encode_words(pa.array(_PROBE.split())).flatten().to_pylist()
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, from memory where possible. The first words met, mostly common ones, stay."""
@@ -90,17 +91,22 @@ class JsonEncoder:
 
         fresh = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(fresh))
-        listed = fresh.to_numpy(zero_copy_only=False).tolist()
-        calls = [self._encode_words(listed[at : at + _WORDS_PER_CALL]) for at in range(0, len(listed), _WORDS_PER_CALL)]
-        ids = pa.concat_arrays([self._known_ids, *calls])
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(fresh)])
         if ids.nbytes + self._known_words.nbytes + fresh.nbytes <= WORD_MEMORY_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, fresh]), ids
         return ids.take(places)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return lists(offsets_of(counts), np.array(encoded.ids, np.uint32))
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The library is quickest on short lines of words. The offsets tell which word each token is from."""
+        firsts = np.arange(0, len(words), _WORDS_PER_CALL)
+        ids, begins, per_line = array("I"), array("q"), array("q")
+        for line in pc.binary_join(lists(np.append(firsts, len(words)), words), " ").to_pylist():
+            encoded = self._tokenizer.encode(line, add_special_tokens=False)
+            ids.fromlist(encoded.ids)
+            begins.fromlist([begin for begin, _ in encoded.offsets])
+            per_line.append(len(encoded))
+        word_begins = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        return lists(np.searchsorted(np.repeat(word_begins[firsts], per_line) + begins, word_begins), np.asarray(ids))
 
 
 class PieceEncoder:
