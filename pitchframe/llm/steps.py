@@ -98,5 +98,7 @@ def bounded_sample(rows: DataFrame, key: str, total: int, bound: int) -> DataFra
     """At most `bound` of `total` rows, chosen by a hash of the SQL expression `key`, alike in every run."""
     if total <= bound:
         return rows
-    draw = f"(xxhash64({key}) / pow(2, 64) + 0.5D)"
-    return rows.where(f"{draw} < {1.2 * bound / total}D").orderBy(F.expr(draw)).limit(bound)
+    draw, ample = f"(xxhash64({key}) / pow(2, 64) + 0.5D)", (2 * bound + 50) / total
+    lowest = rows.selectExpr(f"{draw} AS draw").where(f"draw < {ample}D").orderBy("draw").limit(bound + 1)
+    (cutoff,) = lowest.selectExpr(f"IF(count(*) > {bound}, max(draw), {ample}D)").first()
+    return rows.where(f"{draw} < {cutoff}D")
