@@ -7,7 +7,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 
 from pitchframe.functions.sql import aggregate
-from pitchframe.llm.steps import save_step_observing
+from pitchframe.llm.steps import per_key, save_step_observing
 
 
 def connect(edges: DataFrame) -> DataFrame:
@@ -28,12 +28,12 @@ def connect(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link the smaller neighbours of each node to the smallest of them."""
-    paired = edges.join(aggregate(edges, ["high"], smallest="min(low)"), "high")
+    paired = edges.join(per_key(edges, "high", smallest="min(low)"), "high")
     return paired.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low", "low <> smallest AS moved")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour."""
-    parents = aggregate(edges, ["high"], smallest="min(low)").toDF("low", "smallest")
+    parents = per_key(edges, "high", smallest="min(low)").toDF("low", "smallest")
     paired = edges.join(parents, "low", "left")
     return paired.selectExpr("high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved")

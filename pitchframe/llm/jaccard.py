@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.sql import aggregate
 from pitchframe.llm.components import connect
 from pitchframe.llm.divide_skip import InvertedLists
-from pitchframe.llm.steps import DOC_ID, ROW_KEY, one_per_key, over_texts, save_step, whole_rows
+from pitchframe.llm.steps import DOC_ID, ROW_KEY, one_per_key, over_texts, per_key, save_step, whole_rows
 from pitchframe.llm.tiles import search_in_tiles
 from pitchframe.llm.words import Words, exact_share, keep, lists, share_of, tally, unpack
 from pitchframe.operators.ordering import sum_before, with_segments
@@ -78,7 +78,7 @@ def _grouped_rows(docs: DataFrame, width: int, share: Fraction) -> DataFrame:
     groups = (
         placed.drop("keeper")
         .join(aggregate(found, ["node"], partners="sum(partners)"), "node", "left")
-        .join(aggregate(placed, ["root"], keeper="min(keeper)"), "root")
+        .join(per_key(placed, "root", keeper="min(keeper)"), "root")
     )
     return rows.join(groups, "digest", "left").selectExpr(
         "doc_id",
@@ -132,7 +132,7 @@ def _segmented(sets: DataFrame, share: Fraction) -> DataFrame:
     first n - T + 1 of both. Sets are ordered by their most common shingle, then by the smallest shared one.
     """
     postings = sets.selectExpr("node", "size(shingles) AS n_shingles", "explode(shingles) AS shingle")
-    shared = postings.join(aggregate(postings, ["shingle"], holders="count(*)").where("holders > 1"), "shingle")
+    shared = postings.join(per_key(postings, "shingle", having="holders > 1", holders="count(*)"), "shingle")
     ordered = aggregate(shared, ["node", "n_shingles"], listed="sort_array(collect_list(struct(holders, shingle)))")
     spare = f"size(listed) - {_needed('n_shingles', share)}"
     hopeful = ordered.where(f"{spare} >= 0").selectExpr(
