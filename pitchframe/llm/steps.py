@@ -29,13 +29,18 @@ ROW_KEY = "unhex(md5(concat_ws(':', STRING(doc_id), STRING(text IS NULL), text))
 # Texts are worked on in slices of about this size, which bounds the arrays that a task holds.
 SLICE_BYTES = 2 * 1024 * 1024
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_OPTIONS = {
+    # Nothing reads the shuffles of a saved step again, so Spark may free their disk space at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker holds a whole batch and its results, and keeps that memory while it idles.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * SLICE_BYTES),
+}
 
 
 def save_step(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
-    with _releasing_shuffles(spark):
+    with _step_options(spark):
         return save_new(rows, new_work_folder(spark, label))
 
 
@@ -55,15 +60,15 @@ def per_key(rows: DataFrame, key: str, /, having: str = "true", **measures: str)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads the shuffles of a saved step again, so Spark may free their disk space at once."""
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _step_options(spark: SparkSession) -> Iterator[None]:
+    earlier = {name: found for name, value in _STEP_OPTIONS.items() if (found := spark.conf.get(name)) != value}
+    for name in earlier:
+        spark.conf.set(name, _STEP_OPTIONS[name])
     try:
         yield
     finally:
-        if earlier != "true":
-            spark.conf.set(_RELEASE_SHUFFLES, earlier)
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:

@@ -22,7 +22,7 @@ from pitchframe.llm.lempel_ziv import ReferenceBlock
 from pitchframe.llm.steps import DOC_ID, ROW_KEY, over_texts, per_key, save_step, save_step_observing
 from pitchframe.llm.words import Words, lists, offsets_of, ranges, structs
 
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 200_000
 
 # An anchor with more different passages than this, such as one from a line that many pages carry,
 # would swell its block. Its passages are split into single windows, which spread over all tasks.
