@@ -6,11 +6,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from pitchframe.operators import recurrence
 from pitchframe.operators.batching import assign_batches
 from pitchframe.operators.lookup import Lookup
 from pitchframe.operators.ordering import number_rows, rank_rows, sum_before, with_previous
-from pitchframe.operators.recurrence import run_recurrence
+from pitchframe.operators.recurrence import Recurrence, run_recurrence
 from pitchframe.operators.runs import longest_runs, split_at_blocks
+from pitchframe.replay.timeline import playback_times
 from pitchframe.session import CHECKPOINT_DIR, new_work_folder, shared_folder
 from tests.support.builders import column, table
 
@@ -46,11 +48,34 @@ def test_rank_rows_leaves_gaps_after_ties(rows):
 
 
 def test_a_recurrence_that_never_forgets_is_still_exact(rows):
-    def step(state, value, modulus):
-        return value if state is None else (3 * state + value) % modulus
+    tripling = Recurrence(lambda state, value: f"(3 * coalesce({state}, 0) + {value}) % modulus")
+    solved = run_recurrence(rows.selectExpr("*", "1009 AS modulus"), ["key"], ["place"], tripling, "value", "modulus")
+    assert column(solved, "state", "place") == [*accumulate(VALUES, lambda state, value: (3 * state + value) % 1009), 5]
 
-    solved = run_recurrence(rows.selectExpr("*", "1009 AS modulus"), ["key"], ["place"], step, "value", "modulus")
-    assert column(solved, "state", "place") == [*accumulate(VALUES, lambda state, value: step(state, value, 1009)), 5]
+
+@pytest.fixture
+def passes(monkeypatch):
+    """Grows by one for each pass of a recurrence."""
+    calls, forecast = [], recurrence._forecast_starts
+    monkeypatch.setattr(recurrence, "_forecast_starts", lambda *given: calls.append(1) or forecast(*given))
+    return calls
+
+
+@pytest.mark.parametrize("segment_files", [11, 150])
+def test_equal_files_take_two_passes_however_many_segments_there_are(spark, monkeypatch, passes, segment_files):
+    monkeypatch.setattr("pitchframe.operators.batching.SEGMENT_FILES", segment_files)
+    files = spark.range(2003).selectExpr("id AS opta_match_id", "247L AS size")
+    batched = assign_batches(files, "size", 3000)
+    assert column(batched, "batch_index", "opta_match_id") == [1 + place // 12 for place in range(2003)]
+    assert len(passes) == 2
+
+
+def test_a_replay_that_never_catches_up_takes_two_passes(spark, passes):
+    clock = "FLOAT(greatest(id - 1, 0) / 25) AS game_clock", "0L AS wall_clock"
+    place = "1L AS replay_id", "1L AS opta_match_id", "1 AS period", "INT(id) AS frame_id", "INT(id) AS frame_index"
+    times = playback_times(Lookup.measure(spark.range(900).selectExpr(*place, *clock, "12 AS fps")))
+    assert column(times, "time_s", "frame_index") == list(accumulate([0, *[1 / 12] * 899]))
+    assert len(passes) == 2
 
 
 @pytest.mark.parametrize("sizes", [VALUES, [3] * 100, [0, 0, 9, 0, 8, 0, 1]])
