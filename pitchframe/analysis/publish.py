@@ -9,6 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from pitchframe.analysis import spatial
+from pitchframe.plans.curation import with_possession
+from pitchframe.settings import Settings
 from pitchframe.sources.parquet import replace_table
 
 ANALYSES = {
@@ -23,20 +25,27 @@ ANALYSES = {
     "overloads_and_counterpress": spatial.overloads,
 }
 
+USING_POSSESSION = ("ball_zone_occupancy", "off_ball_support")
+NEEDED_HELPERS = {"ball_zone", "frame_bucket", "player_ball_distance"}
+
 # Several analyses run at once, so that one's last tasks don't leave the cluster idle.
 CONCURRENT_JOBS = 4
 
 
-def publish(rows: DataFrame, folder: str) -> DataFrame:
+def publish(rows: DataFrame, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Save every analysis of the curated rows in `<folder>/table_name=<name>`, replacing earlier results.
 
     `rows` should be a saved table, since each analysis scans it for the few columns it needs.
+    If it was saved without possession, that is worked out under `settings` for the analyses that use it.
     Returns each table's name and the number of rows read back from it.
     """
+    if missing := NEEDED_HELPERS - settings.helpers:
+        raise ValueError(f"The analyses need {sorted(missing)}. Switch these on and curate again.")
+    flagged = with_possession(rows, settings.possession)
 
     @inheritable_thread_target(rows.sparkSession)
     def publish_one(name: str) -> DataFrame:
-        saved = replace_table(ANALYSES[name](rows), folder, name)
+        saved = replace_table(ANALYSES[name](flagged if name in USING_POSSESSION else rows), folder, name)
         return saved.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
 
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

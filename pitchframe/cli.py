@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 
 from pitchframe.analysis.publish import publish
 from pitchframe.plans.clustering import recluster
+from pitchframe.plans.curation import with_possession
 from pitchframe.plans.folder import FolderCuration
 from pitchframe.replay.single import ReplayRequest, export_replay
-from pitchframe.schemas import TEAMS
+from pitchframe.schemas import MATCH, TEAMS
 from pitchframe.session import build_session
 from pitchframe.settings import MODELS, SHIPPED_SETTINGS_FILE
 
@@ -55,13 +56,14 @@ def _recluster(job: FolderCuration, args: Namespace) -> DataFrame:
 def _analyse(job: FolderCuration, args: Namespace) -> DataFrame:
     """Publish the nine analyses of the curated data, or run SQL on the view `tracking`."""
     rows = job.warehouse(args.output_name).read()
-    return job.spark.sql(args.sql) if args.sql else publish(rows, f"{job.profile.export_to}/analysis")
+    return job.spark.sql(args.sql) if args.sql else publish(rows, f"{job.profile.export_to}/analysis", job.settings)
 
 
 def _replay(job: FolderCuration, args: Namespace) -> str:
     """Export a replay document for a window of one match."""
     request = ReplayRequest(**{option.name: getattr(args, option.name) for option in fields(ReplayRequest)})
-    rows = job.warehouse(args.output_name).read()
+    stored = job.warehouse(args.output_name).read().where(f"{MATCH} = {request.opta_match_id:d}")
+    rows = with_possession(stored, job.settings.possession)
     return export_replay(request, rows, f"{job.profile.export_to}/replays", job.settings.zones)
 
 
@@ -94,7 +96,7 @@ def _parser() -> ArgumentParser:
     parsers[_curate].add_argument("matches", nargs="*", help="ids, file names or paths")
     parsers[_curate].add_argument("--teams", nargs="+", choices=TEAMS)
     parsers[_curate].add_argument("--save", action=BooleanOptionalAction)
-    parsers[_curate].add_argument("--resume", action="store_true", help="keep matches that have a readable output")
+    parsers[_curate].add_argument("--resume", action="store_true", help="keep the outputs that are up to date")
     parsers[_analyse].add_argument("--sql")
     parsers[_log].add_argument("--sql")
     for option in fields(ReplayRequest):

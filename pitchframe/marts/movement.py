@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 
 from pitchframe.functions.measures import distance, is_sprinting, milliseconds, min_split, speed_band
 from pitchframe.functions.sql import aggregate, with_columns
-from pitchframe.operators.blocks import BLOCK_KEY, Reach, cut_into_blocks
+from pitchframe.operators.blocks import Reach, cut_into_blocks
+from pitchframe.operators.lookup import Lookup
 from pitchframe.operators.ordering import window
 from pitchframe.operators.players import identified_player_rows, player_rows, team_lineups, unique_player_rows
 from pitchframe.operators.runs import longest_runs, with_previous_run
 from pitchframe.operators.tracks import section_window
 from pitchframe.schemas import FRAMES_PER_SECOND, TRACK_KEY, UNKNOWN_PLAYER
+from pitchframe.session import materialize
 from pitchframe.settings import SpeedBands
 
 SPRINT_MIN_FRAMES = 5
@@ -30,34 +32,39 @@ def movement(frames: DataFrame, bands: SpeedBands = SpeedBands()) -> DataFrame:
     rows = cut_into_blocks(team_lineups(frames), Reach(back=1)).player_rows
     section = section_window(rows)
     row_before = f"lag(struct(game_clock, player_x, player_y)) OVER ({section})"
-    steps = (
-        rows.where(f"overflow = 0 AND player_key <> '{UNKNOWN_PLAYER}'")
+    steps = materialize(
+        rows.where(f"part = 0 AND player_key <> '{UNKNOWN_PLAYER}'")
         .selectExpr("*", f"lag(frame_id) OVER ({section}) AS frame_before")
         .where("NOT frame_id <=> frame_before")
         .selectExpr("*", f"IF(frame_before = frame_id - 1L, {row_before}, NULL) AS before")
         .where("NOT borrowed")
         .selectExpr("*", f"{distance('player_x', 'player_y', 'before.player_x', 'before.player_y')} AS step_m")
-    )
-
-    earlier_blocks = f"{window(TRACK_KEY, ['block'])} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    covered = aggregate(steps, [*TRACK_KEY, "block"], metres="sum(step_m)").selectExpr(
-        *BLOCK_KEY, f"struct(team || player_key, sum(metres) OVER ({earlier_blocks})) AS entry"
-    )
-    head_starts = aggregate(covered, BLOCK_KEY, head_start="map_from_entries(collect_list(entry))")
-    return (
-        steps.selectExpr("*", f"sum(step_m) OVER ({section} ROWS UNBOUNDED PRECEDING) AS in_block")
-        .join(head_starts.hint("shuffle_hash"), list(BLOCK_KEY))
         .selectExpr(
             *TRACK_KEY,
+            "block",
             "frame_id",
             f"{milliseconds('game_clock - before.game_clock')} / 1000 AS time_delta",
-            "IF(live, time_delta, 0) AS live_time_delta",
+            "live",
             "step_m",
-            "coalesce(head_start[team || player_key], 0) + coalesce(in_block, 0) AS distance_so_far_m",
+            f"sum(step_m) OVER ({section} ROWS UNBOUNDED PRECEDING) AS in_block",
             f"({is_sprinting(bands)}) IS TRUE AS is_sprint",
         )
     )
 
+    earlier_blocks = f"{window(TRACK_KEY, ['block'])} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    place = [*TRACK_KEY, "block"]
+    covered = aggregate(steps, place, metres="sum(step_m)")
+    head_starts = Lookup.measure(covered.selectExpr(*place, f"sum(metres) OVER ({earlier_blocks}) AS head_start"))
+    return head_starts.join_to(steps, place).selectExpr(
+        *TRACK_KEY,
+        "frame_id",
+        "time_delta",
+        "IF(live, time_delta, 0) AS live_time_delta",
+        "step_m",
+        "coalesce(head_start, 0) + coalesce(in_block, 0) AS distance_so_far_m",
+        "is_sprint",
+    )
+
 
 def band_splits(frames: DataFrame, bands: SpeedBands = SpeedBands()) -> DataFrame:
     """Each player's time and distance per speed band, in every five-minute split of live play."""

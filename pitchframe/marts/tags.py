@@ -9,6 +9,7 @@ from pitchframe.functions.sql import aggregate
 from pitchframe.operators.lookup import Lookup
 from pitchframe.operators.players import player_rows, team_lineups
 from pitchframe.schemas import FRAME_KEY, PERIOD_KEY
+from pitchframe.sources.parquet import prune_to
 
 KICK_TYPES = ("pass", "shot", "clearance")
 MAX_OFFSET_MS = 500
@@ -43,6 +44,7 @@ def tagged_kicks(tags: DataFrame, frames: DataFrame) -> DataFrame:
 
 def locate_tags(tags: DataFrame, frames: DataFrame) -> DataFrame:
     """Each tag with its frame, and where the ball and the tagged player were in it."""
+    frames = prune_to(frames, tags, PERIOD_KEY)
     aligned = Lookup.measure(tag_frames(tags, frames))
     wanted = aligned.table.selectExpr(*FRAME_KEY, "tag_id", "team AS tagged_team", "opta_player_id AS tagged_player")
     own_slot = "IF(team = tagged_team AND opta_player_id = tagged_player, slot, NULL)"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.sql import aggregate
 from pitchframe.operators.ordering import rank_rows
 from pitchframe.schemas import LOG_FIELDS, MATCH
-from pitchframe.sources.runlog import DEFAULT_ORDER
+from pitchframe.sources.runlog import DEFAULT_ORDER, SHARE_REMARK
 
 # The tasks that find a run's input, and those that write its output.
 SOURCE_TASKS = ("discover_match_files", "build_compaction_batches", "resolve_tracking_source", "load_match_metadata")
@@ -91,8 +91,12 @@ def unfinished_runs(log: DataFrame) -> DataFrame:
 
 
 def cost_model(log: DataFrame) -> DataFrame:
-    """Per task, the least-squares line of duration on millions of rows, to forecast a backfill."""
-    samples = log.where("rows IS NOT NULL").distinct().selectExpr("*", "rows / 1e6 AS x", "duration_seconds AS y")
+    """Per task, the least-squares line of duration on millions of rows, to forecast a backfill.
+
+    Durations that were shared out by rows would fit perfectly and tell nothing, so they are left out.
+    """
+    measured = log.where(f"rows IS NOT NULL AND endswith(duration_text, '{SHARE_REMARK}') IS NOT TRUE")
+    samples = measured.distinct().selectExpr("*", "rows / 1e6 AS x", "duration_seconds AS y")
     rows_vary = "min(rows) < max(rows)"
     return aggregate(
         samples,

@@ -13,8 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pitchframe.functions.measures import frame_bucket
-from pitchframe.operators.players import is_packed, player_rows
-from pitchframe.schemas import PERIOD_KEY, PLAYERS_PER_TEAM, TEAMS, TRACK_KEY
+from pitchframe.functions.sql import aggregate, text_literal, with_columns
+from pitchframe.operators.lookup import Lookup
+from pitchframe.operators.players import LINEUP_KEY, is_packed, player_rows
+from pitchframe.schemas import MATCH, PERIOD_KEY, PLAYERS_PER_TEAM
+from pitchframe.session import shuffle_partitions
 
 BLOCK_FRAMES = 500
 LARGEST_BLOCK_FRAMES = 10_000
@@ -23,6 +26,11 @@ BLOCK_KEY = (*PERIOD_KEY, "block")
 # A block is flooded when its frames were sent more often than this on average.
 FLOOD_COPIES = 20
 
+# Blocks in order are dealt out in ranges of at least this many lineups, so that small inputs give few files.
+SMALLEST_RANGE_LINEUPS = 10_000
+
+_TEAM_BLOCK = (*PERIOD_KEY, "team", "block")
+
 
 @dataclass(frozen=True)
 class Reach:
@@ -44,8 +52,8 @@ class Blocks:
     """Lineups or player rows that are partitioned by block.
 
     `rows` has the extra columns `block`, `borrowed` (the row belongs to a neighbouring block) and
-    `overflow` (not 0 for surplus copies that were moved out of a flooded block). `cells` lists
-    the keys of the blocks, with repeats, straight from the input.
+    `part`, which windows have to go by as well. `cells` lists the keys of the blocks, with repeats,
+    straight from the input.
     """
 
     rows: DataFrame
@@ -56,6 +64,14 @@ class Blocks:
         return player_rows(self.rows) if is_packed(self.rows) else self.rows
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """The first block of each partition in warehouse order, as SQL, and the first and last flooded match, if any."""
+
+    starts: list[str]
+    flooded: tuple[int, int] | None
+
+
 def stretch(frame_id: str = "frame_id") -> str:
     """SQL that cuts a match into pieces, for spreading a join that would go by match alone."""
     return frame_bucket(BLOCK_FRAMES, frame_id)
@@ -72,23 +88,60 @@ def block_size(reach: Reach, preferred: int = BLOCK_FRAMES) -> int:
     return preferred if smallest <= preferred <= LARGEST_BLOCK_FRAMES else max(BLOCK_FRAMES, smallest)
 
 
-def cut_into_blocks(lineups: DataFrame, reach: Reach, size: int | None = None, in_order: bool = False) -> Blocks:
-    """Shuffle lineups, or player rows, by block. Lineups stay packed unless a block is flooded.
+def cut_into_blocks(lineups: DataFrame, reach: Reach, size: int | None = None) -> Blocks:
+    """Shuffle lineups, or player rows, by block.
 
-    With `in_order` the partitions follow match, period, team and block, so that warehouse order
-    needs no second shuffle.
+    `part` is 0, except for surplus copies that were moved out of a flooded block. Only the rows of such
+    blocks take a detour for that; all others are shuffled just as they would be without them.
     """
     size = size or block_size(reach)
     cells = lineups.selectExpr(*PERIOD_KEY, f"{frame_bucket(size)} AS block")
-    rows_per_frame = len(TEAMS) * (1 if is_packed(lineups) else PLAYERS_PER_TEAM)
-
-    if _is_flooded(cells, size * rows_per_frame * FLOOD_COPIES):
-        rows = _move_surplus_out(Blocks(lineups).player_rows, reach)
-        return Blocks(_lend(rows, reach, size).repartition(*BLOCK_KEY, "overflow"), cells)
-
-    lent = _lend(lineups, reach, size)
-    placed = lent.repartitionByRange(*PERIOD_KEY, "team", "block") if in_order else lent.repartition(*BLOCK_KEY)
-    return Blocks(placed.selectExpr("*", "0L AS overflow"), cells)
+    flooded = _count_blocks(lineups, size).where("is_flooded").select(*_TEAM_BLOCK)
+    if flooded.isEmpty():
+        rows = with_columns(lineups, part="0L")
+    else:
+        lookup, placed = Lookup.measure(flooded), with_columns(lineups, block=frame_bucket(size))
+        calm, crowded = (lookup.join_to(placed, _TEAM_BLOCK, how).drop("block") for how in ("left_anti", "left_semi"))
+        rows = with_columns(calm, part="0L").unionByName(_move_surplus_out(crowded, reach))
+    return Blocks(_lend(rows, reach, size).repartition(*BLOCK_KEY, "part"), cells)
+
+
+def plan_ranges(lineups: DataFrame, size: int) -> Ranges:
+    """Cut the blocks, in warehouse order, into ranges of about equal weight. Only key columns are read."""
+    partitions = shuffle_partitions(lineups.sparkSession)
+    counted = _count_blocks(lineups, size).repartitionByRange(4 * partitions, *_TEAM_BLOCK)
+    slivers = aggregate(
+        with_columns(counted, sliver="spark_partition_id()", flooded=f"IF(is_flooded, {MATCH}, NULL)"),
+        ["sliver"],
+        start=f"min(struct({', '.join(_TEAM_BLOCK)}))",
+        lineups="sum(lineups)",
+        flooded="array_compact(array(min(flooded), max(flooded)))",
+    ).collect()
+
+    kinds = [counted.schema[name].dataType.simpleString() for name in _TEAM_BLOCK]
+    per_range = max(SMALLEST_RANGE_LINEUPS, sum(sliver.lineups for sliver in slivers) / partitions)
+    starts, before = {}, 0
+    for sliver in sorted(slivers):
+        values = ["NULL" if value is None else text_literal(str(value)) for value in sliver.start]
+        key = ", ".join(f"CAST({value} AS {kind}) AS {name}" for value, kind, name in zip(values, kinds, _TEAM_BLOCK))
+        starts.setdefault((before + sliver.lineups / 2) // per_range, f"struct({key})")
+        before += sliver.lineups
+    flooded = [match for sliver in slivers for match in sliver.flooded]
+    return Ranges(list(starts.values()), (min(flooded), max(flooded)) if flooded else None)
+
+
+def cut_into_ranges(lineups: DataFrame, reach: Reach, size: int, ranges: Ranges) -> Blocks:
+    """Shuffle by block into partitions, numbered by `part`, that follow match, period, team and block.
+
+    Spark's own range partitioning would read all rows once more to sample them. Here each row finds
+    its partition by a binary search among the `ranges`.
+    """
+    count = max(len(ranges.starts), 1)
+    rows = with_columns(_lend(lineups, reach, size), starts=f"array({', '.join(ranges.starts)})", part="block & 0")
+    for bit in reversed(range((count - 1).bit_length())):
+        reaches = f"get(starts, part + {2**bit}) <= struct({', '.join(_TEAM_BLOCK)})"
+        rows = with_columns(rows, part=f"part + IF({reaches}, {2**bit}, 0)")
+    return Blocks(rows.drop("starts").repartitionById(count, "part"))
 
 
 def _lend(rows: DataFrame, reach: Reach, size: int) -> DataFrame:
@@ -102,21 +155,24 @@ def _lend(rows: DataFrame, reach: Reach, size: int) -> DataFrame:
     return copies.selectExpr("*", f"block <> {own} AS borrowed")
 
 
-def _is_flooded(cells: DataFrame, limit: int) -> bool:
-    """Whether any block holds more than `limit` rows. Only key columns are read."""
-    return cells.groupBy(*BLOCK_KEY).count().where(f"count > {limit}").first() is not None
+def _count_blocks(rows: DataFrame, size: int) -> DataFrame:
+    """How many lineups each team has in each block, and whether that `is_flooded`."""
+    lineups = "count(*)" if is_packed(rows) else f"count(*) / {PLAYERS_PER_TEAM}"
+    placed = with_columns(rows, block=frame_bucket(size))
+    return aggregate(placed, _TEAM_BLOCK, lineups=lineups, is_flooded=f"{lineups} > {size * FLOOD_COPIES}")
 
 
 def _move_surplus_out(rows: DataFrame, reach: Reach) -> DataFrame:
     """Spread the copies of frames that a stuck feed sent over and over.
 
-    A row with more copies of its own frame on both sides than any rule can see past has no
-    bearing on other frames, nor they on it. Such rows get an `overflow` number of their own per
-    frame and input partition. Only the outermost copies stay with the block.
+    A row that has more copies of its frame with the same players on both sides than any rule can see
+    past has no bearing on other frames, nor they on it. Such rows get a `part` of their own per frame
+    and input partition. Only the outermost copies stay with the block.
     """
-    copies = f"PARTITION BY {', '.join(TRACK_KEY)}, frame_id, origin ORDER BY {', '.join(track_order(rows))}"
+    players = "opta_ids, player_ids, numbers" if is_packed(rows) else "player_key"
+    copies = f"PARTITION BY {', '.join(LINEUP_KEY)}, origin, {players} ORDER BY {', '.join(track_order(rows))}"
     depth = reach.span + 1
     is_buried = f"lag(true, {depth}) OVER ({copies}) AND lead(true, {depth}) OVER ({copies})"
     return rows.selectExpr("*", "spark_partition_id() AS origin").selectExpr(
-        "* EXCEPT (origin)", f"IF({is_buried}, shiftleft(origin + 1L, 33) + frame_id, 0) AS overflow"
+        "* EXCEPT (origin)", f"IF({is_buried}, shiftleft(origin + 1L, 33) + frame_id, 0) AS part"
     )

@@ -21,7 +21,7 @@ from pitchframe.schemas import TRACK_KEY
 from pitchframe.settings import EventRule, EventRules
 
 # A section is the part of a track that lies in one block.
-_BY_SECTION = f"PARTITION BY {', '.join(BLOCK_KEY)}, overflow, team, player_key"
+_BY_SECTION = f"PARTITION BY {', '.join(BLOCK_KEY)}, part, team, player_key"
 BY_LANE = f"{_BY_SECTION}, lane"
 LANE_WINDOW = f"{BY_LANE} ORDER BY frame_id"
 
@@ -120,7 +120,7 @@ def _with_watchlist(lineups: DataFrame, watches: Sequence[Watch]) -> DataFrame:
 
     The entries at the ball hand their bits to the first entry of their own and the following lineups.
     """
-    team = f"PARTITION BY {', '.join(BLOCK_KEY)}, team ORDER BY BIGINT(frame_id)"
+    team = f"PARTITION BY {', '.join(BLOCK_KEY)}, part, team ORDER BY BIGINT(frame_id)"
     sightings = {
         frames: " OR ".join(dict.fromkeys(watch.covers() for watch in watches if watch.frames == frames))
         for frames in sorted({watch.frames for watch in watches})

@@ -12,12 +12,12 @@ from pitchframe.functions.file_names import parse_match_id
 from pitchframe.functions.measures import ball_distance, frame_bucket, min_split, speed_band
 from pitchframe.functions.sql import with_columns
 from pitchframe.functions.zones import zone
-from pitchframe.operators.blocks import Blocks, block_size, cut_into_blocks
+from pitchframe.operators.blocks import Blocks, Ranges, block_size, cut_into_blocks, cut_into_ranges, plan_ranges
 from pitchframe.operators.players import PLAYER_COLUMNS, player_key, team_lineups
 from pitchframe.operators.rules import EventMark, Mark, PossessionMark
 from pitchframe.operators.tracks import marked_rows, reach_of
 from pitchframe.schemas import CURATED_FIELDS, MATCH, quoted
-from pitchframe.settings import Settings
+from pitchframe.settings import Possession, Settings
 from pitchframe.sources.exports import COMMON_FIELDS, canonical
 from pitchframe.sources.metadata import MatchCatalog, with_player_details
 
@@ -50,16 +50,29 @@ def curate(
 
 
 def recurate(export: DataFrame, catalog: MatchCatalog, settings: Settings, in_order: bool = False) -> DataFrame:
-    """Work out metadata and helpers afresh for rows that are already flat, such as an old export."""
-    raw = canonical(export, fields={name: kind for name, kind in COMMON_FIELDS.items() if name in PLAYER_COLUMNS})
-    rows = with_columns(
-        raw,
-        player_key=player_key("player_id", "opta_player_id", "player_number"),
-        player_ball_distance=ball_distance(),
-        # An export doesn't say which of a player's rows in one frame came first, so nearest goes first.
-        slot="player_ball_distance",
-    )
-    return curate_lineups(rows, catalog, settings, in_order)
+    """Work out metadata and helpers afresh for rows that are already flat, such as an old export.
+
+    Raw values that the export lacks are null. Without ball speeds it thus gets no events.
+    """
+    fields = {name: kind for name, kind in COMMON_FIELDS.items() if name in PLAYER_COLUMNS}
+    raw = canonical(export, fields=fields, assume_false=False)
+    return curate_lineups(_as_tracks(raw, ball_distance()), catalog, settings, in_order)
+
+
+def with_possession(rows: DataFrame, possession: Possession) -> DataFrame:
+    """Curated rows whose `has_ball_possession` is known: as they are if it was stored, else worked out afresh."""
+    if rows.where("has_ball_possession IS NULL").isEmpty():
+        return rows
+    mark = PossessionMark(possession)
+    tracks = _as_tracks(rows, f"coalesce(player_ball_distance, {ball_distance()})")
+    blocks = cut_into_blocks(tracks, mark.reach) if mark.reach.span else Blocks(tracks)
+    return marked_rows(blocks, [mark]).select(*rows.columns)
+
+
+def _as_tracks(rows: DataFrame, distance: str) -> DataFrame:
+    """An export doesn't say which of a player's rows in one frame came first, so the nearest goes first."""
+    keyed = with_columns(rows, player_key=player_key("player_id", "opta_player_id", "player_number"))
+    return with_columns(keyed, slot=distance, player_ball_distance=distance)
 
 
 def curate_lineups(
@@ -71,40 +84,60 @@ def curate_lineups(
 ) -> DataFrame:
     """`curate` for lineups, or for rows that are already one per player.
 
-    The data is shuffled at most once, while still packed. Blocks are cut along frame buckets, so
-    the same shuffle serves the track rules and the warehouse order, and Spark drops the exchange
-    of the final sort. Without rules or order there is no shuffle at all. Only a catalog that is
-    too large to broadcast, or a flooded block, makes sorting cost a second one.
+    After a look at the keys, the data is read once and shuffled at most once, while still packed. Blocks
+    are cut along frame buckets, so the same shuffle serves the track rules and the warehouse order.
+    Without rules or order there is no shuffle at all. Sorting costs a second one only if the catalog is
+    too large to broadcast, and for the matches from the first flooded one to the last.
     """
-    marks = marks_of(settings)
-    reach = reach_of(marks)
+    reach = reach_of(marks_of(settings))
     size = block_size(reach, settings.frame_bucket_size)
     lineups = with_columns(lineups, period=f"CAST(period AS {CURATED_FIELDS['period']})")
-    if reach.span or in_order or not catalog.lookup.is_small:
-        blocks = cut_into_blocks(lineups, reach, size, in_order and catalog.lookup.is_small)
-    else:
-        blocks = Blocks(with_columns(lineups, block=frame_bucket(size)))
+    order = [quoted(name) for name in settings.sort_columns]
 
+    def in_any_order(part: DataFrame) -> DataFrame:
+        is_shuffled = reach.span or not catalog.lookup.is_small
+        blocks = cut_into_blocks(part, reach, size) if is_shuffled else Blocks(part)
+        return _curate_blocks(blocks, catalog, settings, with_slot)
+
+    def in_ranges(part: DataFrame, ranges: Ranges) -> DataFrame:
+        blocks = cut_into_ranges(part, reach, size, ranges)
+        return _curate_blocks(blocks, catalog, settings, with_slot).sortWithinPartitions(*order)
+
+    def sorted_afterwards(part: DataFrame) -> DataFrame:
+        """Copies of a row tie on every column, so the partition that they come from spreads them."""
+        return with_columns(in_any_order(part), origin="spark_partition_id()").orderBy(*order, "origin").drop("origin")
+
+    if not in_order:
+        return in_any_order(lineups)
+    if not catalog.lookup.is_small:
+        return sorted_afterwards(lineups)
+    ranges = plan_ranges(lineups, size)
+    if not ranges.flooded:
+        return in_ranges(lineups, ranges)
+    first, last = ranges.flooded
+    return (
+        in_ranges(lineups.where(f"{MATCH} < {first} OR {MATCH} IS NULL"), ranges)
+        .union(sorted_afterwards(lineups.where(f"{MATCH} BETWEEN {first} AND {last}")))
+        .union(in_ranges(lineups.where(f"{MATCH} > {last}"), ranges))
+    )
+
+
+def _curate_blocks(blocks: Blocks, catalog: MatchCatalog, settings: Settings, with_slot: bool) -> DataFrame:
     def describe(rows: DataFrame) -> DataFrame:
         return with_columns(
             catalog.describe(rows, settings.pitch, blocks.cells),
-            frame_bucket="block" if size == settings.frame_bucket_size else frame_bucket(settings.frame_bucket_size),
+            frame_bucket=frame_bucket(settings.frame_bucket_size),
             min_split=min_split(),
             ball_zone=zone("ball_x", "ball_y", settings.zones),
         )
 
     rows = with_columns(
-        with_player_details(marked_rows(blocks, marks, describe)),
+        with_player_details(marked_rows(blocks, marks_of(settings), describe)),
         pitch_zone=zone("player_x", "player_y", settings.zones),
         player_speed_band=speed_band(settings.speed_bands),
     )
     stored = [f"CAST({name} AS {CURATED_FIELDS[name]}) {quoted(settings.name_of(name))}" for name in settings.columns]
-    if with_slot:
-        stored.append("slot")
-    if not in_order:
-        return rows.selectExpr(*stored)
-    order = [*map(quoted, settings.sort_columns), "overflow"]
-    return rows.selectExpr(*stored, "overflow").orderBy(*order).drop("overflow")
+    return rows.selectExpr(*stored, *(["slot"] if with_slot else []))
 
 
 def marks_of(settings: Settings) -> list[Mark]:

@@ -113,13 +113,13 @@ def log_curation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run = runlog.RunLog(spark, log_dir)
     written = ProcessedMatches(spark, f"{folder}/processed", ANALYST).save_logged(tables.frames, tables.catalog, run)
-    run.add("pipeline", "multi_match_total", run.watch.total(), match_count=written.count(), file_path=folder)
+    run.add("pipeline", "multi_match_total", run.elapsed, match_count=written.count(), file_path=folder)
     run.flush()
 
     log = runlog.read_log(spark, log_dir)
     is_own = F.col("run_id") == run.run_id
     record = ("task", "task_scope", MATCH, "rows AS row_count", "match_count", "run_mode", "status", "teams", "save")
-    return log.where(is_own & F.col("task").endswith("_total")).selectExpr(
+    return log.where(is_own & F.col("task").isin("match_total", "multi_match_total")).selectExpr(
         *record, f"{log.where(~is_own).count()}L AS earlier_records", "run_id", "duration_seconds"
     )
 
@@ -139,7 +139,7 @@ def read_mixed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upgrade_legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The older, narrower export brought up to the analyst's table, with metadata and all helpers."""
+    """The older, narrower export brought up to the analyst's table. It has no ball speeds, and so no events."""
     tables = Tables(spark, data_dir)
     return recurate(tables.read("legacy_rows"), tables.catalog, ANALYST)
 

@@ -1,6 +1,6 @@
 -- Each row of the older export as a frame of its own, with a marked empty entry for the other team.
 SELECT opta_match_id, period, frame_id AS frameidx, game_clock::DOUBLE AS gameclock, NULL::BIGINT AS wallclock,
-       false AS live, last_touch AS lasttouch, {xyz: [ball_x, ball_y]::DOUBLE[], speed: NULL::DOUBLE} AS ball,
+       NULL::BOOLEAN AS live, last_touch AS lasttouch, {xyz: [ball_x, ball_y]::DOUBLE[], speed: NULL::DOUBLE} AS ball,
        [if(team = 'home', entry, filler)] AS homeplayers, [if(team = 'away', entry, filler)] AS awayplayers,
        coalesce(sqrt((player_x::DOUBLE - ball_x) ** 2 + (player_y::DOUBLE - ball_y) ** 2), -1) AS line_no
 FROM (

@@ -11,22 +11,25 @@ from pitchframe.plans.curation import curate, marks_of
 from pitchframe.plans.queries import curated_rows
 from pitchframe.replay import documents, focus, snapshots, timeline
 from pitchframe.replay.windows import REPLAY_FRAME, distinct_frames, frames_around, window_frames, window_rows
+from pitchframe.schemas import PERIOD_KEY
 from pitchframe.session import new_work_folder
 from pitchframe.settings import ANALYST, ROW_HELPERS_ONLY, WITH_POSSESSION, Settings
-from pitchframe.sources.parquet import save_new
+from pitchframe.sources.parquet import prune_to, save_new
 from pitchframe.sources.tables import Tables
 
 
-def _windows(tables: Tables) -> Lookup:
-    """The window frames, found from the raw frames without unpacking a single player."""
-    return window_frames(tables.read("replay_requests"), distinct_frames(frame_values(tables.frames)))
+def _windows(tables: Tables) -> tuple[Lookup, DataFrame]:
+    """The window frames, found without unpacking a single player, and the raw frames of the requested periods."""
+    requests = tables.read("replay_requests")
+    frames = prune_to(tables.frames, requests, PERIOD_KEY)
+    return window_frames(requests, distinct_frames(frame_values(frames))), frames
 
 
 def _windows_and_rows(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Lookup, DataFrame]:
     """The window frames, and curated rows that cover them. Frames that nobody asks for aren't curated."""
     tables = Tables(spark, data_dir)
-    windows = _windows(tables)
-    frames = frames_around(windows, tables.frames, reach_of(marks_of(settings)))
+    windows, requested = _windows(tables)
+    frames = frames_around(windows, requested, reach_of(marks_of(settings)))
     return windows, curate(frames, tables.catalog, settings, with_slot=True)
 
 
@@ -72,7 +75,8 @@ def replay_trails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A strictly increasing playback time for each replay frame, whatever its clocks do."""
-    times = timeline.playback_times(_windows(Tables(spark, data_dir)))
+    windows, _ = _windows(Tables(spark, data_dir))
+    times = timeline.playback_times(windows)
     return times.select(*REPLAY_FRAME, "frame_id", "time_source", "time_s")
 
 
@@ -82,9 +86,11 @@ def replay_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_replay_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the curated table, export a document per playable request, and summarize the documents."""
+    """Curate the requested periods, export a document per playable request, and summarize the documents."""
     folder = new_work_folder(spark, "replays")
-    rows = save_new(curated_rows(spark, data_dir, ANALYST), f"{folder}/curated")
-    requests = Tables(spark, data_dir).read("replay_requests")
+    tables = Tables(spark, data_dir)
+    requests = tables.read("replay_requests")
+    frames = prune_to(tables.frames, requests, PERIOD_KEY)
+    rows = save_new(curate(frames, tables.catalog, ANALYST), f"{folder}/curated")
     documents.export_documents(requests, rows, f"{folder}/documents", f"{folder}/reports")
     return documents.summarize_documents(spark, f"{folder}/documents")

@@ -126,6 +126,7 @@ FRAME_SCHEMA = ddl({MATCH: "bigint", **FRAME_FIELDS})
 # With the place in the source, which orders differing versions of one frame.
 ORDERED_FRAME_SCHEMA = f"{FRAME_SCHEMA}, line_no bigint"
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
+BAD_LINE_SCHEMA = "file_name string, line_no bigint, reason string, line_text string"
 DOCUMENT_SCHEMA = "file_name string, json_text string"
 LISTING_SCHEMA = (
     "folder string, file_name string, size_bytes bigint, modified_at timestamp, "

@@ -6,7 +6,8 @@ import atexit
 import re
 import shutil
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -38,6 +39,22 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set options for a while. Those that have the value already are left to whoever set them."""
+    earlier = {name: found for name, value in options.items() if (found := spark.conf.get(name, None)) != value}
+    for name in earlier:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has. Naming the number keeps Spark from merging small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,9 +7,10 @@ the others. That is done here with Arrow's file systems, under the session's cre
 
 from __future__ import annotations
 
+import json
 import os
 import posixpath
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import batched
@@ -27,21 +28,28 @@ SCANNED_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 S3_SCHEMES = ("s3", "s3a")
 AZURE_SCHEMES = ("abfs", "abfss", "wasb", "wasbs")
 
-# Arrow's S3 arguments, and the Hadoop options that hold the same values.
+# The Hadoop options that open a store, by the argument of Arrow's file system that takes the same value.
 S3_OPTIONS = {
     "access_key": "fs.s3a.access.key",
     "secret_key": "fs.s3a.secret.key",
     "session_token": "fs.s3a.session.token",
+    "role_arn": "fs.s3a.assumed.role.arn",
     "region": "fs.s3a.endpoint.region",
     "endpoint_override": "fs.s3a.endpoint",
 }
-AZURE_KEY_OPTION = "fs.azure.account.key."
+AZURE_OPTIONS = {
+    "account_key": "fs.azure.account.key",
+    "sas_token": "fs.azure.sas.fixed.token",
+    "client_id": "fs.azure.account.oauth2.client.id",
+    "client_secret": "fs.azure.account.oauth2.client.secret",
+    "tenant_id": "fs.azure.account.oauth2.client.endpoint",
+}
 
-# Files are dealt out to tasks in lots of this size.
+# Listings are passed on in lots of this many files.
 FILES_PER_LOT = 200
 
 _MAGIC_BYTES = 4
-_ENTRY = pa.struct(
+_ENTRY = pa.schema(
     {
         "folder": pa.string(),
         "file_name": pa.string(),
@@ -49,11 +57,23 @@ _ENTRY = pa.struct(
         "modified_at": pa.timestamp("us", "UTC"),
     }
 )
-_FOOTER = pa.struct(
-    {"head_bytes": pa.binary(), "tail_bytes": pa.binary(), "parquet_rows": pa.int64(), "parquet_schema": pa.string()}
+_FOOTER = pa.schema(
+    {
+        "head_bytes": pa.binary(),
+        "tail_bytes": pa.binary(),
+        "parquet_rows": pa.int64(),
+        "parquet_schema": pa.string(),
+        "parquet_note": pa.string(),
+    }
 )
 _LISTING = pa.schema([*_ENTRY, *_FOOTER])
 
+# The footer entry in which Spark stores its schema, and the key of a column's metadata that a listing reports.
+_SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+NOTE = "pitchframe.note"
+
+SchemaTest = Callable[[pa.Schema], bool]
+
 
 @dataclass(frozen=True)
 class Location:
@@ -82,12 +102,25 @@ def locate(spark: SparkSession, uri: str) -> Location:
         default = _default_file_system(spark)
         uri = os.path.abspath(uri) if default.startswith("file:") else f"{default.rstrip('/')}/{uri.lstrip('/')}"
     parts = urlsplit(uri)
-    options = {}
+    credentials = {}
     if parts.scheme in S3_SCHEMES:
-        options = S3_OPTIONS
+        for_bucket = f"fs.s3a.bucket.{parts.netloc}."
+        credentials = _given(spark, S3_OPTIONS, lambda option: option.replace("fs.s3a.", for_bucket))
     elif parts.scheme in AZURE_SCHEMES:
-        options = {"account_key": AZURE_KEY_OPTION + parts.hostname}
-    return Location(uri, {name: value for name, option in options.items() if (value := spark.conf.get(option, None))})
+        credentials = _given(spark, AZURE_OPTIONS, lambda option: f"{option}.{parts.hostname}")
+        if "tenant_id" in credentials:
+            credentials["tenant_id"] = urlsplit(credentials["tenant_id"]).path.split("/")[1]
+    return Location(uri, credentials)
+
+
+def _given(spark: SparkSession, options: Mapping[str, str], narrowed: Callable[[str], str]) -> dict[str, str]:
+    """The options that the session or the cluster sets. As in Hadoop, one for a single bucket or account wins."""
+    given = {}
+    for name, option in options.items():
+        keys = [prefix + key for key in (narrowed(option), option) for prefix in ("", "spark.hadoop.")]
+        if value := next(filter(None, (spark.conf.get(key, None) for key in keys)), None):
+            given[name] = value
+    return given
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -96,25 +129,61 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.get_file_info(inner).type != arrow_fs.FileType.NotFound
 
 
-def list_files(spark: SparkSession, root: str, subfolders: bool = False) -> DataFrame:
-    """One row per file in `root`, or with `subfolders` per file in the folders directly below it.
+def existing(spark: SparkSession, root: str, names: list[str]) -> list[str]:
+    """Those of some names that are there in a folder, found without listing it."""
+    system, inner = locate(spark, root).open()
+    infos = system.get_file_info([f"{inner}/{name}" for name in names])
+    return [name for name, info in zip(names, infos) if info.type != arrow_fs.FileType.NotFound]
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder that is known to be small."""
+    return sorted(info.base_name for info in _visible(*locate(spark, path).open()))
+
+
+def list_names(spark: SparkSession, root: str, kind: arrow_fs.FileType = arrow_fs.FileType.File) -> DataFrame:
+    """The name, size and time of each file, or each folder, in `root`. Nothing is opened.
+
+    Hidden names, which begin with a dot or an underscore, are skipped. Like all listings here, this
+    one is taken in a task, and anew by every action.
+    """
+    location = locate(spark, root)
+
+    def walk(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_lots((_entry(info) for info in _visible(*location.open()) if info.type == kind), _ENTRY)
+
+    return spark.range(1, numPartitions=1).mapInArrow(walk, from_arrow_schema(_ENTRY))
 
-    `folder` is relative to `root`. Hidden names, which begin with a dot or an underscore, are
-    skipped. Files ending in `.parquet` also get their first and last four bytes and, if the footer
-    can be read, their row count and schema. As with Spark's own file index, the names are fetched
-    at once. The files are opened only in tasks.
+
+def list_files(spark: SparkSession, root: str, accepts: SchemaTest | None = None) -> DataFrame:
+    """`list_names`, with what the ends of the files ending in `.parquet` hold.
+
+    These get their first and last four bytes and, if the footer can be read and has a schema
+    that `accepts` allows, their row count, schema and note.
     """
     location = locate(spark, root)
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = location.open()
-        for lot in (lot for batch in batches for lot in batch["files"].to_pylist()):
-            yield pa.RecordBatch.from_pylist([entry | _read_footer(system, path, entry) for entry in lot], _LISTING)
+        entries = (entry for batch in batches for entry in batch.to_pylist())
+        return _in_lots((entry | _read_footer(system, path, entry, accepts) for entry in entries), _LISTING)
+
+    return _spread(list_names(spark, root)).mapInArrow(inspect, from_arrow_schema(_LISTING))
+
+
+def list_subfolders(spark: SparkSession, root: str, names: DataFrame | None = None, footers: bool = True) -> DataFrame:
+    """`list_files` for each `folder` directly below `root`, or for just those in the one column of `names`."""
+    location = locate(spark, root)
+
+    def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = location.open()
+        folders = (folder for batch in batches for folder in batch[0].to_pylist())
+        found = (_entry(info, name) for name in folders for info in _visible(system, f"{path}/{name}") if info.is_file)
+        return _in_lots((entry | _read_footer(system, path, entry) if footers else entry for entry in found), _LISTING)
 
-    lots = pa.array(batched(_entries(*location.open(), subfolders), FILES_PER_LOT), pa.list_(_ENTRY))
-    tasks = min(len(lots), 4 * spark.sparkContext.defaultParallelism)
-    files = spark.createDataFrame(pa.table({"files": lots}))
-    return (files.repartition(tasks) if tasks > 1 else files).mapInArrow(inspect, from_arrow_schema(_LISTING))
+    if names is None:
+        names = list_names(spark, root, arrow_fs.FileType.Directory).select("file_name")
+    return _spread(names).mapInArrow(inspect, from_arrow_schema(_LISTING))
 
 
 @lru_cache(maxsize=8)
@@ -122,14 +191,25 @@ def _default_file_system(spark: SparkSession) -> str:
     return spark.sql("SET fs.defaultFS").first().value
 
 
-def _entries(system: arrow_fs.FileSystem, root: str, subfolders: bool) -> Iterator[dict]:
-    for info in system.get_file_info(arrow_fs.FileSelector(root, allow_not_found=True, recursive=subfolders)):
-        *folders, name = parts = info.path.removeprefix(f"{root}/").split("/")
-        if info.is_file and len(folders) == int(subfolders) and not any(part[0] in "._" for part in parts):
-            yield {"folder": "".join(folders), "file_name": name, "size_bytes": info.size, "modified_at": info.mtime}
+def _spread(names: DataFrame) -> DataFrame:
+    """Names are tiny but each costs a call to the store, so they are dealt to all cores."""
+    return names.repartition(names.sparkSession.sparkContext.defaultParallelism)
+
+
+def _in_lots(entries: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(lot, schema) for lot in batched(entries, FILES_PER_LOT))
+
 
+def _visible(system: arrow_fs.FileSystem, path: str) -> list[arrow_fs.FileInfo]:
+    infos = system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
+    return [info for info in infos if info.base_name[0] not in "._"]
 
-def _read_footer(system: arrow_fs.FileSystem, root: str, entry: dict) -> dict:
+
+def _entry(info: arrow_fs.FileInfo, folder: str = "") -> dict:
+    return {"folder": folder, "file_name": info.base_name, "size_bytes": info.size, "modified_at": info.mtime}
+
+
+def _read_footer(system: arrow_fs.FileSystem, root: str, entry: dict, accepts: SchemaTest | None = None) -> dict:
     """What the ends of a Parquet file hold. A failure to read fails the task, and is never taken for damage."""
     size = entry["size_bytes"]
     if not entry["file_name"].endswith(".parquet") or size < 2 * _MAGIC_BYTES:
@@ -145,5 +225,10 @@ def _read_footer(system: arrow_fs.FileSystem, root: str, entry: dict) -> dict:
         metadata = pq.read_metadata(pa.BufferReader(footer))
     except (pa.ArrowException, OSError):
         return ends
-    layout = ", ".join(f"{item.name}: {item.type}" for item in metadata.schema.to_arrow_schema())
-    return ends | {"parquet_rows": metadata.num_rows, "parquet_schema": layout}
+    schema = metadata.schema.to_arrow_schema()
+    if accepts and not accepts(schema):
+        return ends
+    columns = json.loads((metadata.metadata or {}).get(_SPARK_SCHEMA, "{}")).get("fields", ())
+    note = next(filter(None, (column.get("metadata", {}).get(NOTE) for column in columns)), None)
+    layout = ", ".join(f"{item.name}: {item.type}" for item in schema)
+    return ends | {"parquet_rows": metadata.num_rows, "parquet_schema": layout, "parquet_note": note}

@@ -5,14 +5,16 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchframe.functions.file_names import metadata_match_id, metadata_preference
 from pitchframe.functions.sql import aggregate, float_literal, once, with_columns
 from pitchframe.functions.text import MALFORMED, decimal_number, is_one_object, strict_json, stripped, whole_number
 from pitchframe.operators.lookup import Lookup
 from pitchframe.schemas import DOCUMENT_SCHEMA, MATCH, TEAMS
+from pitchframe.session import materialize_observing
 from pitchframe.settings import Pitch
-from pitchframe.sources.files import SCANNED_FILE_NAME, exists
+from pitchframe.sources.files import SCANNED_FILE_NAME, exists, list_names
 from pitchframe.sources.parquet import no_rows
 
 # Every value is declared as text, so that one mistyped value costs only itself.
@@ -26,11 +28,15 @@ _ENTRY_OVERHEAD_BYTES = 64
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the JSON files of a folder, one row each. A missing folder just has no documents."""
+    """Read the JSON files of a folder, one row each. A missing folder just has no documents.
+
+    Spark's reader skips empty files. They are taken from the listing, so that no other document steps in.
+    """
     if not exists(spark, folder):
         return no_rows(spark, DOCUMENT_SCHEMA)
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
-    return files.selectExpr(f"{SCANNED_FILE_NAME} AS file_name", "value AS json_text")
+    empty = list_names(spark, folder).where("size_bytes = 0").selectExpr("file_name", "''")
+    return files.selectExpr(f"{SCANNED_FILE_NAME} AS file_name", "value AS json_text").union(empty)
 
 
 class MatchCatalog:
@@ -44,6 +50,14 @@ class MatchCatalog:
         named = documents.selectExpr(f"{metadata_match_id()} AS {MATCH}", "file_name", "json_text")
         self._documents = named.where(f"{MATCH} IS NOT NULL")
 
+    def load(self) -> MatchCatalog:
+        """Parse the documents now, into the shared folder, instead of in every action that uses them."""
+        text_bytes = "coalesce(octet_length(fixture), 0) + octet_length(STRING(squad))"
+        size = f"{text_bytes} + {_DOCUMENT_OVERHEAD_BYTES}L + size(squad) * {_ENTRY_OVERHEAD_BYTES}L"
+        self._described, size_bytes = materialize_observing(self._described, F.expr(f"coalesce(sum({size}), 0)"))
+        self.lookup = Lookup(self._described.drop("metadata_file"), size_bytes)
+        return self
+
     def matches(self, fallback: Pitch = Pitch()) -> DataFrame:
         """One row per match that has a document."""
         return _with_pitch_or(self._described, fallback).drop("squad")

@@ -7,7 +7,8 @@ half-written output in view. A write replaces only the partitions that it brings
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,12 +16,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchframe.functions.sql import text_literal
 from pitchframe.operators.lookup import Lookup
 from pitchframe.schemas import MATCH, quoted
 from pitchframe.session import shuffle_partitions
 from pitchframe.settings import ParquetLayout
-from pitchframe.sources.files import exists, list_files
+from pitchframe.sources.files import existing, exists, list_subfolders
 
 # Up to this many partitions are selected by naming them, so that the others aren't even opened.
 MAX_NAMED_PARTITIONS = 10_000
@@ -29,6 +29,10 @@ MAX_NAMED_PARTITIONS = 10_000
 _IS_DATA_FILE = "endswith(file_name, '.parquet') AND NOT endswith(file_name, 'tmp.parquet')"
 _DATA_FILE_GLOB = "*{[^p],[^m]p,[^t]mp}.parquet"
 
+# The characters that Spark escapes in the name of a partition's folder, and how it writes null there.
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def parquet_writer(rows: DataFrame, layout: ParquetLayout = ParquetLayout()) -> DataFrameWriter:
     """A writer with the layout's compression and row groups. Statistics are always written."""
@@ -42,6 +46,20 @@ def save_new(rows: DataFrame, path: str, layout: ParquetLayout = ParquetLayout()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def prune_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str] = (MATCH,)) -> DataFrame:
+    """`rows` without most of those whose whole-number keys don't occur in `wanted`, for an exact join to follow.
+
+    A join alone would read everything. Keys that are named in a filter reach the scan, which then skips
+    partitions and row groups. Where there are too many to name, their range is used.
+    """
+    named = wanted.select(*keys).dropna().distinct().limit(MAX_NAMED_PARTITIONS + 1).collect()
+    if len(named) > MAX_NAMED_PARTITIONS:
+        low, high = wanted.selectExpr(f"min({keys[0]})", f"max({keys[0]})").first()
+        return rows.where(f"{keys[0]} BETWEEN {low} AND {high}")
+    listed = {key: ", ".join(map(str, sorted({row[key] for row in named}))) for key in keys}
+    return rows.where(" AND ".join(f"{key} IN ({values or 'NULL'})" for key, values in listed.items()))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -58,7 +76,7 @@ class PartitionedTable:
     layout: ParquetLayout = ParquetLayout()
 
     def partition_path(self, value: object) -> str:
-        return f"{self.path}/{self.partition_by}={value}"
+        return f"{self.path}/{self._folder_name(value)}"
 
     def exists(self, partition: object = None) -> bool:
         """Whether the table, or one partition of it, was ever written."""
@@ -66,11 +84,12 @@ class PartitionedTable:
 
     def read(self, with_file: bool = False) -> DataFrame:
         """The stored rows; none if nothing was written yet. `with_file` adds each row's `file_path`."""
-        if self.exists():
-            stored = self.spark.read.schema(self.schema).parquet(self.path, pathGlobFilter=_DATA_FILE_GLOB)
-        else:
-            stored = no_rows(self.spark, self.schema).selectExpr("*", "struct('' AS file_path) AS _metadata")
-        return stored.selectExpr(*map(quoted, self._fields.names), *(["_metadata.file_path"] if with_file else []))
+        return self._read([self.path] if self.exists() else [], with_file)
+
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The stored rows of some partitions. The others are not even listed."""
+        folders = existing(self.spark, self.path, [self._folder_name(value) for value in values])
+        return self._read([f"{self.path}/{folder}" for folder in folders])
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` belong to."""
@@ -79,14 +98,17 @@ class PartitionedTable:
         wanted = rows.select(self.partition_by).distinct()
         named = wanted.limit(MAX_NAMED_PARTITIONS + 1).collect()
         if len(named) > MAX_NAMED_PARTITIONS:
-            return Lookup.measure(wanted).join_to(self.read(), [self.partition_by], "left_semi")
-        values = ", ".join(f"CAST({text_literal(str(value))} AS {self._partition_type})" for (value,) in named)
-        return self.read().where(f"{self.partition_by} IN ({values or 'NULL'})")
+            return Lookup.measure(wanted).join_to(self.read(), [self.partition_by], "left_semi").select(*self._names)
+        return self.read_partitions(value for (value,) in named)
+
+    def files(self, of: DataFrame | None = None, footers: bool = True) -> DataFrame:
+        """The files, damaged ones included, of all partitions or of those that the rows `of` belong to.
 
-    def files(self) -> DataFrame:
-        """The listing of the table's files with their partition. Damaged files are listed too."""
+        The partition values have to be plain: numbers, or names that Spark need not escape.
+        """
+        folders = None if of is None else of.selectExpr(f"'{self.partition_by}=' || {self.partition_by}").distinct()
         value = rf"try_cast(regexp_extract(folder, r'\A{self.partition_by}=(.+)') AS {self._partition_type})"
-        listing = list_files(self.spark, self.path, subfolders=True).where(_IS_DATA_FILE)
+        listing = list_subfolders(self.spark, self.path, folders, footers).where(_IS_DATA_FILE)
         return listing.selectExpr("*", f"{value} AS {self.partition_by}").where(f"{self.partition_by} IS NOT NULL")
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -102,6 +124,12 @@ class PartitionedTable:
         empty = no_rows(self.spark, self.schema).drop(self.partition_by)
         parquet_writer(empty, self.layout).mode("overwrite").save(self.partition_path(partition))
 
+    def empty_partitions_of(self, rows: DataFrame) -> None:
+        """`replace_with_no_rows` for those of a few partitions that were written before."""
+        for (partition,) in rows.select(self.partition_by).toLocalIterator():
+            if self.exists(partition):
+                self.replace_with_no_rows(partition)
+
     def append(self, rows: DataFrame) -> None:
         parquet_writer(rows, self.layout).partitionBy(self.partition_by).mode("append").save(self.path)
 
@@ -123,6 +151,22 @@ class PartitionedTable:
             return rows.hint("rebalance", self.partition_by)
         return rows.repartition(shuffle_partitions(self.spark), self.partition_by, F.expr(piece))
 
+    def _folder_name(self, value: object) -> str:
+        text = _NULL_PARTITION if value is None else re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", str(value))
+        return f"{self.partition_by}={text}"
+
+    def _read(self, paths: list[str], with_file: bool = False) -> DataFrame:
+        if paths:
+            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            stored = reader.parquet(*paths, pathGlobFilter=_DATA_FILE_GLOB)
+        else:
+            stored = no_rows(self.spark, self.schema).selectExpr("*", "struct('' AS file_path) AS _metadata")
+        return stored.selectExpr(*self._names, *(["_metadata.file_path"] if with_file else []))
+
+    @property
+    def _names(self) -> list[str]:
+        return [quoted(name) for name in self._fields.names]
+
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema

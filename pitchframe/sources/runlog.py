@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from functools import reduce
 from time import perf_counter
@@ -17,6 +18,9 @@ from pitchframe.sources.files import exists
 LOG_VIEW = "performance_logs"
 DEFAULT_ORDER = ("logged_at_utc", f"coalesce({MATCH}, -1)", "task")
 
+# Ends the `duration_text` of a record whose duration wasn't measured, but is its share of a job by rows.
+SHARE_REMARK = " (share)"
+
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
     "timeZone": "UTC",
@@ -45,21 +49,6 @@ def query_log(spark: SparkSession, path: str, sql: str | None = None) -> DataFra
     return spark.sql(sql or f"SELECT * FROM {LOG_VIEW} ORDER BY {', '.join(DEFAULT_ORDER)}")
 
 
-class Stopwatch:
-    """Times a run and the steps within it."""
-
-    def __init__(self) -> None:
-        self._started = self._lapped = perf_counter()
-
-    def lap(self) -> float:
-        """Seconds since the last lap."""
-        since, self._lapped = self._lapped, perf_counter()
-        return self._lapped - since
-
-    def total(self) -> float:
-        return perf_counter() - self._started
-
-
 class RunLog:
     """Gathers the records of one run and appends them to the log whenever a stage is done."""
 
@@ -72,23 +61,47 @@ class RunLog:
         save: bool = True,
     ) -> None:
         self.run_id = uuid4().hex
-        self.watch = Stopwatch()
+        self._started = perf_counter()
         self._spark = spark
         self._path = path
         self._shared = {"run_id": self.run_id, "run_mode": run_mode, "teams": ",".join(teams), "save": save}
         self._pending: list[DataFrame] = []
 
-    def add(self, scope: str, task: str, seconds: float, subjects: DataFrame | None = None, **fields: object) -> None:
+    @property
+    def elapsed(self) -> float:
+        """Seconds since the run began."""
+        return perf_counter() - self._started
+
+    @contextmanager
+    def timing(self, scope: str, task: str, **fields: object) -> Iterator[dict[str, object]]:
+        """Measure a task and note its record, whose fields it may add to. A failure is logged at once."""
+        started = perf_counter()
+        try:
+            yield fields
+        except Exception:
+            # If the log can't be written either, the first error is the one to see.
+            with suppress(Exception):
+                self.add(scope, task, perf_counter() - started, **fields | {"status": "failed"})
+                self.flush()
+            raise
+        self.add(scope, task, perf_counter() - started, **fields)
+
+    def add(
+        self, scope: str, task: str, seconds: float | None, subjects: DataFrame | None = None, **fields: object
+    ) -> None:
         """Note one record, or one for each row of `subjects`, whose columns fill log fields.
 
-        Spark works on all matches at once, so none has a duration of its own. A `share` column in
-        `subjects` says what part of `seconds` each is charged with.
+        Spark works on all matches at once, so none has a duration of its own. Its record has either
+        none, or the `share` of `seconds` that a column of `subjects` gives, and its text then says so.
         """
         rows = self._spark.range(1, numPartitions=1) if subjects is None else subjects
-        duration = f"{float(seconds)}D * share" if "share" in rows.columns else f"{float(seconds)}D"
+        duration, remark = "DOUBLE(NULL)" if seconds is None else f"{float(seconds)}D", ""
+        if "share" in rows.columns:
+            duration, remark = f"{duration} * share", SHARE_REMARK
+        text = f"IF({duration} IS NULL, NULL, format_string('%.2fs{remark}', {duration}))"
         constants = {"logged_at_utc": datetime.now(UTC), "task_scope": scope, "task": task, "status": "success"}
         values = {name: text_literal(str(value)) for name, value in (self._shared | constants | fields).items()}
-        values |= {"duration_seconds": f"round({duration}, 4)", "duration_text": f"format_string('%.2fs', {duration})"}
+        values |= {"duration_seconds": f"round({duration}, 4)", "duration_text": text}
         values |= {name: name for name in rows.columns}
         record = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in LOG_FIELDS.items()]
         self._pending.append(rows.selectExpr(*record))

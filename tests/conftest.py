@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pitchframe.session import build_session
-from tests.support.awkward import awkward_tables, write_tables
-from tests.support.limits import TINY_LIMITS, lowered, session_options
+from pitchframe.session import build_session, session_options
+from tests.support.awkward import awkward_tables
+from tests.support.builders import write_tables
+from tests.support.limits import TINY_LIMITS, lowered
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +45,8 @@ def as_if_large(spark) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -8,15 +8,8 @@ from __future__ import annotations
 
 import json
 from datetime import UTC, datetime, timedelta
-from pathlib import Path
 from random import Random
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from pitchframe.sources.tables import TABLE_SCHEMAS
 from tests.support.builders import document, frame, lower_keys, player
 
 MATCHES = (7, 8, 12, 9_100_000_001)
@@ -26,14 +19,6 @@ NAMES = ("A. Norvek ", "Élan Straße", "élan strasse", "", None, "Z. Ulm")
 NOON = datetime(2024, 2, 28, 12, tzinfo=UTC)
 
 
-def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
-    """Write a data folder. Tables that aren't given are empty."""
-    for name, schema in TABLE_SCHEMAS.items():
-        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), arrow_schema), folder / f"{name}.parquet")
-    return str(folder)
-
-
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
     frames = [lower_keys(item) | {"opta_match_id": match} for match in MATCHES for item in _recording(random)]

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import json
+from dataclasses import asdict
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pitchframe.replay.single import ReplayRequest
 from pitchframe.schemas import DOCUMENT_SCHEMA, FRAME_SCHEMA, LINE_SCHEMA
 from pitchframe.sources.metadata import MatchCatalog
+from pitchframe.sources.tables import TABLE_SCHEMAS
 
 
-def player(name="home-1", x=0.0, y=0.0, speed=1.0, opta_id="10", number=7) -> dict:
+def player(name="home-1", x=0.0, y=0.0, speed=1.0, opta_id="314", number=7) -> dict:
     return {"optaId": opta_id, "playerId": name, "number": number, "xyz": [x, y, 0.0], "speed": speed}
 
 
@@ -29,7 +33,7 @@ def frame(index, home=None, away=None, ball=(0.0, 0.0), ball_speed=0.0, **change
         "lastTouch": "home",
         "ball": {"xyz": [*ball, 0.0], "speed": ball_speed},
         "homePlayers": [player(x=-20.0)] if home is None else home,
-        "awayPlayers": [player("away-1", x=20.0, opta_id="20")] if away is None else away,
+        "awayPlayers": [player("away-1", x=20.0, opta_id="527")] if away is None else away,
     } | changes
 
 
@@ -45,17 +49,22 @@ def approach(distances, ball_speeds=None, indexes=None) -> list[dict]:
 
 def document(**changes) -> dict:
     return {
-        "description": "NOR - SOU : 2026-3-4",
-        "year": 2026,
-        "month": 3,
-        "day": 4,
-        "pitchLength": 100.0,
-        "pitchWidth": 65.0,
-        "homePlayers": [{"name": "A. Norvek", "position": "LW", "optaId": "10"}],
-        "awayPlayers": [{"name": "T. Soulith", "position": "CM", "optaId": 20}],
+        "description": "NOR - SOU : 2019-11-17",
+        "year": 2019,
+        "month": 11,
+        "day": 17,
+        "pitchLength": 102.0,
+        "pitchWidth": 67.0,
+        "homePlayers": [{"name": "A. Norvek", "position": "RB", "optaId": "314"}],
+        "awayPlayers": [{"name": "T. Soulith", "position": "ST", "optaId": 527}],
     } | changes
 
 
+def replay_request(**changes) -> dict:
+    """A request for the start of match 1."""
+    return asdict(ReplayRequest(1, **changes))
+
+
 def lower_keys(value):
     if isinstance(value, dict):
         return {key.lower(): lower_keys(item) for key, item in value.items()}
@@ -99,6 +108,14 @@ def write_feed(path: Path, lines: list[dict | str]) -> None:
     path.write_text("".join(as_text(line) + "\n" for line in lines), encoding="utf-8")
 
 
+def write_tables(folder: Path, tables: dict[str, list[dict]], only_these: bool = False) -> str:
+    """Write a data folder. Tables that aren't given are empty, or with `only_these` left out."""
+    for name in tables if only_these else TABLE_SCHEMAS:
+        fields = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
+        pq.write_table(pa.Table.from_pylist(tables.get(name, []), fields), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def column(rows: DataFrame, name: str, *order: str) -> list:
     """The values of one column, sorted by other columns if any are given."""
     return [row[name] for row in (rows.orderBy(*order) if order else rows).collect()]

@@ -8,9 +8,13 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from pitchframe.session import session_options
+
 # The sizes at which the library changes strategy or cuts a group, each lowered to almost nothing.
 TINY_LIMITS = {
     "operators.lookup.BROADCAST_LIMIT_BYTES": 0,
+    "operators.blocks.SMALLEST_RANGE_LINEUPS": 1,
+    "operators.batching.SEGMENT_FILES": 5,
     "operators.runs.RUN_BLOCK_FRAMES": 4,
     "operators.pagerank.PACKED_NODES": 3,
     "sources.parquet.MAX_NAMED_PARTITIONS": 1,
@@ -23,6 +27,7 @@ TINY_LIMITS = {
     "replay.timeline.TICKS_PER_LOT": 7,
     "marts.tuning.PROFILES_PER_PASS": 3,
     "streaming.feeds.SPAN_FRAMES": 500,
+    "streaming.play.HISTORY_FRAMES": 500,
 }
 ALWAYS_FLOODED = {"operators.blocks.FLOOD_COPIES": 0}
 NO_SHORTCUTS = {
@@ -31,18 +36,6 @@ NO_SHORTCUTS = {
 }
 
 
-@contextmanager
-def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def lowered(spark: SparkSession, limits: dict[str, int]) -> Iterator[None]:
     """Lower the given limits. If there are any, Spark also stops broadcasting and merging partitions."""

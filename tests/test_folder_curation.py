@@ -11,10 +11,11 @@ import pytest
 
 from pitchframe import ANALYST, FolderCuration
 from pitchframe.cli import main
-from pitchframe.monitoring.costs import unfinished_runs
+from pitchframe.monitoring.costs import cost_model, unfinished_runs
 from pitchframe.plans.folder import curate_feed_folder
 from pitchframe.plans.processed import ProcessedMatches
 from pitchframe.settings import ParquetLayout
+from pitchframe.sources import files
 from tests.support.builders import catalog_of, column, document, file_stamps, frame, player, write_feed
 from tests.support.compare import assert_same_rows, is_sorted
 
@@ -30,7 +31,7 @@ def root(tmp_path) -> Path:
     write_feed(tracking / "g4.ndjson", [frame(0)])
     write_feed(tracking / "6_draft.jsonl", [frame(0)])
     pq.write_table(pa.Table.from_pylist([frame(500), frame(0)]), tracking / "g1.parquet")
-    numeric_ids = frame(0, [player(opta_id=10)], [player(opta_id=20)])
+    numeric_ids = frame(0, [player(opta_id=314)], [player(opta_id=527)])
     pq.write_table(pa.Table.from_pylist([numeric_ids]), tracking / "2.parquet")
     (tracking / "3.parquet").write_bytes(b"PAR1 cut off here")
     (tracking / "5.parquet").touch()
@@ -79,6 +80,12 @@ def test_a_folder_run_writes_reports_and_logs(spark, root, job):
     assert column(log, "task")[-2:] == ["compact_batch", "multi_match_total"]
     assert unfinished_runs(log).isEmpty()
 
+    measured = set(column(log.where("duration_seconds > 0 AND NOT endswith(duration_text, '(share)')"), "task"))
+    assert {"open_sources", "load_match_metadata", "save_lazy_match", "batch_total"} < measured
+    assert {"discover_match_files", "build_compaction_batches", "compaction_total"} < measured
+    assert not measured & {"resolve_tracking_source", "match_total", "compact_batch"}
+    assert set(column(cost_model(log), "task")) == {"save_lazy_match", "batch_total"}
+
 
 def test_rows_are_returned_sorted_when_not_saving(root, job, monkeypatch):
     monkeypatch.setattr("pitchframe.sources.folder.WAVE_MATCHES", 2)
@@ -86,36 +93,96 @@ def test_rows_are_returned_sorted_when_not_saving(root, job, monkeypatch):
     assert rows_by_match(rows) == {1: 2, 3: 3, 4: 1}
     assert is_sorted(rows.collect(), job.settings.sort_columns)
     assert not file_stamps(root / "out")
+    assert column(job.query_log().where("endswith(task, '_total')"), "status") == ["planned"]
 
 
 def test_a_single_match_is_saved_but_not_compacted(root, job):
     assert column(job.run("g1"), "frame_id") == [0, 500, 0, 500]
-    assert {path.parent.name for path in file_stamps(root / "out")} == {"opta_match_id=1"}
+    assert {path.parent.name for path in file_stamps(root / "out" / "processed")} == {"opta_match_id=1"}
+    assert not (root / "out" / "compacted").exists()
     assert set(column(job.query_log(), "run_mode")) == {"single_match"}
 
 
-def test_a_smaller_rerun_does_not_count_earlier_batches(job):
+def test_later_runs_leave_every_match_in_view_once_with_its_current_rows(folders, job):
     job.settings = replace(job.settings, parquet=ParquetLayout(target_compacted_file_size_mb=0.001))
     summary = job.run([2, 1], output_name="season")
     assert column(summary, "matches") == ["2", "1"]
-    names = [path.split("=")[-1] for path in column(summary, "output_path")]
+    names = [path.split("-")[-1] for path in column(summary, "output_path")]
     assert names == ["season.parquet", "season_batch_002.parquet"]
-    job.run([1], output_name="season")
-    assert rows_by_match(job.warehouse("season").read()) == {1: 4}
+
+    earlier = file_stamps(folders["export_dir"] / "compacted")
+    assert job.run([3], output_name="season").select("batch_index", "matches").collect() == [(3, "3")]
+    assert len(file_stamps(folders["export_dir"] / "compacted").items() - earlier.items()) == 1
+    assert rows_by_match(job.warehouse("season").compacted_rows()) == {1: 4, 2: 2, 3: 6}
+
+    pq.write_table(pa.Table.from_pylist([frame(at) for at in range(5)]), folders["tracking_dir"] / "g1.parquet")
+    job.run(1)
+    job.run(4)
+    assert rows_by_match(job.warehouse("season").read()) == ROWS_BY_MATCH | {1: 10}
+
+
+def test_resume_redoes_what_was_made_for_other_teams_settings_or_sources(folders, job):
+    job.run(4, teams=["home"])
+    assert column(job.run(4, resume=True), "team") == ["away", "home"]
+    write_feed(folders["tracking_dir"] / "g4.ndjson", [frame(70)])
+    assert column(job.run(4, resume=True), "frame_id") == [70, 70]
+    job.settings = replace(job.settings, frame_bucket_size=10)
+    assert column(job.run(4, resume=True), "frame_bucket") == [7, 7]
+
+
+def test_a_source_of_the_wrong_shape_is_reported_and_its_output_kept(spark, root, folders, job):
+    (folders["tracking_dir"] / "1.jsonl").unlink()
+    job.run([1, 2])
+    misnamed = {key.replace("frameIdx", "frame_idx"): value for key, value in frame(0).items()}
+    pq.write_table(pa.Table.from_pylist([misnamed]), folders["tracking_dir"] / "g1.parquet")
+    pq.write_table(pa.Table.from_pylist([frame(0) | {"ball": [1.0, 2.0]}]), folders["tracking_dir"] / "2.parquet")
+    assert job.run([1, 2]).isEmpty()
+
+    assert rows_by_match(job.warehouse().read()) == {1: 4, 2: 2}
+    assert rows_by_match(spark.read.parquet(f"{root}/out/reports/unreadable_matches")) == {1: 1, 2: 1}
+    assert column(job.query_log().where("status = 'failed'"), "opta_match_id") == [1, 2]
+
+
+def test_rows_without_keys_and_clocks_without_a_split_are_reported(spark, root, folders, job):
+    rows = [frame(0), frame(1, period=None), frame(2, gameClock=1e9)]
+    pq.write_table(pa.Table.from_pylist(rows), folders["tracking_dir"] / "2.parquet")
+    job.settings = replace(job.settings, helpers=job.settings.helpers | {"min_split"})
+    assert column(job.run(2, teams=["home"]), "min_split") == [5, None]
+
+    bad = spark.read.parquet(f"{root}/out/reports/bad_lines").first()
+    assert (bad.file_name, bad.line_no, bad.reason) == ("2.parquet", 2, "missing_key")
+    assert json.loads(bad.line_text)["frameIdx"] == 1
+    assert column(spark.read.parquet(f"{root}/out/reports/clocks_without_split"), "frameidx") == [2]
+
+
+def test_each_output_is_opened_twice_however_many_waves_there_are(root, job, monkeypatch):
+    read_footer, tally = files._read_footer, root / "opened.txt"
+
+    def noting(system, folder, entry, *more):
+        with open(tally, "a") as opened:
+            opened.write(entry["folder"] + "\n")
+        return read_footer(system, folder, entry, *more)
+
+    monkeypatch.setattr(files, "_read_footer", noting)
+    monkeypatch.setattr("pitchframe.sources.folder.WAVE_MATCHES", 1)
+    job.run([1, 2, 4])
+    assert sorted(tally.read_text().split()) == [f"opta_match_id={match}" for match in (1, 1, 2, 2, 4, 4)]
 
 
 def test_a_stopped_run_is_resumed(root, job, monkeypatch):
-    save = ProcessedMatches.save
+    write = ProcessedMatches._write
 
-    def save_only_the_first_wave(matches, *arguments):
+    def write_only_the_first_wave(matches, *arguments):
         if matches.table.exists():
             raise ConnectionError("the cluster went away")
-        save(matches, *arguments)
+        return write(matches, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr("pitchframe.sources.folder.WAVE_MATCHES", 2)
-        patch.setattr(ProcessedMatches, "save", save_only_the_first_wave)
+        patch.setattr(ProcessedMatches, "_write", write_only_the_first_wave)
         job.run()
+    failures = job.query_log().where("status = 'failed' AND task_scope = 'batch'").select("task", "batch_index")
+    assert failures.collect() == [("save_lazy_match", 2), ("batch_total", 2)]
     assert column(unfinished_runs(job.query_log()), "open_matches") == [[3, 4, 5]]
 
     finished = file_stamps(root / "out" / "processed")
@@ -142,6 +209,9 @@ def test_repaired_sources_are_used_until_their_feed_changes(folders, job):
     os.utime(feed, (0, 0))
     assert job.rows(3).count() == 6
 
+    write_feed(feed, ["feed paused"])
+    assert job.repair_sources().where("opta_match_id = 3").first().frame_rows == 0
+
 
 def test_feeds_alone_can_be_curated_without_a_parquet_copy(spark, root, folders):
     rows = curate_feed_folder(spark, str(folders["tracking_dir"]), catalog_of(spark), ANALYST, str(root / "reports"))

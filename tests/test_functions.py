@@ -48,7 +48,7 @@ def plain_zone(x, y, length, width) -> str:
     return {"att_wide": "att_halfspace", "mid_wide": "mid", "def_wide": "def"}.get(band, band) + "_center"
 
 
-@pytest.mark.parametrize("size", [(105, 68), (99.998779, 64.998604)])
+@pytest.mark.parametrize("size", [(105, 68), (103.317, 66.4271)])
 def test_zones_on_and_beside_every_border(evaluate, size):
     length, width = map(np.float32, size)
 

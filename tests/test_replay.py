@@ -26,7 +26,7 @@ def test_a_document_is_one_json_file_with_all_that_a_viewer_needs(rows, tmp_path
     replay = json.loads(file.read_text())
     meta, frames = replay["meta"], replay["frames"]
 
-    assert (meta["title"], meta["match_date"], meta["ball_tail"]) == ("NOR - SOU", "2026-03-04", 1)
+    assert (meta["title"], meta["match_date"], meta["ball_tail"]) == ("NOR - SOU", "2019-11-17", 1)
     assert meta["focus_label"] == "player_name= a. NORVEK"
     assert meta["zone_config"]["penalty_box_side_inset_m"] == 13.84
     assert [shown["time_s"] for shown in frames] == pytest.approx([0, 0.04, 0.14, 0.24, 0.34, 0.44, 0.54])

@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 
 import pytest
@@ -145,3 +146,32 @@ def test_azure_folders_and_keys(spark, settings_file, given, uri):
     profile.activate(session)
     assert profile.read_from == uri
     assert locate(session, uri).credentials == {"account_key": "not-a-key"}
+
+
+@pytest.mark.parametrize(
+    ("name", "uri", "credentials"),
+    [
+        ("aws_s3", "s3a://made-up/tracking", ["access_key", "secret_key", "region"]),
+        ("azure_blob", "wasbs://made-up@made-up.blob.core.windows.net/tracking", ["account_key"]),
+        ("adls", "abfss://made-up@made-up.dfs.core.windows.net/tracking", ["tenant_id", "client_id", "client_secret"]),
+    ],
+)
+def test_shipped_templates_give_the_listing_the_credentials_that_spark_has(spark, monkeypatch, name, uri, credentials):
+    for variable in re.findall(r"\$\{(\w+)}", SHIPPED_SETTINGS_FILE.read_text()):
+        monkeypatch.setenv(variable, "made-up")
+    profile, session = load_profile(SHIPPED_SETTINGS_FILE, name), spark.newSession()
+    profile.activate(session)
+    assert profile.read_from == uri
+    assert locate(session, uri).credentials == dict.fromkeys(credentials, "made-up")
+
+
+def test_hadoop_options_for_one_bucket_or_account_reach_the_listing(spark):
+    session = spark.newSession()
+    session.conf.set("fs.s3a.assumed.role.arn", "general")
+    session.conf.set("fs.s3a.bucket.special.assumed.role.arn", "special")
+    session.conf.set("fs.azure.sas.fixed.token.example.dfs.core.windows.net", "not-a-token")
+    assert [locate(session, f"s3a://{name}/x").credentials["role_arn"] for name in ("other", "special")] == [
+        "general",
+        "special",
+    ]
+    assert locate(session, "abfss://box@example.dfs.core.windows.net/x").credentials == {"sas_token": "not-a-token"}

@@ -88,12 +88,12 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, set_con
 
 
 def test_parquet_sources_are_brought_to_the_declared_schema(spark, tmp_path):
-    entry = {"speed": 1, "xyz": [-20, 0, 0], "optaId": 10, "playerId": "home-1", "mood": "calm"}
+    entry = {"speed": 1, "xyz": [-20, 0, 0], "optaId": 314, "playerId": "home-1", "mood": "calm"}
     stored = frame(0, [entry, None])
     del stored["awayPlayers"], stored["live"]
     pq.write_table(pa.Table.from_pylist([stored]), tmp_path / "g1.parquet")
     expected = frame(0, [player(x=-20.0, number=None), None], awayPlayers=None, live=None)
-    found = read_parquet_frames(spark, [str(tmp_path / "g1.parquet")])
+    found, _ = read_parquet_frames(spark, [str(tmp_path / "g1.parquet")])
     assert_same_rows(found.drop("line_no"), frames_table(spark, [expected]))
 
 
@@ -129,14 +129,28 @@ def test_documents_are_read_from_files_by_preference(spark, tmp_path):
     assert MatchCatalog(read_documents(spark, str(tmp_path / "absent"))).matches().isEmpty()
 
 
+def test_no_other_document_steps_in_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "2.json").touch()
+    write_feed(tmp_path / "g2.json", [document()])
+    (match,) = MatchCatalog(read_documents(spark, str(tmp_path))).load().matches().collect()
+    assert (match.metadata_file, match.fixture, match.pitch_length) == ("2.json", None, 105)
+
+
+def test_partitions_are_read_by_path_whatever_their_values(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "number int, name string", "name")
+    rows = spark.createDataFrame(list(enumerate(["plain", "a b+c%2F", "x/y=[z]*{}?", None, "left out"])), table.schema)
+    table.replace_partitions(rows)
+    assert_same_rows(table.read_partitions_of(rows.where("number < 4")), rows.where("number < 4"))
+
+
 def test_match_dates(spark):
     cases = [
         ({"year": "2024", "month": "02", "day": 29}, date(2024, 2, 29)),
         ({"month": 2, "day": 30}, None),
         ({"day": 4.5}, None),
         ({"year": 0}, None),
-        ({"year": None}, date(2026, 3, 4)),
-        ({"year": None, "description": "A - B : 4 March 2026"}, None),
+        ({"year": None}, date(2019, 11, 17)),
+        ({"year": None, "description": "A - B : 17 November 2019"}, None),
         ({"year": None, "description": None}, None),
     ]
     catalog = catalog_of(spark, {f"{match}.json": document(**changes) for match, (changes, _) in enumerate(cases)})
@@ -186,7 +200,10 @@ def test_log_is_an_error_until_written_and_keeps_its_columns(spark, tmp_path):
     log.flush()
 
     listed = query_log(spark, path).select("task", "duration_seconds", "duration_text", "file_path", "teams")
-    assert listed.collect() == [("first", 1.2346, "1.23s", "C:\\feeds", "away"), ("second", 0.5, "0.50s", None, "away")]
+    assert listed.collect() == [
+        ("first", 1.2346, "1.23s", "C:\\feeds", "away"),
+        ("second", 0.5, "0.50s (share)", None, "away"),
+    ]
     assert query_log(spark, path, "SELECT task, rows FROM performance_logs WHERE false").columns == ["task", "rows"]
     lines = [line for file in tmp_path.rglob("*.json") for line in file.read_text().splitlines()]
     assert [len(json.loads(line)) for line in lines] == [19, 19]
