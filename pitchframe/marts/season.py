@@ -3,77 +3,87 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchframe.functions.measures import is_sprinting
-from pitchframe.functions.sql import aggregate
+from pitchframe.functions.sql import aggregate, with_columns
 from pitchframe.operators.blocks import stretch
 from pitchframe.operators.lookup import Lookup
 from pitchframe.operators.players import unique_player_rows
 from pitchframe.schemas import FRAMES_PER_SECOND, MATCH
-from pitchframe.session import materialize
 from pitchframe.sources.metadata import MatchCatalog, with_player_details
-from pitchframe.sources.parquet import PartitionedTable
+from pitchframe.sources.parquet import PartitionedTable, prune_to
 
 PLAYER = "opta_player_id"
 
-_TOTALS = "frames bigint, sprint_frames bigint, distance_m double, top_speed_mps double"
-_APPEARANCES = f"{PLAYER} bigint, {MATCH} bigint, player_name string, match_date date, {_TOTALS}, shard int"
-_SEASONS = f"{PLAYER} bigint, player_name string, matches bigint, {_TOTALS}, last_match_date date, shard int"
+# `named_in` is the latest match that gave the player a name. With it, all totals can be merged.
+_TOTALS = (
+    f"{PLAYER} bigint, player_name string, matches bigint, frames bigint, sprint_frames bigint, distance_m double, "
+    f"top_speed_mps double, last_match_date date, named_in struct<match_date:date,{MATCH}:bigint>, load int, shard int"
+)
 
 
 class PlayerMart:
     """A saved table of season totals, fed with whole matches.
 
-    Next to it lie one row per player and match, from which a player's totals are worked out again
-    without reading any earlier frame, and the list of loaded matches. That list is written last and
-    the other two are upserts, so a load that stops anywhere can simply be run again.
+    A load first saves its own totals, then adds them to those of its players, and last lists its matches
+    as loaded. No earlier load is read or rewritten. Each player's row says which load it has had last,
+    so one that stopped midway is finished by the next call without counting anything twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, shards: int = 8) -> None:
-        self._shard = F.expr(f"INT(pmod(xxhash64({PLAYER}), {shards:d}))")
-        self._appearances = PartitionedTable(spark, f"{folder}/appearances", _APPEARANCES, "shard")
-        self._seasons = PartitionedTable(spark, f"{folder}/seasons", _SEASONS, "shard")
-        self._loaded = PartitionedTable(spark, f"{folder}/loaded", f"{MATCH} bigint, loaded_on date", "loaded_on")
+        self._shard = f"INT(pmod(xxhash64({PLAYER}), {shards:d}))"
+        self._appearances = PartitionedTable(spark, f"{folder}/appearances", f"{_TOTALS}, {MATCH} bigint", "load")
+        self._seasons = PartitionedTable(spark, f"{folder}/seasons", _TOTALS, "shard")
+        self._loaded = PartitionedTable(spark, f"{folder}/loaded", f"{MATCH} bigint, load int", "load")
 
     def read(self) -> DataFrame:
-        return self._seasons.read().drop("shard")
+        return self._seasons.read().drop("named_in", "load", "shard")
 
     def load(self, frames: DataFrame, catalog: MatchCatalog) -> None:
         """Add the matches in `frames` that haven't been loaded yet."""
+        (load,) = self._loaded.read().selectExpr("coalesce(max(load), 0) + 1").first()
+        if self._finish(load):
+            load += 1
         new = Lookup.measure(frames.select(MATCH).distinct().join(self._loaded.read(), MATCH, "left_anti"))
-        if new.is_empty:
-            return
-        fresh = new.join_spread(frames, [MATCH], stretch("frameidx"), "left_semi")
-        appearances = materialize(_appearances(fresh, catalog).withColumn("shard", self._shard))
-        self._appearances.upsert(appearances, [PLAYER, MATCH])
-
-        careers = self._appearances.read_partitions_of(appearances).join(appearances, PLAYER, "left_semi")
-        self._seasons.upsert(materialize(_seasons(careers).withColumn("shard", self._shard)), [PLAYER])
-        self._loaded.append(new.table.selectExpr(MATCH, "current_date() AS loaded_on"))
+        if not new.is_empty:
+            fresh = new.join_spread(prune_to(frames, new.table), [MATCH], stretch("frameidx"), "left_semi")
+            appearances = with_columns(_appearances(fresh, catalog), load=str(load), shard=self._shard)
+            self._appearances.replace_partitions(appearances)
+            self._finish(load)
+
+    def _finish(self, load: int) -> bool:
+        """Merge the saved appearances of a load into the seasons. False if it has none."""
+        if not self._appearances.exists(load):
+            return False
+        appearances = self._appearances.read_partitions([load])
+        known = self._seasons.read_partitions_of(appearances)
+        due = appearances.join(known.where(f"load = {load}").select(PLAYER), PLAYER, "left_anti").drop(MATCH)
+        self._seasons.replace_partitions(self._seasons.gathered(_merged(known.unionByName(due))))
+        self._loaded.append(appearances.select(MATCH, "load").distinct().repartition("load"))
+        return True
 
 
 def _appearances(frames: DataFrame, catalog: MatchCatalog) -> DataFrame:
+    """The totals of each player in each match."""
     totals = aggregate(
         unique_player_rows(frames).where(f"{PLAYER} IS NOT NULL"),
         [PLAYER, MATCH],
+        matches="1L",
         frames="count(*)",
         sprint_frames=f"count_if({is_sprinting()})",
         distance_m=f"sum(player_speed) / {FRAMES_PER_SECOND}",
         top_speed_mps="max(player_speed)",
     )
-    return with_player_details(catalog.describe(totals)).select(*totals.columns, "player_name", "match_date")
+    named_in = f"IF(player_name IS NULL, NULL, struct(match_date, {MATCH})) AS named_in"
+    described = with_player_details(catalog.describe(totals))
+    return described.selectExpr(*totals.columns, "player_name", "match_date AS last_match_date", named_in)
 
 
-def _seasons(appearances: DataFrame) -> DataFrame:
+def _merged(totals: DataFrame) -> DataFrame:
     return aggregate(
-        appearances,
-        [PLAYER],
-        player_name=f"max_by(player_name, IF(player_name IS NULL, NULL, (match_date, {MATCH})))",
-        matches="count(*)",
-        frames="sum(frames)",
-        sprint_frames="sum(sprint_frames)",
-        distance_m="sum(distance_m)",
-        top_speed_mps="max(top_speed_mps)",
-        last_match_date="max(match_date)",
+        totals,
+        [PLAYER, "shard"],
+        player_name="max_by(player_name, named_in)",
+        **{name: f"sum({name})" for name in ("matches", "frames", "sprint_frames", "distance_m")},
+        **{name: f"max({name})" for name in ("top_speed_mps", "last_match_date", "named_in", "load")},
     )

@@ -1,7 +1,7 @@
 """Running aggregates: Spark's state store drops repeats and adds up, and changed rows are upserted.
 
-The state holds one small key per frame or record seen. For long-running streams, use the RocksDB
-state store, which keeps it on disk.
+Repeats may come at any time, so the state holds one small key per frame or record ever seen. It is kept
+in RocksDB, on disk, where a batch touches only its own keys.
 """
 
 from __future__ import annotations
@@ -9,18 +9,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from pitchframe.functions.sql import aggregate, with_columns
 from pitchframe.monitoring.costs import TOTAL_SECONDS
-from pitchframe.operators.players import LINEUP_KEY, player_rows, team_lineups
-from pitchframe.schemas import LOG_FIELDS, MATCH
-from pitchframe.session import materialize
+from pitchframe.operators.players import player_rows, team_lineups
+from pitchframe.schemas import LOG_FIELDS, MATCH, RAW_FRAME_KEY
+from pitchframe.session import materialize, session_options
 from pitchframe.sources.parquet import PartitionedTable
 from pitchframe.streaming.job import StreamJob
 
 SHAPE_WINDOW_MS = 20_000
 _WEEK_MS = 7 * 24 * 3600 * 1000
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class _RunningAggregate(StreamJob):
     """Each batch holds the new totals of the groups that changed, so writing it twice is harmless.
@@ -39,6 +47,10 @@ class _RunningAggregate(StreamJob):
         super().__init__(spark, folder)
         self._table = PartitionedTable(spark, f"{folder}/table", self.schema, self.partition_by)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        with session_options(self.spark, _STATE_ON_DISK):
+            return super().start(stream, every)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._table.upsert(materialize(batch), self.keys, self.file_by)
 
@@ -62,7 +74,7 @@ class LiveTeamShape(_RunningAggregate):
         self._window_ms = window_ms
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        lineups = team_lineups(stream.where("wallclock IS NOT NULL")).dropDuplicates(list(LINEUP_KEY))
+        lineups = team_lineups(stream.where("wallclock IS NOT NULL").dropDuplicates(list(RAW_FRAME_KEY)))
         return aggregate(
             player_rows(with_columns(lineups, window_start_ms=f"wall_clock - pmod(wall_clock, {self._window_ms:d})")),
             self.keys,

@@ -10,7 +10,8 @@ from pitchframe.functions.measures import frame_bucket
 from pitchframe.functions.sql import aggregate, with_columns
 from pitchframe.operators.lookup import Lookup
 from pitchframe.plans.processed import ProcessedMatches
-from pitchframe.schemas import FRAME_FIELDS, FRAME_PAYLOAD, MATCH, ddl
+from pitchframe.schemas import BAD_LINE_SCHEMA, FRAME_FIELDS, FRAME_PAYLOAD, MATCH, ddl
+from pitchframe.session import materialize
 from pitchframe.settings import ANALYST, Settings
 from pitchframe.sources.feeds import bad_lines, good_frames, lines_of, parse_lines, placed_lines, preferred_feed_files
 from pitchframe.sources.metadata import MatchCatalog
@@ -26,7 +27,7 @@ class _FeedJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = "file_name string, line_no bigint, reason string, line_text string, batch_id bigint"
+        schema = f"{BAD_LINE_SCHEMA}, batch_id bigint"
         self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", schema, "batch_id")
 
     def _set_aside(self, parsed: DataFrame, batch_id: int) -> None:
@@ -38,23 +39,25 @@ class LiveMatchFiles(_FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, catalog: MatchCatalog, settings: Settings = ANALYST) -> None:
         super().__init__(spark, folder)
-        self._catalog = catalog
+        self._catalog = catalog.load()
         self._matches = ProcessedMatches(spark, f"{folder}/processed", settings)
-        self._used = PartitionedTable(spark, f"{folder}/used_files", "file_name string, batch_id bigint", "batch_id")
+        used = f"{MATCH} bigint, file_name string, batch_id bigint"
+        self._used = PartitionedTable(spark, f"{folder}/used_files", used)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(f"{feed_match_id()} IS NOT NULL")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._used.read().where(F.col("batch_id") < batch_id).select("file_name")
-        best = preferred_feed_files(batch.select("file_name").union(earlier))
+        arrived = materialize(preferred_feed_files(batch))
+        earlier = self._used.read_partitions_of(arrived).where(F.col("batch_id") < batch_id).select("file_name")
+        best = preferred_feed_files(arrived.select("file_name").union(earlier))
         winners = Lookup.measure(best.join(earlier, "file_name", "left_anti"))
         if winners.is_empty:
             return
         parsed = parse_lines(lines_of(placed_lines(batch), winners))
         self._set_aside(parsed, batch_id)
         self._matches.save(good_frames(parsed), self._catalog, delivered=winners.table)
-        self._used.replace_partitions(winners.table.select("file_name", F.lit(batch_id).alias("batch_id")))
+        self._used.replace_partitions(winners.table.withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
         return self._matches.table.read()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchframe.functions.measures import frame_bucket
+from pitchframe.functions.sql import with_columns
 from pitchframe.marts.possession import close_frames, close_runs, long_enough
 from pitchframe.operators.lookup import Lookup
 from pitchframe.operators.players import identified_player_rows, team_lineups
@@ -19,9 +21,16 @@ from pitchframe.streaming.job import StreamJob
 # Runs and events are sparse, so one file can hold those of this many frames.
 FRAMES_PER_FILE = 10_000_000
 
+# A partition of the history spans this many frames, about three minutes.
+HISTORY_FRAMES = 5_000
+
 _TRACK = f"{MATCH} bigint, period int, team string, player_key string"
 
 
+def _cell(frame_id: str) -> str:
+    return f"concat_ws('_', {', '.join(PERIOD_KEY)}, {frame_bucket(HISTORY_FRAMES, frame_id)})"
+
+
 class LiveSpells(StreamJob):
     """Keeps every run of closeness to the ball, also those still too short to be a spell.
 
@@ -48,25 +57,27 @@ class LiveSpells(StreamJob):
 class LiveReleases(StreamJob):
     """Appends each touch-and-release event once all frames from touch to release have arrived.
 
-    Each player's distance to the ball is kept in a narrow history table. A batch looks again at
-    just those touches that one of its frames could confirm.
+    Each player's distance to the ball is kept in a narrow history table, partitioned by stretches of
+    a period. A batch reads just the stretches around its frames, for the touches that these could confirm.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: EventRule = KICK_RULE) -> None:
         super().__init__(spark, folder)
         (self._rule,) = EventRules((rule,)).ranked()
-        sighting = f"{_TRACK}, frame_id int, player_ball_distance float, ball_speed float"
+        sighting = f"{_TRACK}, frame_id int, player_ball_distance float, ball_speed float, cell string"
         event = f"{_TRACK}, frame_id int, release_frame_id int, release_ball_speed float"
-        self._history = PartitionedTable(spark, f"{folder}/history", sighting)
+        self._history = PartitionedTable(spark, f"{folder}/history", sighting, "cell")
         self._events = PartitionedTable(spark, f"{folder}/events", event)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         place = [*TRACK_KEY, "frame_id"]
-        sightings = identified_player_rows(self._history.gathered(team_lineups(batch)))
-        self._history.append(sightings.selectExpr(*place, "player_ball_distance", "FLOAT(ball_speed) AS ball_speed"))
+        lineups = self._history.gathered(with_columns(team_lineups(batch), cell=_cell("frame_id")), "cell")
+        measures = "player_ball_distance", "FLOAT(ball_speed) AS ball_speed"
+        self._history.append(identified_player_rows(lineups).selectExpr(*place, *measures, "cell"))
 
         span = self._rule.frame_sequence
-        history = self._history.read_partitions_of(batch)
+        around = batch.selectExpr(*PERIOD_KEY, f"explode(sequence(frameidx - {span}L, frameidx + {span}L)) AS near")
+        history = self._history.read_partitions_of(with_columns(around, cell=_cell("near"))).drop("cell")
         affected = batch.selectExpr(*PERIOD_KEY, f"explode(sequence(frameidx - {span}L, frameidx)) AS frame_id")
         candidates = history.where(touches(self._rule)).join(affected.distinct(), list(FRAME_KEY), "left_semi")
         needed = candidates.selectExpr(*TRACK_KEY, f"explode(sequence(frame_id, frame_id + {span}L)) AS frame_id")

@@ -8,8 +8,8 @@ from tests.support.builders import catalog_of, document, file_stamps, frame, fra
 
 
 def test_matches_count_once_even_if_a_load_stops_or_is_repeated(spark, tmp_path, monkeypatch):
-    renamed = document(day=1, homePlayers=[{"name": "Old Name", "optaId": 10}])
-    catalog = catalog_of(spark, {"1.json": document(), "2.json": renamed, "3.json": document(day=9, homePlayers=[])})
+    renamed = document(day=1, homePlayers=[{"name": "Old Name", "optaId": 314}])
+    catalog = catalog_of(spark, {"1.json": document(), "2.json": renamed, "3.json": document(day=29, homePlayers=[])})
 
     def matches(*numbers: int):
         return frames_table(spark, {number: [frame(0, [player(speed=2.5 * number)], [])] * 2 for number in numbers})
@@ -19,11 +19,14 @@ def test_matches_count_once_even_if_a_load_stops_or_is_repeated(spark, tmp_path,
 
     mart = PlayerMart(spark, str(tmp_path))
     mart.load(matches(3), catalog)
+    # Made-up damage, to show that later loads never open the files of earlier ones.
+    for file in file_stamps(tmp_path / "appearances"):
+        file.write_bytes(b"unreadable")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(PartitionedTable, "append", crash)
         mart.load(matches(1, 2), catalog)
     mart.load(matches(1, 2, 3), catalog)
-    assert mart.read().collect() == [(10, "A. Norvek", 3, 3, 1, pytest.approx(0.6), 7.5, date(2026, 3, 9))]
+    assert mart.read().collect() == [(314, "A. Norvek", 3, 3, 1, pytest.approx(0.6), 7.5, date(2019, 11, 29))]
 
     settled = file_stamps(tmp_path)
     mart.load(matches(2), catalog)
