@@ -24,9 +24,8 @@ WORD_MEMORY_BYTES = 64 * 1024 * 1024
 _WORDS_PER_CALL = 100
 
 # Every kind of white space beside every kind of word, to see whether a tokenizer looks across it.
-_PROBE = "".join(
-    f"{word}{space}" for word in ("It", "'s", "new", "york", "12", "3", "-", "!", "\u0301é", "語") for space in " \t\n\v\f\r "
-)
+_PROBE_WORDS = ("It", "'s", "new", "york", "12", "3", "-", "!", "\u0301é", "語")
+_PROBE = "".join(word + space for word in _PROBE_WORDS for space in " \t\n\v\f\r ")
 
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pitchframe.functions.sql import aggregate
-from pitchframe.session import new_work_folder
+from pitchframe.session import new_work_folder, session_options
 from pitchframe.sources.parquet import save_new
 
 DOC_ID = "BIGINT(doc_id) AS doc_id"
@@ -40,7 +39,7 @@ _STEP_OPTIONS = {
 def save_step(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
-    with _step_options(spark):
+    with session_options(spark, _STEP_OPTIONS):
         return save_new(rows, new_work_folder(spark, label))
 
 
@@ -59,18 +58,6 @@ def per_key(rows: DataFrame, key: str, /, having: str = "true", **measures: str)
     return save_step(aggregate(rows, [key], **measures).where(having), f"per-{key}")
 
 
-@contextmanager
-def _step_options(spark: SparkSession) -> Iterator[None]:
-    earlier = {name: found for name, value in _STEP_OPTIONS.items() if (found := spark.conf.get(name)) != value}
-    for name in earlier:
-        spark.conf.set(name, _STEP_OPTIONS[name])
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
-
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Consecutive runs of texts of about `size` bytes. No text is cut, and no texts give one empty run."""
     lengths = pc.binary_length(texts).to_numpy()

@@ -144,7 +144,7 @@ class Words:
 
 
 def spelled_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The words that have letters, as just those in lower case: text offsets, and numbers into the distinct spellings."""
+    """The lower-case letters of each word that has any: text offsets, and numbers into the distinct spellings."""
     words = Words.of(texts)
     written = words.strings().dictionary_encode()
     letters = pc.replace_substring_regex(pc.utf8_lower(written.dictionary), r"\PL+", "")

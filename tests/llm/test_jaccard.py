@@ -26,7 +26,7 @@ def brute_force(rows, width, percent):
             links.update([one, other])
             for member in (merged := groups[one] | groups[other]):
                 groups[member] = merged
-    smallest = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    smallest = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     return Counter((rows[at][0], len(sets[at]), smallest[at], links[at]) for at in range(len(rows)))
 
 

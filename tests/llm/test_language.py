@@ -17,7 +17,7 @@ def identified(spark, model, texts, **options):
 
 def test_unseen_texts_of_any_length_get_their_language(spark, model):
     assert model.languages == ("east", "north", "south")
-    cases = [(language, text("unseen", length, language).title()) for language in SYLLABLES for length in (2, 50, 40_000)]
+    cases = [(name, text("unseen", length, name).title()) for name in SYLLABLES for length in (2, 50, 40_000)]
     for (language, _), row in zip(cases, identified(spark, model, [content for _, content in cases])):
         assert (row.lang_pred, row.mixture) == (language, [(language, 1)])
         assert 0.99 < row.score <= 1

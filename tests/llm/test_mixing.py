@@ -58,7 +58,8 @@ def test_the_mix_repeats_whole_rows_as_planned(spark, plan):
     docs = documents(spark, corpus())
     mixed = mix_sources(docs, Recipe((1, 2, 3)))
     assert mixed.dtypes == docs.dtypes
-    assert bag(mixed, "doc_id", "source") == Counter((row.doc_id, row.source) for row in plan for _ in range(row.copies))
+    planned = Counter((row.doc_id, row.source) for row in plan for _ in range(row.copies))
+    assert bag(mixed, "doc_id", "source") == planned
 
 
 def test_named_weights_and_a_budget_beyond_all_caps(spark):

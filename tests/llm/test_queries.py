@@ -24,7 +24,8 @@ def sample_docs(sample_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.benchmark_contamination, queries.url_verdicts, queries.repeated_passages, queries.similar_documents]
+    "query",
+    [queries.benchmark_contamination, queries.url_verdicts, queries.repeated_passages, queries.similar_documents],
 )
 def test_query_returns_what_its_sql_states(spark, sample_dir, query):
     database = duckdb.connect()

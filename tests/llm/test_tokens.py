@@ -14,10 +14,11 @@ from pitchframe.llm.addressable import Shard, write_shard
 from pitchframe.llm.encoders import JsonEncoder, tokenizer_file
 from pitchframe.llm.token_counts import count_tokens
 from pitchframe.llm.token_store import TokenStore
-from tests.llm.corpus import bag, documents, odd_rows, text
+from tests.llm.corpus import documents, odd_rows, text
 
 WORD_BPE = "word_bpe_49k.json"
-PIECES = [" ", " ", "  ", "\n", "\t\r", "\u00a0", "word", "Ab", "'s", "'", "12", "...", "e\u0301", "\u0301", "語", "😀", "İ"]
+SPACES = [" ", " ", "  ", "\n", "\t\r", "\u00a0"]
+PIECES = [*SPACES, "word", "Ab", "'s", "'", "12", "...", "e\u0301", "\u0301", "語", "😀", "İ"]
 SPECIAL = ["<|endoftext|>", "<|startoftext|>", "<|endof", "</s>"]
 
 
@@ -108,7 +109,7 @@ def test_stored_ids_come_back_in_the_order_of_the_documents(spark, monkeypatch,
     stored = store.documents().orderBy("start").collect()
     found = [(row.doc_id, tuple(np.frombuffer(row.ids, "<u4").tolist())) for row in stored]
     assert Counter(found) == Counter((doc_id, (*library(WORD_BPE)(content or ""), 2)) for doc_id, content in rows)
-    assert [row.doc_id for row in stored] == sorted((row[0] for row in rows), key=lambda doc_id: (doc_id is None, doc_id))
+    assert [row.doc_id for row in stored] == sorted((row[0] for row in rows), key=lambda key: (key is None, key))
     assert [row.start for row in stored] == np.cumsum([0, *(row.n_tokens for row in stored[:-1])]).tolist()
 
     stream = [token for _, ids in found for token in ids]

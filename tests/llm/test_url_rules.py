@@ -57,7 +57,7 @@ def brute_force(url):
 
 def test_indexed_rules_decide_as_trying_every_rule_would(spark):
     random = Random(6)
-    hosts = ["shop.test", "A.SHOP.test", "myshop.test", "shopxtest", "tie.test", "free-bets.example", "alphabets.example"]
+    hosts = ["shop.test", "A.SHOP.test", "myshop.test", "shopxtest", "tie.test", "my-bets.example", "alphabets.example"]
     paths = ["", "/", "/en/1", "/en/17.html", "/en/2.htmlx", "/a+b/", "/aab/", "/x", "/DE/", "/de/", "/badbanners"]
     endings = ["", "?id=1", "#/en/1", "?to=x://shop.test/en/1", ":80/"]
     urls = [f"http://{random.choice(hosts)}{random.choice(paths)}{random.choice(endings)}" for _ in range(900)]
