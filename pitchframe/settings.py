@@ -102,8 +102,8 @@ class EventRules:
 class ParquetLayout:
     """How output files are written.
 
-    A batch is one file. Only the last batch, while it is less than half full and so still being
-    rewritten, is written as up to `max_parts_per_batch` consecutive parts, which makes small runs quick.
+    A batch is one file. Only the last batch, while it has room and will be rewritten by the next
+    run, is written as up to `max_parts_per_batch` consecutive parts, which makes small runs quick.
     """
 
     row_group_size: int = 250_000
