@@ -48,13 +48,14 @@ class LiveMatchFiles(_FeedJob):
         return stream.where(f"{feed_match_id()} IS NOT NULL")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(preferred_feed_files(batch))
+        lines = parse_lines(placed_lines(batch))
+        arrived = materialize(preferred_feed_files(lines))
         earlier = self._used.read_partitions_of(arrived).where(F.col("batch_id") < batch_id).select("file_name")
         best = preferred_feed_files(arrived.select("file_name").union(earlier))
         winners = Lookup.measure(best.join(earlier, "file_name", "left_anti"))
         if winners.is_empty:
             return
-        parsed = parse_lines(lines_of(placed_lines(batch), winners))
+        parsed = lines_of(lines, winners)
         self._set_aside(parsed, batch_id)
         self._matches.save(good_frames(parsed), self._catalog, delivered=winners.table)
         self._used.replace_partitions(winners.table.withColumn("batch_id", F.lit(batch_id)))
