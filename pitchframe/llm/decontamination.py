@@ -25,8 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.functions.sql import aggregate
-from pitchframe.llm.steps import DOC_ID, ROW_KEY, over_texts, save_step, save_step_observing, whole_rows
+from pitchframe.llm.steps import DOC_ID, ROW_KEY, over_texts, per_key, save_step, save_step_observing, whole_rows
 from pitchframe.llm.words import Words, exact_share, find, keep, lists, ranges, share_of, tally, unpack
 
 # A benchmark is broadcast in blocks of about this many shingles, with one pass over the documents for each.
@@ -66,7 +65,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, width: int = 5, thres
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The `contained_items` of each row: `doc_id`, `contaminated`, `item_ids` and the best `containment`, else 0."""
     matches = _matches(docs, benchmark, width, exact_share(threshold))
-    found = aggregate(matches, ["row_key"], item_ids="sort_array(collect_set(item_id))", best="max(containment)")
+    found = per_key(matches, "row_key", item_ids="sort_array(collect_set(item_id))", best="max(containment)")
     return (
         docs.selectExpr(DOC_ID, f"{ROW_KEY} AS row_key")
         .join(found, "row_key", "left")

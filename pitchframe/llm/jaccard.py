@@ -60,8 +60,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Rows with the same id and text stay once, even if they have no words.
     """
     keepers = _grouped_rows(docs, width, exact_share(threshold)).where("is_keeper").select("row_key")
-    kept = whole_rows(docs, f"{ROW_KEY} AS row_key").join(keepers, "row_key", "left_semi")
-    return one_per_key(kept, "row_key").select("whole.*")
+    distinct = one_per_key(whole_rows(docs, f"{ROW_KEY} AS row_key"), "row_key")
+    return distinct.join(keepers, "row_key", "left_semi").select("whole.*")
 
 
 def _grouped_rows(docs: DataFrame, width: int, share: Fraction) -> DataFrame:

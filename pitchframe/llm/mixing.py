@@ -17,6 +17,10 @@ from pitchframe.functions.sql import aggregate, text_literal, with_columns
 from pitchframe.llm.steps import DOC_ID, ROW_KEY, one_per_key, save_step, save_step_observing, whole_rows
 from pitchframe.operators.lookup import Lookup
 from pitchframe.operators.ordering import number_rows, sum_before, with_segments
+from pitchframe.session import shuffle_partitions
+
+# A row that the input repeats very often is emitted in lots of this size, by many tasks.
+COPIES_PER_LOT = 1_000
 
 _SIZE = r"BIGINT(coalesce(regexp_count(text, r'[^\x20\x09-\x0D]+'), 0))"
 _SOURCE_KEY = "IF(source IS NULL, '1', '0' || source)"
@@ -70,8 +74,14 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Of rows with the same id, text and source, one stands for all.
     """
     taken = aggregate(_planned(docs, recipe).where("copies > 0"), ["row_key"], copies="sum(copies)")
-    chosen = whole_rows(docs, f"{_ROW_KEY} AS row_key").join(taken.hint("shuffle_hash"), "row_key")
-    return one_per_key(chosen, "row_key").selectExpr("whole", "explode(sequence(1L, copies))").select("whole.*")
+    taken, most = save_step_observing(taken, "taken", "coalesce(max(copies), 0)")
+    distinct = one_per_key(whole_rows(docs, f"{_ROW_KEY} AS row_key"), "row_key")
+    chosen = distinct.join(taken.hint("shuffle_hash"), "row_key")
+    if most > COPIES_PER_LOT:
+        lots = chosen.selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_PER_LOT}L)) AS done")
+        spread = lots.repartition(shuffle_partitions(docs.sparkSession), "row_key", "done")
+        chosen = with_columns(spread, copies=f"least(copies - done, {COPIES_PER_LOT})")
+    return chosen.selectExpr("whole", "explode(sequence(1L, copies))").select("whole.*")
 
 
 def _planned(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -83,9 +93,11 @@ def _planned(docs: DataFrame, recipe: Recipe) -> DataFrame:
     expecting = with_columns(
         targeted.drop("source_key"),
         expected="CAST(IF(size = 0, 0, target / source_size) AS DECIMAL(24, 12))",
-        lot=f"xxhash64({recipe.seed}L, row_key)",
+        draw=f"xxhash64({recipe.seed}L, row_key)",
+        origin="spark_partition_id()",
     )
-    source, order = ["source_no"], ["size", "lot", "row_key"]
+    # Only repeated rows tie up to their origin, which spreads them.
+    source, order = ["source_no"], ["size", "draw", "row_key", "origin"]
     summed = sum_before(with_segments(expecting, source, order), source, order, "expected", "earlier")
     offset = f"pmod(xxhash64({recipe.seed}L, source), 1000000000000) * 0.000000000001BD"
     copies = f"BIGINT(floor(earlier + {offset} + expected) - floor(earlier + {offset}))"

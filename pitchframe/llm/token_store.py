@@ -58,8 +58,9 @@ class TokenStore:
             for serial, documents in enumerate(_encoded(batches, shared, shard_tokens)):
                 yield _write(documents, end_id, shards, serial)
 
-        order = F.col("doc_id").asc_nulls_last(), "tie"
-        texts = docs.selectExpr(DOC_ID, f"{TEXT} AS text", f"xxhash64({TEXT}) AS tie")
+        # Only repeated rows tie up to their origin, which spreads them.
+        order = F.col("doc_id").asc_nulls_last(), "tie", "origin"
+        texts = docs.selectExpr(DOC_ID, f"{TEXT} AS text", f"xxhash64({TEXT}) AS tie", "spark_partition_id() AS origin")
         in_order = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
         written = save_step(in_order.mapInArrow(write, "name string, n_docs bigint, n_tokens bigint"), "shards")
         placed = sum_before(with_segments(written, [], ["name"]), [], ["name"], "n_tokens", "start")

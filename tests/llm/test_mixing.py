@@ -62,6 +62,12 @@ def test_the_mix_repeats_whole_rows_as_planned(spark, plan):
     assert bag(mixed, "doc_id", "source") == planned
 
 
+def test_a_flood_of_one_row_is_emitted_in_full_by_several_tasks(spark):
+    mixed = mix_sources(documents(spark, [(1, "same", None, "web")] * 3_100), Recipe((1,), budget=2))
+    per_task = bag(mixed.selectExpr("spark_partition_id() AS task"), "task")
+    assert per_task.total() == 6_200 and len(per_task) > 1
+
+
 def test_named_weights_and_a_budget_beyond_all_caps(spark):
     docs = documents(spark, [(1, "a b", None, "it's"), (2, "c d e", None, None), (3, "f", None, "unnamed")])
     planned = plan_mix(docs, Recipe({"it's": 0.7, None: 0.3}, budget=100, max_repeats=2))
