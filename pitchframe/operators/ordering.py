@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from pitchframe.functions.sql import aggregate, with_columns
+from pitchframe.operators.lookup import Lookup
 from pitchframe.session import materialize
 
 
@@ -77,11 +78,12 @@ def rank_rows(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[s
     """Add 1 plus the number of rows of the group that come strictly earlier; ties share a rank.
 
     `order` lists non-null SQL expressions to sort by, ascending. Tied rows are counted before
-    anything is shuffled, so a tie of any size is ranked as one row.
+    anything is shuffled, so a tie of any size is ranked as one row, and is joined back in pieces.
     """
     sort_values = {f"sort_value_{place}": value for place, value in enumerate(order)}
     tie = [*keys, *sort_values]
     keyed = with_columns(rows, **sort_values)
     ties = with_segments(aggregate(keyed, tie, tied="count(*)"), keys, list(sort_values))
     ranks = sum_before(ties, keys, list(sort_values), "tied", "earlier")
-    return keyed.join(ranks.selectExpr(*tie, f"earlier + 1 AS {name}"), tie).drop(*sort_values)
+    by_tie = Lookup.measure(ranks.selectExpr(*tie, f"earlier + 1 AS {name}"))
+    return by_tie.join_spread(keyed, tie, f"hash({', '.join(rows.columns)}) & 255").drop(*sort_values)
