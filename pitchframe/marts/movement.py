@@ -82,6 +82,13 @@ def band_splits(frames: DataFrame, bands: SpeedBands = SpeedBands()) -> DataFram
 
 def sprints(frames: DataFrame, bands: SpeedBands = SpeedBands(), min_frames: int = SPRINT_MIN_FRAMES) -> DataFrame:
     """Every sustained sprint, with its top speed, its distance and the frames of recovery before it."""
+    runs = sprint_runs(frames, bands, min_frames)
+    recovery = "start_frame - previous.end_frame - 1 AS recovery_frames"
+    return with_previous_run(runs, TRACK_KEY).selectExpr(*runs.columns, recovery)
+
+
+def sprint_runs(frames: DataFrame, bands: SpeedBands = SpeedBands(), min_frames: int = SPRINT_MIN_FRAMES) -> DataFrame:
+    """The runs of at least `min_frames` frames in which a player is sprinting."""
     fast = identified_player_rows(team_lineups(frames)).where(is_sprinting(bands))
     spans = fast.select(*TRACK_KEY, "frame_id", "player_speed").distinct()
     runs = longest_runs(
@@ -94,8 +101,7 @@ def sprints(frames: DataFrame, bands: SpeedBands = SpeedBands(), min_frames: int
         ),
         {"top_speed_mps": "max(top_speed_mps)", "distance_m": "sum(distance_m)"},
     )
-    sustained = with_previous_run(runs.where(f"end_frame + 1L - start_frame >= {min_frames}"), TRACK_KEY)
-    return sustained.selectExpr(*runs.columns, "start_frame - previous.end_frame - 1 AS recovery_frames")
+    return runs.where(f"end_frame + 1L - start_frame >= {min_frames}")
 
 
 def speed_percentiles(frames: DataFrame) -> DataFrame:

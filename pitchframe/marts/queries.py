@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchframe.marts import movement, passing, possession, progression, tags, tuning
+from pitchframe.marts import movement, passing, possession, progression, tags, teams, tuning
+from pitchframe.session import new_work_folder
 from pitchframe.sources.tables import Tables
 
 
@@ -48,6 +49,12 @@ def pass_network_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return passing.centrality(pass_network(spark, data_dir))
 
 
+def build_team_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each club's possession, running and passing from match to match, and read the table back."""
+    tables = Tables(spark, data_dir)
+    return teams.save_team_mart(tables.frames, tables.catalog, new_work_folder(spark, "marts"))
+
+
 def ball_zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each team moves the ball from zone to zone, and where it loses it."""
     tables = Tables(spark, data_dir)

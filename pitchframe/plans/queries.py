@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.sql import aggregate
 from pitchframe.plans import clustering, raw_frames, requests
+from pitchframe.plans.audit import audit
 from pitchframe.plans.curation import curate, recurate
 from pitchframe.plans.processed import ProcessedMatches, count_per_match
 from pitchframe.plans.quality import frame_quality
-from pitchframe.plans.warehouse import Warehouse, plan_batches
+from pitchframe.plans.warehouse import TRACKING_VIEW, Warehouse, plan_batches
 from pitchframe.schemas import MATCH, RAW_FRAME_KEY
-from pitchframe.session import new_work_folder
+from pitchframe.session import materialize, new_work_folder
 from pitchframe.settings import ANALYST, CLUB_SETTINGS_FILE, LEAN, ROW_HELPERS_ONLY, Settings, load_settings
 from pitchframe.sources import discovery, feeds, runlog
 from pitchframe.sources.exports import read_exports
 from pitchframe.sources.parquet import save_new
+from pitchframe.sources.reports import report
 from pitchframe.sources.tables import Tables
 
 
@@ -104,6 +106,45 @@ def replace_redelivered_matches(spark: SparkSession, data_dir: str) -> DataFrame
     return stored.redeliver(delivery, tables.catalog)
 
 
+def keep_warehouse_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all frames, then the requested matches and teams, then the JSON feeds, into one export folder.
+
+    Each load replaces the matches that it has rows for, whole, and the first two compact. Returns what
+    the view `tracking` holds of each match and team after each load.
+    """
+    tables = Tables(spark, data_dir)
+    catalog = tables.catalog.load()
+    folder = new_work_folder(spark, "warehouse")
+    report_dir = f"{folder}/reports"
+
+    def load(number: int, rows: DataFrame, compact: bool) -> DataFrame:
+        warehouse = Warehouse(spark, folder, ANALYST)
+        warehouse.processed.save_curated(rows)
+        if compact:
+            warehouse.compact()
+        warehouse.read()
+        counts = count_per_match(spark.table(TRACKING_VIEW), "team")
+        return materialize(counts.selectExpr(f"{number} AS load_no", "* EXCEPT (event_rows)"))
+
+    full = load(1, curate(tables.frames, catalog, ANALYST, in_order=True), compact=True)
+
+    asked = tables.read("run_requests")
+    requested = requests.curate_requests(asked, tables.source_listing, tables.frames, catalog, ANALYST, report_dir)
+    partial = load(2, requested, compact=True)
+
+    lines = feeds.parse_lines(feeds.preferred_lines(tables.read("feed_lines")))
+    report(feeds.bad_lines(lines), report_dir, "bad_lines")
+    single = load(3, curate(feeds.good_frames(lines), catalog, ANALYST, in_order=True), compact=False)
+    return full.union(partial).union(single)
+
+
+def audit_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the analyst's table, then count the rows and frames of each match that fail each of its tests."""
+    tables = Tables(spark, data_dir)
+    catalog = tables.catalog.load()
+    return audit(save_new(curate(tables.frames, catalog, ANALYST), new_work_folder(spark, "curated")), catalog)
+
+
 def log_curation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all matches as a logged run, and read its closing records back from the grown log."""
     tables = Tables(spark, data_dir)
