@@ -10,6 +10,7 @@ from dataclasses import MISSING, fields
 from pyspark.sql import DataFrame
 
 from pitchframe.analysis.publish import publish
+from pitchframe.plans.audit import audit
 from pitchframe.plans.clustering import recluster
 from pitchframe.plans.curation import with_possession
 from pitchframe.plans.folder import FolderCuration
@@ -53,6 +54,12 @@ def _recluster(job: FolderCuration, args: Namespace) -> DataFrame:
     return recluster(job.warehouse().processed)
 
 
+def _audit(job: FolderCuration, args: Namespace) -> DataFrame:
+    """Test the curated data, and list the tests that fail in each match."""
+    outcomes = audit(job.warehouse(args.output_name).read(), job.catalog())
+    return outcomes.where("failed_rows > 0").orderBy(MATCH, "test_name")
+
+
 def _analyse(job: FolderCuration, args: Namespace) -> DataFrame:
     """Publish the nine analyses of the curated data, or run SQL on the view `tracking`."""
     rows = job.warehouse(args.output_name).read()
@@ -89,7 +96,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="pitchframe", description="Curate and analyse football tracking data.")
     commands = parser.add_subparsers(required=True)
     parsers = {}
-    for command in (_curate, _repair, _recluster, _analyse, _replay, _log):
+    for command in (_curate, _repair, _recluster, _audit, _analyse, _replay, _log):
         parsers[command] = commands.add_parser(command.__name__.lstrip("_"), parents=[shared], help=command.__doc__)
         parsers[command].set_defaults(command=command)
 

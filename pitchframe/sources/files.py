@@ -155,20 +155,25 @@ def list_names(spark: SparkSession, root: str, kind: arrow_fs.FileType = arrow_f
     return spark.range(1, numPartitions=1).mapInArrow(walk, from_arrow_schema(_ENTRY))
 
 
-def list_files(spark: SparkSession, root: str, accepts: SchemaTest | None = None, where: str = "true") -> DataFrame:
-    """The `list_names` for which `where` holds, with what the ends of those ending in `.parquet` hold.
+def list_files(spark: SparkSession, root: str, accepts: SchemaTest | None = None) -> DataFrame:
+    """The files in `root`, `with_footers`."""
+    return with_footers(list_names(spark, root), root, accepts)
+
+
+def with_footers(names: DataFrame, root: str, accepts: SchemaTest | None = None) -> DataFrame:
+    """Some of the `list_names` of `root`, with what the ends of those ending in `.parquet` hold.
 
     These get their first and last four bytes and, if the footer can be read and has a schema
     that `accepts` allows, their row count, schema and note.
     """
-    location = locate(spark, root)
+    location = locate(names.sparkSession, root)
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = location.open()
         entries = (entry for batch in batches for entry in batch.to_pylist())
         return _in_lots((entry | _read_footer(system, path, entry, accepts) for entry in entries), _LISTING)
 
-    return _spread(list_names(spark, root).where(where)).mapInArrow(inspect, from_arrow_schema(_LISTING))
+    return _spread(names).mapInArrow(inspect, from_arrow_schema(_LISTING))
 
 
 def list_subfolders(spark: SparkSession, root: str, names: DataFrame | None = None, footers: bool = True) -> DataFrame:

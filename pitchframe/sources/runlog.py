@@ -18,7 +18,7 @@ from pitchframe.sources.files import exists
 LOG_VIEW = "performance_logs"
 DEFAULT_ORDER = ("logged_at_utc", f"coalesce({MATCH}, -1)", "task")
 
-# Ends the `duration_text` of a record whose duration wasn't measured, but is its share of a job by rows.
+# Ends the `duration_text` of a record whose duration wasn't measured, but is its share of a job for many matches.
 SHARE_REMARK = " (share)"
 
 _JSON_OPTIONS = {
@@ -74,7 +74,7 @@ class RunLog:
 
     @contextmanager
     def timing(self, scope: str, task: str, **fields: object) -> Iterator[dict[str, object]]:
-        """Measure a task and note its record, whose fields it may add to. A failure is logged at once."""
+        """Measure a task and `add` it, with arguments that the task may change. A failure is logged at once."""
         started = perf_counter()
         try:
             yield fields
@@ -86,19 +86,17 @@ class RunLog:
             raise
         self.add(scope, task, perf_counter() - started, **fields)
 
-    def add(
-        self, scope: str, task: str, seconds: float | None, subjects: DataFrame | None = None, **fields: object
-    ) -> None:
+    def add(self, scope: str, task: str, seconds: float, subjects: DataFrame | None = None, **fields: object) -> None:
         """Note one record, or one for each row of `subjects`, whose columns fill log fields.
 
-        Spark works on all matches at once, so none has a duration of its own. Its record has either
-        none, or the `share` of `seconds` that a column of `subjects` gives, and its text then says so.
+        Spark works on all matches at once, so none has a duration of its own. Its record has
+        the `share` of `seconds` that a column of `subjects` gives, and its text then says so.
         """
         rows = self._spark.range(1, numPartitions=1) if subjects is None else subjects
-        duration, remark = "DOUBLE(NULL)" if seconds is None else f"{float(seconds)}D", ""
+        duration, remark = f"{float(seconds)}D", ""
         if "share" in rows.columns:
             duration, remark = f"{duration} * share", SHARE_REMARK
-        text = f"IF({duration} IS NULL, NULL, format_string('%.2fs{remark}', {duration}))"
+        text = f"format_string('%.2fs{remark}', {duration})"
         constants = {"logged_at_utc": datetime.now(UTC), "task_scope": scope, "task": task, "status": "success"}
         values = {name: text_literal(str(value)) for name, value in (self._shared | constants | fields).items()}
         values |= {"duration_seconds": f"round({duration}, 4)", "duration_text": text}

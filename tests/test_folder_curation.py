@@ -8,10 +8,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from pitchframe import ANALYST, FolderCuration
 from pitchframe.cli import main
+from pitchframe.functions.sql import with_columns
 from pitchframe.monitoring.costs import cost_model, unfinished_runs
+from pitchframe.plans.curation import curate
 from pitchframe.plans.folder import curate_feed_folder
 from pitchframe.plans.processed import ProcessedMatches
 from pitchframe.settings import ParquetLayout
@@ -93,7 +96,44 @@ def test_rows_are_returned_sorted_when_not_saving(root, job, monkeypatch):
     assert rows_by_match(rows) == {1: 2, 3: 3, 4: 1}
     assert is_sorted(rows.collect(), job.settings.sort_columns)
     assert not file_stamps(root / "out")
-    assert column(job.query_log().where("endswith(task, '_total')"), "status") == ["planned"]
+    totals = job.query_log().where("match_ids_csv IS NOT NULL").select("task", "match_ids_csv", "rows", "status")
+    assert totals.collect() == [("batch_total", "4,1,3", 6, "success"), ("multi_match_total", "4,1,3", 6, "success")]
+
+
+def test_a_run_that_does_not_save_accounts_for_every_match_and_batch(root, folders, job):
+    write_feed(folders["tracking_dir"] / "10.jsonl", ["feed paused"])
+    job.settings = replace(job.settings, parquet=ParquetLayout(target_compacted_file_size_mb=0.001))
+    job.run(save=False)
+    assert [path.name for path in (root / "out").iterdir()] == ["performance_log"]
+
+    log = job.query_log()
+    assert dict(log.where("task = 'match_total'").select("opta_match_id", "rows").collect()) == ROWS_BY_MATCH | {10: 0}
+    batches = log.where("task = 'batch_total'").select("batch_index", "match_count", "match_ids_csv", "rows")
+    assert sorted(batches.collect()) == [(1, 1, "1", 4), (2, 1, "2", 2), (3, 4, "3,4,5,10", 8)]
+    failures = log.where("status <> 'success'").select("task", "opta_match_id")
+    assert failures.collect() == [("resolve_tracking_source", 5)]
+
+    measured = column(log.where("NOT endswith(duration_text, '(share)')"), "task")
+    assert measured == ["discover_match_files", "build_compaction_batches", "multi_match_total"]
+    seconds = dict(log.groupBy("task").sum("duration_seconds").collect())
+    assert 0 < seconds["load_match_metadata"] < seconds["match_total"] < seconds["multi_match_total"]
+    assert seconds["batch_total"] == pytest.approx(seconds["match_total"], abs=0.5)
+
+
+def test_a_run_that_does_not_save_computes_every_column_before_it_logs_success(job, monkeypatch):
+    def faulty(*arguments, **options):
+        failure = "IF(frame_id = 500, raise_error('no zone for this frame'), pitch_zone)"
+        return with_columns(curate(*arguments, **options), pitch_zone=failure)
+
+    monkeypatch.setattr("pitchframe.plans.unsaved.curate", faulty)
+    with pytest.raises(PySparkException, match="no zone for this frame"):
+        job.run(1, save=False)
+    assert column(job.query_log().where("endswith(task, '_total')"), "status") == ["failed"]
+
+
+def test_a_list_of_unreadable_matches_gives_no_rows_when_not_saving(job):
+    assert job.run([5], save=False).isEmpty()
+    assert column(job.query_log().where("endswith(task, '_total')"), "rows") == [0, 0]
 
 
 def test_a_single_match_is_saved_but_not_compacted(root, job):
@@ -242,6 +282,9 @@ def test_command_line(spark, folders, capsys, monkeypatch):
     assert "tracking_compacted_batch_001.parquet" in run("curate", "1", "2")
     assert "NOR - SOU" in run("analyse", "--sql", "SELECT DISTINCT fixture FROM tracking")
     assert "multi_match_total" in run("log")
+    assert "missing_metadata" not in run("audit")
+    run("curate", "4")
+    assert "missing_metadata" in run("audit")
     with pytest.raises(SystemExit):
         run("curate", "match one")
     assert "neither a match id" in capsys.readouterr().err
