@@ -155,9 +155,9 @@ def list_names(spark: SparkSession, root: str, kind: arrow_fs.FileType = arrow_f
     return spark.range(1, numPartitions=1).mapInArrow(walk, from_arrow_schema(_ENTRY))
 
 
-def list_files(spark: SparkSession, root: str, accepts: SchemaTest | None = None) -> DataFrame:
+def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The files in `root`, `with_footers`."""
-    return with_footers(list_names(spark, root), root, accepts)
+    return with_footers(list_names(spark, root), root)
 
 
 def with_footers(names: DataFrame, root: str, accepts: SchemaTest | None = None) -> DataFrame:
@@ -216,10 +216,11 @@ def _entry(info: arrow_fs.FileInfo, folder: str = "") -> dict:
 
 def _read_footer(system: arrow_fs.FileSystem, root: str, entry: dict, accepts: SchemaTest | None = None) -> dict:
     """What the ends of a Parquet file hold. A failure to read fails the task, and is never taken for damage."""
-    size = entry["size_bytes"]
-    if not entry["file_name"].endswith(".parquet") or size < 2 * _MAGIC_BYTES:
+    if not entry["file_name"].endswith(".parquet"):
         return {}
     with system.open_input_file(posixpath.join(root, entry["folder"], entry["file_name"])) as file:
+        if (size := file.size()) < 2 * _MAGIC_BYTES:
+            return {}
         ending = file.read_at(2 * _MAGIC_BYTES, size - 2 * _MAGIC_BYTES)
         ends = {"head_bytes": file.read_at(_MAGIC_BYTES, 0), "tail_bytes": ending[_MAGIC_BYTES:]}
         footer_size = int.from_bytes(ending[:_MAGIC_BYTES], "little") + len(ending)

@@ -3,6 +3,7 @@
 import json
 import os
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pitchframe.plans.folder import curate_feed_folder
 from pitchframe.plans.processed import ProcessedMatches
 from pitchframe.settings import ParquetLayout
 from pitchframe.sources import files
-from tests.support.builders import catalog_of, column, document, file_stamps, frame, player, write_feed
+from tests.support.builders import catalog_of, column, document, file_stamps, frame, player, table, write_feed
 from tests.support.compare import assert_same_rows, is_sorted
 
 ROWS_BY_MATCH = {1: 4, 2: 2, 3: 6, 4: 2}
@@ -131,6 +132,16 @@ def test_a_run_that_does_not_save_computes_every_column_before_it_logs_success(j
     assert column(job.query_log().where("endswith(task, '_total')"), "status") == ["failed"]
 
 
+def test_an_inventory_decides_which_matches_there_are_and_how_they_are_batched(spark, folders):
+    sizes = {"g1.parquet": 200_000_000, "2.parquet": 100_000_000, "g4.ndjson": 1, "5.parquet": 300_000_000}
+    listed = [(name, size, datetime(2020, 1, 1)) for name, size in sizes.items()]
+    inventory = table(spark, listed, "file_name string, size_bytes bigint, modified_at timestamp")
+    job = FolderCuration(spark, **folders, inventory=inventory)
+    job.run(save=False)
+    batches = job.query_log().where("task = 'batch_total'").select("match_ids_csv", "rows")
+    assert sorted(batches.collect()) == [("1,2", 6), ("4", 2), ("5", 0)]
+
+
 def test_a_list_of_unreadable_matches_gives_no_rows_when_not_saving(job):
     assert job.run([5], save=False).isEmpty()
     assert column(job.query_log().where("endswith(task, '_total')"), "rows") == [0, 0]
