@@ -5,7 +5,8 @@ SELECT opta_match_id, test_name, count(*) AS checked_rows, count(*) FILTER (fail
 FROM (
     SELECT c.opta_match_id, period, frame_id,
            identity IS NULL AS unidentified_player,
-           count(identity) OVER (PARTITION BY c.opta_match_id, period, c.team, frame_id, identity) > 1 AS repeated_grain,
+           count(identity) OVER (PARTITION BY c.opta_match_id, period, c.team, frame_id, identity) > 1
+               AS repeated_grain,
            m.opta_match_id IS NULL AS missing_metadata,
            c.opta_player_id IS NOT NULL AND p.opta_player_id IS NULL AS unlisted_player,
            p.team <> c.team AS wrong_team,
