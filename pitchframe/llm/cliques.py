@@ -1,0 +1,68 @@
+"""Large groups of shingle sets that are proved to be all similar to each other, without comparing any two.
+
+Take any set C of shingles, the *core*. Two sets that hold a and b of these share at least a + b - |C| shingles,
+and sets of sizes m and n reach the similarity t if they share (m + n) * t / (1 + t). So all sets with
+
+    2 * held - |C| >= 2 * size * t / (1 + t)
+
+are similar to each other: they are a *clique*. This holds for every core; a poor one only gives a smaller clique.
+Cores are sought where a search would be costly, in *crowds*: many sets that have even their rarest shingles in common.
+"""
+
+from __future__ import annotations
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+
+from pitchframe.functions.sql import aggregate
+from pitchframe.llm.steps import per_key, save_step, save_step_observing
+from pitchframe.sources.parquet import no_rows
+
+# A shingle is crowded if it is among the rarest ones of more sets than this.
+CROWDED_SETS = 1_000
+
+
+def find_cliques(sets: DataFrame, prefixes: DataFrame, share: Fraction) -> DataFrame:
+    """For each `node` in a clique: the `clique`, which is its smallest node, and the `partners` that it has there.
+
+    `sets` has each node's `shingles` and number of `copies`, and `prefixes` its `rarest` shingles.
+    Partners are all copies of the clique's other sets.
+    """
+    postings = prefixes.selectExpr("node", "explode(rarest) AS shingle")
+    crowded = aggregate(postings, ["shingle"], holders="count(*)").where(f"holders > {CROWDED_SETS}")
+    crowded, count = save_step_observing(crowded, "crowded", "count(*)")
+    if not count:
+        return no_rows(sets.sparkSession, "node bigint, clique bigint, partners bigint")
+
+    close = save_step(_close_to_core(sets, _crowds(postings.join(crowded, "shingle")), share), "cliques")
+    totals = per_key(close, "crowd", clique="min(node)", all_copies="sum(copies)")
+    return close.join(totals, "crowd").selectExpr("node", "clique", "all_copies - copies AS partners")
+
+
+def _crowds(postings: DataFrame) -> DataFrame:
+    """The `crowd` of each `node`: the busiest shingle of any set with which it has a crowded one in common.
+
+    Looking at the other sets keeps a crowd together even though some of its sets lack that shingle.
+    """
+    own = aggregate(postings, ["node"], busiest="max(struct(holders, shingle))", listed="collect_list(shingle)")
+    listed = save_step(own, "busiest").selectExpr("node", "busiest", "explode(listed) AS shingle")
+    heard = listed.drop("busiest").join(per_key(listed, "shingle", busiest="max(busiest)"), "shingle")
+    return save_step(aggregate(heard, ["node"], crowd="max(busiest).shingle"), "crowds")
+
+
+def _close_to_core(sets: DataFrame, crowds: DataFrame, share: Fraction) -> DataFrame:
+    """The sets that hold enough of their crowd's core.
+
+    The core is the shingles that most of the crowd has, so it is at most twice as large as the average set.
+    """
+    members = sets.select("node", "copies", "shingles").join(crowds, "node")
+    postings = members.selectExpr("crowd", "node", "copies", "size(shingles) AS size", "explode(shingles) AS shingle")
+    common = aggregate(postings, ["crowd", "shingle"], holders="count(*)").where(f"2 * holders > {CROWDED_SETS}")
+    core = common.join(aggregate(crowds, ["crowd"], members="count(*)"), "crowd").where("2 * holders > members")
+    core = save_step(core.selectExpr("crowd", "shingle", "count(*) OVER (PARTITION BY crowd) AS core_size"), "cores")
+
+    described = ["crowd", "node", "copies", "size", "core_size"]
+    counted = aggregate(postings.join(core, ["crowd", "shingle"]), described, held="count(*)")
+    is_close = f"(2 * held - core_size) * {share.numerator + share.denominator}L >= size * {2 * share.numerator}L"
+    return counted.where(is_close).select("crowd", "node", "copies")

@@ -5,12 +5,13 @@ inverted lists, so the join is one T-occurrence search per set:
 
 1. A document with more than n - T shingles that nobody else has cannot reach T, and is done.
 2. Equal sets among the rest become one set with a number of copies.
-3. Sets are ordered so that similar ones are close, and cut into index segments of bounded size.
-4. A set visits its own segment, and each earlier one that shares one of its n - T + 1 shortest lists.
-5. There DivideSkip finds the sets that reach T. Links are counted and reduced to a forest on the spot.
+3. In a flood of near copies, the links within `cliques` follow from a bound and are only counted.
+4. Sets are ordered so that similar ones are close, cliques first, and cut into index segments of bounded size.
+5. A set visits each segment in which an earlier one, not of its clique, shares one of its n - T + 1 shortest lists.
+6. There DivideSkip finds the sets that reach T. Links are counted and reduced to a forest on the spot.
 
-Near copies are compared with each other, so a group of m different ones costs m * m / 64 page steps.
-These are spread over tiles, and the pairs are never shuffled.
+A clique thus costs time in proportion to its size. A set that resembles m others but is in no clique with them
+costs m / 64 page steps. These are spread over tiles, and the pairs are never shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.sql import aggregate
+from pitchframe.llm.cliques import find_cliques
 from pitchframe.llm.components import connect
 from pitchframe.llm.divide_skip import InvertedLists
 from pitchframe.llm.steps import DOC_ID, ROW_KEY, one_per_key, over_texts, per_key, save_step, whole_rows
@@ -72,7 +74,10 @@ def _grouped_rows(docs: DataFrame, width: int, share: Fraction) -> DataFrame:
     )
     sets = save_step(distinct.selectExpr("*", "monotonically_increasing_id() AS node"), "sets")
 
-    found = save_step(_search(sets, _segmented(sets, share), share), "links")
+    prefixes = _prefixes(sets, share)
+    cliques = find_cliques(sets, prefixes, share)
+    searched = _search(sets, _segmented(prefixes, cliques), share)
+    found = save_step(searched.unionByName(cliques.withColumnRenamed("clique", "tied")), "links")
     roots = connect(found.where("node <> tied").selectExpr("greatest(node, tied) AS high", "least(node, tied) AS low"))
     placed = sets.drop("shingles").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = (
@@ -125,11 +130,11 @@ def _screened(docs: DataFrame, width: int, share: Fraction) -> DataFrame:
     )
 
 
-def _segmented(sets: DataFrame, share: Fraction) -> DataFrame:
-    """The sets that share T shingles with others, each with its `segment` and its `rarest` shared shingles.
+def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
+    """The sets that share T shingles with others, each with its `rarest`, `commonest` and `smallest` shared shingles.
 
     Shingles are ordered by the length of their lists. Two similar sets have a common shingle among the
-    first n - T + 1 of both. Sets are ordered by their most common shingle, then by the smallest shared one.
+    first n - T + 1 of both.
     """
     postings = sets.selectExpr("node", "size(shingles) AS n_shingles", "explode(shingles) AS shingle")
     shared = postings.join(per_key(postings, "shingle", having="holders > 1", holders="count(*)"), "shingle")
@@ -142,34 +147,53 @@ def _segmented(sets: DataFrame, share: Fraction) -> DataFrame:
         "element_at(listed, -1).shingle AS commonest",
         "array_min(listed.shingle) AS smallest",
     )
-    order = ["commonest", "smallest", "node"]
-    placed = sum_before(with_segments(save_step(hopeful, "prefixes"), [], order), [], order, "weight", "position")
+    return save_step(hopeful, "prefixes")
+
+
+def _segmented(prefixes: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each set with its `position` and `segment` in the index, and the `horizon` before which it has to search.
+
+    That is its own position, or the one at which its clique begins.
+    """
+    marked = prefixes.join(cliques.drop("partners"), "node", "left").selectExpr("*", "clique IS NULL AS is_loose")
+    order = ["is_loose", "clique", "commonest", "smallest", "node"]
+    placed = sum_before(with_segments(marked, [], order), [], order, "weight", "position")
     segment = f"position div {SEGMENT_SHINGLES} AS segment"
-    return save_step(placed.selectExpr("node", "weight", "rarest", "position", segment), "segments")
+    placed = save_step(placed.selectExpr("node", "clique", "weight", "rarest", "position", segment), "segments")
+
+    loose, tight = placed.where("clique IS NULL"), placed.where("clique IS NOT NULL")
+    tight = tight.join(per_key(tight, "clique", horizon="min(position)"), "clique")
+    return loose.selectExpr("*", "position AS horizon").unionByName(tight)
+
+
+def _routes(segmented: DataFrame) -> DataFrame:
+    """The segments that each set has to visit. They are worked out once for all horizons in one `home` segment."""
+    postings = segmented.selectExpr("*", f"horizon div {SEGMENT_SHINGLES} AS home", "explode(rarest) AS shingle")
+    directory = aggregate(postings, ["shingle", "segment"], earliest="min(position)")
+    ways = postings.select("shingle", "home").distinct().join(directory, "shingle").where("segment <= home")
+    visits = postings.drop("segment").join(ways, ["shingle", "home"]).where("earliest < horizon")
+    return visits.selectExpr("node AS query_id", "segment", "weight").distinct()
 
 
 def _search(sets: DataFrame, segmented: DataFrame, share: Fraction) -> DataFrame:
     """For sets with links in a tile: the `node`, its number of `partners` there, and one it is `tied` to."""
-    prefixes = segmented.selectExpr("node AS query_id", "weight", "segment AS home", "explode(rarest) AS shingle")
-    directory = prefixes.selectExpr("shingle", "home AS segment").distinct()
-    visits = prefixes.join(directory, "shingle").where("segment < home").select("query_id", "segment", "weight")
-    routes = visits.distinct().union(segmented.select("node", "segment", "weight"))
 
     def search(members: pa.Table, queries: pa.Table) -> pa.Table:
         return _link(members.sort_by("position"), queries, share)
 
-    members = sets.select("node", "copies", "shingles").join(segmented.select("node", "position", "segment"), "node")
-    queries = members.selectExpr("node AS query_id", "copies", "shingles", "position")
+    places = segmented.select("node", "position", "horizon", "segment")
+    members = sets.select("node", "copies", "shingles").join(places, "node")
+    queries = members.selectExpr("node AS query_id", "copies", "shingles", "horizon")
     schema = "node bigint, partners bigint, tied bigint"
-    return search_in_tiles(members, queries, routes, 2 * SEGMENT_SHINGLES, search, schema)
+    return search_in_tiles(members, queries, _routes(segmented), 2 * SEGMENT_SHINGLES, search, schema)
 
 
 def _link(members: pa.Table, queries: pa.Table, share: Fraction) -> pa.Table:
-    """Link each query with the similar members that come before it, so that every pair is met once."""
+    """Link each query with the similar members before its horizon, so that every pair is met once."""
     offsets, shingles = unpack(members["shingles"])
     index, sizes = InvertedLists(offsets, shingles), np.diff(offsets)
     query_offsets, query_shingles = unpack(queries["shingles"])
-    earlier = np.searchsorted(members["position"].to_numpy(), queries["position"].to_numpy())
+    earlier = np.searchsorted(members["position"].to_numpy(), queries["horizon"].to_numpy())
 
     nodes = np.concatenate([members["node"].to_numpy(), queries["query_id"].to_numpy()])
     copies = np.concatenate([members["copies"].to_numpy(), queries["copies"].to_numpy()])

@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from pitchframe.llm import jaccard
+from pitchframe.llm import cliques, jaccard
 from pitchframe.llm.components import connect
 from pitchframe.llm.divide_skip import InvertedLists
 from pitchframe.llm.words import offsets_of
@@ -45,13 +45,28 @@ def corpus():
     return [*enumerate(texts), *odd_rows()]
 
 
-@pytest.mark.parametrize(("segment_shingles", "width", "percent"), [(250_000, 4, 85), (5_000, 5, 80)])
-def test_groups_and_links_equal_brute_force(spark, monkeypatch, segment_shingles, width, percent):
+@pytest.mark.parametrize(
+    ("segment_shingles", "crowded", "width", "percent"), [(250_000, 1_000, 4, 85), (5_000, 10, 5, 80), (900, 1, 4, 85)]
+)
+def test_groups_and_links_equal_brute_force(spark, monkeypatch, segment_shingles, crowded, width, percent):
     monkeypatch.setattr(jaccard, "SEGMENT_SHINGLES", segment_shingles)
+    monkeypatch.setattr(cliques, "CROWDED_SETS", crowded)
     found = jaccard.similarity_groups(documents(spark, corpus()), width, percent / 100)
     assert bag(found, "doc_id", "n_shingles", "component_id", "n_links") == brute_force(corpus(), width, percent)
 
 
+def test_only_the_straggler_of_a_flood_of_near_copies_is_searched(spark, monkeypatch):
+    visits, search = [], jaccard.search_in_tiles
+    monkeypatch.setattr(jaccard, "search_in_tiles", lambda *given: visits.append(given[2]) or search(*given))
+    monkeypatch.setattr(jaccard, "SEGMENT_SHINGLES", 30_000)
+    base = prose("flood", 200)
+    flood = [[*base[: number % 200], f"edit{number}", *base[number % 200 + 1 :]] for number in range(3_000)]
+    texts = [" ".join(words) for words in (*flood, flood[0], base[22:], base[60:])]
+    found = jaccard.similarity_groups(documents(spark, enumerate(texts)))
+    assert bag(found, "component_id", "n_links") == {(0, 3_001): 3_002, (3_002, 0): 1}
+    assert len(bag(visits[0], "query_id")) == 1
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = prose("kept", 200)
     rows = [(5, " ".join(words)), (3, " ".join(words[2:])), (None, " ".join(words[1:])), *odd_rows()]
