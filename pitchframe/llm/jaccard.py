@@ -5,12 +5,12 @@ inverted lists, so the join is one T-occurrence search per set:
 
 1. A document with more than n - T shingles that nobody else has cannot reach T, and is done.
 2. Equal sets among the rest become one set with a number of copies.
-3. In a flood of near copies, the links within `cliques` follow from a bound and are only counted.
-4. Sets are ordered so that similar ones are close, cliques first, and cut into index segments of bounded size.
-5. A set visits each segment in which an earlier one, not of its clique, shares one of its n - T + 1 shortest lists.
+3. In floods of near copies, `crowds` finds clusters whose inner links need no search.
+4. Sets are ordered so that similar ones are close, clusters first, and cut into index segments of bounded size.
+5. A set visits each segment in which an earlier one, not of its cluster, shares one of its n - T + 1 shortest lists.
 6. There DivideSkip finds the sets that reach T. Links are counted and reduced to a forest on the spot.
 
-A clique thus costs time in proportion to its size. A set that resembles m others but is in no clique with them
+A cluster thus costs time in proportion to its size. A set that resembles m others but is in no cluster with them
 costs m / 64 page steps. These are spread over tiles, and the pairs are never shuffled.
 """
 
@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.sql import aggregate
-from pitchframe.llm.cliques import find_cliques
 from pitchframe.llm.components import connect
+from pitchframe.llm.crowds import Proof, clique, find_clusters, star
 from pitchframe.llm.divide_skip import InvertedLists
 from pitchframe.llm.steps import DOC_ID, ROW_KEY, one_per_key, over_texts, per_key, save_step, whole_rows
 from pitchframe.llm.tiles import search_in_tiles
@@ -53,7 +53,8 @@ def similarity_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
     texts have an empty set and no links. `component_id` is the smallest id that links lead to, the
     row's own included, and is null only if all of these are.
     """
-    return _grouped_rows(docs, width, exact_share(threshold)).select("doc_id", "n_shingles", "component_id", "n_links")
+    grouped = _grouped_rows(docs, width, exact_share(threshold), clique)
+    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -61,12 +62,13 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Rows with the same id and text stay once, even if they have no words.
     """
-    keepers = _grouped_rows(docs, width, exact_share(threshold)).where("is_keeper").select("row_key")
+    keepers = _grouped_rows(docs, width, exact_share(threshold), star).where("is_keeper").select("row_key")
     distinct = one_per_key(whole_rows(docs, f"{ROW_KEY} AS row_key"), "row_key")
     return distinct.join(keepers, "row_key", "left_semi").select("whole.*")
 
 
-def _grouped_rows(docs: DataFrame, width: int, share: Fraction) -> DataFrame:
+def _grouped_rows(docs: DataFrame, width: int, share: Fraction, proof: Proof) -> DataFrame:
+    """Each row's group, and whether it `is_keeper`. `n_links` counts all rows of a cluster as linked."""
     rows = save_step(_screened(docs, width, share), "shingled")
     first = "min(struct(doc_id IS NULL AS lacks_id, doc_id, row_key))"
     distinct = aggregate(
@@ -75,9 +77,9 @@ def _grouped_rows(docs: DataFrame, width: int, share: Fraction) -> DataFrame:
     sets = save_step(distinct.selectExpr("*", "monotonically_increasing_id() AS node"), "sets")
 
     prefixes = _prefixes(sets, share)
-    cliques = find_cliques(sets, prefixes, share)
-    searched = _search(sets, _segmented(prefixes, cliques), share)
-    found = save_step(searched.unionByName(cliques.withColumnRenamed("clique", "tied")), "links")
+    clusters = find_clusters(sets, prefixes, share, proof)
+    searched = _search(sets, _segmented(prefixes, clusters), share)
+    found = save_step(searched.unionByName(clusters.withColumnRenamed("cluster", "tied")), "links")
     roots = connect(found.where("node <> tied").selectExpr("greatest(node, tied) AS high", "least(node, tied) AS low"))
     placed = sets.drop("shingles").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = (
@@ -150,19 +152,19 @@ def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
     return save_step(hopeful, "prefixes")
 
 
-def _segmented(prefixes: DataFrame, cliques: DataFrame) -> DataFrame:
+def _segmented(prefixes: DataFrame, clusters: DataFrame) -> DataFrame:
     """Each set with its `position` and `segment` in the index, and the `horizon` before which it has to search.
 
-    That is its own position, or the one at which its clique begins.
+    That is its own position, or the one at which its cluster begins.
     """
-    marked = prefixes.join(cliques.drop("partners"), "node", "left").selectExpr("*", "clique IS NULL AS is_loose")
-    order = ["is_loose", "clique", "commonest", "smallest", "node"]
+    marked = prefixes.join(clusters.drop("partners"), "node", "left").selectExpr("*", "cluster IS NULL AS is_loose")
+    order = ["is_loose", "cluster", "commonest", "smallest", "node"]
     placed = sum_before(with_segments(marked, [], order), [], order, "weight", "position")
     segment = f"position div {SEGMENT_SHINGLES} AS segment"
-    placed = save_step(placed.selectExpr("node", "clique", "weight", "rarest", "position", segment), "segments")
+    placed = save_step(placed.selectExpr("node", "cluster", "weight", "rarest", "position", segment), "segments")
 
-    loose, tight = placed.where("clique IS NULL"), placed.where("clique IS NOT NULL")
-    tight = tight.join(per_key(tight, "clique", horizon="min(position)"), "clique")
+    loose, tight = placed.where("cluster IS NULL"), placed.where("cluster IS NOT NULL")
+    tight = tight.join(per_key(tight, "cluster", horizon="min(position)"), "cluster")
     return loose.selectExpr("*", "position AS horizon").unionByName(tight)
 
 

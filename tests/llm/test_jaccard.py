@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from pitchframe.llm import cliques, jaccard
+from pitchframe.llm import crowds, jaccard
 from pitchframe.llm.components import connect
 from pitchframe.llm.divide_skip import InvertedLists
 from pitchframe.llm.words import offsets_of
@@ -50,21 +50,50 @@ def corpus():
 )
 def test_groups_and_links_equal_brute_force(spark, monkeypatch, segment_shingles, crowded, width, percent):
     monkeypatch.setattr(jaccard, "SEGMENT_SHINGLES", segment_shingles)
-    monkeypatch.setattr(cliques, "CROWDED_SETS", crowded)
+    monkeypatch.setattr(crowds, "CROWDED_SETS", crowded)
     found = jaccard.similarity_groups(documents(spark, corpus()), width, percent / 100)
     assert bag(found, "doc_id", "n_shingles", "component_id", "n_links") == brute_force(corpus(), width, percent)
 
 
-def test_only_the_straggler_of_a_flood_of_near_copies_is_searched(spark, monkeypatch):
-    visits, search = [], jaccard.search_in_tiles
-    monkeypatch.setattr(jaccard, "search_in_tiles", lambda *given: visits.append(given[2]) or search(*given))
-    monkeypatch.setattr(jaccard, "SEGMENT_SHINGLES", 30_000)
+def test_the_rows_that_stay_of_crowds_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SEGMENT_SHINGLES", 3_000)
+    monkeypatch.setattr(crowds, "CROWDED_SETS", 2)
+    rows = [(number, content) for number, (_, content) in enumerate(corpus())]
+    kept = jaccard.drop_near_duplicates(documents(spark, rows), 4, 0.85)
+    assert bag(kept, "doc_id") == Counter({(component,) for _, _, component, _ in brute_force(rows, 4, 85)})
+
+
+@pytest.fixture
+def routes(monkeypatch):
+    """Gets the routes of each search."""
+    seen, search = [], jaccard.search_in_tiles
+    monkeypatch.setattr(jaccard, "search_in_tiles", lambda *given: seen.append(given[2]) or search(*given))
+    return seen
+
+
+def flood(words, edits):
+    """3,000 different texts, each with some of the words replaced."""
+    changes = [{(number + 41 * edit) % len(words) for edit in range(edits)} for number in range(3_000)]
+    return [
+        " ".join(f"edit{number}" if at in changed else word for at, word in enumerate(words))
+        for number, changed in enumerate(changes)
+    ]
+
+
+def test_links_in_a_flood_are_counted_and_only_its_straggler_is_searched(spark, routes):
     base = prose("flood", 200)
-    flood = [[*base[: number % 200], f"edit{number}", *base[number % 200 + 1 :]] for number in range(3_000)]
-    texts = [" ".join(words) for words in (*flood, flood[0], base[22:], base[60:])]
+    copies = flood(base, edits=1)
+    texts = [*copies, copies[0], " ".join(base[22:]), " ".join(base[60:])]
     found = jaccard.similarity_groups(documents(spark, enumerate(texts)))
     assert bag(found, "component_id", "n_links") == {(0, 3_001): 3_002, (3_002, 0): 1}
-    assert len(bag(visits[0], "query_id")) == 1
+    assert len(bag(routes[0], "query_id")) == 1
+
+
+def test_a_flood_that_only_its_original_holds_together_is_dropped_without_a_search(spark, routes):
+    base = prose("flood", 200)
+    kept = jaccard.drop_near_duplicates(documents(spark, enumerate([*flood(base, edits=4), " ".join(base)])))
+    assert bag(kept, "doc_id") == {(0,): 1}
+    assert routes[0].isEmpty()
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
