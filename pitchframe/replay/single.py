@@ -34,7 +34,7 @@ class ReplayRequest:
 
 
 def export_replay(request: ReplayRequest, rows: DataFrame, folder: str, geometry: ZoneGeometry = ZoneGeometry()) -> str:
-    """Write the document of one request from the saved curated `rows`, and return its folder.
+    """Write the plain JSON document of one request from the saved curated `rows`, and return its folder.
 
     Only the files of the request's match are read. Raises ValueError if it cannot be replayed.
     """
@@ -43,7 +43,7 @@ def export_replay(request: ReplayRequest, rows: DataFrame, folder: str, geometry
     requests = rows.sparkSession.createDataFrame([options], REPLAY_REQUEST_SCHEMA)
     period = rows.where(f"{MATCH} = {request.opta_match_id:d} AND period = {request.period:d}")
 
-    check = export_documents(requests, period, f"{folder}/documents", f"{folder}/reports", geometry).first()
+    check = export_documents(requests, period, f"{folder}/documents", f"{folder}/reports", geometry, "none").first()
     faults = {
         "bad_window": "The window ends before it starts.",
         "empty": "No curated frame lies in the window.",

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -10,9 +11,11 @@ from pyspark.sql import SparkSession
 
 from pitchframe.session import build_session, session_options
 from tests.support.awkward import awkward_tables
-from tests.support.builders import write_tables
+from tests.support.builders import approach, document, lower_keys, replay_request, write_tables
 from tests.support.limits import TINY_LIMITS, lowered
 
+_WHOLE_PARQUET = {"head_bytes": b"PAR1", "tail_bytes": b"PAR1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -70,6 +73,21 @@ def split_dir(awkward_dir, as_if_large) -> str:
     return awkward_dir
 
 
+@pytest.fixture
+def season_dir(spark, tmp_path_factory) -> Iterator[str]:
+    """Six recorded matches of a long fixture list. Neither that list nor the replay's frames can be broadcast."""
+    recording = lower_keys(approach([1] * 300))
+    tables = {
+        "tracking_frames": [frame | {"opta_match_id": match} for match in range(1, 7) for frame in recording],
+        "match_documents": [{"file_name": f"{n}.json", "json_text": json.dumps(document())} for n in range(1, 201)],
+        "storage_files": [{"folder": "tracking", "file_name": "1.parquet", "size_bytes": 999, **_WHOLE_PARQUET}],
+        "run_requests": [{"request_id": 1, "match_refs": ["1"]}],
+        "replay_requests": [replay_request(focus_player_id="home-1")],
+    }
+    with lowered(spark, {"operators.lookup.BROADCAST_LIMIT_BYTES": 20_000}):
+        yield write_tables(tmp_path_factory.mktemp("season"), tables)
+
+
 @pytest.fixture(params=["sample", "split", "empty"])
 def data_dir(request) -> str:
     """Each data folder in turn. 'split' is the awkward one, treated as if it were huge."""
