@@ -4,13 +4,16 @@ import gzip
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from pitchframe import ANALYST, curate
+from pitchframe import ANALYST, Warehouse, curate
+from pitchframe.plans import queries as plans
 from pitchframe.replay.documents import export_documents
 from pitchframe.replay.single import ReplayRequest, export_replay
 from pitchframe.sources.parquet import save_new
 from pitchframe.sources.tables import Tables
+from tests.support.compare import assert_same_rows, is_sorted
 from tests.support.plans import player_row_shuffles, shuffles_of
 
 
@@ -37,3 +40,22 @@ def test_documents_in_bulk_are_compressed_without_loss(season, tmp_path):
     assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
     assert [shown["frame_id"] for shown in json.loads(plain.read_text())["frames"]] == list(range(250))
     assert packed.stat().st_size < plain.stat().st_size / 10
+
+
+def test_compaction_shuffles_no_player_rows(row_shuffles):
+    assert row_shuffles(plans.compact_processed_matches) == 0
+
+
+def test_compaction_sorts_outputs_that_are_unsorted_overlapping_or_narrower(spark, season, tmp_path, monkeypatch):
+    monkeypatch.setattr("pitchframe.sources.sorted_files.ROWS_PER_LOT", 300)
+    warehouse = Warehouse(spark, str(tmp_path), ANALYST)
+    rows = curate(season.frames, season.catalog, ANALYST, in_order=True)
+    home_first = rows.where("opta_match_id = 1").orderBy("opta_match_id", rows.team.desc(), "frame_id").coalesce(1)
+    halves = [rows.where(f"opta_match_id = 2 AND frame_id % 2 = {half}") for half in (0, 1)]
+    for part in (home_first, *halves, rows.where("opta_match_id = 3").drop("live"), rows.where("opta_match_id > 3")):
+        warehouse.processed.table.append(part)
+    warehouse.compact()
+
+    (batch,) = tmp_path.glob("compacted/batch=*/*.parquet")
+    assert is_sorted(pq.ParquetFile(batch).read().to_pylist(), ANALYST.sort_columns)
+    assert_same_rows(warehouse.compacted_rows(), warehouse.processed.table.read())
