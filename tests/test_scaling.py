@@ -59,3 +59,7 @@ def test_compaction_sorts_outputs_that_are_unsorted_overlapping_or_narrower(spar
     (batch,) = tmp_path.glob("compacted/batch=*/*.parquet")
     assert is_sorted(pq.ParquetFile(batch).read().to_pylist(), ANALYST.sort_columns)
     assert_same_rows(warehouse.compacted_rows(), warehouse.processed.table.read())
+
+
+def test_repeated_loads_shuffle_no_player_rows(row_shuffles):
+    assert row_shuffles(plans.keep_warehouse_across_runs) == 0
