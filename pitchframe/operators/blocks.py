@@ -11,13 +11,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchframe.functions.measures import frame_bucket
 from pitchframe.functions.sql import aggregate, text_literal, with_columns
 from pitchframe.operators.lookup import Lookup
 from pitchframe.operators.players import LINEUP_KEY, is_packed, player_rows
 from pitchframe.schemas import MATCH, PERIOD_KEY, PLAYERS_PER_TEAM
-from pitchframe.session import shuffle_partitions
+from pitchframe.session import materialize_observing, shuffle_partitions, task_count
 
 BLOCK_FRAMES = 500
 LARGEST_BLOCK_FRAMES = 10_000
@@ -29,6 +30,9 @@ FLOOD_COPIES = 20
 # Blocks in order are dealt out in ranges of at least this many lineups, so that small inputs give few files.
 SMALLEST_RANGE_LINEUPS = 10_000
 
+# A task gets no more than about this many lineups, whose player rows it can sort without spilling.
+LINEUPS_PER_TASK = 50_000
+
 _TEAM_BLOCK = (*PERIOD_KEY, "team", "block")
 
 
@@ -96,22 +100,27 @@ def cut_into_blocks(lineups: DataFrame, reach: Reach, size: int | None = None) -
     """
     size = size or block_size(reach)
     cells = lineups.selectExpr(*PERIOD_KEY, f"{frame_bucket(size)} AS block")
-    flooded = _count_blocks(lineups, size).where("is_flooded").select(*_TEAM_BLOCK)
-    if flooded.isEmpty():
+    counted = _count_blocks(lineups, size)
+    total, has_flood = counted.selectExpr("coalesce(sum(lineups), 0)", "bool_or(is_flooded)").first()
+    if not has_flood:
         # Spark drops a constant from a window's keys, and would shuffle again if it were among these.
         rows, keys = with_columns(lineups, part="0L"), BLOCK_KEY
     else:
+        flooded = counted.where("is_flooded").select(*_TEAM_BLOCK)
         lookup, placed = Lookup.measure(flooded), with_columns(lineups, block=frame_bucket(size))
         calm, crowded = (lookup.join_to(placed, _TEAM_BLOCK, how).drop("block") for how in ("left_anti", "left_semi"))
         rows = with_columns(calm, part="0L").unionByName(_move_surplus_out(crowded, reach))
         keys = (*BLOCK_KEY, "part")
-    return Blocks(_lend(rows, reach, size).repartition(*keys), cells)
+    tasks = task_count(lineups.sparkSession, total, LINEUPS_PER_TASK)
+    return Blocks(_lend(rows, reach, size).repartition(*tasks, *keys), cells)
 
 
 def plan_ranges(lineups: DataFrame, size: int) -> Ranges:
     """Cut the blocks, in warehouse order, into ranges of about equal weight. Only key columns are read."""
-    partitions = shuffle_partitions(lineups.sparkSession)
-    counted = _count_blocks(lineups, size).repartitionByRange(4 * partitions, *_TEAM_BLOCK)
+    spark = lineups.sparkSession
+    blocks, total = materialize_observing(_count_blocks(lineups, size), F.expr("coalesce(sum(lineups), 0)"))
+    partitions = max([shuffle_partitions(spark), *task_count(spark, total, LINEUPS_PER_TASK)])
+    counted = blocks.repartitionByRange(4 * partitions, *_TEAM_BLOCK)
     slivers = aggregate(
         with_columns(counted, sliver="spark_partition_id()", flooded=f"IF(is_flooded, {MATCH}, NULL)"),
         ["sliver"],
@@ -121,7 +130,7 @@ def plan_ranges(lineups: DataFrame, size: int) -> Ranges:
     ).collect()
 
     kinds = [counted.schema[name].dataType.simpleString() for name in _TEAM_BLOCK]
-    per_range = max(SMALLEST_RANGE_LINEUPS, sum(sliver.lineups for sliver in slivers) / partitions)
+    per_range = max(SMALLEST_RANGE_LINEUPS, total / partitions)
     starts, before = {}, 0
     for sliver in sorted(slivers):
         values = ["NULL" if value is None else text_literal(str(value)) for value in sliver.start]

@@ -63,3 +63,19 @@ def test_compaction_sorts_outputs_that_are_unsorted_overlapping_or_narrower(spar
 
 def test_repeated_loads_shuffle_no_player_rows(row_shuffles):
     assert row_shuffles(plans.keep_warehouse_across_runs) == 0
+
+
+def test_a_redelivery_shuffles_no_player_rows(row_shuffles):
+    assert row_shuffles(plans.replace_redelivered_matches) == 0
+
+
+@pytest.mark.parametrize("in_order", [False, True])
+def test_more_frames_are_curated_by_more_tasks(season, set_conf, monkeypatch, in_order):
+    set_conf({"spark.sql.shuffle.partitions": "2"})
+    expected = curate(season.frames, season.catalog, ANALYST)
+    monkeypatch.setattr("pitchframe.operators.blocks.SMALLEST_RANGE_LINEUPS", 1)
+    monkeypatch.setattr("pitchframe.operators.blocks.LINEUPS_PER_TASK", 600)
+    rows = curate(season.frames, season.catalog, ANALYST, in_order=in_order)
+    assert rows.rdd.getNumPartitions() == 6
+    assert not in_order or is_sorted(rows.collect(), ANALYST.sort_columns)
+    assert_same_rows(rows, expected)
