@@ -8,11 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from pitchframe import ANALYST, Warehouse, curate
+from pitchframe.operators.frame_sets import among_frames
 from pitchframe.plans import queries as plans
+from pitchframe.replay import queries as replay
 from pitchframe.replay.documents import export_documents
 from pitchframe.replay.single import ReplayRequest, export_replay
 from pitchframe.sources.parquet import save_new
 from pitchframe.sources.tables import Tables
+from tests.support.builders import table
 from tests.support.compare import assert_same_rows, is_sorted
 from tests.support.plans import player_row_shuffles, shuffles_of
 
@@ -27,6 +30,10 @@ def row_shuffles(spark, season_dir):
     return lambda query: player_row_shuffles(spark, lambda: query(spark, season_dir))
 
 
+def test_an_export_shuffles_player_rows_only_to_their_documents(row_shuffles):
+    assert row_shuffles(replay.export_replay_documents) == 1
+
+
 def test_unsorted_curation_shuffles_lineups_once(spark, season):
     shuffles = shuffles_of(spark, lambda: curate(season.frames, season.catalog, ANALYST))
     assert sum("positions" in columns for columns in shuffles) == 1
@@ -79,3 +86,17 @@ def test_more_frames_are_curated_by_more_tasks(season, set_conf, monkeypatch, in
     assert rows.rdd.getNumPartitions() == 6
     assert not in_order or is_sorted(rows.collect(), ANALYST.sort_columns)
     assert_same_rows(rows, expected)
+
+
+def test_trails_shuffle_no_player_rows(row_shuffles):
+    assert row_shuffles(replay.replay_trails) == 0
+
+
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_a_set_of_frames_is_exact_at_the_edges_of_its_masks(spark, monkeypatch, limit):
+    monkeypatch.setattr("pitchframe.operators.lookup.BROADCAST_LIMIT_BYTES", limit)
+    wanted = [(1, frame_id) for frame_id in (-(2**31), -65, -64, -1, 0, 63, 64, 2**31 - 1)]
+    others = [(1, -63), (1, 1), (1, 127), (1, 128), (2, 0), (1, None), (None, 0)]
+    schema = "period int, frame_id int"
+    rows, asked = table(spark, wanted * 2 + others, schema), table(spark, wanted * 3 + others[-2:], schema)
+    assert sorted(among_frames(rows, asked, ["period"]).collect()) == sorted(wanted * 2)
