@@ -100,3 +100,7 @@ def test_a_set_of_frames_is_exact_at_the_edges_of_its_masks(spark, monkeypatch,
     schema = "period int, frame_id int"
     rows, asked = table(spark, wanted * 2 + others, schema), table(spark, wanted * 3 + others[-2:], schema)
     assert sorted(among_frames(rows, asked, ["period"]).collect()) == sorted(wanted * 2)
+
+
+def test_a_selective_read_shuffles_no_player_rows(row_shuffles):
+    assert row_shuffles(plans.players_near_ball) == 0
