@@ -104,3 +104,16 @@ def test_a_set_of_frames_is_exact_at_the_edges_of_its_masks(spark, monkeypatch,
 
 def test_a_selective_read_shuffles_no_player_rows(row_shuffles):
     assert row_shuffles(plans.players_near_ball) == 0
+
+
+def test_the_analyst_table_shuffles_no_player_rows(row_shuffles):
+    assert row_shuffles(plans.curate_denormalized) == 0
+
+
+@pytest.mark.parametrize("is_loaded", [False, True])
+def test_a_catalog_for_some_matches_says_the_same_about_them(season, is_loaded):
+    whole = season.catalog.load() if is_loaded else season.catalog
+    part = whole.covering(season.frames)
+    assert part.lookup.is_small and not whole.lookup.is_small
+    assert_same_rows(part.matches(), whole.matches().where("opta_match_id <= 6"))
+    assert_same_rows(part.players(), whole.players().where("opta_match_id <= 6"))
