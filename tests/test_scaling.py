@@ -117,3 +117,9 @@ def test_a_catalog_for_some_matches_says_the_same_about_them(season, is_loaded):
     assert part.lookup.is_small and not whole.lookup.is_small
     assert_same_rows(part.matches(), whole.matches().where("opta_match_id <= 6"))
     assert_same_rows(part.players(), whole.players().where("opta_match_id <= 6"))
+
+
+def test_resuming_shuffles_no_player_rows(spark, season, tmp_path):
+    matches = Warehouse(spark, str(tmp_path), ANALYST).processed
+    matches.save(season.frames.where("opta_match_id < 3"), season.catalog)
+    assert player_row_shuffles(spark, lambda: matches.resume(season.frames, season.catalog)) == 0
