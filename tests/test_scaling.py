@@ -123,3 +123,7 @@ def test_resuming_shuffles_no_player_rows(spark, season, tmp_path):
     matches = Warehouse(spark, str(tmp_path), ANALYST).processed
     matches.save(season.frames.where("opta_match_id < 3"), season.catalog)
     assert player_row_shuffles(spark, lambda: matches.resume(season.frames, season.catalog)) == 0
+
+
+def test_request_checks_shuffle_no_player_rows(row_shuffles):
+    assert row_shuffles(replay.replay_request_checks) == 0
