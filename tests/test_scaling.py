@@ -127,3 +127,7 @@ def test_resuming_shuffles_no_player_rows(spark, season, tmp_path):
 
 def test_request_checks_shuffle_no_player_rows(row_shuffles):
     assert row_shuffles(replay.replay_request_checks) == 0
+
+
+def test_saving_matches_shuffles_no_player_rows(row_shuffles):
+    assert row_shuffles(plans.save_processed_matches) == 0
