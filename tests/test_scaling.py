@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pitchframe import ANALYST, Warehouse, curate
+from pitchframe.analysis.queries import publish_analysis_tables
 from pitchframe.operators.frame_sets import among_frames
 from pitchframe.plans import queries as plans
 from pitchframe.replay import queries as replay
@@ -131,3 +132,8 @@ def test_request_checks_shuffle_no_player_rows(row_shuffles):
 
 def test_saving_matches_shuffles_no_player_rows(row_shuffles):
     assert row_shuffles(plans.save_processed_matches) == 0
+
+
+def test_publishing_never_shuffles_rows_with_their_metadata(spark, season_dir):
+    shuffles = shuffles_of(spark, lambda: publish_analysis_tables(spark, season_dir))
+    assert shuffles and not any({"player_x", "fixture"} <= columns for columns in shuffles)
