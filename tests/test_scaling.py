@@ -137,3 +137,7 @@ def test_saving_matches_shuffles_no_player_rows(row_shuffles):
 def test_publishing_never_shuffles_rows_with_their_metadata(spark, season_dir):
     shuffles = shuffles_of(spark, lambda: publish_analysis_tables(spark, season_dir))
     assert shuffles and not any({"player_x", "fixture"} <= columns for columns in shuffles)
+
+
+def test_the_lean_table_shuffles_no_player_rows(row_shuffles):
+    assert row_shuffles(plans.curate_normalized) == 0
