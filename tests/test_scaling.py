@@ -141,3 +141,7 @@ def test_publishing_never_shuffles_rows_with_their_metadata(spark, season_dir):
 
 def test_the_lean_table_shuffles_no_player_rows(row_shuffles):
     assert row_shuffles(plans.curate_normalized) == 0
+
+
+def test_replay_windows_shuffle_no_player_rows(row_shuffles):
+    assert row_shuffles(replay.replay_windows) == 0
