@@ -145,3 +145,7 @@ def test_the_lean_table_shuffles_no_player_rows(row_shuffles):
 
 def test_replay_windows_shuffle_no_player_rows(row_shuffles):
     assert row_shuffles(replay.replay_windows) == 0
+
+
+def test_interpolation_shuffles_no_player_rows(row_shuffles):
+    assert row_shuffles(replay.replay_interpolation) == 0
