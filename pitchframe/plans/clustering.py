@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchframe.functions.measures import within
 from pitchframe.functions.sql import aggregate
-from pitchframe.operators.ordering import sum_before, with_segments
+from pitchframe.operators.ordering import sorted_in_ranges, sum_before, with_segments
 from pitchframe.plans.processed import ProcessedMatches
 from pitchframe.schemas import CLUSTER_KEY, MATCH, WAREHOUSE_ORDER, quoted
-from pitchframe.session import materialize
+from pitchframe.session import materialize_observing
 from pitchframe.settings import ParquetLayout
 
 # HyperLogLog sketches with 2^14 registers have a standard error below one percent.
@@ -71,10 +72,11 @@ def file_overlap(matches: ProcessedMatches) -> DataFrame:
 
 def recluster(matches: ProcessedMatches) -> DataFrame:
     """Rewrite, in warehouse order, just the matches whose files overlap. Returns a row per match."""
-    before = materialize(file_overlap(matches).toDF(MATCH, "rows_before", "files_before", "overlapping_before"))
+    overlap = file_overlap(matches).toDF(MATCH, "rows_before", "files_before", "overlapping_before")
+    before, row_count = materialize_observing(overlap, F.expr("sum(IF(overlapping_before > 0, rows_before, 0))"))
     order = [quoted(name) for name in matches.settings.sort_columns]
     tangled = matches.table.read_partitions_of(before.where("overlapping_before > 0"))
-    matches.table.replace_partitions(tangled.repartitionByRange(*order).sortWithinPartitions(*order))
+    matches.table.replace_partitions(sorted_in_ranges(tangled, order, row_count or 0))
 
     after = file_overlap(matches).toDF(MATCH, "rows_after", "files_after", "overlapping_after")
     return before.join(after, MATCH).selectExpr("*", "IF(overlapping_before > 0, 'reclustered', 'kept') AS action")

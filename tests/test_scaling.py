@@ -11,6 +11,7 @@ from pitchframe import ANALYST, Warehouse, curate
 from pitchframe.analysis.queries import publish_analysis_tables
 from pitchframe.operators.frame_sets import among_frames
 from pitchframe.plans import queries as plans
+from pitchframe.plans.clustering import recluster
 from pitchframe.replay import queries as replay
 from pitchframe.replay.documents import export_documents
 from pitchframe.replay.single import ReplayRequest, export_replay
@@ -149,3 +150,13 @@ def test_replay_windows_shuffle_no_player_rows(row_shuffles):
 
 def test_interpolation_shuffles_no_player_rows(row_shuffles):
     assert row_shuffles(replay.replay_interpolation) == 0
+
+
+def test_more_rows_are_reclustered_by_more_tasks(spark, season, tmp_path, monkeypatch):
+    matches = Warehouse(spark, str(tmp_path), ANALYST).processed
+    rows = curate(season.frames, season.catalog, ANALYST, matches=1, in_order=True)
+    for half in (0, 1):
+        matches.table.append(rows.where(f"frame_id % 2 = {half}"))
+    monkeypatch.setattr("pitchframe.operators.ordering.SORTED_ROWS_PER_TASK", 60)
+    assert recluster(matches).select("files_after", "overlapping_after").collect() == [(10, 0)]
+    assert_same_rows(matches.read(), rows)
