@@ -160,3 +160,7 @@ def test_more_rows_are_reclustered_by_more_tasks(spark, season, tmp_path, monkey
     monkeypatch.setattr("pitchframe.operators.ordering.SORTED_ROWS_PER_TASK", 60)
     assert recluster(matches).select("files_after", "overlapping_after").collect() == [(10, 0)]
     assert_same_rows(matches.read(), rows)
+
+
+def test_focus_transitions_shuffle_no_player_rows(row_shuffles):
+    assert row_shuffles(replay.replay_focus_transitions) == 0
