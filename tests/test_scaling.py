@@ -164,3 +164,7 @@ def test_more_rows_are_reclustered_by_more_tasks(spark, season, tmp_path, monkey
 
 def test_focus_transitions_shuffle_no_player_rows(row_shuffles):
     assert row_shuffles(replay.replay_focus_transitions) == 0
+
+
+def test_curation_under_own_settings_shuffles_no_player_rows(row_shuffles):
+    assert row_shuffles(plans.curate_custom_settings) == 0
