@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchframe.functions.measures import frame_bucket
 from pitchframe.functions.sql import with_columns
 from pitchframe.marts.possession import close_frames, close_runs, long_enough
-from pitchframe.operators.lookup import Lookup
+from pitchframe.operators.frame_sets import among_frames
 from pitchframe.operators.players import identified_player_rows, team_lineups
 from pitchframe.operators.rules import touches
 from pitchframe.operators.runs import split_at_blocks
 from pitchframe.operators.tracks import release_events
-from pitchframe.schemas import FRAME_KEY, MATCH, PERIOD_KEY, TRACK_KEY
+from pitchframe.schemas import MATCH, PERIOD_KEY, TRACK_KEY
 from pitchframe.session import materialize
 from pitchframe.settings import KICK_RULE, EventRule, EventRules, Possession
-from pitchframe.sources.parquet import PartitionedTable
+from pitchframe.sources.parquet import PartitionedTable, prune_to
 from pitchframe.streaming.job import StreamJob
 
 # Runs and events are sparse, so one file can hold those of this many frames.
@@ -24,11 +24,16 @@ FRAMES_PER_FILE = 10_000_000
 # A partition of the history spans this many frames, about three minutes.
 HISTORY_FRAMES = 5_000
 
+# A batch that brings more stretches than this stores them together, in this many shared partitions.
+SHARED_PARTITIONS = 32
+
 _TRACK = f"{MATCH} bigint, period int, team string, player_key string"
 
 
-def _cell(frame_id: str) -> str:
-    return f"concat_ws('_', {', '.join(PERIOD_KEY)}, {frame_bucket(HISTORY_FRAMES, frame_id)})"
+def _cells(stretch: str) -> tuple[str, str]:
+    """SQL for the two partitions in which a stretch of a period may lie: its own, and a shared one."""
+    own = f"concat_ws('_', {', '.join(PERIOD_KEY)}, {stretch})"
+    return own, f"pmod(xxhash64({own}), {SHARED_PARTITIONS}) || '_shared'"
 
 
 class LiveSpells(StreamJob):
@@ -59,6 +64,7 @@ class LiveReleases(StreamJob):
 
     Each player's distance to the ball is kept in a narrow history table, partitioned by stretches of
     a period. A batch reads just the stretches around its frames, for the touches that these could confirm.
+    A backlog of many matches shares a few partitions, since a file for each stretch would cost more than its rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: EventRule = KICK_RULE) -> None:
@@ -71,17 +77,14 @@ class LiveReleases(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         place = [*TRACK_KEY, "frame_id"]
-        lineups = self._history.gathered(with_columns(team_lineups(batch), cell=_cell("frame_id")), "cell")
-        measures = "player_ball_distance", "FLOAT(ball_speed) AS ball_speed"
-        self._history.append(identified_player_rows(lineups).selectExpr(*place, *measures, "cell"))
+        self._remember(batch)
 
         span = self._rule.frame_sequence
-        around = batch.selectExpr(*PERIOD_KEY, f"explode(sequence(frameidx - {span}L, frameidx + {span}L)) AS near")
-        history = self._history.read_partitions_of(with_columns(around, cell=_cell("near"))).drop("cell")
+        history = self._history_around(batch, span)
         affected = batch.selectExpr(*PERIOD_KEY, f"explode(sequence(frameidx - {span}L, frameidx)) AS frame_id")
-        candidates = history.where(touches(self._rule)).join(affected.distinct(), list(FRAME_KEY), "left_semi")
+        candidates = among_frames(history.where(touches(self._rule)), affected, PERIOD_KEY)
         needed = candidates.selectExpr(*TRACK_KEY, f"explode(sequence(frame_id, frame_id + {span}L)) AS frame_id")
-        rows = materialize(Lookup.measure(needed.distinct()).join_to(history, place, "left_semi").distinct())
+        rows = materialize(among_frames(history, needed, TRACK_KEY).distinct())
 
         found = release_events(rows, self._rule).drop("player_ball_distance")
         new = found.join(self._events.read_partitions_of(rows), place, "left_anti")
@@ -89,3 +92,19 @@ class LiveReleases(StreamJob):
 
     def read(self) -> DataFrame:
         return self._events.read()
+
+    def _remember(self, batch: DataFrame) -> None:
+        own, shared = _cells(frame_bucket(HISTORY_FRAMES, "frameidx"))
+        is_backlog = batch.selectExpr(own).distinct().count() > SHARED_PARTITIONS
+        placed = team_lineups(with_columns(batch, cell=shared if is_backlog else own))
+        lineups = self._history.gathered(placed, None if is_backlog else "cell")
+        measures = "player_ball_distance", "FLOAT(ball_speed) AS ball_speed"
+        sightings = identified_player_rows(lineups).selectExpr(*TRACK_KEY, "frame_id", *measures, "cell")
+        self._history.append(sightings.sortWithinPartitions("cell", *PERIOD_KEY))
+
+    def _history_around(self, batch: DataFrame, span: int) -> DataFrame:
+        """All that is known within `span` frames of the batch, and possibly more."""
+        first, last = (frame_bucket(HISTORY_FRAMES, f"frameidx {sign} {span}L") for sign in "-+")
+        near = materialize(batch.selectExpr(*PERIOD_KEY, f"explode(sequence({first}, {last})) AS stretch").distinct())
+        cells = near.selectExpr(f"explode(array({', '.join(_cells('stretch'))})) AS cell")
+        return prune_to(self._history.read_partitions_of(cells), near, PERIOD_KEY).drop("cell")
