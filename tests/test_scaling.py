@@ -168,3 +168,7 @@ def test_focus_transitions_shuffle_no_player_rows(row_shuffles):
 
 def test_curation_under_own_settings_shuffles_no_player_rows(row_shuffles):
     assert row_shuffles(plans.curate_custom_settings) == 0
+
+
+def test_choosing_whom_to_highlight_shuffles_no_player_rows(row_shuffles):
+    assert row_shuffles(replay.replay_reference_player) == 0
