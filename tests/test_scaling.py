@@ -32,6 +32,13 @@ def row_shuffles(spark, season_dir):
     return lambda query: player_row_shuffles(spark, lambda: query(spark, season_dir))
 
 
+@pytest.fixture
+def no_broadcasts(season_dir, monkeypatch) -> None:
+    """Not even the metadata of the recorded matches can be broadcast, and their frames fill several ranges."""
+    monkeypatch.setattr("pitchframe.operators.lookup.Lookup.is_small", False)
+    monkeypatch.setattr("pitchframe.operators.blocks.SMALLEST_RANGE_LINEUPS", 1)
+
+
 def test_an_export_shuffles_player_rows_only_to_their_documents(row_shuffles):
     assert row_shuffles(replay.export_replay_documents) == 1
 
@@ -172,3 +179,13 @@ def test_curation_under_own_settings_shuffles_no_player_rows(row_shuffles):
 
 def test_choosing_whom_to_highlight_shuffles_no_player_rows(row_shuffles):
     assert row_shuffles(replay.replay_reference_player) == 0
+
+
+def test_repeated_loads_shuffle_no_player_rows_without_broadcasts(spark, season, no_broadcasts, tmp_path):
+    def load_twice() -> None:
+        for matches in (None, [1, 2]):
+            warehouse = Warehouse(spark, str(tmp_path), ANALYST)
+            warehouse.processed.save_curated(curate(season.frames, season.catalog, ANALYST, matches, in_order=True))
+            warehouse.compact()
+
+    assert player_row_shuffles(spark, load_twice) == 0
