@@ -189,3 +189,7 @@ def test_repeated_loads_shuffle_no_player_rows_without_broadcasts(spark, season,
             warehouse.compact()
 
     assert player_row_shuffles(spark, load_twice) == 0
+
+
+def test_a_selective_read_shuffles_no_player_rows_without_broadcasts(no_broadcasts, row_shuffles):
+    assert row_shuffles(plans.players_near_ball) == 0
