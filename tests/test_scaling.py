@@ -15,6 +15,7 @@ from pitchframe.plans.clustering import recluster
 from pitchframe.replay import queries as replay
 from pitchframe.replay.documents import export_documents
 from pitchframe.replay.single import ReplayRequest, export_replay
+from pitchframe.settings import ROW_HELPERS_ONLY
 from pitchframe.sources.parquet import save_new
 from pitchframe.sources.tables import Tables
 from tests.support.builders import table
@@ -193,3 +194,15 @@ def test_repeated_loads_shuffle_no_player_rows_without_broadcasts(spark, season,
 
 def test_a_selective_read_shuffles_no_player_rows_without_broadcasts(no_broadcasts, row_shuffles):
     assert row_shuffles(plans.players_near_ball) == 0
+
+
+@pytest.mark.parametrize("settings", [ANALYST, ROW_HELPERS_ONLY], ids=["rules", "no_rules"])
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_sorted_curation_keeps_rows_and_order_without_broadcasts(spark, season, request, set_conf, settings, adaptive):
+    expected = curate(season.frames, season.catalog, settings, in_order=True).collect()
+    request.getfixturevalue("no_broadcasts")
+    set_conf({"spark.sql.adaptive.enabled": adaptive})
+    rows = curate(season.frames, season.catalog, settings, in_order=True)
+    shuffles = shuffles_of(spark, lambda: rows)
+    assert sum(bool(columns & {"positions", "player_x"}) for columns in shuffles) == 1
+    assert rows.collect() == expected
