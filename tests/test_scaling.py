@@ -206,3 +206,10 @@ def test_sorted_curation_keeps_rows_and_order_without_broadcasts(spark, season,
     shuffles = shuffles_of(spark, lambda: rows)
     assert sum(bool(columns & {"positions", "player_x"}) for columns in shuffles) == 1
     assert rows.collect() == expected
+
+
+def test_resuming_shuffles_no_player_rows_without_broadcasts(spark, season, no_broadcasts, tmp_path):
+    matches = Warehouse(spark, str(tmp_path), ANALYST).processed
+    matches.save(season.frames.where("opta_match_id < 3"), season.catalog)
+    assert player_row_shuffles(spark, lambda: matches.resume(season.frames, season.catalog)) == 0
+    assert_same_rows(matches.read(), curate(season.frames, season.catalog, ANALYST))
