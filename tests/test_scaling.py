@@ -213,3 +213,17 @@ def test_resuming_shuffles_no_player_rows_without_broadcasts(spark, season, no_b
     matches.save(season.frames.where("opta_match_id < 3"), season.catalog)
     assert player_row_shuffles(spark, lambda: matches.resume(season.frames, season.catalog)) == 0
     assert_same_rows(matches.read(), curate(season.frames, season.catalog, ANALYST))
+
+
+def test_request_checks_shuffle_players_only_as_masks_without_broadcasts(spark, season_dir, no_broadcasts):
+    checks = replay.replay_request_checks(spark, season_dir)
+    assert not any({"player_id", "frame_id"} <= columns for columns in shuffles_of(spark, lambda: checks))
+    assert checks.collect() == [(1, "ok", 250, 250, None)]
+
+
+def test_blocks_are_not_shuffled_again_to_meet_their_metadata(spark, season, no_broadcasts, set_conf, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    set_conf({"spark.sql.shuffle.partitions": str(2 * cores + 5), "spark.sql.autoBroadcastJoinThreshold": "10m"})
+    monkeypatch.setattr("pitchframe.operators.blocks.LINEUPS_PER_TASK", 3600 // (cores + 1))
+    shuffles = shuffles_of(spark, lambda: curate(season.frames, season.catalog, ANALYST))
+    assert sum("positions" in columns for columns in shuffles) == 1
