@@ -227,3 +227,7 @@ def test_blocks_are_not_shuffled_again_to_meet_their_metadata(spark, season, no_
     monkeypatch.setattr("pitchframe.operators.blocks.LINEUPS_PER_TASK", 3600 // (cores + 1))
     shuffles = shuffles_of(spark, lambda: curate(season.frames, season.catalog, ANALYST))
     assert sum("positions" in columns for columns in shuffles) == 1
+
+
+def test_saving_matches_shuffles_no_player_rows_without_broadcasts(no_broadcasts, row_shuffles):
+    assert row_shuffles(plans.save_processed_matches) == 0
