@@ -131,11 +131,11 @@ def pitch_control(rows: DataFrame) -> DataFrame:
         f"pow(player_x - {a}D * pitch_length / 2, 2) + pow(player_y - {b}D * pitch_width / 2, 2)"
         for a, b in product(GRID_X, GRID_Y)
     ]
-    nearest = ", ".join(f"sqrt(min({distance}))" for distance in squared)
-    per_team = _aggregate(rows, (*FRAME_COLUMNS, "team"), nearest=f"array({nearest})")
-    of_team = {team: f"first(IF(team = '{team}', nearest, NULL)) IGNORE NULLS" for team in TEAMS}
-    sides = _aggregate(per_team, FRAME_COLUMNS, **of_team)
-    margins = [f"(home[{point}] - away[{point}])" for point in range(len(squared))]
+    margins = {
+        f"margin_{point}": " - ".join(f"sqrt(min(IF(team = '{team}', {distance}, NULL)))" for team in TEAMS)
+        for point, distance in enumerate(squared)
+    }
+    sides = _aggregate(rows, FRAME_COLUMNS, **margins)
     return sides.selectExpr(
         *FRAME_COLUMNS,
         " + ".join(f"IF({margin} < 0, 1L, 0L)" for margin in margins) + " AS home_controlled_cells",

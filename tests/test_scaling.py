@@ -9,6 +9,7 @@ import pytest
 
 from pitchframe import ANALYST, Warehouse, curate
 from pitchframe.analysis.queries import publish_analysis_tables
+from pitchframe.analysis.spatial import pitch_control
 from pitchframe.operators.frame_sets import among_frames
 from pitchframe.plans import queries as plans
 from pitchframe.plans.clustering import recluster
@@ -231,3 +232,8 @@ def test_blocks_are_not_shuffled_again_to_meet_their_metadata(spark, season, no_
 
 def test_saving_matches_shuffles_no_player_rows_without_broadcasts(no_broadcasts, row_shuffles):
     assert row_shuffles(plans.save_processed_matches) == 0
+
+
+def test_pitch_control_shuffles_its_distances_once(spark, season, tmp_path):
+    rows = save_new(curate(season.frames, season.catalog, ANALYST), f"{tmp_path}/curated")
+    assert len(shuffles_of(spark, lambda: pitch_control(rows))) == 1
