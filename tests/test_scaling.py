@@ -237,3 +237,7 @@ def test_saving_matches_shuffles_no_player_rows_without_broadcasts(no_broadcasts
 def test_pitch_control_shuffles_its_distances_once(spark, season, tmp_path):
     rows = save_new(curate(season.frames, season.catalog, ANALYST), f"{tmp_path}/curated")
     assert len(shuffles_of(spark, lambda: pitch_control(rows))) == 1
+
+
+def test_the_lean_table_shuffles_no_player_rows_without_broadcasts(no_broadcasts, row_shuffles):
+    assert row_shuffles(plans.curate_normalized) == 0
