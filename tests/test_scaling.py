@@ -241,3 +241,22 @@ def test_pitch_control_shuffles_its_distances_once(spark, season, tmp_path):
 
 def test_the_lean_table_shuffles_no_player_rows_without_broadcasts(no_broadcasts, row_shuffles):
     assert row_shuffles(plans.curate_normalized) == 0
+
+
+@pytest.fixture
+def assert_replays_in_place(spark, season_dir, request):
+    """Checks that a replay job shuffles its players once, still packed, and gives the same rows without broadcasts."""
+
+    def check(query) -> None:
+        expected = query(spark, season_dir)
+        request.getfixturevalue("no_broadcasts")
+        shuffles = shuffles_of(spark, lambda: query(spark, season_dir))
+        assert sum(bool(columns & {"positions", "player_id"}) for columns in shuffles) == 1
+        assert not expected.isEmpty()
+        assert_same_rows(query(spark, season_dir), expected)
+
+    return check
+
+
+def test_replay_windows_leave_player_rows_in_their_blocks(assert_replays_in_place):
+    assert_replays_in_place(replay.replay_windows)
