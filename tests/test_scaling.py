@@ -260,3 +260,7 @@ def assert_replays_in_place(spark, season_dir, request):
 
 def test_replay_windows_leave_player_rows_in_their_blocks(assert_replays_in_place):
     assert_replays_in_place(replay.replay_windows)
+
+
+def test_focus_transitions_leave_player_rows_in_their_blocks(assert_replays_in_place):
+    assert_replays_in_place(replay.replay_focus_transitions)
