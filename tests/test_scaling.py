@@ -264,3 +264,7 @@ def test_replay_windows_leave_player_rows_in_their_blocks(assert_replays_in_plac
 
 def test_focus_transitions_leave_player_rows_in_their_blocks(assert_replays_in_place):
     assert_replays_in_place(replay.replay_focus_transitions)
+
+
+def test_curation_under_own_settings_shuffles_no_player_rows_without_broadcasts(no_broadcasts, row_shuffles):
+    assert row_shuffles(plans.curate_custom_settings) == 0
