@@ -268,3 +268,7 @@ def test_focus_transitions_leave_player_rows_in_their_blocks(assert_replays_in_p
 
 def test_curation_under_own_settings_shuffles_no_player_rows_without_broadcasts(no_broadcasts, row_shuffles):
     assert row_shuffles(plans.curate_custom_settings) == 0
+
+
+def test_choosing_whom_to_highlight_leaves_player_rows_in_their_blocks(assert_replays_in_place):
+    assert_replays_in_place(replay.replay_reference_player)
