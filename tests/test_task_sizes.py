@@ -1,8 +1,15 @@
 """How much one task reads, holds and hands on, which decides whether a large job spills."""
 
+import json
+
 import pytest
 
 from pitchframe.operators.blocks import Reach, cut_into_ranges, plan_ranges
+from pitchframe.plans.folder import FolderCuration
+from pitchframe.sources import feeds
+from tests.support.builders import approach
+
+SPLIT = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.mark.parametrize("sparse_blocks", [1_000, 4_000])
@@ -16,3 +23,23 @@ def test_a_full_recording_among_sparse_ones_is_spread_over_ranges(spark, monkeyp
     sizes = [size for _, size in rows.groupBy("part").count().collect()]
     assert sum(sizes) == 20_000 + sparse_blocks
     assert max(sizes) <= 2_000 + 125 + 500
+
+
+@pytest.mark.parametrize("configured, tasks", [("1GB", 3), ("4m", 10)])
+def test_a_long_feed_is_read_in_small_splits(spark, tmp_path, set_conf, monkeypatch, configured, tasks):
+    set_conf({SPLIT: configured, "spark.sql.files.minPartitionNum": "1"})
+    (tmp_path / "tracking").mkdir()
+    # The notes are made up for the test, to make a feed of 40 MB.
+    lines = [json.dumps(frame | {"notes": "x" * 400_000}) for frame in approach([1] * 100)]
+    (tmp_path / "tracking/1.jsonl").write_text("\n".join(lines))
+    splits = []
+
+    def parse_counting(placed):
+        splits.append(placed.rdd.getNumPartitions())
+        return feeds.parse_lines(placed)
+
+    monkeypatch.setattr("pitchframe.sources.folder.parse_lines", parse_counting)
+    folders = {f"{name}_dir": tmp_path / name for name in ("tracking", "metadata", "export")}
+    assert FolderCuration(spark, **folders).run(1, save=True).select("frame_id").distinct().count() == 100
+    assert splits == [tasks]
+    assert spark.conf.get(SPLIT) == configured
