@@ -16,7 +16,7 @@ from pitchframe.plans.processed import ProcessedMatches, count_per_match
 from pitchframe.plans.quality import frame_quality
 from pitchframe.plans.warehouse import TRACKING_VIEW, Warehouse, plan_batches
 from pitchframe.schemas import MATCH, RAW_FRAME_KEY
-from pitchframe.session import materialize, new_work_folder
+from pitchframe.session import materialize, new_work_folder, small_splits
 from pitchframe.settings import ANALYST, CLUB_SETTINGS_FILE, LEAN, ROW_HELPERS_ONLY, Settings, load_settings
 from pitchframe.sources import discovery, feeds, runlog
 from pitchframe.sources.exports import read_exports
@@ -168,7 +168,9 @@ def log_curation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def players_near_ball(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the sorted table, then read from it the players within 5 m of the ball in attack."""
     rows = curated_rows(spark, data_dir, ANALYST, in_order=True)
-    return clustering.attackers_near_ball(save_new(rows, new_work_folder(spark, "curated")))
+    with small_splits(spark):
+        stored = save_new(rows, new_work_folder(spark, "curated"))
+    return clustering.attackers_near_ball(stored)
 
 
 def read_mixed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

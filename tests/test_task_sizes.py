@@ -5,6 +5,7 @@ import json
 import pytest
 
 from pitchframe.operators.blocks import Reach, cut_into_ranges, plan_ranges
+from pitchframe.plans import queries as plans
 from pitchframe.plans.folder import FolderCuration
 from pitchframe.sources import feeds
 from tests.support.builders import approach
@@ -43,3 +44,25 @@ def test_a_long_feed_is_read_in_small_splits(spark, tmp_path, set_conf, monkeypa
     assert FolderCuration(spark, **folders).run(1, save=True).select("frame_id").distinct().count() == 100
     assert splits == [tasks]
     assert spark.conf.get(SPLIT) == configured
+
+
+@pytest.fixture
+def splits_when_saving(spark, set_conf, monkeypatch) -> list[str]:
+    """The split size in force whenever player rows are saved, in a session that is set to large splits."""
+    set_conf({SPLIT: "1g"})
+    kind, sizes = type(spark.range(0)), []
+    write = kind.write.fget
+
+    def noting(rows):
+        if "player_x" in rows.columns:
+            sizes.append(spark.conf.get(SPLIT))
+        return write(rows)
+
+    monkeypatch.setattr(kind, "write", property(noting))
+    return sizes
+
+
+def test_the_table_for_a_selective_read_is_saved_from_small_splits(spark, season_dir, splits_when_saving):
+    plans.players_near_ball(spark, season_dir)
+    assert splits_when_saving == [str(16 * 1024**2)]
+    assert spark.conf.get(SPLIT) == "1g"
