@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.measures import frame_bucket
 from pitchframe.functions.sql import aggregate, text_literal, with_columns
+from pitchframe.operators.hundredths import from_hundredths, to_hundredths
 from pitchframe.operators.lookup import Lookup
 from pitchframe.operators.players import LINEUP_KEY, is_packed, player_rows
 from pitchframe.schemas import MATCH, PERIOD_KEY, PLAYERS_PER_TEAM
@@ -164,8 +165,8 @@ def cut_into_ranges(lineups: DataFrame, reach: Reach, size: int, ranges: Ranges)
     its partition by a binary search among the `ranges`.
     """
     count = max(len(ranges.starts), 1)
-    rows = _with_part(_lend(lineups, reach, size), ranges.starts).repartitionById(count, "part")
-    return Blocks(rows, _with_part(ranges.blocks, ranges.starts).select(MATCH, "part"), count)
+    rows = _with_part(_lend(to_hundredths(lineups), reach, size), ranges.starts).repartitionById(count, "part")
+    return Blocks(from_hundredths(rows), _with_part(ranges.blocks, ranges.starts).select(MATCH, "part"), count)
 
 
 def _with_part(rows: DataFrame, starts: list[str]) -> DataFrame:

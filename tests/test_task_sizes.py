@@ -5,10 +5,12 @@ import json
 import pytest
 
 from pitchframe.operators.blocks import Reach, cut_into_ranges, plan_ranges
+from pitchframe.operators.hundredths import from_hundredths, to_hundredths
 from pitchframe.plans import queries as plans
 from pitchframe.plans.folder import FolderCuration
 from pitchframe.sources import feeds
 from tests.support.builders import approach
+from tests.support.plans import shuffles_of
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -66,3 +68,37 @@ def test_the_table_for_a_selective_read_is_saved_from_small_splits(spark, season
     plans.players_near_ball(spark, season_dir)
     assert splits_when_saving == [str(16 * 1024**2)]
     assert spark.conf.get(SPLIT) == "1g"
+
+
+@pytest.fixture
+def shuffled_lineup(spark, season_dir):
+    """The columns of a job's one shuffle of lineups."""
+
+    def columns_of(query) -> set[str]:
+        (lineup,) = [names for names in shuffles_of(spark, lambda: query(spark, season_dir)) if "positions" in names]
+        return lineup
+
+    return columns_of
+
+
+def test_the_analyst_table_shuffles_its_measures_as_hundredths(shuffled_lineup):
+    assert {"positions_in_hundredths", "speeds_in_hundredths"} <= shuffled_lineup(plans.curate_denormalized)
+
+
+def test_every_measure_of_two_decimals_travels_as_hundredths(spark):
+    values = spark.range(-32_767, 32_768).selectExpr("DOUBLE(id || 'e-2') AS written")
+    narrow = to_hundredths(values.selectExpr("*", "array(array(written, 1, 0)) positions", "array(written) speeds"))
+    assert narrow.where("positions IS NOT NULL OR speeds IS NOT NULL").isEmpty()
+    is_restored = "positions = array(array(written, 1, 0)) AND speeds = array(written)"
+    assert from_hundredths(narrow).where(is_restored).count() == 65_535
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_lists_that_do_not_fit_in_hundredths_come_back_bit_for_bit(spark, set_conf, ansi):
+    set_conf({"spark.sql.ansi.enabled": ansi})
+    odd = [None, -0.0, 0.001, 0.1 + 0.2, 327.68, -327.69, 1.7e308, 5e-324, float("inf"), float("nan")]
+    plain = [1.07, -12.42, 0.0]
+    lists = [None, [], [1.0], [1.0, 2.0, 3.0, 4.0], plain, *[[1.0, value, 0.0] for value in odd]]
+    given = [([plain, values], values) for values in lists] + [(None, plain), ([], plain), ([[1.0] * 2, [2.0] * 4], [])]
+    lineups = spark.createDataFrame(given, "positions array<array<double>>, speeds array<double>")
+    assert repr([tuple(row) for row in from_hundredths(to_hundredths(lineups)).collect()]) == repr(given)
