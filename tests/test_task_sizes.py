@@ -4,11 +4,13 @@ import json
 
 import pytest
 
+from pitchframe import ANALYST, Warehouse
 from pitchframe.operators.blocks import Reach, cut_into_ranges, plan_ranges
 from pitchframe.operators.hundredths import from_hundredths, to_hundredths
 from pitchframe.plans import queries as plans
 from pitchframe.plans.folder import FolderCuration
 from pitchframe.sources import feeds
+from pitchframe.sources.tables import Tables
 from tests.support.builders import approach
 from tests.support.plans import shuffles_of
 
@@ -102,3 +104,10 @@ def test_lists_that_do_not_fit_in_hundredths_come_back_bit_for_bit(spark, set_co
     given = [([plain, values], values) for values in lists] + [(None, plain), ([], plain), ([[1.0] * 2, [2.0] * 4], [])]
     lineups = spark.createDataFrame(given, "positions array<array<double>>, speeds array<double>")
     assert repr([tuple(row) for row in from_hundredths(to_hundredths(lineups)).collect()]) == repr(given)
+
+
+def test_a_resumed_run_saves_from_small_splits(spark, season_dir, tmp_path, splits_when_saving):
+    season = Tables(spark, season_dir)
+    Warehouse(spark, str(tmp_path), ANALYST).processed.resume(season.frames, season.catalog)
+    assert splits_when_saving == [str(16 * 1024**2)]
+    assert spark.conf.get(SPLIT) == "1g"
