@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from pitchframe import ANALYST, Warehouse
+from pitchframe import ANALYST, Warehouse, curate
 from pitchframe.operators.blocks import Reach, cut_into_ranges, plan_ranges
 from pitchframe.operators.hundredths import from_hundredths, to_hundredths
 from pitchframe.plans import queries as plans
@@ -111,3 +111,10 @@ def test_a_resumed_run_saves_from_small_splits(spark, season_dir, tmp_path, spli
     Warehouse(spark, str(tmp_path), ANALYST).processed.resume(season.frames, season.catalog)
     assert splits_when_saving == [str(16 * 1024**2)]
     assert spark.conf.get(SPLIT) == "1g"
+
+
+def test_matches_are_saved_from_small_splits_whoever_curated_them(spark, season_dir, splits_when_saving):
+    season = Tables(spark, season_dir)
+    matches = plans.saved_warehouse(season).processed
+    matches.save_curated(curate(season.frames, season.catalog, ANALYST, matches=1, in_order=True))
+    assert splits_when_saving == [str(16 * 1024**2)] * 2
