@@ -118,3 +118,7 @@ def test_matches_are_saved_from_small_splits_whoever_curated_them(spark, season_
     matches = plans.saved_warehouse(season).processed
     matches.save_curated(curate(season.frames, season.catalog, ANALYST, matches=1, in_order=True))
     assert splits_when_saving == [str(16 * 1024**2)] * 2
+
+
+def test_the_lean_table_shuffles_its_measures_as_hundredths(shuffled_lineup):
+    assert {"positions_in_hundredths", "speeds_in_hundredths"} <= shuffled_lineup(plans.curate_normalized)
