@@ -9,9 +9,10 @@ from pitchframe.operators.blocks import Reach, cut_into_ranges, plan_ranges
 from pitchframe.operators.hundredths import from_hundredths, to_hundredths
 from pitchframe.plans import queries as plans
 from pitchframe.plans.folder import FolderCuration
+from pitchframe.replay import queries as replay
 from pitchframe.sources import feeds
 from pitchframe.sources.tables import Tables
-from tests.support.builders import approach
+from tests.support.builders import approach, lower_keys, replay_request, write_tables
 from tests.support.plans import shuffles_of
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -122,3 +123,28 @@ def test_matches_are_saved_from_small_splits_whoever_curated_them(spark, season_
 
 def test_the_lean_table_shuffles_its_measures_as_hundredths(shuffled_lineup):
     assert {"positions_in_hundredths", "speeds_in_hundredths"} <= shuffled_lineup(plans.curate_normalized)
+
+
+def test_focus_transitions_shuffle_positions_as_hundredths_and_no_speeds(shuffled_lineup):
+    columns = shuffled_lineup(replay.replay_focus_transitions)
+    assert "positions_in_hundredths" in columns and not columns & {"speeds", "speeds_in_hundredths"}
+
+
+def test_focus_transitions_curate_nothing_for_requests_without_a_focus(spark, tmp_path, monkeypatch):
+    recording = lower_keys(approach([1] * 10 + [9] * 10))
+    unfocused = replay_request() | {"replay_id": 2, "opta_match_id": 2, "focus_player_name": ""}
+    tables = {
+        "tracking_frames": [frame | {"opta_match_id": match} for match in (1, 2) for frame in recording],
+        "replay_requests": [replay_request(focus_player_id="home-1"), unfocused],
+    }
+    curated = set()
+
+    def curate_noting(frames, *arguments, **options):
+        curated.update(frame.opta_match_id for frame in frames.collect())
+        return curate(frames, *arguments, **options)
+
+    monkeypatch.setattr(replay, "curate", curate_noting)
+    changes = replay.replay_focus_transitions(spark, write_tables(tmp_path, tables))
+    found = changes.select("replay_id", "frame_id", "has_ball_possession").collect()
+    assert sorted(found) == [(1, 0, True), (1, 10, False)]
+    assert curated == {1}
