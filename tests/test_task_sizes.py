@@ -148,3 +148,7 @@ def test_focus_transitions_curate_nothing_for_requests_without_a_focus(spark, tm
     found = changes.select("replay_id", "frame_id", "has_ball_possession").collect()
     assert sorted(found) == [(1, 0, True), (1, 10, False)]
     assert curated == {1}
+
+
+def test_curation_under_own_settings_shuffles_its_measures_as_hundredths(shuffled_lineup):
+    assert {"positions_in_hundredths", "speeds_in_hundredths"} <= shuffled_lineup(plans.curate_custom_settings)
