@@ -5,10 +5,12 @@ import json
 import pytest
 
 from pitchframe import ANALYST, Warehouse, curate
+from pitchframe.functions.sql import aggregate
 from pitchframe.operators.blocks import Reach, cut_into_ranges, plan_ranges
 from pitchframe.operators.hundredths import from_hundredths, to_hundredths
 from pitchframe.plans import queries as plans
 from pitchframe.plans.folder import FolderCuration
+from pitchframe.replay import focus
 from pitchframe.replay import queries as replay
 from pitchframe.sources import feeds
 from pitchframe.sources.tables import Tables
@@ -152,3 +154,26 @@ def test_focus_transitions_curate_nothing_for_requests_without_a_focus(spark, tm
 
 def test_curation_under_own_settings_shuffles_its_measures_as_hundredths(shuffled_lineup):
     assert {"positions_in_hundredths", "speeds_in_hundredths"} <= shuffled_lineup(plans.curate_custom_settings)
+
+
+def test_only_the_focus_and_the_nearest_of_each_team_compete_for_the_highlight(spark, tmp_path, monkeypatch):
+    def team(name: str, distances: list[float | None]) -> list[dict]:
+        return [{"playerid": f"{name}-{n}", "number": n, "xyz": [x, 0.0, 0.0]} for n, x in enumerate(distances)]
+
+    (frame,) = lower_keys(approach([1]))
+    frame |= {"opta_match_id": 1, "ball": {"xyz": [0.0, 0.0, 0.0], "speed": 0.0}}
+    frame |= {"homeplayers": team("home", [9.0, None, 4.0, 7.0]), "awayplayers": team("away", [8.0, 3.0, -3.0, 5.0])}
+    requests = [replay_request(focus_player_id="home-1"), replay_request() | {"replay_id": 2}]
+    candidates = []
+
+    def aggregate_noting(rows, keys, **measures):
+        if "player" in measures:
+            candidates.extend(rows.select("replay_id", "player_id").collect())
+        return aggregate(rows, keys, **measures)
+
+    monkeypatch.setattr(focus, "aggregate", aggregate_noting)
+    folder = write_tables(tmp_path, {"tracking_frames": [frame], "replay_requests": requests})
+    chosen = replay.replay_reference_player(spark, folder).select("replay_id", "chosen_by", "label")
+    assert sorted(chosen.collect()) == [(1, "focus", "home-1"), (2, "nearest", "away-1")]
+    nearest = [(request, player) for request in (1, 2) for player in ("away-1", "away-2", "home-2")]
+    assert sorted(candidates) == sorted([(1, "home-1"), *nearest])
