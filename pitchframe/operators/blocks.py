@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.measures import frame_bucket
 from pitchframe.functions.sql import aggregate, text_literal, with_columns
+from pitchframe.operators.bundles import from_bundles, to_bundles
 from pitchframe.operators.hundredths import from_hundredths, to_hundredths
 from pitchframe.operators.lookup import Lookup
 from pitchframe.operators.players import LINEUP_KEY, is_packed, player_rows
@@ -34,6 +35,9 @@ SMALLEST_RANGE_LINEUPS = 10_000
 # A task gets no more than about this many lineups, whose player rows it can sort without spilling.
 LINEUPS_PER_TASK = 50_000
 
+# Even one task can hold this many lineups for a shuffle. Any more travel to their ranges in bundles.
+MOST_LOOSE_LINEUPS = 250_000
+
 # A range is off its share by no more than one of so many slivers, and a block.
 SLIVERS_PER_RANGE = 16
 
@@ -77,12 +81,13 @@ class Blocks:
 class Ranges:
     """The first block of each partition in warehouse order, as SQL, and the first and last flooded match, if any.
 
-    `blocks` lists the blocks of each team.
+    `blocks` lists the blocks of each team, which hold so many `lineups` in all.
     """
 
     starts: list[str]
     flooded: tuple[int, int] | None
     blocks: DataFrame
+    lineups: float
 
 
 def stretch(frame_id: str = "frame_id") -> str:
@@ -155,7 +160,7 @@ def plan_ranges(lineups: DataFrame, size: int) -> Ranges:
         starts.setdefault((before + sliver.lineups / 2) // per_range, f"struct({key})")
         before += sliver.lineups
     flooded = [match for sliver in slivers for match in sliver.flooded]
-    return Ranges(list(starts.values()), (min(flooded), max(flooded)) if flooded else None, blocks)
+    return Ranges(list(starts.values()), (min(flooded), max(flooded)) if flooded else None, blocks, total)
 
 
 def cut_into_ranges(lineups: DataFrame, reach: Reach, size: int, ranges: Ranges) -> Blocks:
@@ -165,7 +170,12 @@ def cut_into_ranges(lineups: DataFrame, reach: Reach, size: int, ranges: Ranges)
     its partition by a binary search among the `ranges`.
     """
     count = max(len(ranges.starts), 1)
-    rows = _with_part(_lend(to_hundredths(lineups), reach, size), ranges.starts).repartitionById(count, "part")
+    rows = _with_part(_lend(to_hundredths(lineups), reach, size), ranges.starts)
+    if is_packed(rows) and ranges.lineups > MOST_LOOSE_LINEUPS:
+        keys = (*PERIOD_KEY, "team", "part")
+        rows = from_bundles(to_bundles(rows, keys).repartitionById(count, "part"), keys)
+    else:
+        rows = rows.repartitionById(count, "part")
     return Blocks(from_hundredths(rows), _with_part(ranges.blocks, ranges.starts).select(MATCH, "part"), count)
 
 
