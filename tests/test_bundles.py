@@ -5,7 +5,7 @@ import pytest
 from pitchframe.crosscheck import Statements
 from pitchframe.operators.bundles import from_bundles, to_bundles
 from pitchframe.plans import queries
-from pitchframe.settings import LEAN
+from pitchframe.settings import CLUB_SETTINGS_FILE, LEAN, load_settings
 from tests.support.builders import table, write_tables
 from tests.support.compare import assert_equals_sql, assert_same_rows, is_sorted
 from tests.support.limits import TINY_LIMITS, lowered
@@ -86,3 +86,13 @@ def test_the_lean_table_does_not_shuffle_the_ids_of_every_frame(ids_shuffled_by)
 @pytest.mark.parametrize("limits", [{}, TINY_LIMITS], ids=["small_catalog", "large_catalog"])
 def test_the_lean_table_is_right_and_sorted_after_one_shuffle_of_bundles(spark, awkward_dir, limits):
     assert_right_in_bundles(spark, awkward_dir, queries.curate_normalized, LEAN, limits)
+
+
+def test_curation_under_own_settings_does_not_shuffle_the_ids_of_every_frame(ids_shuffled_by):
+    assert 22 <= ids_shuffled_by(queries.curate_custom_settings) < 10_000
+
+
+@pytest.mark.parametrize("limits", [{}, TINY_LIMITS], ids=["small_catalog", "large_catalog"])
+def test_curation_under_own_settings_is_right_and_sorted_after_one_shuffle_of_bundles(spark, awkward_dir, limits):
+    settings = load_settings(CLUB_SETTINGS_FILE)
+    assert_right_in_bundles(spark, awkward_dir, queries.curate_custom_settings, settings, limits)
